@@ -146,7 +146,8 @@ def specialize_general(
     is_sound = F.col("negatives_covered").isNull()
     is_repairable = F.col("specific").isNotNull() & (space.objections("attrs", "specific") == 0)
     own = F.array("own_shape")
-    shapes = F.when(is_sound, own).when(is_repairable, learner.narrowed(own))
+    refined = learner.narrowed(own, allowed=F.expr("declared | own_shape"))
+    shapes = F.when(is_sound, own).when(is_repairable, refined)
     source = F.when(is_sound, F.col("attrs")).otherwise(F.col("specific"))
     return (
         judged.withColumns({"own_shape": space.shape("attrs"), "source": source})

@@ -33,19 +33,14 @@ def fits_one_task(spark: SparkSession, n_rows: int) -> bool:
     return n_rows <= _task_rows(spark)
 
 
-def with_bucket(rows: DataFrame, name: str, value: str, edges: str, n_edges: int) -> DataFrame:
-    """Add ``name``: how many elements of the sorted array ``edges`` are at most ``value``.
+def count_at_most(edges: str, n_edges: int, value: str) -> Column:
+    """How many elements of the sorted array ``edges`` are at most ``value``, by binary search.
 
-    Both are SQL expressions. The binary search is unrolled into one projection per step, which
-    keeps it in generated code.
+    Both are SQL expressions.
     """
-    found = "0"
-    for bit in reversed(range(max(1, n_edges.bit_length()))):
-        step = 1 << bit
-        advance = f"if(get({edges}, {found} + {step - 1}) <= {value}, {step}, 0)"
-        rows = rows.withColumn(name, F.expr(f"{found} + {advance}"))
-        found = f"`{name}`"
-    return rows
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(max(1, n_edges.bit_length()))))
+    advance = f"if(get({edges}, _found + _step - 1) <= {value}, _found + _step, _found)"
+    return F.expr(f"aggregate(array({steps}), 0, (_found, _step) -> {advance})")
 
 
 class OrderedGroups:
@@ -65,8 +60,8 @@ class OrderedGroups:
         self.rows = rows
         if self._cuts:
             cuts = constant(self._cuts, ArrayType(rows.select(*keys, *order).schema))
-            with_cuts = rows.withColumn("_cuts", cuts)
-            self.rows = with_bucket(with_cuts, "_slice", self._place, "_cuts", len(self._cuts))
+            in_slice = count_at_most("_cuts", len(self._cuts), self._place)
+            self.rows = rows.withColumn("_cuts", cuts).withColumn("_slice", in_slice)
         partition = ["_slice", *keys] if self._cuts else self._keys
         self._window = Window.partitionBy(*partition).orderBy(*order)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.numbers import sql_double
 from cohortlab.operators.classes import MAX_CLASSES, Classes
-from cohortlab.operators.ordering import OrderedGroups, fits_one_task, with_bucket
+from cohortlab.operators.ordering import OrderedGroups, count_at_most, fits_one_task
 from cohortlab.sources.scratch import materialize
 from cohortlab.sources.small import collect_at_most, constant, small_table
 
@@ -114,9 +114,8 @@ class DecisionTree:
         edges = {name: sorted(set(points or [])) for name, points in zip(features, found)}
         for name, points in edges.items():
             rows = rows.withColumn("_edges", constant(points, "array<double>"))
-            rows = with_bucket(rows, f"{name}_bin", f"`{name}`", "_edges", len(points))
-        bins = (F.col(f"{name}_bin").alias(name) for name in features)
-        binned = materialize(rows.select(*bins, label, F.lit(1).alias("n_rows")))
+            rows = rows.withColumn(name, count_at_most("_edges", len(points), f"`{name}`"))
+        binned = materialize(rows.select(*features, label, F.lit(1).alias("n_rows")))
 
         tree = cls.fit(binned, features, label, max_depth)
         for node in tree._ids:

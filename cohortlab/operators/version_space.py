@@ -115,30 +115,29 @@ class ConceptLearner:
         )
         if earlier is not None:
             starts = self._continued(starts, earlier)
-        return self.with_evidence(starts, labelled).select(
-            "concept_id", "specific", self.narrowed(F.col("general")).alias("general")
-        )
+        general = self.narrowed(F.col("general"), allowed=F.col("declared")).alias("general")
+        return self.with_evidence(starts, labelled).select("concept_id", "specific", general)
 
     def with_evidence(self, concepts: DataFrame, labelled: DataFrame) -> DataFrame:
-        """Add ``evidence``: per kind of negative, the positions of S that could exclude it."""
+        """Add ``declared``, and ``evidence``: the distinct masks by which S excludes a negative."""
         concepts = materialize(concepts)
         rules = concepts.where("specific is not null").select("concept_id", "specific")
-        masks = (
+        masks = F.sort_array(F.collect_set(self.space.objections("specific", "attrs")))
+        evidence = (
             _with_concept(labelled.where("not is_positive"), rules)
             .groupBy("concept_id")
-            .agg(F.collect_set(self.space.objections("specific", "attrs")).alias("masks"))
+            .agg(masks.alias("evidence"))
         )
-        evidence = "transform(coalesce(masks, array()), mask -> mask & declared)"
-        return (
-            self._with_declared(concepts, "specific")
-            .join(masks, "concept_id", "left")
-            .selectExpr(*concepts.columns, f"sort_array(array_distinct({evidence})) as evidence")
+        return self._with_declared(concepts, "specific").join(evidence, "concept_id", "left")
+
+    def narrowed(self, shapes: Column, allowed: Column) -> Column:
+        """The minimal extensions of ``shapes`` that exclude all ``evidence`` at allowed positions."""
+        return F.aggregate(
+            F.coalesce("evidence", F.array()),
+            shapes.cast("array<int>"),
+            lambda found, mask: self.space.exclude(found, mask.bitwiseAND(allowed)),
         )
 
-    def narrowed(self, shapes: Column) -> Column:
-        """The minimal extensions of ``shapes`` that exclude every negative in ``evidence``."""
-        return F.aggregate("evidence", shapes.cast("array<int>"), self.space.exclude)
-
     def classify(self, examples: DataFrame, concepts: DataFrame) -> DataFrame:
         """A ``verdict`` for each usable unlabelled example under stored, learned ``concepts``."""
         unlabelled = usable_examples(examples.where("label is null"), self.space)

@@ -29,6 +29,8 @@ SCHEMAS = {
     "hypotheses": "hypothesis_id bigint, concept_id bigint, attrs array<string>",
 }
 
+FILES_PER_BATCH = 1000
+
 # Tables whose rows cost far more to process than to read, with their unique ids.
 _TEXT_TABLES = {
     "activity_log": "seq",
@@ -63,7 +65,7 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read the Parquet files that arrive in ``folder``, oldest first, as table ``name``."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
