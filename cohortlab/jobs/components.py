@@ -38,9 +38,9 @@ def analyse_marks(
     model = PrincipalComponents.fit(sheets, vectors)
     folder = OutputFolder(output)
     folder.write("quarantine", vectors.unusable(sheets))
-    folder.write("means", by_subject(model.means()))
-    folder.write("covariance", by_subject(model.covariances()))
-    folder.write("components", by_subject(model.components()))
+    folder.write_summary("means", by_subject(model.means()))
+    folder.write_summary("covariance", by_subject(model.covariances()))
+    folder.write_summary("components", by_subject(model.components()))
     scores = model.scores(sheets, 1).selectExpr("sheet_id", "student_id", "pc1 as pc1_score")
     return folder.write("scores", scores)
 
@@ -51,7 +51,7 @@ def tabulate_scree(
     """Write ``scree``: the mark sheets' eigenvalues in order, to pick a number of components."""
     sheets = read_table(spark, exam_marks, "exam_marks")
     model = PrincipalComponents.fit(sheets, replace(MARK_SHEETS, width=subjects))
-    return OutputFolder(output).write("scree", model.scree())
+    return OutputFolder(output).write_summary("scree", model.scree())
 
 
 def analyse_review_terms(
@@ -64,4 +64,4 @@ def analyse_review_terms(
     found = term_components(read_table(spark, reviews, "reviews"), "review_id", components)
     folder = OutputFolder(output)
     folder.write("loadings", found.loadings)
-    return folder.write("spectrum", found.spectrum)
+    return folder.write_summary("spectrum", found.spectrum)

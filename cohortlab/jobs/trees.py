@@ -132,5 +132,5 @@ def _risk_labels(spark: SparkSession, records: str) -> DataFrame:
 
 def _write_warnings(tree: DecisionTree, rows: DataFrame, output: str) -> DataFrame:
     folder = OutputFolder(output)
-    folder.write("nodes", tree.nodes(rows.sparkSession))
+    folder.write_summary("nodes", tree.nodes(rows.sparkSession))
     return folder.write("predictions", tree.predict(rows))

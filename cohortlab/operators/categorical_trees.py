@@ -63,7 +63,7 @@ class CategoricalTree:
         """Write the tables ``codes`` and ``nodes`` under ``path``."""
         folder = OutputFolder(path)
         folder.write("codes", self.codes.entries)
-        folder.write("nodes", self.tree.nodes(self.codes.entries.sparkSession))
+        folder.write_summary("nodes", self.tree.nodes(self.codes.entries.sparkSession))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, features: Sequence[str]) -> CategoricalTree:

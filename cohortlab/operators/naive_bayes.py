@@ -95,7 +95,7 @@ class NaiveBayes:
         rows = [(*row, self.vocabulary_size, self.alpha) for row in totals]
         folder = OutputFolder(path)
         folder.write("terms", self.terms)
-        folder.write("classes", small_table(self.terms.sparkSession, rows, schema))
+        folder.write_summary("classes", small_table(self.terms.sparkSession, rows, schema))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NaiveBayes:

@@ -28,6 +28,10 @@ class OutputFolder:
         self._writer(name, rows).parquet(self.path(name))
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path(name))
 
+    def write_summary(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table whose size does not grow with the data as one file, keeping its order."""
+        return self.write(name, rows.coalesce(1))
+
     def write_text(self, name: str, lines: DataFrame) -> None:
         """Write one string column as text; the part files, in name order, keep the row order."""
         self._writer(name, lines).text(self.path(name))

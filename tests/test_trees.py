@@ -61,7 +61,7 @@ def test_the_textbook_tree(spark, tmp_path):
 
 
 def test_a_split_without_gain_is_taken_so_that_xor_is_learned(spark):
-    rows = small_table(spark, [(x, y, str(x != y), 1) for x in (0, 1) for y in (0, 4)], POINTS)
+    rows = small_table(spark, [(x, 4 * y, str(x != y), 1) for x in (0, 1) for y in (0, 1)], POINTS)
     tree = DecisionTree.fit(rows, ["x", "y"], "label")
     assert (tree.root.feature, tree.root.threshold) == ("x", 0.5)
     assert [child.threshold for child in tree.root.children] == [2, 2]
