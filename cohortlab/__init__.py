@@ -1,3 +1,3 @@
-"""Spark jobs for learning-platform data: activity logs, score cards and small explainable models."""
+"""Spark jobs for learning-platform data: activity logs, score cards and explainable models."""
 
 __version__ = "0.1.0"

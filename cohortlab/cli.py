@@ -97,7 +97,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         elif default is False:
             command.add_argument(flag, action="store_true")
         else:
-            command.add_argument(flag, type=type(default), default=default, help=f"default {default}")
+            hint = f"default: {default}"
+            command.add_argument(flag, type=type(default), default=default, help=hint)
 
 
 def _run_stream(

@@ -51,11 +51,6 @@ def stripped(line: Column) -> Column:
     return F.btrim(F.coalesce(line, F.lit("")), F.lit(_WHITE_SPACE))
 
 
-def reject_reason(line: Column) -> Column:
-    """What a malformed line is reported with."""
-    return F.concat(F.lit(REJECT_PREFIX), stripped(line))
-
-
 def epoch_minute(log_date: Column, log_time: Column) -> Column:
     """Wall-clock minutes since 1970, or null unless the fields name a real minute in ASCII."""
     day = F.unix_date(log_date.try_cast("date")).cast("bigint")

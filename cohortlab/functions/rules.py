@@ -33,20 +33,24 @@ class RuleSpace:
     def all_positions(self) -> int:
         return 2**self.width - 1
 
-    def rule_defect(self) -> Column:
-        """Why ``attrs`` is not a rule; null if it is one."""
+    def is_rule(self) -> Column:
+        """Whether ``attrs`` has something at every position."""
+        return self._holds_throughout("get(attrs, {i}) is not null")
+
+    def is_example(self) -> Column:
+        """Whether ``attrs`` has a value, and not a marker, at every position."""
+        return self._holds_throughout(f"get(attrs, {{i}}) not in ('{ANY}', '{NONE}')")
+
+    def example_defect(self) -> Column:
+        """What is wrong with ``attrs`` that are not an example."""
         attrs = F.col("attrs")
         return (
             F.when(attrs.isNull(), "no attributes")
             .when(F.size(attrs) != self.width, f"not exactly {self.width} attributes")
-            .when(self.positions("get(attrs, {i}) is null") != 0, "an attribute is missing")
+            .when(~self.is_rule(), "an attribute is missing")
+            .otherwise(f"'{ANY}' and '{NONE}' are not values")
         )
 
-    def example_defect(self) -> Column:
-        """Why ``attrs`` is not an example; null if it is one."""
-        reserved = F.expr(f"array_contains(attrs, '{ANY}') or array_contains(attrs, '{NONE}')")
-        return self.rule_defect().when(reserved, f"'{ANY}' and '{NONE}' are not values")
-
     def each(self, template: str) -> Column:
         """The array of a SQL ``template`` evaluated with each position, from 0, as ``{i}``."""
         return F.expr(f"array({', '.join(template.format(i=i) for i in range(self.width))})")
@@ -86,6 +90,9 @@ class RuleSpace:
 
         return F.flatten(F.transform(shapes, successors))
 
+    def _holds_throughout(self, template: str) -> Column:
+        return (self.positions(template) == self.all_positions) & (F.size("attrs") == self.width)
+
 
 STANDARD_SPACE = RuleSpace()
 

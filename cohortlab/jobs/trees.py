@@ -60,8 +60,7 @@ def predict_purchases(spark: SparkSession, buyers: str, output: str, depth: int
     model = train_purchase_tree(spark, buyers, output, depth)
     rows = read_table(spark, buyers, "buyers")
     folder = OutputFolder(output)
-    problems = model.predict(rows, "buyer_id").where("reason is not null")
-    folder.write("quarantine", problems.select("buyer_id", "reason"))
+    folder.write("quarantine", model.unusable(rows, "buyer_id"))
     verdict = relabel(F.col("predicted"), BUYS, "YES", "NO").alias("prediction")
     new = model.predict(rows.where(F.col(BUYER_LABEL).isNull()), "buyer_id")
     return folder.write("predictions", new.select("buyer_id", verdict))

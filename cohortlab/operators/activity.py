@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.functions.barrier import computed_once
 from cohortlab.functions.log_format import (
     LOGIN,
     LOGOUT,
+    REJECT_PREFIX,
     SUBMISSION,
     canonical_entry,
     entry_fields,
     epoch_minute,
-    reject_reason,
     stripped,
 )
 from cohortlab.operators.ordering import OrderedGroups, number_rows
@@ -27,14 +28,19 @@ COUNTS = {"logins": LOGIN, "logouts": LOGOUT, "submissions": SUBMISSION}
 
 
 def _with_entry(lines: DataFrame) -> DataFrame:
-    # Exploding one element stops Spark from copying the pattern match into every later filter.
-    return lines.withColumn("entry", F.explode(F.array(canonical_entry(F.col("line")))))
+    return lines.withColumn("entry", computed_once(canonical_entry(F.col("line"))))
 
 
 def _minute() -> Column:
     return epoch_minute(F.col("log_date"), F.col("log_time"))
 
 
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Every line without its outer white space, with ``line_no`` counting from 1 over all files."""
+    bare = lines.select("seq", stripped(F.col("line")).alias("line"))
+    return number_rows(bare, "line_no", [], ["seq"]).select("line_no", "line")
+
+
 def parse_events(lines: DataFrame) -> DataFrame:
     """The well-formed lines as ``seq`` and five text fields; repeats are kept."""
     accepted = _with_entry(lines).where("entry is not null")
@@ -43,25 +49,9 @@ def parse_events(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The malformed lines, stripped but whole, each with its reason."""
-    line = F.col("line")
-    return (
-        _with_entry(lines)
-        .where("entry is null")
-        .select("seq", "log_file", stripped(line).alias("line"), reject_reason(line).alias("reason"))
-    )
-
-
-def validate_lines(lines: DataFrame) -> DataFrame:
-    """Every line in one pass: ``accepted`` with its fields, or not with a ``reason``."""
-    entry = F.col("entry")
-    reason = F.when(entry.isNull(), reject_reason(F.col("line")))
-    return _with_entry(lines).select(
-        "seq",
-        "log_file",
-        entry.isNotNull().alias("accepted"),
-        *entry_fields(entry),
-        reason.alias("reason"),
-    )
+    malformed = _with_entry(lines).where("entry is null")
+    rejects = malformed.select("seq", "log_file", stripped(F.col("line")).alias("line"))
+    return rejects.withColumn("reason", F.concat(F.lit(REJECT_PREFIX), "line"))
 
 
 def activity_counts() -> list[Column]:

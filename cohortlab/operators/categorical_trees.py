@@ -46,18 +46,25 @@ class CategoricalTree:
         return cls(codes, DecisionTree.fit(coded, features, label, max_depth))
 
     def predict(self, rows: DataFrame, id_column: str) -> DataFrame:
-        """The id, ``leaf_id`` and ``predicted`` per row, or the ``reason`` why there are none."""
+        """The id, ``leaf_id`` and ``predicted`` per row; null for a missing or unseen value."""
+        features = self.tree.features
+        coded = self.codes.replace(rows.select(id_column, *features), features, [id_column])
+        return self.tree.predict(coded).drop(*features)
+
+    def unusable(self, rows: DataFrame, id_column: str) -> DataFrame:
+        """The rows that have a missing or unseen feature value, each with its ``reason``."""
         features = self.tree.features
-        coded = self.codes.encode(rows.select(id_column, *features), features, [id_column])
         problems = (
             F.when(F.isnull(name), f"{name} is missing").when(
                 F.isnull(f"{name}_code"), F.format_string(f"{name} '%s' is unseen", name)
             )
             for name in features
         )
-        reason = F.nullif(F.concat_ws("; ", *problems), F.lit("")).alias("reason")
-        numbers = (F.col(f"{name}_code").alias(name) for name in features)
-        return self.tree.predict(coded.select(id_column, reason, *numbers)).drop(*features)
+        return (
+            self.codes.encode(rows, features, [id_column])
+            .where(" or ".join(f"{name}_code is null" for name in features))
+            .select(*rows.columns, F.concat_ws("; ", *problems).alias("reason"))
+        )
 
     def save(self, path: str) -> None:
         """Write the tables ``codes`` and ``nodes`` under ``path``."""

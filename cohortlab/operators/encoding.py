@@ -70,7 +70,8 @@ class CodeBook:
                 F.col("category").alias("_category"), F.col("code").alias(f"{name}_code")
             )
             keyed = rows.withColumn("_category", value)
-            rows = materialize(lookup(keyed, codes, ["_category"], "left", row_id).drop("_category"))
+            coded = lookup(keyed, codes, ["_category"], "left", row_id)
+            rows = materialize(coded.drop("_category"))
         return rows
 
     def replace(self, rows: DataFrame, columns: Sequence[str], row_id: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.functions.barrier import computed_once
 from cohortlab.functions.rules import STANDARD_SPACE, RuleSpace, rule_text
 from cohortlab.operators.joins import lookup
 from cohortlab.operators.version_space import ConceptLearner, labelled_examples, specific_rules
@@ -20,16 +21,24 @@ _RULE = ["concept_id", "attrs"]
 
 def usable_hypotheses(hypotheses: DataFrame, space: RuleSpace = STANDARD_SPACE) -> DataFrame:
     """The guesses that have a value or marker at every position."""
-    return hypotheses.where(space.rule_defect().isNull())
+    return hypotheses.where(space.is_rule())
 
 
 def _attach(guesses: DataFrame, table: DataFrame, on: list[str], how: str = "left") -> DataFrame:
     return lookup(guesses, materialize(table), on, how, row_id=["hypothesis_id"])
 
 
-def _signature(rule: str) -> Column:
-    """One of 64 bits, picked by the rule's hash."""
-    return F.expr(f"shiftleft(1L, hash({rule}) & 63)")
+def _described(rows: DataFrame, space: RuleSpace) -> DataFrame:
+    """Add the ``own_shape`` of ``attrs`` and a small hash of each value, as ``digests``."""
+    digests = space.each("hash(get(attrs, {i}), {i}) & 63")
+    description = F.struct(space.shape("attrs").alias("own_shape"), digests.alias("digests"))
+    return rows.withColumn("about", computed_once(description)).select(*rows.columns, "about.*")
+
+
+def _signature(shape: str, space: RuleSpace) -> Column:
+    """One of 64 bits, picked by the digests of the values that ``shape`` keeps."""
+    kept = " + ".join(f"bit_get({shape}, {i}) * digests[{i}]" for i in range(space.width))
+    return F.expr(f"shiftleft(1L, ({kept}) & 63)")
 
 
 def _with_candidates(
@@ -41,19 +50,18 @@ def _with_candidates(
     stops most other candidates before they are shuffled.
     """
     shapes = (
-        guesses.groupBy("concept_id", space.shape("attrs").alias("shape"))
-        .agg(F.bit_or(_signature("attrs")).alias("signatures"))
+        _described(guesses, space)
+        .groupBy("concept_id", F.col("own_shape").alias("shape"))
+        .agg(F.bit_or(_signature("own_shape", space)).alias("signatures"))
         .groupBy("concept_id")
         .agg(F.collect_list(F.struct("shape", "signatures")).alias("shapes"))
     )
-    shaped = rows.withColumn("own_shape", space.shape("attrs"))
     return (
-        lookup(shaped, materialize(shapes), ["concept_id"], "inner", row_id)
-        .select(*shaped.columns, F.inline("shapes"))
+        lookup(_described(rows, space), materialize(shapes), ["concept_id"], "inner", row_id)
+        .select("*", F.inline("shapes"))
         .where("(shape & own_shape) = shape")
-        .withColumn("candidate", space.restrict("attrs", "shape"))
-        .where(_signature("candidate").bitwiseAND(F.col("signatures")) != 0)
-        .select(*rows.columns, "candidate")
+        .where(_signature("shape", space).bitwiseAND(F.col("signatures")) != 0)
+        .select(*rows.columns, space.restrict("attrs", "shape").alias("candidate"))
     )
 
 

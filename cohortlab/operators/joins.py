@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from cohortlab.sources.scratch import materialize
 
@@ -24,19 +24,25 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure ``table`` uncompressed, with one scan, against the broadcast limit."""
-    row_bytes = " + ".join(["16L", *map(_field_bytes, table.schema)])
-    (total,) = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0]
+    fields = (_value_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
+    (total,) = table.selectExpr(f"coalesce(sum(16L + {' + '.join(fields)}), 0)").collect()[0]
     return total <= broadcast_limit(table.sparkSession)
 
 
-def _field_bytes(field: StructField) -> str:
-    text_bytes = f"coalesce(octet_length(string(`{field.name}`)), 0)"
-    if isinstance(field.dataType, StringType):
-        return f"16 + {text_bytes}"
-    if isinstance(field.dataType, AtomicType):
+def _value_bytes(value: str, data_type: DataType) -> str:
+    """SQL for the approximate size of a value in Spark's row format."""
+    if isinstance(data_type, (StringType, BinaryType)):
+        content = f"octet_length({value})"
+    elif isinstance(data_type, StructType):
+        content = " + ".join(_value_bytes(f"{value}.`{f.name}`", f.dataType) for f in data_type)
+    elif not isinstance(data_type, ArrayType):
         return "8"
-    # A nested element takes an eight-byte slot, and at least two bytes when printed.
-    return f"24 + 4L * {text_bytes}"
+    elif isinstance(data_type.elementType, StringType):
+        content = f"12L * size({value}) + octet_length(concat_ws('', {value}))"
+    else:
+        item = _value_bytes("item", data_type.elementType)
+        content = f"aggregate({value}, 0L, (total, item) -> total + {item})"
+    return f"12 + coalesce({content}, 0)"
 
 
 def lookup(

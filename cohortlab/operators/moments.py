@@ -23,7 +23,7 @@ from cohortlab.sources.small import collect_at_most, small_table
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# In a table the scatter is its upper triangle by rows, or null for a single vector.
+# In a table the scatter is its upper triangle by rows, or empty for a single vector.
 SUMMARY_SCHEMA = "n bigint, mean array<double>, scatter array<double>"
 
 
@@ -48,7 +48,7 @@ class Moments:
         """Pool a table of a few summaries."""
         blank = np.zeros(width * (width + 1) // 2)
         parts = [
-            cls(row.n, np.array(row.mean), blank if row.scatter is None else np.array(row.scatter))
+            cls(row.n, np.array(row.mean), np.array(row.scatter or blank))
             for row in collect_at_most(table, N_SHARDS, "summaries")
         ]
         return cls.pooled([cls(0, np.zeros(width), blank), *parts])
@@ -78,7 +78,7 @@ def summaries(vectors: DataFrame, key: str, column: str) -> DataFrame:
         key,
         "1L as n",
         f"cast(`{column}` as array<double>) as mean",
-        "cast(null as array<double>) as scatter",
+        "cast(array() as array<double>) as scatter",
     )
 
 
@@ -141,7 +141,7 @@ def _pool_batch(batch: pa.RecordBatch, width: int, at_least: int) -> pa.RecordBa
     starts = np.flatnonzero(opens_pool)
 
     n, mean, scatter = _pool_means(batch["n"].to_numpy(), _matrix(batch["mean"], width), starts)
-    has_scatter = batch["scatter"].is_valid().to_numpy(zero_copy_only=False)
+    has_scatter = batch["n"].to_numpy() > 1
     pools = (np.cumsum(opens_pool) - 1)[has_scatter]
     np.add.at(scatter, pools, _matrix(batch["scatter"], scatter.shape[1]))
 
@@ -170,14 +170,14 @@ def _pool_means(
 
 
 def _matrix(lists: pa.Array, width: int) -> np.ndarray:
-    """The non-null lists as the rows of a matrix."""
+    """The non-empty lists as the rows of a matrix."""
     return lists.flatten().to_numpy().reshape(-1, width)
 
 
 def _lists(matrix: np.ndarray, present: np.ndarray) -> pa.Array:
-    """The rows of a matrix as lists, null where not ``present``."""
+    """The rows of a matrix as lists, empty where not ``present``."""
     offsets = pa.array(np.append(0, np.cumsum(present)) * matrix.shape[1], pa.int32())
-    return pa.ListArray.from_arrays(offsets, matrix[present].ravel(), mask=pa.array(~present))
+    return pa.ListArray.from_arrays(offsets, matrix[present].ravel())
 
 
 def _symmetric(triangles: np.ndarray, width: int) -> np.ndarray:

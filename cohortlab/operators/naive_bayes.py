@@ -157,7 +157,8 @@ class NaiveBayes:
         return (
             self.log_scores(texts, *keys)
             .select("*", F.posexplode(scores).alias("slot", "log_score"))
-            .withColumns({"label": self.classes.label(slot), "probability": posterior(scores, slot)})
+            .withColumn("label", self.classes.label(slot))
+            .withColumn("probability", posterior(scores, slot))
             .select(*keys, "label", "log_score", reported.alias("probability"))
         )
 
@@ -193,14 +194,14 @@ class NaiveBayes:
         )
 
     def telling_terms(self, top: int = 50) -> DataFrame:
-        """Per class, the ``top`` terms by their add-one odds of being inside rather than outside."""
+        """Per class, the ``top`` terms by their add-one odds of being inside, not outside."""
         total = F.expr("aggregate(counts, 0L, (total, n) -> total + n) as total")
         odds = self._per_class(total).selectExpr(
             "*", "n_occurrences as n_inside", "total - n_occurrences as n_outside"
         )
-        digits = [F.expr(part).desc() for part in _exact_quotient("n_inside + 1", "n_outside + 1")]
-        ranking = Window.partitionBy("slot").orderBy(*digits, "term")
         all_tokens, size = sum(self.n_tokens), self.vocabulary_size
+        digits = _exact_quotient("n_inside + 1", "n_outside + 1", largest=all_tokens + 1)
+        ranking = Window.partitionBy("slot").orderBy(*(F.expr(d).desc() for d in digits), "term")
         offsets = [_log_size(all_tokens - n, size) - _log_size(n, size) for n in self.n_tokens]
         log_ratio = F.expr("ln((n_inside + 1) / (n_outside + 1))") + _by_slot(offsets)
         # Spark applies the rank limit within each task before it shuffles.
@@ -324,11 +325,11 @@ def _by_slot(values: Sequence[float | None]) -> Column:
     return F.get(constant(list(values), "array<double>"), "slot")
 
 
-def _exact_quotient(numerator: str, denominator: str) -> list[str]:
-    """A quotient's whole part and 36 decimals, enough to order any two fractions of counts."""
-    parts, remainder = [], f"cast({numerator} as decimal(18))"
-    divisor = f"cast({denominator} as decimal(18))"
-    for _ in range(3):
-        parts.append(f"{remainder} div {divisor}")
-        remainder = f"(mod({remainder}, {divisor}) * {10**18}BD)"
-    return parts
+def _exact_quotient(numerator: str, divisor: str, largest: int) -> list[str]:
+    """A quotient's digits by long division, enough to order any fractions of up to ``largest``."""
+    digit_bits = 63 - largest.bit_length()
+    digits = []
+    for _ in range(1 + math.ceil(2 * largest.bit_length() / digit_bits)):
+        digits.append(f"({numerator}) div ({divisor})")
+        numerator = f"shiftleft(mod({numerator}, {divisor}), {digit_bits})"
+    return digits

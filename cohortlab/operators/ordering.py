@@ -13,8 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
+from cohortlab.functions.barrier import computed_once
 from cohortlab.sources.scratch import materialize
 from cohortlab.sources.small import constant
 
@@ -33,14 +34,20 @@ def fits_one_task(spark: SparkSession, n_rows: int) -> bool:
     return n_rows <= _task_rows(spark)
 
 
-def count_at_most(edges: str, n_edges: int, value: str) -> Column:
-    """How many elements of the sorted array ``edges`` are at most ``value``, by binary search.
+def with_bucket(
+    rows: DataFrame, name: str, value: Column, edges: Sequence, edge_type: DataType
+) -> DataFrame:
+    """Add ``name``: how many of the sorted ``edges`` are at most ``value``.
 
-    Both are SQL expressions.
+    This is a binary search with one projection per level, so it stays in generated code.
     """
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(max(1, n_edges.bit_length()))))
-    advance = f"if(get({edges}, _found + _step - 1) <= {value}, _found + _step, _found)"
-    return F.expr(f"aggregate(array({steps}), 0, (_found, _step) -> {advance})")
+    bucket = F.lit(0)
+    for level in reversed(range(len(edges).bit_length())):
+        pivots = constant(edges[2**level - 1 :: 2 ** (level + 1)], ArrayType(edge_type))
+        reached = F.coalesce((F.get(pivots, bucket) <= value).cast("int"), F.lit(0))
+        rows = rows.withColumn(name, F.shiftleft(bucket, 1) + reached)
+        bucket = F.col(name)
+    return rows.withColumn(name, computed_once(bucket))
 
 
 class OrderedGroups:
@@ -55,14 +62,14 @@ class OrderedGroups:
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sliced: bool = True
     ):
         self._keys = list(keys)
-        self._place = f"struct({', '.join(f'`{name}`' for name in [*keys, *order])})"
+        self._place = F.struct(*keys, *order)
         self._cuts = self._sample_cuts(rows) if sliced else []
         self.rows = rows
         if self._cuts:
-            cuts = constant(self._cuts, ArrayType(rows.select(*keys, *order).schema))
-            in_slice = count_at_most("_cuts", len(self._cuts), self._place)
-            self.rows = rows.withColumn("_cuts", cuts).withColumn("_slice", in_slice)
-        partition = ["_slice", *keys] if self._cuts else self._keys
+            place_type = rows.select(*keys, *order).schema
+            self._cut_array = constant(self._cuts, ArrayType(place_type))
+            self.rows = with_bucket(rows, "_slice", self._place, self._cuts, place_type)
+        partition = [*keys, "_slice"] if self._cuts else self._keys
         self._window = Window.partitionBy(*partition).orderBy(*order)
 
     def row_number(self) -> Column:
@@ -76,12 +83,12 @@ class OrderedGroups:
 
     def next_row(self) -> Column:
         """The key and order columns of the group's next row as a struct; null after the last."""
-        in_slice = F.lead(F.expr(self._place)).over(self._window)
+        in_slice = F.lead(self._place).over(self._window)
         if not self._cuts:
             return in_slice
         # Each cut is itself the first row of the slice above it.
-        above = F.when(self._shares_group("_slice"), F.expr("get(_cuts, _slice)"))
-        return F.coalesce(in_slice, above)
+        above = F.get(self._cut_array, "_slice")
+        return F.coalesce(in_slice, F.when(self._in_own_group(above), above))
 
     def _sample_cuts(self, rows: DataFrame) -> list[dict]:
         n_rows = rows.count()
@@ -91,21 +98,22 @@ class OrderedGroups:
         n_slices = min(MAX_SLICES, max(8 * tasks, n_rows // _task_rows(rows.sparkSession)))
         n_samples = min(n_rows, n_slices * _SAMPLES_PER_SLICE)
         stride = max(1, n_samples // n_slices)
-        sample = f"sort_array(collect_list({self._place}))"
-        cuts = f"to_json(filter({sample}, (place, i) -> i > 0 and mod(i, {stride}) = 0))"
-        return json.loads(rows.sample(n_samples / n_rows, seed=0).selectExpr(cuts).collect()[0][0])
+        sample = rows.sample(n_samples / n_rows, seed=0)
+        (places,) = sample.agg(F.to_json(F.sort_array(F.collect_list(self._place)))).collect()[0]
+        return json.loads(places)[stride::stride]
 
-    def _shares_group(self, cut_index: str) -> Column:
-        """Whether the cut at that index exists and falls in the row's own group."""
-        cut = f"get(_cuts, {cut_index})"
-        same_keys = (f"{cut}.`{key}` <=> `{key}`" for key in self._keys)
-        return F.expr(" and ".join([f"{cut} is not null", *same_keys]))
+    def _in_own_group(self, cut: Column) -> Column:
+        """Whether ``cut`` exists and falls in the row's own group."""
+        same = cut.isNotNull()
+        for key in self._keys:
+            same &= cut[key].eqNullSafe(F.col(key))
+        return same
 
     def _carried(self, amount: Column) -> Column:
         """The total of ``amount`` over the parts of the row's group that lie in earlier slices."""
         if not self._cuts:
             return F.lit(0)
-        below_cut = self.rows.where(self._shares_group("_slice"))
+        below_cut = self.rows.where(self._in_own_group(F.get(self._cut_array, "_slice")))
         tails = dict(below_cut.groupBy("_slice").agg(F.sum(amount)).collect())
         carried, total, open_group = [], 0, None
         for index, cut in enumerate(self._cuts):
@@ -113,8 +121,9 @@ class OrderedGroups:
             total = tails.get(index, 0) + (total if group == open_group else 0)
             open_group = group
             carried.append(total)
-        carry = F.get(constant(carried, "array<bigint>"), F.expr("_slice - 1"))
-        return F.when(self._shares_group("_slice - 1"), carry).otherwise(0)
+        previous = F.col("_slice") - 1
+        carry = F.get(constant(carried, "array<bigint>"), previous)
+        return F.when(self._in_own_group(F.get(self._cut_array, previous)), carry).otherwise(0)
 
 
 def number_rows(

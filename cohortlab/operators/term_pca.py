@@ -69,9 +69,7 @@ def term_components(
             break
         kept, probes = search.next_vectors()
         n_kept, offsets = (kept.shape[1] - 1) // 2, search.gram[0] @ probes
-        table = materialize(
-            table.select("term", _times(kept).alias("kept"), _times(probes).alias("probes"))
-        )
+        table = table.select("term", _times(kept).alias("kept"), _times(probes).alias("probes"))
     else:
         raise RuntimeError(f"the components did not converge in {max_passes} passes")
 
@@ -113,7 +111,8 @@ class _CountMatrix:
         noises = (f"xxhash64({i}, term) / {2**63}D + {int(i == 0)}" for i in range(_DENSE_STARTS))
         probes = [f"double(place = {i + 1})" for i in range(len(leading))]
         probes += [f"if(place = 0, sqrt(variance) * ({noise}), 0)" for noise in noises]
-        table = self._columns.withColumn("place", F.array_position(names, F.col("term"))).selectExpr(
+        placed = self._columns.withColumn("place", F.array_position(names, F.col("term")))
+        table = placed.selectExpr(
             "term", "array(mean) as kept", f"array({', '.join(probes)}) as probes"
         )
         offsets = table.selectExpr(*(f"sum(kept[0] * probes[{i}])" for i in range(len(probes))))
@@ -122,25 +121,23 @@ class _CountMatrix:
     def with_images(self, table: DataFrame, offsets: np.ndarray) -> DataFrame:
         """``(term, row)``: the ``kept`` entries, the ``probes`` and the covariance times them."""
         places, n = range(len(offsets)), self._n
-
-        def weighted_sums(name: str) -> Column:
-            return F.expr(f"array({', '.join(f'sum(n * {name}[{i}])' for i in places)})")
-
+        probes = materialize(table.selectExpr("term", *(f"probes[{i}] as v{i}" for i in places)))
+        weighted_sums = [F.expr(f"sum(n * v{i}) as v{i}") for i in places]
         cells = self._bags.select("text_id", F.inline("bag"))
-        text_scores = (
-            lookup(cells, table.select("term", "probes"), ["term"], "inner", row_id=["text_id"])
+        per_text = (
+            lookup(cells, probes, ["term"], "inner", row_id=["text_id"])
             .groupBy("text_id")
-            .agg(weighted_sums("probes").alias("scores"))
+            .agg(*weighted_sums)
         )
-        term_sums = (
-            self._bags.join(text_scores.hint("merge"), "text_id")
-            .select(F.inline("bag"), "scores")
+        per_term = (
+            self._bags.join(per_text.hint("merge"), "text_id")
+            .select("*", F.inline("bag"))
             .groupBy("term")
-            .agg(weighted_sums("scores").alias("sums"))
+            .agg(*weighted_sums)
         )
-        images = (f"(sums[{i}] - {n}L * kept[0] * offsets[{i}]) / {n - 1}L" for i in places)
+        images = (f"(v{i} - {n}L * kept[0] * offsets[{i}]) / {n - 1}L" for i in places)
         return (
-            table.join(term_sums, "term")
+            table.join(per_term, "term")
             .withColumn("offsets", constant(offsets.tolist(), "array<double>"))
             .selectExpr("term", f"concat(kept, probes, array({', '.join(images)})) as row")
         )

@@ -13,10 +13,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
+from cohortlab.functions.barrier import computed_once
 from cohortlab.functions.numbers import sql_double
 from cohortlab.operators.classes import MAX_CLASSES, Classes
-from cohortlab.operators.ordering import OrderedGroups, count_at_most, fits_one_task
+from cohortlab.operators.ordering import OrderedGroups, fits_one_task, with_bucket
 from cohortlab.sources.scratch import materialize
 from cohortlab.sources.small import collect_at_most, constant, small_table
 
@@ -113,9 +115,9 @@ class DecisionTree:
         found = rows.select(*sketches).collect()[0]
         edges = {name: sorted(set(points or [])) for name, points in zip(features, found)}
         for name, points in edges.items():
-            rows = rows.withColumn("_edges", constant(points, "array<double>"))
-            rows = rows.withColumn(name, count_at_most("_edges", len(points), f"`{name}`"))
-        binned = materialize(rows.select(*features, label, F.lit(1).alias("n_rows")))
+            rows = with_bucket(rows, f"_{name}_bin", F.col(name), points, DoubleType())
+        bins = (F.col(f"_{name}_bin").alias(name) for name in features)
+        binned = materialize(rows.select(*bins, label, F.lit(1).alias("n_rows")))
 
         tree = cls.fit(binned, features, label, max_depth)
         for node in tree._ids:
@@ -268,8 +270,9 @@ class SplitSearch:
         places = {node: place for place, node in enumerate(leaves)}
         values = ", ".join(f"double(`{name}`)" for name in self._features)
         counts = (f"sum(if(_class = {c}, n_rows, 0)) as n_{c}" for c in range(len(self.classes)))
+        node = F.expr(self.root.route(lambda leaf: places.get(leaf, -1)))
         return (
-            self._rows.withColumn("node", F.expr(self.root.route(lambda leaf: places.get(leaf, -1))))
+            self._rows.withColumn("node", computed_once(node))
             .where("node >= 0")
             .selectExpr("node", "_class", "n_rows", f"posexplode(array({values})) (feature, value)")
             .groupBy("node", "feature", "value")

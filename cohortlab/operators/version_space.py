@@ -26,7 +26,7 @@ CONCEPT_SCHEMA = "concept_id bigint, specific array<string>, general array<int>"
 def usable_examples(examples: DataFrame, space: RuleSpace = STANDARD_SPACE) -> DataFrame:
     """Well-formed examples with ``is_positive``, which is null for an unlabelled one."""
     is_positive = (F.col("label") == space.positive_label).alias("is_positive")
-    usable = examples.where(space.example_defect().isNull())
+    usable = examples.where(space.is_example())
     return usable.select("seq", "concept_id", "attrs", is_positive)
 
 
@@ -37,7 +37,7 @@ def labelled_examples(examples: DataFrame, space: RuleSpace = STANDARD_SPACE) ->
 
 def unusable_examples(examples: DataFrame, space: RuleSpace = STANDARD_SPACE) -> DataFrame:
     """The malformed examples, each with its ``reason``."""
-    return examples.withColumn("reason", space.example_defect()).where("reason is not null")
+    return examples.where(~space.is_example()).withColumn("reason", space.example_defect())
 
 
 def specific_rules(labelled: DataFrame, space: RuleSpace = STANDARD_SPACE) -> DataFrame:
@@ -131,7 +131,7 @@ class ConceptLearner:
         return self._with_declared(concepts, "specific").join(evidence, "concept_id", "left")
 
     def narrowed(self, shapes: Column, allowed: Column) -> Column:
-        """The minimal extensions of ``shapes`` that exclude all ``evidence`` at allowed positions."""
+        """The minimal extensions of ``shapes`` that meet all ``evidence`` within ``allowed``."""
         return F.aggregate(
             F.coalesce("evidence", F.array()),
             shapes.cast("array<int>"),

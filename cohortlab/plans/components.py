@@ -21,6 +21,12 @@ def _fitted(spark: SparkSession, data_dir: str) -> tuple[PrincipalComponents, Da
     return PrincipalComponents.fit(sheets, MARK_SHEETS), sheets
 
 
+def marks_subject_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subject's mean over the usable sheets."""
+    model, _ = _fitted(spark, data_dir)
+    return jobs.by_subject(model.means())
+
+
 def marks_centered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mark's distance from its subject's mean."""
     sheets = load_table(spark, data_dir, "exam_marks")

@@ -6,9 +6,13 @@ usable AS (
     WHERE len(marks) = 12 AND len([mark FOR mark IN marks IF isfinite(mark)]) = 12
 ),
 cells AS (
-    SELECT sheet_id, generate_subscripts(marks, 1)::INT AS subject, unnest(marks) AS mark FROM usable
+    SELECT sheet_id, generate_subscripts(marks, 1)::INT AS subject, unnest(marks) AS mark
+    FROM usable
 )"""
 
+MARKS_SUBJECT_MEANS = f"""WITH {_USABLE}
+SELECT subject, count(*) AS n_sheets, avg(mark) AS subject_mean FROM cells GROUP BY subject"""
+
 MARKS_CENTERED = f"""WITH {_USABLE}
 SELECT sheet_id, subject, avg(mark) OVER (PARTITION BY subject) AS subject_mean,
        if(abs(mark - subject_mean) <= 1e-9, 0, mark - subject_mean) AS centered

@@ -20,7 +20,8 @@ usable AS (
     WHERE len(attrs) = 8 AND list_count(attrs) = 8 AND NOT list_has_any(attrs, ['?', 'Φ'])
 ),
 steps AS (
-    SELECT *, row_number() OVER so_far AS step, count(*) FILTER (positive) OVER so_far AS n_positives,
+    SELECT *, row_number() OVER so_far AS step,
+           count(*) FILTER (positive) OVER so_far AS n_positives,
            [{_SHARED_SO_FAR}] AS specific
     FROM usable WHERE positive IS NOT NULL WINDOW so_far AS (PARTITION BY concept_id ORDER BY seq)
 ),
@@ -33,7 +34,8 @@ concepts AS (
 # Every rule that covers a concept's first positive, and the first example that it gets wrong.
 _RULES = f"""{_EXAMPLES},
 rules AS (
-    SELECT concept_id, kept, [if(kept & (1 << (i - 1)) > 0, anchor[i], '?') FOR i IN range(1, 9)] AS rule,
+    SELECT concept_id, kept,
+           [if(kept & (1 << (i - 1)) > 0, anchor[i], '?') FOR i IN range(1, 9)] AS rule,
            kept & ~(SELECT coalesce(bit_or(1 << (attr_pos - 1)), 0) FROM attribute_domains
                     WHERE attr_pos BETWEEN 1 AND 8 AND anchor[attr_pos] = attr_value) AS undeclared
     FROM (SELECT *, unnest(range(256)) AS kept FROM concepts WHERE n_positives > 0)
@@ -67,7 +69,8 @@ SELECT concept_id, 'G', array_to_string(rule, '|') FROM general JOIN concepts US
 CANDIDATE_ELIMINATION = f"{VERSION_SPACE_ANY_ORDER} WHERE opens_positive"
 
 VERSION_SPACE_TRACE = f"""WITH {_RULES}
-SELECT seq, 'S' AS boundary, array_to_string(specific, '|') AS hypothesis, concept_id, step FROM steps
+SELECT seq, 'S' AS boundary, array_to_string(specific, '|') AS hypothesis, concept_id, step
+FROM steps
 UNION ALL
 SELECT seq, 'G', array_to_string(rule, '|'), concept_id, step
 FROM steps JOIN lifetimes USING (concept_id) JOIN concepts USING (concept_id)
@@ -85,7 +88,8 @@ CONCEPT_CONFLICTS = f"""WITH {_EXAMPLES}
 SELECT seq, concept_id,
        (SELECT min(twin.seq) FROM usable twin
         WHERE twin.positive AND twin.concept_id = e.concept_id AND twin.attrs = e.attrs) AS twin_seq
-FROM usable e JOIN concepts USING (concept_id) WHERE NOT positive AND {_covers("specific", "attrs")}"""
+FROM usable e JOIN concepts USING (concept_id)
+WHERE NOT positive AND {_covers("specific", "attrs")}"""
 
 _COVERAGE = f"""{_GUESSES},
 coverage AS (

@@ -73,6 +73,15 @@ SELECT sizes.*, student_id AS top_student_id,
        if(student_id IS NULL, '', student_name) AS top_student_name, average AS top_average
 FROM sizes LEFT JOIN tops USING (class_id)"""
 
+ROSTER_SUMMARY = f"""WITH {_CARDS},
+top AS (SELECT * FROM scored WHERE average > 0 ORDER BY average DESC, seq LIMIT 1)
+SELECT count(*) AS n_entries, count(average) AS n_scored,
+       count(*) FILTER (risk = 'High Risk') AS n_high_risk, avg(average) AS class_average,
+       (SELECT student_id FROM top) AS top_student_id,
+       if(EXISTS (FROM top), (SELECT student_name FROM top), '') AS top_student_name,
+       (SELECT average FROM top) AS top_average
+FROM cards"""
+
 SUPPORT_LIST = f"""WITH {_CARDS}
 SELECT seq, row_number() OVER (ORDER BY seq) AS list_no, class_id, student_id, student_name,
        average < 60 AS low_average, attendance < 80 AS low_attendance, study_hours < 5 AS low_hours

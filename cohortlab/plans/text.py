@@ -30,7 +30,8 @@ def _pretrained(spark: SparkSession, data_dir: str) -> TermWeightClassifier:
 
 def message_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the text models count in each message."""
-    tokens = load_table(spark, data_dir, "messages").select("message_id", tokenize().alias("tokens"))
+    messages = load_table(spark, data_dir, "messages")
+    tokens = messages.select("message_id", tokenize().alias("tokens"))
     return tokens.withColumn("n_tokens", F.size("tokens").cast("bigint"))
 
 
@@ -158,6 +159,12 @@ def sentiment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.analyse_sentiment(spark, reviews, scratch_path(spark, "sentiment"))
 
 
+def sentiment_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, precision, recall and F1 of the sentiment model on its held-out fifth."""
+    split = jobs.split_reviews(load_table(spark, data_dir, "reviews"))
+    return evaluation.classification_report(jobs.predict_sentiment(split).where("split = 'test'"))
+
+
 def sentiment_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled review predicted from the other four of five folds."""
     reviews = table_path(data_dir, "reviews")

@@ -4,7 +4,8 @@
 # dotted capital I keeps its dot, and sigma has its own form at the end of a word.
 _CASED, _IGNORABLE = r"\p{Lu}\p{Ll}\p{Lt}", r"\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}''.:·’"
 _FINAL_SIGMA = rf"([{_CASED}][{_IGNORABLE}]*)Σ([{_IGNORABLE}]*(?:[^{_CASED}{_IGNORABLE}]|$))"
-_LOWER = rf"lower(regexp_replace(replace(text, 'İ', 'i' || chr(775)), '{_FINAL_SIGMA}', '\1ς\2', 'g'))"
+_DOTTED = "replace(text, 'İ', 'i' || chr(775))"
+_LOWER = rf"lower(regexp_replace({_DOTTED}, '{_FINAL_SIGMA}', '\1ς\2', 'g'))"
 _TOKENS = rf"coalesce(regexp_extract_all({_LOWER}, '[\pL\pN_]{{2,}}'), [])"
 
 
@@ -74,7 +75,8 @@ rest AS (
 evidence AS (
     SELECT id, rest.label, alpha,
            sum(n * ln((n_occurrences - own * n + alpha) / (size + alpha * v))) AS evidence
-    FROM rest JOIN cells USING (id) JOIN model ON model.term = cells.term AND model.label = rest.label
+    FROM rest JOIN cells USING (id)
+    JOIN model ON model.term = cells.term AND model.label = rest.label
     GROUP BY ALL
 ),
 scores AS (
@@ -88,7 +90,8 @@ def _margins(table: str, id_column: str) -> str:
     return f"""
 margins AS (
     SELECT id, any_value(label) AS label, coalesce(sum(weight) FILTER (isfinite(weight)), 0) AS z
-    FROM (SELECT {id_column} AS id, label, unnest(list_append({_TOKENS}, NULL)) AS term FROM {table})
+    FROM (SELECT {id_column} AS id, label, unnest(list_append({_TOKENS}, NULL)) AS term
+          FROM {table})
     LEFT JOIN model_weights USING (term) GROUP BY id
 )"""
 
@@ -121,7 +124,8 @@ SPAM_TELLING_TERMS = f"""WITH {_SPAM_MODEL}, sides AS (
 )
 SELECT label,
        row_number() OVER (
-           PARTITION BY label ORDER BY (n_inside + 1) / (n_outside + 1) DESC, term)::INT AS term_rank,
+           PARTITION BY label ORDER BY (n_inside + 1) / (n_outside + 1) DESC, term
+       )::INT AS term_rank,
        term, n_inside, n_outside,
        ln((n_inside + 1) / (n_tokens + v))
            - ln((n_outside + 1) / ((SELECT sum(n) FROM counts) - n_tokens + v)) AS log_ratio
@@ -133,7 +137,8 @@ SELECT alpha, count(*) FILTER (label = own_label) AS n_correct, n_correct / coun
 FROM verdicts WHERE own_label IS NOT NULL GROUP BY alpha"""
 
 SPAM_THRESHOLD_CURVE = f"""WITH {_SPAM_MODEL}, {_leave_one_out("1")}, flagged AS (
-    SELECT own_label, unnest([pct FOR pct IN range(5, 100, 5) IF probability >= pct / 100 - 1e-9]) AS pct
+    SELECT own_label,
+           unnest([pct FOR pct IN range(5, 100, 5) IF probability >= pct / 100 - 1e-9]) AS pct
     FROM posteriors WHERE label = 'Spam' AND own_label IS NOT NULL
 )
 SELECT pct::INT AS threshold_pct, count(own_label) AS n_flagged,
@@ -164,7 +169,8 @@ judged AS (
 ),
 tallies AS (
     SELECT class, count(*) FILTER (actual = class) AS support,
-           count(*) FILTER (predicted = class) AS flagged, count(*) FILTER (actual = predicted) AS hits
+           count(*) FILTER (predicted = class) AS flagged,
+           count(*) FILTER (actual = predicted) AS hits
     FROM (SELECT *, unnest(list_distinct([actual, predicted])) AS class FROM judged) GROUP BY class
 ),
 per_class AS (

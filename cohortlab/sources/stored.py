@@ -95,7 +95,7 @@ class KeyedTable(_CommittedTable):
         self._written_here: set[str] = set()
 
     def upsert(self, rows: DataFrame, version: int, remove_if: Column | None = None) -> bool:
-        """Insert, replace or remove the keys of ``rows``; false if ``version`` was applied before."""
+        """Insert, replace or remove the keys of ``rows``; false if ``version`` is not new."""
         commits = self._commits()
         if version < _version_after(commits):
             return False

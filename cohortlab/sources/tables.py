@@ -32,11 +32,12 @@ SCHEMAS = {
 FILES_PER_BATCH = 1000
 
 # Tables whose rows cost far more to process than to read, with their unique ids.
-_TEXT_TABLES = {
+_COSTLY_TABLES = {
     "activity_log": "seq",
     "messages": "message_id",
     "reviews": "review_id",
     "documents": "doc_id",
+    "hypotheses": "hypothesis_id",
 }
 
 
@@ -53,14 +54,14 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet at ``path`` with the schema of table ``name``.
 
-    A text table with too few splits to keep half the cores busy is spread over all of them.
+    A costly table with too few splits to keep half the cores busy is spread over all of them.
     Large inputs have splits to spare and are never shuffled for this.
     """
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if name in _TEXT_TABLES:
+    if name in _COSTLY_TABLES:
         cores = spark.sparkContext.defaultParallelism
         if 2 * rows.rdd.getNumPartitions() <= cores:
-            return rows.repartition(cores, _TEXT_TABLES[name])
+            return rows.repartition(cores, _COSTLY_TABLES[name])
     return rows
 
 

@@ -25,16 +25,9 @@ class LogIngest(StreamJob):
             spark, f"{output}/quarantine", "seq bigint, log_file string, reason string"
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return activity.validate_lines(stream)
-
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self.events.append(batch.where("accepted"), batch_id)
-            self.quarantine.append(batch.where("not accepted"), batch_id)
-        finally:
-            batch.unpersist()
+        self.events.append(activity.parse_events(batch), batch_id)
+        self.quarantine.append(activity.rejected_lines(batch), batch_id)
 
     def result(self) -> DataFrame:
         accepted = self.events.read().withColumn("accepted", F.lit(True))

@@ -8,6 +8,8 @@ from datetime import datetime, timedelta
 
 HOT_STUDENT, HOT_CLASS, HOT_CONCEPT = "S1", 7, 3
 WORDS = "aa bb cc dd ee ff gg ÉÉ ΟΔΟΣ İstanbul 12 x_y 日本 𝒜𝒜 ｚｚ e\u0301e it's i".split()
+DATES = ["2024-02-29"] * 5 + ["2025-02-29", "0000-01-01", "0001-01-01", "２０２４-01-01"]
+TIMES = ["09:00"] * 3 + ["00:00", "23:59", "24:00", "10:60", "０9:00"]
 VALUES = ("a", "b", "c")
 
 
@@ -63,8 +65,8 @@ def log_lines(rng: random.Random, count: int = 400) -> list[tuple]:
             _hot(rng, HOT_STUDENT, rng.choice(["S01", "S２", *(f"S{n}" for n in range(2, 14))])),
             rng.choice(["Ola", "Ola", "ola", "Zoë", "x_²", "LOGIN"]),
             rng.choice(["LOGIN", "LOGIN", "LOGOUT", "LOGOUT", "SUBMIT_ASSIGNMENT"]),
-            rng.choice(["2024-02-29"] * 5 + ["2025-02-29", "0000-01-01", "0001-01-01", "２０２４-01-01"]),
-            rng.choice(["09:00"] * 3 + ["00:00", "23:59", "24:00", "10:60", "０9:00"]),
+            rng.choice(DATES),
+            rng.choice(TIMES),
         ]
         if rng.random() < 0.15:
             damage = ["", "Ola Vik", "login", "9:00", "a | b", "\ufeffS1", "Zoe\u0308"]

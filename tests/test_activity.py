@@ -96,7 +96,8 @@ def test_a_rerun_replaces_the_report_and_an_empty_log_keeps_its_headings(spark,
 
 
 def test_alerts_are_ordered_by_first_login_or_logout(spark, tmp_path):
-    events = [("S9", "SUBMIT_ASSIGNMENT"), ("S5", "LOGOUT"), ("S9", "LOGIN"), *[("S5", "LOGIN")] * 3]
+    events = [("S9", "SUBMIT_ASSIGNMENT"), ("S5", "LOGOUT"), ("S9", "LOGIN")]
+    events += [("S5", "LOGIN")] * 3
     text = "".join(f"{student} | Bo | {kind} | 2025-01-01 | 10:00\n" for student, kind in events)
     assert "S5 has 2 extra LOGIN(s)\nS9 has 1 extra" in run_report(spark, tmp_path, text)
 

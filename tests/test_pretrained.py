@@ -66,7 +66,7 @@ def test_the_label_mapping_is_the_callers(spark, tmp_path):
     messages = write_rows(tmp_path / "in", "messages", [(1, "Bad BAD", None), (2, "fine", None)])
     weights = write_rows(tmp_path / "weights", "model_weights", [("bad", -0.5), ("fine", 900.0)])
     assert_rows(
-        label_messages(spark, messages, weights, str(tmp_path / "out"), "NEGATIVE", "upset", "calm"),
+        label_messages(spark, messages, weights, str(tmp_path), "NEGATIVE", "upset", "calm"),
         [
             (1, "Bad BAD", "NEGATIVE", 1 / (1 + math.exp(-1)), "upset", 0.73),
             (2, "fine", "POSITIVE", 1.0, "calm", 1.0),

@@ -59,10 +59,10 @@ def test_busy_students_stand_out_of_a_crowd(crowd):
 
 
 def test_small_vocabularies_are_counted_exactly(spark, data_dir):
-    corpora = {
-        name: [brute_force.tokens(row[1]) for row in read_rows(data_dir, name) if row[2] is not None]
-        for name in ("messages", "reviews")
-    }
+    corpora = {}
+    for name in ("messages", "reviews"):
+        labelled = (row for row in read_rows(data_dir, name) if row[2] is not None)
+        corpora[name] = [brute_force.tokens(row[1]) for row in labelled]
     corpora["both"] = corpora["messages"] + corpora["reviews"]
     assert_rows(
         text.approx_vocabulary_size(spark, data_dir),

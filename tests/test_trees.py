@@ -40,7 +40,7 @@ def test_the_textbook_tree(spark, tmp_path):
     buyers = write_rows(tmp_path / "in", "buyers", rows)
     assert_rows(jobs.predict_purchases(spark, buyers, str(tmp_path)), [(20, "YES"), (21, None)])
     assert_rows(
-        spark.read.parquet(str(tmp_path / "quarantine")),
+        spark.read.parquet(str(tmp_path / "quarantine")).select("buyer_id", "reason"),
         [(21, "age 'Infant' is unseen; income is missing")],
     )
     nodes = spark.read.parquet(str(tmp_path / "nodes")).selectExpr(
@@ -83,7 +83,8 @@ def test_equal_profiles_stay_one_leaf_with_the_smallest_tied_label(spark):
 
 def test_numeric_categories_are_coded_in_numeric_order(spark):
     rows = small_table(spark, [(10,), (2,), (2,), (None,)], "size int")
-    codes = encoding.CodeBook(encoding.label_codes(encoding.count_profiles(rows, ["size"]), ["size"]))
+    profiles = encoding.count_profiles(rows, ["size"])
+    codes = encoding.CodeBook(encoding.label_codes(profiles, ["size"]))
     assert_rows(codes.encode(rows, ["size"], ["size"]), [(10, 1), (2, 0), (2, 0), (None, None)])
 
 
@@ -111,7 +112,8 @@ def test_the_depth_search_equals_one_fit_per_depth(spark, data_dir, tmp_path):
     for depth in range(1, 7):
         predict = brute_force.greedy_tree(points[~is_test], labels[~is_test], depth)
         hits = np.array([predict(point) for point in points]) == labels
-        trials.append((depth, len(keys) - n_test, n_test, hits[~is_test].mean(), hits[is_test].mean()))
+        accuracies = hits[~is_test].mean(), hits[is_test].mean()
+        trials.append((depth, len(keys) - n_test, n_test, *accuracies))
     best = max(trials, key=lambda trial: trial[-1])
     assert_rows(found, [(*trial, trial is best) for trial in trials])
 
