@@ -9,7 +9,7 @@ from cohortlab.operators import activity, reports
 from cohortlab.operators.joins import lookup
 from cohortlab.sources.log_files import read_log_files
 from cohortlab.sources.outputs import OutputFolder
-from cohortlab.sources.scratch import materialize
+from cohortlab.sources.scratch import materialize, scratch_scope
 from cohortlab.sources.stored import KeyedTable
 from cohortlab.sources.tables import read_table
 
@@ -36,7 +36,8 @@ def extract_events(spark: SparkSession, activity_log: str, output: str) -> DataF
 def merge_log_delivery(spark: SparkSession, delivery: str, output: str) -> DataFrame:
     """Add a delivery of whole log files to the stored student totals."""
     totals = StudentTotals(spark, output)
-    totals.merge(read_table(spark, delivery, "activity_log"))
+    with scratch_scope(spark):
+        totals.merge(read_table(spark, delivery, "activity_log"))
     return totals.read()
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.functions.rules import STANDARD_SPACE, RuleSpace
-from cohortlab.operators.version_space import ConceptLearner, boundaries, unusable_examples
+from cohortlab.operators.version_space import ConceptLearner, unusable_examples
 from cohortlab.sources.outputs import OutputFolder
+from cohortlab.sources.scratch import scratch_scope
 from cohortlab.sources.tables import read_table
 
 
@@ -28,5 +29,7 @@ def learn_concepts(
     learner = ConceptLearner(read_table(spark, domains, "attribute_domains"), space)
     folder = OutputFolder(output)
     folder.write("quarantine", unusable_examples(rows, space))
-    folder.write("trace", learner.trace(rows))
-    return folder.write("boundaries", boundaries(learner.learn(rows), space))
+    with scratch_scope(spark):
+        trace = learner.trace(rows)
+        folder.write("trace", trace.steps)
+        return folder.write("boundaries", trace.final)

@@ -68,16 +68,14 @@ class CategoricalTree:
 
     def save(self, path: str) -> None:
         """Write the tables ``codes`` and ``nodes`` under ``path``."""
-        folder = OutputFolder(path)
-        folder.write("codes", self.codes.entries)
-        folder.write_summary("nodes", self.tree.nodes(self.codes.entries.sparkSession))
+        nodes = self.tree.nodes(self.codes.entries.sparkSession)
+        OutputFolder(path).write_model({"codes": self.codes.entries}, {"nodes": nodes})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, features: Sequence[str]) -> CategoricalTree:
         """Read a model over ``features`` that :meth:`save` wrote."""
-        folder = OutputFolder(path)
-        tree = DecisionTree.from_nodes(folder.read(spark, "nodes"), features)
-        return cls(CodeBook(folder.read(spark, "codes")), tree)
+        codes, nodes = OutputFolder(path).read_model(spark, "codes", "nodes")
+        return cls(CodeBook(codes), DecisionTree.from_nodes(nodes, features))
 
 
 def feature_table(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.sources.small import constant
 
-MAX_CLASSES = 10_000
+MAX_CLASSES = 1_000
 
 
 @dataclass(frozen=True)

@@ -64,13 +64,10 @@ def lookup(
         return facts.join(F.broadcast(table), on, how)
 
     popular, popular_rows = _popular_part(facts, table, on, row_id)
-    is_popular = _key_hash(on) == F.col("_key_hash")
-    head = facts.join(F.broadcast(popular), is_popular, "left_semi")
-    tail = facts.join(F.broadcast(popular), is_popular, "left_anti")
+    head = _with_keys(facts, on, popular).join(F.broadcast(popular_rows), on, how)
     # The hint stops Spark from broadcasting either side on the strength of its compressed size.
-    return head.join(F.broadcast(popular_rows), on, how).unionByName(
-        tail.join(table.hint("merge"), on, how)
-    )
+    other_rows = _with_keys(table, on, popular, "left_anti").hint("merge")
+    return head.unionByName(_with_keys(facts, on, popular, "left_anti").join(other_rows, on, how))
 
 
 def _key_hash(on: Sequence[str]) -> Column:
@@ -78,6 +75,12 @@ def _key_hash(on: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(name).cast("string") for name in on))
 
 
+def _with_keys(
+    rows: DataFrame, on: Sequence[str], popular: DataFrame, how: str = "left_semi"
+) -> DataFrame:
+    return rows.join(F.broadcast(popular), _key_hash(on) == F.col("_key_hash"), how)
+
+
 def _popular_part(
     facts: DataFrame, table: DataFrame, on: Sequence[str], row_id: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
@@ -93,8 +96,7 @@ def _popular_part(
     while n_keys > 0:
         # No more than ``n_keys`` keys can each hold a ``1 / n_keys`` share.
         popular = counts.where(F.col("count") >= total / n_keys).select("_key_hash")
-        is_popular = _key_hash(on) == F.col("_key_hash")
-        rows = materialize(table.join(F.broadcast(popular), is_popular, "left_semi"))
+        rows = materialize(_with_keys(table, on, popular))
         if fits_broadcast(rows):
             return popular, rows
         n_keys = min(n_keys, total) // 8

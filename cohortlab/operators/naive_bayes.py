@@ -93,22 +93,20 @@ class NaiveBayes:
             "vocabulary_size bigint, alpha double"
         )
         rows = [(*row, self.vocabulary_size, self.alpha) for row in totals]
-        folder = OutputFolder(path)
-        folder.write("terms", self.terms)
-        folder.write_summary("classes", small_table(self.terms.sparkSession, rows, schema))
+        classes = small_table(self.terms.sparkSession, rows, schema)
+        OutputFolder(path).write_model({"terms": self.terms}, {"classes": classes})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NaiveBayes:
         """Read a model that :meth:`save` wrote."""
-        folder = OutputFolder(path)
-        totals = folder.read(spark, "classes")
+        terms, totals = OutputFolder(path).read_model(spark, "terms", "classes")
         rows = sorted(collect_at_most(totals, MAX_CLASSES, "classes"))
         return cls(
             Classes.of(totals, "label", (row.label for row in rows)),
             n_texts=[row.n_texts for row in rows],
             n_tokens=[row.n_tokens for row in rows],
             vocabulary_size=rows[0].vocabulary_size if rows else 0,
-            terms=folder.read(spark, "terms"),
+            terms=terms,
             alpha=rows[0].alpha if rows else 1.0,
         )
 

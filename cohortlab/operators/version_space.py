@@ -11,6 +11,8 @@ the shapes of the members of G.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,6 +91,13 @@ def _with_concept(examples: DataFrame, concepts: DataFrame, how: str = "inner")
     return lookup(examples, concepts, ["concept_id"], how, row_id=["seq"])
 
 
+class Trace(NamedTuple):
+    """Boundaries after each example, with its ``seq`` and ``step`` from 1, and after the last."""
+
+    steps: DataFrame
+    final: DataFrame
+
+
 class ConceptLearner:
     """Learns boundaries whose general members fix only values declared in ``domains``."""
 
@@ -152,18 +161,22 @@ class ConceptLearner:
         )
         return judged.select("seq", "concept_id", verdict.alias("verdict"))
 
-    def trace(self, examples: DataFrame) -> DataFrame:
-        """The boundaries after each labelled example, taken in order, with its ``step`` from 1."""
+    def trace(self, examples: DataFrame) -> Trace:
+        """Learn in order and keep every intermediate result."""
         labelled = labelled_examples(examples, self.space)
+        histories = materialize(self._histories(labelled))
         steps = number_rows(labelled.select("concept_id", "seq"), "step", ["concept_id"], ["seq"])
-        current = F.expr("slice(filter(history, state -> state.since <= seq), -1, 1)")
-        specific = F.when(F.col("fixed").isNotNull(), self.space.restrict("anchor", "fixed"))
-        states = (
-            _with_concept(steps, materialize(self._histories(labelled)))
-            .select(*steps.columns, "anchor", F.inline(current))
-            .select(*steps.columns, specific.alias("specific"), "general")
+        so_far = "filter(history, state -> state.since <= seq)"
+        return Trace(
+            steps=self._last_state(_with_concept(steps, histories), so_far, *steps.columns),
+            final=self._last_state(histories, "history", "concept_id"),
         )
-        return boundaries(states, self.space)
+
+    def _last_state(self, rows: DataFrame, states: str, *keep: str) -> DataFrame:
+        """The boundaries in the last of each row's ``states``."""
+        specific = F.when(F.col("fixed").isNotNull(), self.space.restrict("anchor", "fixed"))
+        last = rows.selectExpr(*keep, "anchor", f"inline(slice({states}, -1, 1))")
+        return boundaries(last.select(*keep, specific.alias("specific"), "general"), self.space)
 
     def _histories(self, labelled: DataFrame) -> DataFrame:
         """Per concept its first positive as ``anchor``, and the ``history`` of its boundaries.

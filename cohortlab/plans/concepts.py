@@ -46,7 +46,7 @@ def version_space_any_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def version_space_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boundaries after every example, to see when learning converges or collapses."""
     trace = _learner(spark, data_dir).trace(_examples(spark, data_dir))
-    return trace.select("seq", "boundary", "hypothesis", "concept_id", "step")
+    return trace.steps.select("seq", "boundary", "hypothesis", "concept_id", "step")
 
 
 def version_space_classify(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# The writer option that makes a finished write leave its ``_SUCCESS`` file.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
@@ -26,6 +29,12 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(_statuses(spark, pattern))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is not a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.isFile(location)
+
+
 def starts_with(spark: SparkSession, path: str, signature: bytes) -> bool:
     """Whether the file opens with the bytes of ``signature``."""
     file_system, location = locate(spark, path)

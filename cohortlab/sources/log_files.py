@@ -9,6 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortlab.operators.joins import lookup
 from cohortlab.sources.files import starts_with
 from cohortlab.sources.small import small_table
 
@@ -28,8 +29,8 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     files = sorted(scan.inputFiles(), key=unquote)
     numbers = small_table(spark, enumerate(files), "file_no int, log_file string")
     lines = _lines_with_marks(scan, _opening_with_mark(spark, files))
-    seq = F.expr(_SEQ).cast("decimal(38, 0)")
-    return lines.join(numbers, "log_file").select(seq.alias("seq"), "log_file", "line")
+    numbered = lookup(lines, numbers, ["log_file"], "inner", row_id=["split_start", "row_no"])
+    return numbered.select(F.expr(_SEQ).cast("decimal(38, 0)").alias("seq"), "log_file", "line")
 
 
 def _located_lines(scan: DataFrame) -> DataFrame:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from cohortlab.sources.files import count_matches
+from cohortlab.sources.files import MARK_SUCCESS, count_matches, is_file
+
+_SPARK_FILES = "{part-*,.*.crc,_SUCCESS,_temporary}"
+_STAMP = "model_id"
 
 
 @dataclass(frozen=True)
@@ -36,13 +41,25 @@ class OutputFolder:
         """Write one string column as text; the part files, in name order, keep the row order."""
         self._writer(name, lines).text(self.path(name))
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """Read a table that an earlier run wrote."""
-        return spark.read.parquet(self.path(name))
+    def write_model(self, bulk: Mapping[str, DataFrame], summary: Mapping[str, DataFrame]) -> None:
+        """Write tables that only make sense together, stamping each with the same fresh id."""
+        stamp = {_STAMP: uuid4().hex}
+        for name, rows in {**bulk, **summary}.items():
+            write = self.write_summary if name in summary else self.write
+            write(name, rows.withMetadata(rows.columns[0], stamp))
+
+    def read_model(self, spark: SparkSession, *names: str) -> list[DataFrame]:
+        """Read such tables back, refusing the mixture that an interrupted save leaves behind."""
+        tables = [spark.read.parquet(self.path(name)) for name in names]
+        stamps = {table.schema[0].metadata.get(_STAMP) for table in tables}
+        finished = all(is_file(spark, f"{self.path(name)}/_SUCCESS") for name in names)
+        if len(stamps) > 1 or not finished:
+            raise OSError(f"the model in {self.root} was not saved completely; train it again")
+        return tables
 
     def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
         spark, path = rows.sparkSession, self.path(name)
         entries = count_matches(spark, f"{path}/*")
-        if entries and entries != count_matches(spark, path + "/{part-*,_SUCCESS,_temporary}"):
-            raise FileExistsError(f"{path} holds files that are not an earlier result")
-        return rows.write.mode("overwrite")
+        if is_file(spark, path) or entries > count_matches(spark, f"{path}/{_SPARK_FILES}"):
+            raise FileExistsError(f"{path} holds something other than an earlier result")
+        return rows.write.mode("overwrite").option(MARK_SUCCESS, True)

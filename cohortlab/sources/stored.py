@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlab.sources.files import matching_paths, remove_own_folder
+from cohortlab.sources.files import MARK_SUCCESS, matching_paths, remove_own_folder
 from cohortlab.sources.scratch import materialize
 from cohortlab.sources.small import small_table
 
@@ -48,7 +48,7 @@ class _CommittedTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> str:
         path = f"{self._path}/{version:012d}-{kind}-{uuid4().hex}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        rows.write.option(MARK_SUCCESS, True).parquet(path)
         return path
 
     def _scan(self, commits: Sequence[_Commit], schema: str) -> DataFrame:
@@ -118,7 +118,10 @@ class KeyedTable(_CommittedTable):
             self._discard_own(commits[: len(commits) - len(_since_snapshot(commits))])
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table as it is, or as it was ``before`` a version; with ``keys``, only their rows."""
+        """The table as it is, or as it was ``before`` a version.
+
+        Given stored ``keys``, only their rows; for a few keys the table is then never shuffled.
+        """
         rows = self._resolve(_since_snapshot(self._commits(before)))
         if keys is None:
             return rows

@@ -98,12 +98,11 @@ class LoginAlerts(StreamJob):
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         steps = materialize(batch)
-        moves = steps.groupBy("student_id").agg(F.sum("step").alias("move"))
-        known = moves.join(self.balances.read(before=batch_id), "student_id", "left")
-        openings = materialize(known.fillna({"open_logins": 0}))
+        moves = materialize(steps.groupBy("student_id").agg(F.sum("step").alias("open_logins")))
+        openings = materialize(self.balances.read(before=batch_id, keys=moves))
         self.alerts.append(activity.login_alerts(steps, openings, self.threshold), batch_id)
-        closings = openings.selectExpr("student_id", "open_logins + move as open_logins")
-        self.balances.upsert(closings, batch_id)
+        closings = openings.unionByName(moves).groupBy("student_id")
+        self.balances.upsert(closings.agg(F.sum("open_logins").alias("open_logins")), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

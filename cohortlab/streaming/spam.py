@@ -14,6 +14,7 @@ from cohortlab.streaming.job import StreamJob
 
 # No token is empty, so this term is free to count the messages themselves.
 _WHOLE_MESSAGE = ""
+_CELL = ("label", "term")
 
 
 class SpamScoring(StreamJob):
@@ -50,17 +51,17 @@ class SpamTraining(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = "label string, term string, n_occurrences bigint"
-        self.counts = KeyedTable(spark, f"{output}/counts", schema, ["label", "term"])
+        self.counts = KeyedTable(spark, f"{output}/counts", schema, _CELL)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where("label is not null")
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         terms = F.explode(F.array_append(tokenize(), _WHOLE_MESSAGE)).alias("term")
-        added = batch.select("label", terms).groupBy("label", "term").count()
-        known = added.join(self.counts.read(before=batch_id), ["label", "term"], "left")
-        totals = known.withColumn("n_occurrences", F.expr("coalesce(n_occurrences, 0) + count"))
-        self.counts.upsert(totals, batch_id)
+        tokens = batch.select("label", terms)
+        added = materialize(tokens.groupBy(*_CELL).agg(F.count("*").alias("n_occurrences")))
+        cells = self.counts.read(before=batch_id, keys=added).unionByName(added).groupBy(*_CELL)
+        self.counts.upsert(cells.agg(F.sum("n_occurrences").alias("n_occurrences")), batch_id)
 
     def model(self) -> NaiveBayes:
         """The filter as of the last committed batch, ready to score or to save."""

@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from cohortlab.operators.joins import BROADCAST_LIMIT_SETTING
 from cohortlab.operators.ordering import TASK_ROWS_SETTING
 from cohortlab.session import build_session
 from tests import made_up
-from tests.support import settings, write_tables
+from tests.support import assert_scalable, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +33,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def scalable_plans(monkeypatch):
+    """Fail the test if a collected or written result has a plan that cannot scale."""
+
+    def checked(action, frame_of):
+        def run(receiver, *arguments, **options):
+            assert_scalable(frame_of(receiver))
+            return action(receiver, *arguments, **options)
+
+        return run
+
+    monkeypatch.setattr(DataFrame, "collect", checked(DataFrame.collect, lambda rows: rows))
+    write = checked(DataFrameWriter.parquet, lambda writer: writer._df)
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -49,6 +67,8 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request) -> str:
+    if request.param == "sample_dir":
+        request.getfixturevalue("scalable_plans")
     return request.getfixturevalue(request.param)
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -85,6 +87,19 @@ def assert_rows(result: DataFrame | Iterable, expected: Iterable, tolerance: flo
     assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    """No join of all pairs, no row-at-a-time Python and no window over a single partition."""
+    plan = physical_plan(rows)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
+    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan), plan
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

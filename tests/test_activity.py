@@ -7,7 +7,7 @@ import pytest
 from cohortlab.jobs.activity import StudentTotals, report_activity
 from cohortlab.operators import activity
 from cohortlab.plans.activity_sql import STUDENT_TOTALS
-from tests.support import assert_matches_sql, assert_rows, frame, read_rows, read_text
+from tests.support import assert_matches_sql, assert_rows, frame, read_rows, read_text, settings
 
 TWO_DAYS = """\
 S101 | Asha | LOGIN | 2025-03-10 | 09:15
@@ -102,6 +102,15 @@ def test_alerts_are_ordered_by_first_login_or_logout(spark, tmp_path):
     assert "S5 has 2 extra LOGIN(s)\nS9 has 1 extra" in run_report(spark, tmp_path, text)
 
 
+def test_a_long_report_is_written_in_order_by_several_tasks(spark, tmp_path):
+    students = [f"S{number * 7919 % 10_007}" for number in range(5000)]
+    text = "".join(f"{student} | Bo | LOGOUT | 2025-01-01 | 10:00\n" for student in students)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        lines = run_report(spark, tmp_path, text).splitlines()
+    assert len(list(tmp_path.glob("out/report/part-*"))) > 1
+    assert [line.split()[0] for line in lines[2:5002]] == students
+
+
 @pytest.mark.parametrize("deliveries", [["543210"], ["5", "21", "1", "3402"]])
 def test_deliveries_add_up_however_files_are_grouped(spark, awkward_dir, tmp_path, deliveries):
     lines = read_rows(awkward_dir, "activity_log")

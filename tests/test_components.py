@@ -64,7 +64,7 @@ def test_components_scores_and_outliers_equal_numpy(spark, filled_dir):
     values, components = brute_force.principal_components(centred)
     scores = centred @ components.T
 
-    loadings = [(i + 1, j + 1, loading, values[i]) for (i, j), loading in np.ndenumerate(components)]
+    loadings = [(i + 1, j + 1, entry, values[i]) for (i, j), entry in np.ndenumerate(components)]
     assert_rows(queries.marks_principal_components(spark, filled_dir), loadings)
     assert_rows(queries.marks_scree(spark, filled_dir), enumerate(values, 1))
     assert_rows(queries.marks_first_scores(spark, filled_dir), zip(keys, students, scores[:, 0]))
@@ -162,8 +162,10 @@ def check_term_components(spark, texts):
 
     spectrum = sorted(found.spectrum.collect())
     assert [row.eigenvalue for row in spectrum] == pytest.approx(leading, rel=1e-3)
-    assert [row.variance_share for row in spectrum] == pytest.approx(leading / values.sum(), rel=1e-3)
-    loadings = np.reshape([row.loading for row in sorted(found.loadings.collect())], (len(terms), -1))
+    shares = leading / values.sum()
+    assert [row.variance_share for row in spectrum] == pytest.approx(shares, rel=1e-3)
+    entries = [row.loading for row in sorted(found.loadings.collect())]
+    loadings = np.reshape(entries, (len(terms), -1))
     assert loadings.T @ loadings == pytest.approx(np.eye(len(leading)), abs=1e-6)
     assert (counts @ loadings).var(axis=0, ddof=1) == pytest.approx(leading, rel=1e-3, abs=1e-9)
 

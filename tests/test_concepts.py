@@ -103,7 +103,7 @@ def test_the_trace_equals_a_search_after_every_example(spark, concepts, examples
         for step in range(1, len(concept) + 1)
         for row in boundary_rows(concept[:step], viable=concept[0][1])
     ]
-    assert_rows(small_learner(spark).trace(examples).drop("seq"), expected)
+    assert_rows(small_learner(spark).trace(examples).steps.drop("seq"), expected)
 
 
 @pytest.mark.parametrize("inline_domains", [0, 256])

@@ -51,9 +51,19 @@ def test_an_output_replaces_an_unfinished_one_and_spares_its_neighbours(spark, t
 def test_an_output_refuses_a_folder_of_other_files(spark, tmp_path):
     (tmp_path / "result").mkdir()
     (tmp_path / "result" / "thesis.txt").write_text("keep")
-    with pytest.raises(FileExistsError):
-        OutputFolder(str(tmp_path)).write("result", spark.range(2))
-    assert (tmp_path / "result" / "thesis.txt").exists()
+    for name in ("result", "result/thesis.txt"):
+        with pytest.raises(FileExistsError):
+            OutputFolder(str(tmp_path)).write(name, spark.range(2))
+    assert (tmp_path / "result" / "thesis.txt").read_text() == "keep"
+
+
+def test_a_model_that_was_only_half_replaced_is_refused(spark, tmp_path):
+    folder = OutputFolder(str(tmp_path))
+    folder.write_model({"terms": spark.range(2)}, {"classes": spark.range(1)})
+    assert [table.count() for table in folder.read_model(spark, "terms", "classes")] == [2, 1]
+    folder.write_model({"terms": spark.range(3)}, {})
+    with pytest.raises(OSError, match="not saved completely"):
+        folder.read_model(spark, "terms", "classes")
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(spark):
