@@ -19,10 +19,10 @@ def report_activity(spark: SparkSession, logs: str, output: str) -> reports.Repo
 
     Writes ``report`` as text and the malformed lines as ``quarantine``.
     """
-    lines = read_log_files(spark, logs)
+    digest = activity.digest_log(read_log_files(spark, logs))
     folder = OutputFolder(output)
-    folder.write("quarantine", activity.rejected_lines(lines))
-    report = reports.activity_report(activity.parse_events(lines))
+    folder.write("quarantine", digest.rejects)
+    report = reports.activity_report(digest.students, digest.days)
     folder.write_text("report", report.text())
     return report
 

@@ -73,7 +73,7 @@ def label_messages(
     texts = read_table(spark, messages, "messages").drop("label")
     labels = classifier.classify(texts, "message_id")
     verdicts = pretrained.relabel_predictions(labels, match, shown, otherwise)
-    return OutputFolder(output).write("predictions", texts.join(verdicts, "message_id"))
+    return OutputFolder(output).write("predictions", verdicts)
 
 
 def split_reviews(reviews: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:

@@ -6,6 +6,8 @@ what :func:`parse_events` makes of them. Dates and times stay text, so impossibl
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from cohortlab.functions.log_format import (
 from cohortlab.operators.ordering import OrderedGroups, number_rows
 from cohortlab.sources.scratch import materialize
 
+_LINE = ("seq", "log_file", "line")
 _IS_SESSION_EVENT = f"activity in ('{LOGIN}', '{LOGOUT}')"
 COUNTS = {"logins": LOGIN, "logouts": LOGOUT, "submissions": SUBMISSION}
 
@@ -49,7 +52,10 @@ def parse_events(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The malformed lines, stripped but whole, each with its reason."""
-    malformed = _with_entry(lines).where("entry is null")
+    return _with_reason(_with_entry(lines).where("entry is null"))
+
+
+def _with_reason(malformed: DataFrame) -> DataFrame:
     rejects = malformed.select("seq", "log_file", stripped(F.col("line")).alias("line"))
     return rejects.withColumn("reason", F.concat(F.lit(REJECT_PREFIX), "line"))
 
@@ -112,13 +118,31 @@ def daily_activity(events: DataFrame) -> DataFrame:
     )
 
 
-def student_and_daily_totals(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """:func:`student_totals` and :func:`daily_activity` from a single pass over the events."""
+class LogDigest(NamedTuple):
+    """The results of :func:`student_totals`, :func:`daily_activity` and :func:`rejected_lines`."""
+
+    students: DataFrame
+    days: DataFrame
+    rejects: DataFrame
+
+
+def digest_log(lines: DataFrame) -> LogDigest:
+    """Everything the activity report needs, from a single pass over the lines."""
+    entry = F.col("entry")
+    reject = {f"bad_{name}": F.when(entry.isNull(), F.col(name)) for name in _LINE}
     by_student, by_day = ["student_id", "student_name"], ["log_date", "activity"]
-    grouped = events.groupingSets([by_student, by_day], *by_student, *by_day)
-    tallies = materialize(grouped.agg(F.count("*").alias("n_events"), *_tallies()))
-    days = tallies.where("student_id is null").select(*by_day, "n_events", "first_seq")
-    return merge_student_totals(tallies.where("student_id is not null")), days
+    tallies = materialize(
+        _with_entry(lines)
+        .withColumns(reject)
+        .select("seq", *entry_fields(entry), *reject)
+        .groupingSets([by_student, by_day, list(reject)], *by_student, *by_day, *reject)
+        .agg(F.count("*").alias("n_events"), *_tallies())
+    )
+    return LogDigest(
+        students=merge_student_totals(tallies.where("student_id is not null")),
+        days=tallies.where("log_date is not null").select(*by_day, "n_events", "first_seq"),
+        rejects=_with_reason(tallies.where("bad_seq is not null").select(*reject).toDF(*_LINE)),
+    )
 
 
 def activity_history(events: DataFrame) -> DataFrame:

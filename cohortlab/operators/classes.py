@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from cohortlab.sources.small import constant
 
-MAX_CLASSES = 1_000
+# Models keep a column per class.
+MAX_CLASSES = 256
 
 
 @dataclass(frozen=True)

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 import json
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.numbers import two_decimals_text
-from cohortlab.functions.text import relabel
+from cohortlab.functions.text import relabel, tokenize
 from cohortlab.operators.joins import lookup
 from cohortlab.operators.terms import token_rows
 from cohortlab.sources.files import count_matches
+from cohortlab.sources.small import constant
 from cohortlab.sources.tables import read_table
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
@@ -28,38 +29,59 @@ POSITIVE, NEGATIVE = "POSITIVE", "NEGATIVE"
 NETWORK_FILE, TOKENIZER_FILE, CONFIG_FILE = "model.onnx", "tokenizer.json", "config.json"
 MAX_MODEL_BYTES = 768 * 2**20
 MAX_WINDOW_TOKENS = 512
+MAX_INLINE_TERMS = 50_000
+_TERMS_PER_MAP = 4
 
 
 class Classifier(Protocol):
     """What the labelling job needs of a pretrained model."""
 
     def classify(self, texts: DataFrame, id_column: str) -> DataFrame:
-        """Per text: its id, the likeliest ``model_label`` and that label's ``score``."""
+        """Add the likeliest ``model_label`` of each ``text``, and that label's ``score``."""
 
 
 @dataclass(frozen=True)
 class TermWeightClassifier:
-    """A linear sentiment model that sums the stored ``(term, weight)`` of a text's tokens."""
+    """A linear sentiment model that sums the stored ``(term, weight)`` of a text's tokens.
+
+    A small model becomes part of the query, so texts are labelled where they lie. A large one is
+    joined to their tokens.
+    """
 
     weights: DataFrame
 
-    def classify(self, texts: DataFrame, id_column: str, *keep: str) -> DataFrame:
-        """Label a text positive if its sum exceeds 0; ``keep`` names short columns to carry."""
+    def classify(self, texts: DataFrame, id_column: str) -> DataFrame:
+        """Label a text positive if its sum exceeds 0."""
         finite = self.weights.where("abs(weight) < double('inf')")
-        tokens = token_rows(texts, id_column, *keep)
-        margins = (
-            lookup(tokens, finite, ["term"], "left", row_id=[id_column])
-            .groupBy(id_column, *keep)
-            .agg(F.expr("coalesce(sum(weight), 0) as margin"))
-        )
-        return margins.select(
-            id_column,
-            *keep,
+        head = finite.select(F.hash("term"), "term", "weight").take(MAX_INLINE_TERMS + 1)
+        if len(head) <= MAX_INLINE_TERMS:
+            summed = texts.withColumn("margin", _inline_margin(head))
+        else:
+            tokens = lookup(token_rows(texts, id_column), finite, ["term"], "left", [id_column])
+            margins = tokens.groupBy(id_column).agg(F.expr("coalesce(sum(weight), 0) as margin"))
+            summed = texts.join(margins, id_column)
+        return summed.select(
+            *texts.columns,
             F.when(F.col("margin") > 0, POSITIVE).otherwise(NEGATIVE).alias("model_label"),
             F.expr("1 / (1 + exp(-abs(margin))) as score"),
         )
 
 
+def _inline_margin(weights: Sequence[Row]) -> Column:
+    """Spark searches a map from end to end, so the weights are dealt by hash into tiny ones."""
+    n_maps = len(weights) // _TERMS_PER_MAP + 1
+    maps = [{} for _ in range(n_maps)]
+    for hashed, term, weight in weights:
+        maps[hashed % n_maps][term] = weight
+    table = constant(maps, "array<map<string, double>>")
+
+    def add(margin: Column, term: Column) -> Column:
+        weight = F.try_element_at(F.get(table, F.pmod(F.hash(term), F.lit(n_maps))), term)
+        return margin + F.coalesce(weight, F.lit(0.0))
+
+    return F.aggregate(tokenize(), F.lit(0.0), add)
+
+
 class TransformerClassifier:
     """A sequence classifier exported to ONNX, read from a folder with its tokenizer and config.
 
@@ -87,13 +109,12 @@ class TransformerClassifier:
         def label_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             network = _Network(files.value, windows_per_run)
             for batch in batches:
-                labels, scores = network.label(batch["text"].to_pylist())
-                columns = [batch[0], pa.array(labels, pa.string()), pa.array(scores)]
-                yield pa.record_batch(columns, [id_column, "model_label", "score"])
+                labels, scores = network.label(batch["text"].fill_null("").to_pylist())
+                labelled = batch.append_column("model_label", pa.array(labels, batch["text"].type))
+                yield labelled.append_column("score", pa.array(scores))
 
-        inputs = texts.select(id_column, F.coalesce("text", F.lit("")).alias("text"))
-        id_field = " ".join(inputs.dtypes[0])
-        return inputs.mapInArrow(label_batches, f"{id_field}, model_label string, score double")
+        schema = f"{texts.schema.toDDL()}, model_label string, score double"
+        return texts.mapInArrow(label_batches, schema)
 
 
 class _Network:

@@ -120,12 +120,11 @@ def spam_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def spam_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the trained filter and the relabelled pretrained model agree on new messages."""
     labelled, new = _messages(spark, data_dir)
-    trained = NaiveBayes.fit(labelled).predict(new, "message_id").dropna(subset="prediction")
-    supplied = _pretrained(spark, data_dir).classify(new, "message_id")
     as_spam = relabel(F.col("model_label"), POSITIVE, jobs.SPAM, jobs.NOT_SPAM)
-    both = trained.join(supplied, "message_id").select(
-        F.col("prediction").alias("trained_prediction"), as_spam.alias("pretrained_prediction")
-    )
+    supplied = _pretrained(spark, data_dir).classify(new, "message_id")
+    supplied = supplied.withColumn("pretrained_prediction", as_spam)
+    trained = NaiveBayes.fit(labelled).predict(supplied, "message_id", "pretrained_prediction")
+    both = trained.selectExpr("prediction as trained_prediction", "pretrained_prediction").dropna()
     return evaluation.agreement(both, *both.columns).withColumnsRenamed(
         {"n_rows": "n_messages", "share": "message_share"}
     )
@@ -140,11 +139,9 @@ def pretrained_labelling(spark: SparkSession, data_dir: str) -> DataFrame:
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the supplied term weights predict the labelled reviews."""
     labelled = load_table(spark, data_dir, "reviews").where("label is not null")
-    judged = _pretrained(spark, data_dir).classify(
-        labelled.withColumn("actual", binary_label()), "review_id", "actual"
-    )
-    predicted = binary_label("model_label", POSITIVE)
-    return evaluation.classification_report(judged.withColumn("predicted", predicted))
+    judged = _pretrained(spark, data_dir).classify(labelled, "review_id")
+    targets = {"actual": binary_label(), "predicted": binary_label("model_label", POSITIVE)}
+    return evaluation.classification_report(judged.withColumns(targets))
 
 
 def review_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,10 @@ import pytest
 
 from cohortlab.jobs.text import label_messages
 from cohortlab.operators import pretrained
+from cohortlab.plans.text import pretrained_labelling
+from cohortlab.plans.text_sql import PRETRAINED_LABELLING
 from tests import onnx_model
-from tests.support import assert_rows, frame, settings, write_rows
+from tests.support import assert_matches_sql, assert_rows, frame, settings, write_rows
 
 WINDOW = onnx_model.MAX_LENGTH - 2
 
@@ -62,6 +64,12 @@ def test_an_oversized_model_is_not_broadcast(spark, exported, monkeypatch):
         pretrained.TransformerClassifier(spark, exported)
 
 
+@pytest.mark.usefixtures("tight_limits")
+def test_a_large_table_of_weights_is_joined_with_the_same_result(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(pretrained, "MAX_INLINE_TERMS", 1)
+    assert_matches_sql(pretrained_labelling(spark, awkward_dir), awkward_dir, PRETRAINED_LABELLING)
+
+
 def test_the_label_mapping_is_the_callers(spark, tmp_path):
     messages = write_rows(tmp_path / "in", "messages", [(1, "Bad BAD", None), (2, "fine", None)])
     weights = write_rows(tmp_path / "weights", "model_weights", [("bad", -0.5), ("fine", 900.0)])
@@ -77,7 +85,7 @@ def test_the_label_mapping_is_the_callers(spark, tmp_path):
 def test_any_classifier_object_can_be_supplied(spark, tmp_path):
     class AlwaysPositive:
         def classify(self, texts, id_column):
-            return texts.selectExpr(id_column, "'POSITIVE' as model_label", "0.625D as score")
+            return texts.selectExpr("*", "'POSITIVE' as model_label", "0.625D as score")
 
     messages = write_rows(tmp_path / "in", "messages", [(1, None, None)])
     labelled = label_messages(spark, messages, AlwaysPositive(), str(tmp_path / "out"))
