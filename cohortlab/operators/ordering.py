@@ -74,21 +74,22 @@ class OrderedGroups:
 
     def row_number(self) -> Column:
         """The row's place in its group, from 1."""
-        return F.row_number().over(self._window).cast("bigint") + self._carried(F.lit(1))
+        in_slice = F.row_number().over(self._window).cast("bigint")
+        return (in_slice + self._carried(F.lit(1))).alias("row_number")
 
     def running_total(self, amount: Column) -> Column:
         """The sum of a non-null integer ``amount`` over the group, up to and including the row."""
         so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum(amount).over(so_far) + self._carried(amount)
+        return (F.sum(amount).over(so_far) + self._carried(amount)).alias("running_total")
 
     def next_row(self) -> Column:
         """The key and order columns of the group's next row as a struct; null after the last."""
-        in_slice = F.lead(self._place).over(self._window)
-        if not self._cuts:
-            return in_slice
-        # Each cut is itself the first row of the slice above it.
-        above = F.get(self._cut_array, "_slice")
-        return F.coalesce(in_slice, F.when(self._in_own_group(above), above))
+        following = F.lead(self._place).over(self._window)
+        if self._cuts:
+            # Each cut is itself the first row of the slice above it.
+            above = F.get(self._cut_array, "_slice")
+            following = F.coalesce(following, F.when(self._in_own_group(above), above))
+        return following.alias("next_row")
 
     def _sample_cuts(self, rows: DataFrame) -> list[dict]:
         n_rows = rows.count()

@@ -31,9 +31,8 @@ def by_brute_force(rows: list[tuple]) -> list[tuple]:
 
 
 def windowed(groups: OrderedGroups):
-    return groups.rows.select(
-        "seq", groups.row_number(), groups.running_total(F.col("amount")), groups.next_row()["seq"]
-    )
+    total, next_seq = groups.running_total(F.col("amount")), groups.next_row()["seq"].alias("next")
+    return groups.rows.select("seq", groups.row_number(), total, next_seq)
 
 
 def stored(spark, rows):

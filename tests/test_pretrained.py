@@ -46,7 +46,7 @@ def test_a_transformer_reads_whole_texts_at_any_batch_size(spark, exported, batc
     classifier = pretrained.TransformerClassifier(spark, exported, windows_per_run=batch)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch}):
         labels = classifier.classify(frame(spark, "messages", messages), "message_id")
-        expected = [(key, *expected_label(text)) for key, text, _ in messages]
+        expected = [(*message, *expected_label(message[1])) for message in messages]
         assert_rows(labels, expected, tolerance=1e-5)
 
 
