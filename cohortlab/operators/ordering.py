@@ -53,9 +53,9 @@ def with_bucket(
 class OrderedGroups:
     """Groups of ``rows`` by ``keys`` (one group if there are none), sorted by ``order``.
 
-    The methods return columns to select from ``self.rows``. ``order`` must tell a group's rows
-    apart, and ``rows`` should be stored, as it is read several times. Pass ``sliced=False`` where
-    every group is known to be small.
+    The methods return columns to select from ``self.rows``. Keys and order are short text or
+    numbers, and ``order`` must tell a group's rows apart. ``rows`` should be stored, as it is read
+    several times. Pass ``sliced=False`` where every group is known to be small.
     """
 
     def __init__(

@@ -35,6 +35,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    file_system, location = locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def starts_with(spark: SparkSession, path: str, signature: bytes) -> bool:
     """Whether the file opens with the bytes of ``signature``."""
     file_system, location = locate(spark, path)

@@ -1,7 +1,7 @@
 """Parquet tables that incremental and streaming jobs change in numbered, all-or-nothing commits.
 
 A commit is a new folder that counts once Spark has written its ``_SUCCESS`` file. Committed files
-are never rewritten, so a stop in mid-commit leaves the table as it was, and committing the same
+are never rewritten, so a stop in mid-commit leaves the table as it was, and committing the latest
 version again does nothing. A table has one writer at a time.
 """
 
@@ -61,12 +61,20 @@ def _version_after(commits: Sequence[_Commit]) -> int:
     return commits[-1].version + 1 if commits else 0
 
 
+def _is_new(version: int, commits: Sequence[_Commit]) -> bool:
+    """Only the latest version can come again; an older one means the writer has lost its place."""
+    latest = _version_after(commits) - 1
+    if version < latest:
+        raise ValueError(f"version {version} is older than the commit {commits[-1].path}")
+    return version > latest
+
+
 class AppendTable(_CommittedTable):
     """A table that only gains rows."""
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add ``rows`` as ``version``, unless that version is already in the table."""
-        if version >= self.next_version():
+        if _is_new(version, self._commits()):
             self._write(rows.select(*self._columns), version, "rows")
 
     def read(self) -> DataFrame:
@@ -94,10 +102,15 @@ class KeyedTable(_CommittedTable):
         self._snapshot_every = snapshot_every
         self._written_here: set[str] = set()
 
+    def seed(self, rows: DataFrame) -> None:
+        """Store ``rows`` as version 0, unless the table already exists."""
+        if not self._commits():
+            self.replace(rows, version=0)
+
     def upsert(self, rows: DataFrame, version: int, remove_if: Column | None = None) -> bool:
         """Insert, replace or remove the keys of ``rows``; false if ``version`` is not new."""
         commits = self._commits()
-        if version < _version_after(commits):
+        if not _is_new(version, commits):
             return False
         removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
         changes = rows.select(*self._columns, removed.alias("_removed"))
@@ -113,7 +126,7 @@ class KeyedTable(_CommittedTable):
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table, unless ``version`` is already applied."""
         commits = self._commits()
-        if version >= _version_after(commits):
+        if _is_new(version, commits):
             self._written_here.add(self._write(rows.select(*self._columns), version, "snapshot"))
             self._discard_own(commits[: len(commits) - len(_since_snapshot(commits))])
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlab.sources.files import file_size
+
 _RECORD = (
     "student_id string, student_name string, assignment_mark bigint, test_mark bigint, "
     "attendance bigint, study_hours bigint"
@@ -39,6 +43,7 @@ _COSTLY_TABLES = {
     "documents": "doc_id",
     "hypotheses": "hypothesis_id",
 }
+_WORTH_SPREADING = 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -54,15 +59,15 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet at ``path`` with the schema of table ``name``.
 
-    A costly table with too few splits to keep half the cores busy is spread over all of them.
-    Large inputs have splits to spare and are never shuffled for this.
+    A costly table of more than a megabyte, but of too few splits to keep half the cores busy, is
+    spread over all of them. Large inputs have splits to spare and are never shuffled for this.
     """
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if name in _COSTLY_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        if 2 * rows.rdd.getNumPartitions() <= cores:
-            return rows.repartition(cores, _COSTLY_TABLES[name])
-    return rows
+    cores = spark.sparkContext.defaultParallelism
+    if name not in _COSTLY_TABLES or 2 * rows.rdd.getNumPartitions() > cores:
+        return rows
+    size = sum(file_size(spark, unquote(uri)) for uri in rows.inputFiles())
+    return rows.repartition(cores, _COSTLY_TABLES[name]) if size > _WORTH_SPREADING else rows
 
 
 def stream_table(

@@ -40,7 +40,7 @@ class SupportList(AggregateJob):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         graded = grade_records(read_table(self.spark, self._records, "score_records"), self._policy)
-        self.table.replace(graded.where(F.col("risk") == HIGH_RISK), version=0)
+        self.table.seed(graded.where(F.col("risk") == HIGH_RISK))
         return super().start(stream, interval)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

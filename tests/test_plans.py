@@ -13,9 +13,7 @@ from tests.support import physical_plan, settings
 
 @pytest.fixture
 def plan_of(spark, sample_dir):
-    """The plan of a query whose inputs, like large ones, have more splits than there are cores."""
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
-        yield lambda query: physical_plan(query(spark, sample_dir))
+    return lambda query: physical_plan(query(spark, sample_dir))
 
 
 @pytest.mark.parametrize(

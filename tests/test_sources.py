@@ -113,3 +113,10 @@ def test_repeated_and_unfinished_commits_have_no_effect(spark, tmp_path):
     assert_rows(table.read(), [("k", 0)])
     table.append(small_table(spark, [("k", 2)], PAIRS), table.next_version())
     assert_rows(table.read(), [("k", 0), ("k", 2)])
+
+
+def test_a_writer_that_lost_its_checkpoint_is_stopped(spark, tmp_path):
+    table, rows = AppendTable(spark, str(tmp_path), PAIRS), small_table(spark, [("k", 1)], PAIRS)
+    table.append(rows, version=5)
+    with pytest.raises(ValueError, match="version 0 is older"):
+        table.append(rows, version=0)
