@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,3 +15,8 @@ def computed_once(value: Column) -> Column:
     do that to a generator, so the value is exploded from an array of one.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which inside a lambda would otherwise be evaluated per element."""
+    return F.aggregate(F.array(), value, lambda bound, _: bound, body)

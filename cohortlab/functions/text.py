@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortlab.functions.barrier import let
+
 # A token is a maximal run of two or more Unicode letters, numbers or underscores.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
@@ -35,14 +35,9 @@ def bag_of_words(text: Column | str = "text") -> Column:
                 ),
             )
 
-        return _let(F.filter(F.sequence(F.lit(1), F.size(words)), ends_run), describe_runs)
-
-    return _let(F.sort_array(tokenize(text)), count_runs)
-
+        return let(F.filter(F.sequence(F.lit(1), F.size(words)), ends_run), describe_runs)
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once; written inside a lambda it would be evaluated per element."""
-    return F.transform(F.array(value), body)[0]
+    return let(F.sort_array(tokenize(text)), count_runs)
 
 
 def binary_label(label: str = "label", positive: str = "Positive") -> Column:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from cohortlab.sources.small import constant
 
-# Models keep a column per class.
-MAX_CLASSES = 256
+# A model's labels and per-class totals are literals of its queries.
+MAX_CLASSES = 100_000
+MAX_CLASS_COLUMNS = 32
 
 
 @dataclass(frozen=True)
@@ -29,9 +30,10 @@ class Classes:
     def __len__(self) -> int:
         return len(self.labels)
 
-    def number(self, column: str) -> Column:
-        """The number of the label in ``column``; null for a null label."""
-        return (F.array_position(self._array(), F.col(column)) - 1).cast("int")
+    def number(self, label: Column | str) -> Column:
+        """The number of the label in that column; -1 for an unknown one and null for null."""
+        column = F.col(label) if isinstance(label, str) else label
+        return (F.array_position(self._array(), column) - 1).cast("int")
 
     def label(self, number: Column | str) -> Column:
         """The label with that number; null if there is none."""
@@ -39,3 +41,29 @@ class Classes:
 
     def _array(self) -> Column:
         return constant(list(self.labels), f"array<{self.label_type}>")
+
+
+def sum_per_class(
+    rows: DataFrame, keys: Sequence[str], n_classes: int, element_type: str, **amounts: str
+) -> DataFrame:
+    """Group by ``keys`` and sum each amount into an array with an entry per class.
+
+    An amount is SQL in which ``{c}`` stands for the class number. A few classes get an aggregate
+    each, which takes a single shuffle; many get a row each, which keeps the plan small.
+    """
+    if n_classes <= MAX_CLASS_COLUMNS:
+
+        def unrolled(amount: str) -> Column:
+            sums = ", ".join(f"sum({amount.format(c=c)})" for c in range(n_classes))
+            return F.expr(f"cast(array({sums}) as array<{element_type}>)")
+
+        return rows.groupBy(*keys).agg(*(unrolled(amounts[name]).alias(name) for name in amounts))
+
+    return (
+        rows.withColumn("_number", F.explode(constant(list(range(n_classes)), "array<int>")))
+        .groupBy(*keys, "_number")
+        .agg(*(F.expr(f"sum({amounts[name].format(c='_number')}) as {name}") for name in amounts))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("_number", *amounts))).alias("sums"))
+        .select(*keys, *(f"sums.{name}" for name in amounts))
+    )

@@ -12,14 +12,15 @@ that cannot win is null.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlab.functions.numbers import sql_double
-from cohortlab.operators.classes import MAX_CLASSES, Classes
+from cohortlab.functions.barrier import let
+from cohortlab.functions.numbers import ratio_or_zero, sql_double
+from cohortlab.operators.classes import MAX_CLASSES, Classes, sum_per_class
 from cohortlab.operators.joins import lookup
 from cohortlab.operators.terms import term_count_rows, token_rows
 from cohortlab.sources.outputs import OutputFolder
@@ -29,22 +30,29 @@ from cohortlab.sources.small import collect_at_most, constant, small_table
 TIE_TOLERANCE = 1e-9
 SMALLEST_PROBABILITY = 1e-300
 _TOTALS_PER_CLASS = 4
+_TERM_TOTAL = "aggregate(counts, 0L, (total, n) -> total + n)"
 
 
 def winning_slot(log_scores: Column) -> Column:
     """The first slot whose score ties with the best; -1 if there is none."""
-    good_enough = F.array_max(log_scores) - TIE_TOLERANCE
-    is_best = F.transform(log_scores, lambda score: score >= good_enough)
+    is_best = let(
+        F.array_max(log_scores) - TIE_TOLERANCE,
+        lambda good_enough: F.transform(log_scores, lambda score: score >= good_enough),
+    )
     return (F.array_position(is_best, True) - 1).cast("int")
 
 
-def posterior(log_scores: Column, slot: Column | int) -> Column:
-    """The probability of the class in ``slot``, finite however long the text; 0 without one."""
-    best = F.array_max(log_scores)
-    total = F.aggregate(
-        log_scores, F.lit(0.0), lambda total, score: F.coalesce(total + F.exp(score - best), total)
-    )
-    return F.coalesce(F.try_divide(F.exp(F.get(log_scores, slot) - best), total), F.lit(0.0))
+def posteriors(log_scores: Column) -> Column:
+    """The probability of each class, finite however long the text; 0 for one that cannot win."""
+
+    def odds_against(best: Column) -> Column:
+        return F.transform(log_scores, lambda score: F.coalesce(F.exp(score - best), F.lit(0.0)))
+
+    def shares_of(odds: Column) -> Column:
+        total = F.aggregate(odds, F.lit(0.0), lambda so_far, part: so_far + part)
+        return let(total, lambda whole: F.transform(odds, lambda part: ratio_or_zero(part, whole)))
+
+    return let(let(F.array_max(log_scores), odds_against), shares_of)
 
 
 @dataclass(frozen=True)
@@ -123,17 +131,10 @@ class NaiveBayes:
 
     def log_scores(self, texts: DataFrame, *keys: str) -> DataFrame:
         """``keys`` and ``log_scores`` per text. Unknown terms are ignored."""
-        slots = range(len(self.classes))
-        smoothed = [f"ln(counts[{c}] + {sql_double(self.alpha)}) as log_{c}" for c in slots]
-        evidence = _add_up(
-            token_rows(texts, *keys),
-            self.terms.selectExpr("term", "1L as known", *smoothed),
-            keys,
-            ["sum(known) as n_known", *(f"sum(log_{c}) as log_{c}" for c in slots)],
-        )
-        priors, sizes = _log_shares(self.n_texts), self._log_sizes()
-        scores = [_score(sql_double(priors[c]), f"log_{c}", sql_double(sizes[c])) for c in slots]
-        return evidence.selectExpr(*keys, f"{_array(scores)} as log_scores")
+        table = self.terms.select("term", self._log_likelihoods().alias("logs"))
+        tokens = lookup(token_rows(texts, *keys), table, ["term"], "left", row_id=keys[:1])
+        sums = sum_per_class(tokens, keys, len(self.classes), "double", evidence="logs[{c}]")
+        return sums.select(*keys, _with_priors(_doubles(_log_shares(self.n_texts))))
 
     def predict(self, texts: DataFrame, *keys: str) -> DataFrame:
         """``keys``, the ``prediction`` (null if the model has no class) and its ``probability``."""
@@ -144,20 +145,20 @@ class NaiveBayes:
             .select(
                 *keys,
                 self.classes.label(slot).alias("prediction"),
-                posterior(scores, slot).alias("probability"),
+                F.get(posteriors(scores), slot).alias("probability"),
             )
         )
 
     def class_probabilities(self, texts: DataFrame, *keys: str) -> DataFrame:
         """One row per text and class with its ``log_score`` and posterior ``probability``."""
-        scores, slot, probability = F.col("log_scores"), F.col("slot"), F.col("probability")
+        scores, probability = F.col("log_scores"), F.col("pair.probability")
+        pairs = F.arrays_zip(scores.alias("log_score"), posteriors(scores).alias("probability"))
         reported = F.when(probability >= SMALLEST_PROBABILITY, probability).otherwise(0.0)
         return (
             self.log_scores(texts, *keys)
-            .select("*", F.posexplode(scores).alias("slot", "log_score"))
-            .withColumn("label", self.classes.label(slot))
-            .withColumn("probability", posterior(scores, slot))
-            .select(*keys, "label", "log_score", reported.alias("probability"))
+            .select(*keys, F.posexplode(pairs).alias("slot", "pair"))
+            .withColumn("label", self.classes.label("slot"))
+            .select(*keys, "label", "pair.log_score", reported.alias("probability"))
         )
 
     def leave_one_out(
@@ -169,31 +170,26 @@ class NaiveBayes:
         smoothing, by default the model's own. The vocabulary stays whole, and a text with a null
         label is scored by the full model.
         """
-        sums, trials = ["sum(if(counts is null, 0, n)) as n_known"], []
-        others = f"({sum(self.n_texts)}L - int(slot is not null))"
-        for a, alpha in enumerate(alphas or [self.alpha]):
-            scores = []
-            for c, (n_texts, n_tokens) in enumerate(zip(self.n_texts, self.n_tokens)):
-                own = f"int(slot <=> {c})"
-                smoothed = f"ln(counts[{c}] - {own} * n + {sql_double(alpha)})"
-                sums.append(f"sum(n * {smoothed}) as log_{a}_{c}")
-                prior = f"ln(try_divide({n_texts}L - {own}, {others}))"
-                padding = sql_double(alpha * self.vocabulary_size)
-                size = f"ln({n_tokens}L - {own} * n_known + {padding})"
-                scores.append(_score(prior, f"log_{a}_{c}", size))
-            trials.append(f"struct({sql_double(alpha)} as alpha, {_array(scores)} as log_scores)")
-
+        trials = {f"trial_{i}": sql_double(alpha) for i, alpha in enumerate(alphas or [self.alpha])}
+        others_count = "counts[{c}] - int(slot <=> {c}) * n"
+        amounts = {name: f"n * ln({others_count} + {alpha})" for name, alpha in trials.items()}
         keys = (id_column, label, "slot")
         cells = term_count_rows(texts.withColumn("slot", self.classes.number(label)), *keys)
+        matched = lookup(cells, self.terms, ["term"], "left", row_id=[id_column])
+        sums = sum_per_class(
+            matched, keys, len(self.classes), "double", known="if(counts is null, 0, n)", **amounts
+        )
+        pairs = ", ".join(f"{alpha}, {name}" for name, alpha in trials.items())
+        scores = F.transform("log_counts", self._score_without_own_text).alias("log_scores")
         return (
-            _add_up(cells, self.terms, keys, sums)
-            .selectExpr(id_column, label, f"inline(array({', '.join(trials)}))")
+            sums.selectExpr(*keys, "known", f"stack({len(trials)}, {pairs}) as (alpha, log_counts)")
+            .select(id_column, label, "alpha", scores)
             .withColumn("prediction", self.classes.label(winning_slot(F.col("log_scores"))))
         )
 
     def telling_terms(self, top: int = 50) -> DataFrame:
         """Per class, the ``top`` terms by their add-one odds of being inside, not outside."""
-        total = F.expr("aggregate(counts, 0L, (total, n) -> total + n) as total")
+        total = F.expr(_TERM_TOTAL).alias("total")
         odds = self._per_class(total).selectExpr(
             "*", "n_occurrences as n_inside", "total - n_occurrences as n_outside"
         )
@@ -216,13 +212,8 @@ class NaiveBayes:
         A term's sway is its frequency times the spread of its log likelihoods. Each kept term is
         charged two numbers per class, its count and itself; the rest become unknown terms.
         """
-        sizes = self._log_sizes()
-        logs = _array(
-            f"ln(counts[{c}] + {sql_double(self.alpha)}) - {sql_double(size)}"
-            for c, size in enumerate(sizes)
-        )
-        frequency = " + ".join(["0", *(f"counts[{c}]" for c in range(len(sizes)))])
-        sway = F.expr(f"({frequency}) * (array_max({logs}) - array_min({logs}))")
+        logs = self._log_likelihoods()
+        sway = F.expr(_TERM_TOTAL) * (F.array_max(logs) - F.array_min(logs))
         n_terms = max(0, numbers_per_class - _TOTALS_PER_CLASS) // 2
         return replace(self, terms=self.terms.orderBy(sway.desc(), "term").limit(n_terms))
 
@@ -234,6 +225,20 @@ class NaiveBayes:
     def _log_sizes(self) -> list[float]:
         return [_log_size(n, self.alpha * self.vocabulary_size) for n in self.n_tokens]
 
+    def _log_likelihoods(self) -> Column:
+        log_sizes = _doubles(self._log_sizes())
+        return F.zip_with("counts", log_sizes, lambda n, size: F.ln(n + self.alpha) - size)
+
+    def _score_without_own_text(self, log_counts: Column, slot: Column) -> Column:
+        """A class's score, with the text taken out of the totals of its own class."""
+        own, known = F.col("slot").eqNullSafe(slot).cast("int"), F.get("known", slot)
+        n_texts = F.get(_doubles(self.n_texts), slot) - own
+        all_texts = sum(self.n_texts) - F.col("slot").isNotNull().cast("int")
+        n_tokens = F.get(_doubles(self.n_tokens), slot) - own * known
+        log_size = F.ln(n_tokens + F.col("alpha") * self.vocabulary_size)
+        evidence = F.coalesce(log_counts - known * log_size, F.lit(0.0))
+        return F.ln(F.try_divide(n_texts, all_texts)) + evidence
+
 
 def cross_validate(
     texts: DataFrame, id_column: str, label: str, n_folds: int, alpha: float = 1.0
@@ -252,30 +257,24 @@ def cross_validate(
     slotted = texts.withColumn("slot", F.expr(first_slot) + classes.number(label))
     terms, vocabulary_size, n_tokens = _count_terms(token_rows(slotted, "slot"), n_folds * width)
 
-    smoothed, priors, log_sizes = [], [], []
+    priors, log_sizes = [], []
     for held_out in range(n_folds):
         rest = [fold for fold in range(n_folds) if fold != held_out]
         n_texts = [sum(sizes.get((fold, name), 0) for fold in rest) for name in classes.labels]
-        priors += ["null" if p is None else sql_double(p) for p in _log_shares(n_texts)]
-        for c in range(width):
-            slots = [fold * width + c for fold in rest]
-            count = " + ".join(f"counts[{slot}]" for slot in slots)
-            smoothed.append(f"ln({count} + {sql_double(alpha)})")
-            size = _log_size(sum(n_tokens[slot] for slot in slots), alpha * vocabulary_size)
-            log_sizes.append(sql_double(size))
-
-    own = [f"[{first_slot} + {c}]" for c in range(width)]
+        rest_tokens = [sum(n_tokens[fold * width + c] for fold in rest) for c in range(width)]
+        priors += _log_shares(n_texts)
+        log_sizes += [_log_size(n, alpha * vocabulary_size) for n in rest_tokens]
+
+    all_folds = " + ".join(f"counts[{fold * width} + mod(i, {width})]" for fold in range(n_folds))
+    smoothed = F.expr(f"transform(counts, (n, i) -> ln({all_folds} - n + {sql_double(alpha)}))")
+    logs = F.zip_with(smoothed, _doubles(log_sizes), lambda log, size: log - size).alias("logs")
+
     keys = (id_column, label, "fold")
-    evidence = _add_up(
-        token_rows(texts, *keys),
-        terms.selectExpr("term", f"{_array(smoothed)} as logs"),
-        keys,
-        ["count(logs) as n_known", *(f"sum(logs{at}) as log_{c}" for c, at in enumerate(own))],
-    )
-    scores = _array(
-        _score(_array(priors) + at, f"log_{c}", _array(log_sizes) + at) for c, at in enumerate(own)
-    )
-    return evidence.withColumn("log_scores", F.expr(scores)).select(
+    table = terms.select("term", logs)
+    tokens = lookup(token_rows(texts, *keys), table, ["term"], "left", row_id=[id_column])
+    sums = sum_per_class(tokens, keys, width, "double", evidence=f"logs[{first_slot} + {{c}}]")
+    own_priors = F.slice(_doubles(priors), F.expr(f"{first_slot} + 1"), width)
+    return sums.select(*keys, _with_priors(own_priors)).select(
         *keys, classes.label(winning_slot(F.col("log_scores"))).alias("prediction")
     )
 
@@ -284,25 +283,21 @@ def _count_terms(
     tokens: DataFrame, n_slots: int, amount: str = "1L"
 ) -> tuple[DataFrame, int, list[int]]:
     """Store ``(term, counts)`` with a count per slot; also return its size and the slot totals."""
-    counts = _array((f"sum(if(slot = {s}, {amount}, 0))" for s in range(n_slots)), "bigint")
+    in_slot = f"if(slot = {{c}}, {amount}, 0)"
     terms = materialize(
-        tokens.where("term is not null").groupBy("term").agg(F.expr(f"{counts} as counts"))
+        sum_per_class(tokens.where("term is not null"), ["term"], n_slots, "bigint", counts=in_slot)
     )
-    totals = (f"coalesce(sum(counts[{s}]), 0)" for s in range(n_slots))
-    vocabulary_size, *n_tokens = terms.selectExpr("count(*)", *totals).collect()[0]
+    # One more slot, with a 1 for every term, adds up to the size of the vocabulary.
+    per_slot = terms.select(F.posexplode(F.array_append("counts", 1))).groupBy("pos").sum("col")
+    totals = dict(per_slot.collect())
+    *n_tokens, vocabulary_size = (totals.get(slot, 0) for slot in range(n_slots + 1))
     return terms, vocabulary_size, n_tokens
 
 
-def _add_up(
-    cells: DataFrame, terms: DataFrame, keys: Sequence[str], sums: Sequence[str]
-) -> DataFrame:
-    """Look up each cell's term and aggregate per text; a text's cells are summed where they lie."""
-    matched = lookup(cells, terms, ["term"], "left", row_id=keys[:1])
-    return matched.groupBy(*keys).agg(*map(F.expr, sums))
-
-
-def _score(log_prior: str, log_counts: str, log_size: str) -> str:
-    return f"{log_prior} + coalesce({log_counts} - n_known * {log_size}, 0)"
+def _with_priors(log_priors: Column) -> Column:
+    """``log_scores`` from the summed ``evidence``, which is null without a known term."""
+    scores = F.zip_with(log_priors, "evidence", lambda prior, logs: F.coalesce(prior + logs, prior))
+    return scores.alias("log_scores")
 
 
 def _log_shares(counts: Sequence[int]) -> list[float | None]:
@@ -315,12 +310,12 @@ def _log_size(n_tokens: int, padding: float) -> float:
     return math.log(n_tokens + padding) if padding else 0.0
 
 
-def _array(items: Iterable[str], element_type: str = "double") -> str:
-    return f"cast(array({', '.join(items)}) as array<{element_type}>)"
+def _doubles(values: Sequence[float | None]) -> Column:
+    return constant(list(values), "array<double>")
 
 
 def _by_slot(values: Sequence[float | None]) -> Column:
-    return F.get(constant(list(values), "array<double>"), "slot")
+    return F.get(_doubles(values), "slot")
 
 
 def _exact_quotient(numerator: str, divisor: str, largest: int) -> list[str]:

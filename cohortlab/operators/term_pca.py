@@ -129,6 +129,7 @@ class _CountMatrix:
             .groupBy("text_id")
             .agg(*weighted_sums)
         )
+        # Spark underestimates rows of arrays; the hints keep it from broadcasting them.
         per_term = (
             self._bags.join(per_text.hint("merge"), "text_id")
             .select("*", F.inline("bag"))
@@ -137,7 +138,7 @@ class _CountMatrix:
         )
         images = (f"(v{i} - {n}L * kept[0] * offsets[{i}]) / {n - 1}L" for i in places)
         return (
-            table.join(per_term, "term")
+            table.join(per_term.hint("merge"), "term")
             .withColumn("offsets", constant(offsets.tolist(), "array<double>"))
             .selectExpr("term", f"concat(kept, probes, array({', '.join(images)})) as row")
         )

@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType
 
 from cohortlab.functions.barrier import computed_once
 from cohortlab.functions.numbers import sql_double
-from cohortlab.operators.classes import MAX_CLASSES, Classes
+from cohortlab.operators.classes import MAX_CLASSES, Classes, sum_per_class
 from cohortlab.operators.ordering import OrderedGroups, fits_one_task, with_bucket
 from cohortlab.sources.scratch import materialize
 from cohortlab.sources.small import collect_at_most, constant, small_table
@@ -213,30 +213,30 @@ class SplitSearch:
 
     def candidates(self, leaves: Sequence[Node]) -> DataFrame:
         """Every cut between neighbouring values: its ``left`` class counts, sizes and ``gain``."""
-        slots = range(len(self.classes))
         histograms = self._histograms(leaves)
         groups = OrderedGroups(
             materialize(histograms) if self._wide else histograms.repartition("node"),
-            ["node", "feature"],
+            ["node", "feature", "class"],
             ["value"],
             sliced=self._wide,
         )
         totals = constant([node.class_counts for node in leaves], "array<array<bigint>>")
-        cuts = groups.rows.select(
-            "node",
-            "feature",
-            "value",
+        per_class = groups.rows.select(
+            *histograms.columns,
             groups.next_row()["value"].alias("above"),
-            F.array(*(groups.running_total(F.col(f"n_{c}")) for c in slots)).alias("left"),
-            F.get(totals, "node").alias("total"),
+            groups.running_total(F.col("n")).alias("n_left"),
+            F.get(F.get(totals, "node"), "class").alias("total"),
         )
-        total, left = [f"total[{c}]" for c in slots], [f"left[{c}]" for c in slots]
-        right = [f"(total[{c}] - left[{c}])" for c in slots]
-        return cuts.where("above is not null").selectExpr(
-            "* except (total)",
-            f"{' + '.join(left)} as n_left",
-            f"{' + '.join(right)} as n_right",
-            f"({_bits(total)} - {_bits(left)} - {_bits(right)}) / ({' + '.join(total)}) as gain",
+        saved_bits = f"{_bits('total')} - {_bits('n_left')} - {_bits('total - n_left')}"
+        return (
+            per_class.where("above is not null")
+            .groupBy("node", "feature", "value", "above")
+            .agg(
+                F.expr("sort_array(collect_list(struct(class, n_left))).n_left as left"),
+                F.expr("sum(n_left) as n_left"),
+                F.expr("sum(total - n_left) as n_right"),
+                F.expr(f"({saved_bits}) / sum(total) as gain"),
+            )
         )
 
     def best(self, leaves: Sequence[Node]) -> list[Row]:
@@ -266,22 +266,20 @@ class SplitSearch:
         return not fits_one_task(spark, max(n_values))
 
     def _histograms(self, leaves: Sequence[Node]) -> DataFrame:
-        """Class counts per ``(node, feature, value)``."""
+        """The rows ``n`` of every ``class``, even none, per ``(node, feature, value)``."""
         places = {node: place for place, node in enumerate(leaves)}
-        values = ", ".join(f"double(`{name}`)" for name in self._features)
-        counts = (f"sum(if(_class = {c}, n_rows, 0)) as n_{c}" for c in range(len(self.classes)))
         node = F.expr(self.root.route(lambda leaf: places.get(leaf, -1)))
-        return (
+        values = ", ".join(f"double(`{name}`)" for name in self._features)
+        cells = (
             self._rows.withColumn("node", computed_once(node))
             .where("node >= 0")
             .selectExpr("node", "_class", "n_rows", f"posexplode(array({values})) (feature, value)")
-            .groupBy("node", "feature", "value")
-            .agg(*map(F.expr, counts))
         )
+        keys, in_class = ["node", "feature", "value"], "if(_class = {c}, n_rows, 0)"
+        counted = sum_per_class(cells, keys, len(self.classes), "bigint", counts=in_class)
+        return counted.selectExpr(*keys, "posexplode(counts) as (class, n)")
 
 
-def _bits(counts: Sequence[str]) -> str:
-    """SQL for a side's size times its entropy, from its class counts."""
-    size = f"({' + '.join(counts)})"
-    parts = " + ".join(f"{count} * log2(greatest({count}, 1))" for count in counts)
-    return f"({size} * log2({size}) - ({parts}))"
+def _bits(count: str) -> str:
+    """A SQL aggregate over one ``count`` per class: their total times their entropy."""
+    return f"(sum({count}) * log2(sum({count})) - sum(({count}) * log2(greatest({count}, 1))))"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.text import binary_label, relabel, tokenize
 from cohortlab.jobs import text as jobs
 from cohortlab.operators import evaluation, sketches, terms
-from cohortlab.operators.naive_bayes import NaiveBayes, posterior
+from cohortlab.operators.naive_bayes import NaiveBayes, posteriors
 from cohortlab.operators.pretrained import POSITIVE, TermWeightClassifier
 from cohortlab.sources.scratch import scratch_path
 from cohortlab.sources.tables import load_table, table_path
@@ -107,12 +107,9 @@ def spam_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leave-one-out precision and recall for spam at each probability cut-off."""
     labelled, _ = _messages(spark, data_dir)
     model = NaiveBayes.fit(labelled)
-    judged = model.leave_one_out(labelled, "message_id", "label").withColumn(
-        "target", F.lit(jobs.SPAM)
-    )
-    scored = judged.select(
-        F.expr("label = target as is_target"),
-        posterior(F.col("log_scores"), model.classes.number("target")).alias("probability"),
+    chance = F.get(posteriors(F.col("log_scores")), model.classes.number(F.lit(jobs.SPAM)))
+    scored = model.leave_one_out(labelled, "message_id", "label").withColumns(
+        {"is_target": F.col("label") == jobs.SPAM, "probability": chance}
     )
     return evaluation.threshold_curve(scored, THRESHOLD_PERCENTS)
 
