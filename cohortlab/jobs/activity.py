@@ -10,9 +10,12 @@ from cohortlab.operators.joins import lookup
 from cohortlab.sources.log_files import read_log_files
 from cohortlab.sources.outputs import OutputFolder
 from cohortlab.sources.scratch import materialize, scratch_scope
+from cohortlab.sources.small import small_table
 from cohortlab.sources.stored import KeyedTable
 from cohortlab.sources.tables import read_table
 
+MAX_LISTED_FILES = 1000
+
 
 def report_activity(spark: SparkSession, logs: str, output: str) -> reports.Report:
     """Validate text log files and write the activity report.
@@ -62,11 +65,18 @@ class StudentTotals:
         stored = self._table.read()
         merged_files = stored.where("kind = 'file'").selectExpr("name as log_file")
         delivered = lines.select("log_file").distinct()
-        new_files = materialize(delivered.join(merged_files, "log_file", "left_anti"))
-        if new_files.isEmpty():
+        new_files = delivered.join(merged_files, "log_file", "left_anti")
+        names = new_files.take(MAX_LISTED_FILES + 1)
+        if not names:
             return
+        if len(names) <= MAX_LISTED_FILES:
+            # A list of names reaches the scan, which can then skip the files delivered before.
+            new_files = small_table(lines.sparkSession, names, new_files.schema)
+            new_lines = lines.where(F.col("log_file").isin([name for (name,) in names]))
+        else:
+            new_files = materialize(new_files)
+            new_lines = lookup(lines, new_files, ["log_file"], "left_semi", row_id=["seq"])
 
-        new_lines = lookup(lines, new_files, ["log_file"], "left_semi", row_id=["seq"])
         added = materialize(activity.student_totals(activity.parse_events(new_lines)))
         known = _students(stored).join(added, "student_id", "left_semi")
         students = activity.merge_student_totals(known.unionByName(added))

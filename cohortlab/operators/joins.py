@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from cohortlab.sources.scratch import materialize
 
@@ -39,6 +39,8 @@ def _value_bytes(value: str, data_type: DataType) -> str:
         return "8"
     elif isinstance(data_type.elementType, StringType):
         content = f"12L * size({value}) + octet_length(concat_ws('', {value}))"
+    elif isinstance(data_type.elementType, NumericType):
+        content = f"8L * size({value})"
     else:
         item = _value_bytes("item", data_type.elementType)
         content = f"aggregate({value}, 0L, (total, item) -> total + {item})"

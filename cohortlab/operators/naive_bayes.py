@@ -215,7 +215,8 @@ class NaiveBayes:
         logs = self._log_likelihoods()
         sway = F.expr(_TERM_TOTAL) * (F.array_max(logs) - F.array_min(logs))
         n_terms = max(0, numbers_per_class - _TOTALS_PER_CLASS) // 2
-        return replace(self, terms=self.terms.orderBy(sway.desc(), "term").limit(n_terms))
+        ranked = self.terms.withColumn("sway", sway).orderBy(F.desc("sway"), "term")
+        return replace(self, terms=ranked.limit(n_terms).drop("sway"))
 
     def _per_class(self, *extra: Column) -> DataFrame:
         counts = F.posexplode("counts").alias("slot", "n_occurrences")

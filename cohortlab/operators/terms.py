@@ -22,7 +22,7 @@ def token_rows(texts: DataFrame, *keep: str) -> DataFrame:
 
 def term_count_rows(texts: DataFrame, *keep: str) -> DataFrame:
     """``keep``, ``term`` and its count ``n`` per text; a wordless text has one row of null."""
-    return texts.select(*keep, F.inline_outer(bag_of_words()))
+    return texts.withColumn("bag", bag_of_words()).select(*keep, F.inline_outer("bag"))
 
 
 def vocabulary(texts: DataFrame) -> DataFrame:

@@ -209,7 +209,7 @@ class SplitSearch:
         self.root = Node([n_rows for _, n_rows, _ in sizes]) if sizes else None
         self._features = features
         self._rows = profiles.withColumn("_class", self.classes.number(label))
-        self._wide = self._has_wide_feature(n_profiles=sum(n for _, _, n in sizes))
+        self._wide = self._has_wide_histograms(n_profiles=sum(n for _, _, n in sizes))
 
     def candidates(self, leaves: Sequence[Node]) -> DataFrame:
         """Every cut between neighbouring values: its ``left`` class counts, sizes and ``gain``."""
@@ -243,6 +243,7 @@ class SplitSearch:
         """``(node, feature, threshold, left)`` for each leaf that can be split at all."""
         candidates = self.candidates(leaves)
         if self._wide:
+            # One row per leaf, of which there are at most 2 ** MAX_DEPTH.
             top_per_leaf = candidates.groupBy("node").agg(F.max("gain").alias("top"))
             ranked = candidates.join(F.broadcast(top_per_leaf), "node")
         else:
@@ -257,13 +258,13 @@ class SplitSearch:
             .collect()
         )
 
-    def _has_wide_feature(self, n_profiles: int) -> bool:
-        """Whether some feature has more distinct values than one task should scan."""
-        spark = self._rows.sparkSession
-        if fits_one_task(spark, n_profiles):
+    def _has_wide_histograms(self, n_profiles: int) -> bool:
+        """Whether a node's histogram could have more rows than one task should scan."""
+        spark, n_classes = self._rows.sparkSession, len(self.classes)
+        if fits_one_task(spark, n_classes * len(self._features) * n_profiles):
             return False
         n_values = self._rows.select(*map(F.approx_count_distinct, self._features)).collect()[0]
-        return not fits_one_task(spark, max(n_values))
+        return not fits_one_task(spark, n_classes * sum(n_values))
 
     def _histograms(self, leaves: Sequence[Node]) -> DataFrame:
         """The rows ``n`` of every ``class``, even none, per ``(node, feature, value)``."""

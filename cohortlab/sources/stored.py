@@ -70,12 +70,19 @@ def _is_new(version: int, commits: Sequence[_Commit]) -> bool:
 
 
 class AppendTable(_CommittedTable):
-    """A table that only gains rows."""
+    """A table that only gains rows.
+
+    Its list of commits grows without end, so the writer remembers its last successful one.
+    """
+
+    _last: Sequence[_Commit] = ()
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add ``rows`` as ``version``, unless that version is already in the table."""
-        if _is_new(version, self._commits()):
-            self._write(rows.select(*self._columns), version, "rows")
+        commits, self._last = self._last or self._commits(), ()
+        if _is_new(version, commits):
+            path = self._write(rows.select(*self._columns), version, "rows")
+            self._last = [_Commit(version, "rows", path)]
 
     def read(self) -> DataFrame:
         """Every committed row."""

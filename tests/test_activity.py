@@ -111,8 +111,11 @@ def test_a_long_report_is_written_in_order_by_several_tasks(spark, tmp_path):
     assert [line.split()[0] for line in lines[2:5002]] == students
 
 
-@pytest.mark.parametrize("deliveries", [["543210"], ["5", "21", "1", "3402"]])
-def test_deliveries_add_up_however_files_are_grouped(spark, awkward_dir, tmp_path, deliveries):
+@pytest.mark.parametrize("deliveries", [["543210"], ["5", "251", "1", "3402"]])
+def test_deliveries_add_up_however_files_are_grouped(
+    spark, awkward_dir, tmp_path, monkeypatch, deliveries
+):
+    monkeypatch.setattr("cohortlab.jobs.activity.MAX_LISTED_FILES", 2)
     lines = read_rows(awkward_dir, "activity_log")
 
     def deliver(days):
