@@ -35,11 +35,14 @@ class RuleSpace:
 
     def is_rule(self) -> Column:
         """Whether ``attrs`` has something at every position."""
-        return self._holds_throughout("get(attrs, {i}) is not null")
+        filled = self.positions("get(attrs, {i}) is not null")
+        return (filled == self.all_positions) & (F.size("attrs") == self.width)
 
     def is_example(self) -> Column:
         """Whether ``attrs`` has a value, and not a marker, at every position."""
-        return self._holds_throughout(f"get(attrs, {{i}}) not in ('{ANY}', '{NONE}')")
+        # Without a marker, this is null if any attribute is.
+        has_marker = F.array_contains("attrs", ANY) | F.array_contains("attrs", NONE)
+        return has_marker.eqNullSafe(False) & (F.size("attrs") == self.width)
 
     def example_defect(self) -> Column:
         """What is wrong with ``attrs`` that are not an example."""
@@ -90,9 +93,6 @@ class RuleSpace:
 
         return F.flatten(F.transform(shapes, successors))
 
-    def _holds_throughout(self, template: str) -> Column:
-        return (self.positions(template) == self.all_positions) & (F.size("attrs") == self.width)
-
 
 STANDARD_SPACE = RuleSpace()
 
