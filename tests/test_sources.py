@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import gzip
+import random
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,8 @@ from cohortlab.sources.outputs import OutputFolder
 from cohortlab.sources.scratch import materialize, scratch_path, scratch_scope
 from cohortlab.sources.small import collect_at_most, small_table
 from cohortlab.sources.stored import AppendTable, KeyedTable
-from tests.support import assert_rows, settings
+from cohortlab.sources.tables import read_table
+from tests.support import assert_rows, settings, write_rows
 
 PAIRS = "key string, value bigint"
 
@@ -40,6 +42,14 @@ def test_a_byte_order_mark_stays_on_a_first_line(spark, tmp_path):
     assert lines_in_order(spark, tmp_path) == expected
 
 
+def test_a_single_split_of_text_is_spread_without_losing_rows(spark, tmp_path):
+    rng = random.Random(0)
+    rows = [(key, rng.randbytes(500).hex(), None) for key in range(1500)]
+    messages = read_table(spark, write_rows(tmp_path / "one file", "messages", rows), "messages")
+    assert messages.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert_rows(messages, rows)
+
+
 def test_an_output_replaces_an_unfinished_one_and_spares_its_neighbours(spark, tmp_path):
     (tmp_path / "result" / "_temporary").mkdir(parents=True)
     (tmp_path / "result" / "part-00009-cut-off").write_text("half a file")
