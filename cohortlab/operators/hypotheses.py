@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.barrier import computed_once
 from cohortlab.functions.rules import STANDARD_SPACE, RuleSpace, rule_text
-from cohortlab.operators.joins import lookup
+from cohortlab.operators.joins import lookup, tiled_join
 from cohortlab.operators.version_space import ConceptLearner, labelled_examples, specific_rules
 from cohortlab.sources.scratch import materialize
 
@@ -114,15 +114,20 @@ def retain_covering(
 
 
 def generality_pairs(hypotheses: DataFrame, space: RuleSpace = STANDARD_SPACE) -> DataFrame:
-    """Each pair of a concept's guesses in which the first is at least as general as the second."""
+    """Each pair of a concept's guesses in which the first is at least as general as the second.
+
+    Copies of one rule all pair with one another, so a popular rule's pairs are made in tiles.
+    """
     guesses = usable_hypotheses(hypotheses, space)
     specific = _with_candidates(guesses, guesses, space, row_id=["hypothesis_id"]).selectExpr(
-        "hypothesis_id", "concept_id", "candidate <> attrs as is_strict", "candidate as attrs"
+        "hypothesis_id as specific_id",
+        "concept_id",
+        "candidate <> attrs as is_strict",
+        "candidate as attrs",
     )
     general = guesses.withColumnRenamed("hypothesis_id", "general_id")
-    return lookup(specific, general, _RULE, "inner", row_id=["hypothesis_id"]).selectExpr(
-        "general_id", "hypothesis_id as specific_id", "concept_id", "is_strict"
-    )
+    pairs = tiled_join(general, materialize(specific), _RULE, "general_id", "specific_id")
+    return pairs.select("general_id", "specific_id", "concept_id", "is_strict")
 
 
 def prune_general(hypotheses: DataFrame, space: RuleSpace = STANDARD_SPACE) -> DataFrame:

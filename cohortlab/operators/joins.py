@@ -12,9 +12,9 @@ from cohortlab.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.cohortlab.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
-MAX_POPULAR_KEYS = 2**20
 _PROBE_SHARE = 0.01
-_HASH_BYTES = 24
+_SALTS_PER_TASK = 8
+_PAIRS_PER_TILE = 2**16
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -56,50 +56,77 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts`` to a stored ``table`` without gathering a popular key's rows in one task.
 
-    A table that fits the broadcast limit is broadcast. Of a larger one only the rows of the most
-    popular keys are, so those facts never move and just the long tail is shuffled. ``how`` is
-    ``inner``, ``left``, ``left_semi`` or ``left_anti``. The ``row_id`` columns tell the source
-    rows of the facts apart and are hashed to probe popularity; they never affect the result.
+    A table that fits the broadcast limit is broadcast. Otherwise the facts of each popular key are
+    salted in proportion to its share, and its rows of the table are repeated for every salt.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The ``row_id`` columns tell the
+    source rows of the facts apart; they are hashed to probe and salt, and never affect the result.
+
+    The table should have few rows per key. Where both sides can have many, use ``tiled_join``.
     """
     on = list(on)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), on, how)
 
-    popular, popular_rows = _popular_part(facts, table, on, row_id)
-    head = _with_keys(facts, on, popular).join(F.broadcast(popular_rows), on, how)
-    # The hint stops Spark from broadcasting either side on the strength of its compressed size.
-    other_rows = _with_keys(table, on, popular, "left_anti").hint("merge")
-    return head.unionByName(_with_keys(facts, on, popular, "left_anti").join(other_rows, on, how))
+    popular = F.broadcast(_popular_keys(facts, on, row_id))
+    n_salts = F.coalesce(F.col("_n_salts"), F.lit(1))
 
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.join(popular, _key_hash(on) == F.col("_key_hash"), "left")
+        return marked.withColumn("_salt", salt).drop(*popular.columns)
 
-def _key_hash(on: Sequence[str]) -> Column:
-    """Routes both sides alike, so a collision merely sends a rare key the popular way."""
-    return F.xxhash64(*(F.col(name).cast("string") for name in on))
+    spread = salted(facts, F.pmod(F.xxhash64(*row_id), n_salts))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    # The hint stops Spark from broadcasting either side on the strength of its compressed size.
+    return spread.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def _with_keys(
-    rows: DataFrame, on: Sequence[str], popular: DataFrame, how: str = "left_semi"
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str
 ) -> DataFrame:
-    return rows.join(F.broadcast(popular), _key_hash(on) == F.col("_key_hash"), how)
+    """The inner join of two stored tables that may both have many rows of one key.
+
+    Such a key's pairs form a grid, which is cut into tiles by hashes of the two id columns. The
+    number of tiles follows the number of pairs, so the pairs are spread evenly over all tasks.
+    """
+    on = list(on)
+    sides = left.selectExpr(*on, "true as _left").union(right.selectExpr(*on, "false"))
+    counts = sides.groupBy(on).agg(
+        F.expr("double(count_if(_left)) as _n_left"), F.expr("count_if(not _left) as _n_right")
+    )
+    tiles = f"ceil(_n_left * _n_right / {_PAIRS_PER_TILE})"
+    rows = f"least({tiles}, ceil(sqrt({tiles} * _n_left / _n_right)))"
+    shape = [f"{rows} as _row", f"ceil({tiles} / {rows}) as _column"]
+    grids = materialize(counts.where(f"{tiles} > 1").selectExpr(*on, *shape))
+    n_tasks = shuffle_tasks(left.sparkSession)
 
+    def dealt(side: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        sized = lookup(side, grids, on, "left", [row_id]).fillna(1, [own, other])
+        placed = sized.withColumn(own, F.pmod(F.xxhash64(row_id), F.col(own)))
+        repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        # Few rows can make many pairs, so adaptive execution must not merge these partitions.
+        return repeated.repartition(n_tasks, *on, "_row", "_column")
 
-def _popular_part(
-    facts: DataFrame, table: DataFrame, on: Sequence[str], row_id: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Hashes of as many frequent keys as can be broadcast, and their rows of ``table``."""
+    by_row = dealt(left, left_id, "_row", "_column")
+    by_column = dealt(right, right_id, "_column", "_row")
+    return by_row.join(by_column.hint("merge"), [*on, "_row", "_column"]).drop("_row", "_column")
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks read a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _key_hash(on: Sequence[str]) -> Column:
+    """Marks both sides alike, so a collision merely salts a rare key."""
+    return F.xxhash64(*(F.col(name).cast("string") for name in on))
+
+
+def _popular_keys(facts: DataFrame, on: Sequence[str], row_id: Sequence[str]) -> DataFrame:
+    """Key hashes with their number of salts. At most ``parts`` keys can each hold one part."""
     # Unlike ``sample``, this filter is pushed below whatever work produced the facts.
     probed = facts.where(F.xxhash64(*row_id) < int((2 * _PROBE_SHARE - 1) * 2**63))
-    counts = materialize(
-        probed.groupBy(_key_hash(on).alias("_key_hash")).count().where("count > 1")
-    )
-    (total,) = counts.selectExpr("coalesce(sum(count), 0)").collect()[0]
-
-    n_keys = min(MAX_POPULAR_KEYS, broadcast_limit(facts.sparkSession) // _HASH_BYTES)
-    while n_keys > 0:
-        # No more than ``n_keys`` keys can each hold a ``1 / n_keys`` share.
-        popular = counts.where(F.col("count") >= total / n_keys).select("_key_hash")
-        rows = materialize(_with_keys(table, on, popular))
-        if fits_broadcast(rows):
-            return popular, rows
-        n_keys = min(n_keys, total) // 8
-    return counts.select("_key_hash").limit(0), table.limit(0)
+    counts = materialize(probed.groupBy(_key_hash(on).alias("_key_hash")).count())
+    (total,) = counts.selectExpr("coalesce(sum(count), 1)").collect()[0]
+    parts = _SALTS_PER_TASK * shuffle_tasks(facts.sparkSession)
+    n_salts = F.ceil(F.col("count") / total * parts).alias("_n_salts")
+    return counts.where("count > 1").select("_key_hash", n_salts).where("_n_salts > 1")

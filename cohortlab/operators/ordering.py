@@ -25,13 +25,14 @@ MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 20
 
 
-def _task_rows(spark: SparkSession) -> int:
+def task_rows(spark: SparkSession) -> int:
+    """The most rows of one group that a single task should hold."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
 def fits_one_task(spark: SparkSession, n_rows: int) -> bool:
     """Whether a group of that many rows may be sorted by a single task."""
-    return n_rows <= _task_rows(spark)
+    return n_rows <= task_rows(spark)
 
 
 def with_bucket(
@@ -96,7 +97,7 @@ class OrderedGroups:
         if n_rows < 2:
             return []
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_slices = min(MAX_SLICES, max(8 * tasks, n_rows // _task_rows(rows.sparkSession)))
+        n_slices = min(MAX_SLICES, max(8 * tasks, n_rows // task_rows(rows.sparkSession)))
         n_samples = min(n_rows, n_slices * _SAMPLES_PER_SLICE)
         stride = max(1, n_samples // n_slices)
         sample = rows.sample(n_samples / n_rows, seed=0)
