@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+import string
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +12,14 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 512
+_DIVIDER = "`"
+_NOTHING = pa.scalar(b"", pa.large_binary())
+
+# A plain word is Latin-1 letters with punctuation behind; the two parts are cached separately.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = string.punctuation
+_PLAIN_WORD = f"^[{_LETTERS}]+[[:punct:]]*$"
 
 
 class TextEncoder:
@@ -31,41 +38,55 @@ class TextEncoder:
 
 
 class WordEncoder(TextEncoder):
-    """The same ids many times faster, for a vocabulary that drops the white space between words.
+    """The same ids many times faster, by encoding each distinct word once.
 
-    Each distinct word is encoded once. The cache starts afresh when it passes ``max_words``.
+    This needs a vocabulary that ignores case and white space, and parts letters from punctuation.
+    Past ``max_words`` the later half of the cache is forgotten, as frequent words are met first.
     """
 
     def __init__(self, definition: str, max_words: int = 1_000_000):
         super().__init__(definition)
         self._max_words = max_words
-        self._known: dict[str, bytes] = {}
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], _NOTHING.type)
+        self._divider_ids = self._tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.string()))
         coded = words.flatten().dictionary_encode()
-        ids = pa.array(self._look_up(coded.dictionary.to_pylist()), pa.large_binary())
-        by_text = pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices))
-        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        known = self._known
-        if len(known) > self._max_words:
-            known.clear()
-        new = [word for word in words if word not in known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            part = new[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            cuts = np.searchsorted(encoding.word_ids, np.arange(len(part) + 1)) * ID_TYPE.itemsize
-            known.update(zip(part, (ids[begin:end] for begin, end in pairwise(cuts.tolist()))))
-        return [known[word] for word in words]
+        distinct, plain = coded.dictionary, pc.match_substring_regex(coded.dictionary, _PLAIN_WORD)
+        stems = pc.if_else(plain, pc.utf8_lower(pc.ascii_rtrim(distinct, _MARKS)), distinct)
+        endings = pc.if_else(plain, pc.utf8_ltrim(distinct, _LETTERS), "")
+        ids = self._look_up(pa.concat_arrays([stems, endings]))
+        by_word = pc.binary_join_element_wise(ids[: len(stems)], ids[len(stems) :], _NOTHING)
+        by_text = pa.ListArray.from_arrays(words.offsets, by_word.take(coded.indices))
+        return pc.binary_join(by_text, _NOTHING).to_pylist()
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        n_known = len(self._known) if len(self._known) <= self._max_words else self._max_words // 2
+        coded = pa.concat_arrays([self._known[:n_known], words]).dictionary_encode()
+        self._known = coded.dictionary
+        starts = range(n_known, len(self._known), _WORDS_PER_CALL)
+        added = (self._encode_words(self._known.slice(start, _WORDS_PER_CALL)) for start in starts)
+        self._known_ids = pa.concat_arrays([self._known_ids[:n_known], *added])
+        return self._known_ids.take(coded.indices[n_known:])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode words as one text with dividers, unless a word's own ids look like a divider."""
+        joined = f" {_DIVIDER} ".join(["", *words.to_pylist(), ""])
+        (encoding,) = self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE)
+        dividers = np.flatnonzero(np.isin(ids, self._divider_ids))
+        if len(dividers) != len(words) + 1:
+            return pa.array(super().encode(words), _NOTHING.type)
+        offsets = (dividers - np.arange(len(dividers))) * ID_TYPE.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, dividers))]
+        return pa.Array.from_buffers(_NOTHING.type, len(words), buffers)
 
 
 class SharedTokenizer:
     """A vocabulary file that the caller can read, broadcast so that executors need not have it.
 
-    Pass ``by_word`` only if a text's ids are those of its white-space-separated words in turn.
+    Pass ``by_word`` only for a vocabulary that suits ``WordEncoder``.
     """
 
     def __init__(self, spark: SparkSession, path: str, by_word: bool = False):
