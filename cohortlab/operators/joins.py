@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _PROBE_SHARE = 0.01
 _SALTS_PER_TASK = 8
 _PAIRS_PER_TILE = 2**16
+_MEASURED: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -23,10 +25,17 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure ``table`` uncompressed, with one scan, against the broadcast limit."""
-    fields = (_value_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
-    (total,) = table.selectExpr(f"coalesce(sum(16L + {' + '.join(fields)}), 0)").collect()[0]
-    return total <= broadcast_limit(table.sparkSession)
+    """Whether a stored ``table`` is within the broadcast limit."""
+    return table_bytes(table) <= broadcast_limit(table.sparkSession)
+
+
+def table_bytes(table: DataFrame) -> int:
+    """The uncompressed size of a stored ``table``, measured by one scan and then remembered."""
+    if table not in _MEASURED:
+        fields = (_value_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
+        total = table.selectExpr(f"coalesce(sum(16L + {' + '.join(fields)}), 0)")
+        (_MEASURED[table],) = total.collect()[0]
+    return _MEASURED[table]
 
 
 def _value_bytes(value: str, data_type: DataType) -> str:
@@ -56,18 +65,29 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts`` to a stored ``table`` without gathering a popular key's rows in one task.
 
-    A table that fits the broadcast limit is broadcast. Otherwise the facts of each popular key are
-    salted in proportion to its share, and its rows of the table are repeated for every salt.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The ``row_id`` columns tell the
-    source rows of the facts apart; they are hashed to probe and salt, and never affect the result.
-
-    The table should have few rows per key. Where both sides can have many, use ``tiled_join``.
+    A table that fits the broadcast limit is broadcast; a larger one takes a :func:`salted_join`.
+    It should have few rows per key. Where both sides can have many, use :func:`tiled_join`.
     """
-    on = list(on)
     if fits_broadcast(table):
-        return facts.join(F.broadcast(table), on, how)
+        return facts.join(F.broadcast(table), list(on), how)
+    return salted_join(facts, table, on, how, row_id)
+
 
-    popular = F.broadcast(_popular_keys(facts, on, row_id))
+def salted_join(
+    facts: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str,
+    row_id: Sequence[str],
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffled join that salts each popular key of ``facts`` in proportion to its share.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The ``row_id`` columns tell the
+    source rows of the facts apart; they are hashed to probe and salt, and never affect the result.
+    Popularity is measured on ``probe`` if that is given: a cheaper table with the same keys.
+    """
+    popular = F.broadcast(_popular_keys(facts if probe is None else probe, on, row_id))
     n_salts = F.coalesce(F.col("_n_salts"), F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:

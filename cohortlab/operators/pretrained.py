@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import json
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.numbers import two_decimals_text
 from cohortlab.functions.text import relabel, tokenize
-from cohortlab.operators.joins import lookup
+from cohortlab.operators.joins import broadcast_limit, lookup, table_bytes
 from cohortlab.operators.terms import token_rows
 from cohortlab.sources.files import count_matches
 from cohortlab.sources.small import constant
@@ -28,9 +28,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 POSITIVE, NEGATIVE = "POSITIVE", "NEGATIVE"
 NETWORK_FILE, TOKENIZER_FILE, CONFIG_FILE = "model.onnx", "tokenizer.json", "config.json"
 MAX_MODEL_BYTES = 768 * 2**20
-MAX_WINDOW_TOKENS = 512
-MAX_INLINE_TERMS = 50_000
-_TERMS_PER_MAP = 4
+MAX_INLINE_BYTES = 2 * 2**20
+_FILE_COLUMNS = {
+    NETWORK_FILE: "model_onnx",
+    TOKENIZER_FILE: "tokenizer_json",
+    CONFIG_FILE: "config_json",
+}
 
 
 class Classifier(Protocol):
@@ -45,7 +48,8 @@ class TermWeightClassifier:
     """A linear sentiment model that sums the stored ``(term, weight)`` of a text's tokens.
 
     A small model becomes part of the query, so texts are labelled where they lie. A large one is
-    joined to their tokens.
+    joined to their tokens. Either way a text's weights are added from the lowest up, so the sum is
+    the same to the last bit, whatever the order of the words.
     """
 
     weights: DataFrame
@@ -53,61 +57,70 @@ class TermWeightClassifier:
     def classify(self, texts: DataFrame, id_column: str) -> DataFrame:
         """Label a text positive if its sum exceeds 0."""
         finite = self.weights.where("abs(weight) < double('inf')")
-        head = finite.select(F.hash("term"), "term", "weight").take(MAX_INLINE_TERMS + 1)
-        if len(head) <= MAX_INLINE_TERMS:
-            summed = texts.withColumn("margin", _inline_margin(head))
+        if table_bytes(finite) <= min(MAX_INLINE_BYTES, broadcast_limit(texts.sparkSession)):
+            weighed = texts.withColumn("weights", _inline_weights(finite))
         else:
             tokens = lookup(token_rows(texts, id_column), finite, ["term"], "left", [id_column])
-            margins = tokens.groupBy(id_column).agg(F.expr("coalesce(sum(weight), 0) as margin"))
-            summed = texts.join(margins, id_column)
-        return summed.select(
+            found = tokens.groupBy(id_column).agg(F.collect_list("weight").alias("weights"))
+            weighed = texts.join(found, id_column)
+        margin = F.expr("aggregate(sort_array(weights), 0D, (total, weight) -> total + weight)")
+        return weighed.withColumn("margin", margin).select(
             *texts.columns,
             F.when(F.col("margin") > 0, POSITIVE).otherwise(NEGATIVE).alias("model_label"),
             F.expr("1 / (1 + exp(-abs(margin))) as score"),
         )
 
 
-def _inline_margin(weights: Sequence[Row]) -> Column:
-    """Spark searches a map from end to end, so the weights are dealt by hash into tiny ones."""
-    n_maps = len(weights) // _TERMS_PER_MAP + 1
-    maps = [{} for _ in range(n_maps)]
-    for hashed, term, weight in weights:
-        maps[hashed % n_maps][term] = weight
-    table = constant(maps, "array<map<string, double>>")
+def _inline_weights(weights: DataFrame) -> Column:
+    """Spark searches a map from end to end, so the weights are dealt by hash into tiny lists."""
+    entries = weights.select(F.hash("term"), "term", "weight").collect()
+    buckets = [[] for _ in range(len(entries) + 1)]
+    for hashed, term, weight in entries:
+        buckets[hashed % len(buckets)].append({"term": term, "weight": weight})
+    table = constant(buckets, "array<array<struct<term: string, weight: double>>>")
 
-    def add(margin: Column, term: Column) -> Column:
-        weight = F.try_element_at(F.get(table, F.pmod(F.hash(term), F.lit(n_maps))), term)
-        return margin + F.coalesce(weight, F.lit(0.0))
+    def weights_of(term: Column) -> Column:
+        bucket = F.get(table, F.pmod(F.hash(term), F.lit(len(buckets))))
+        return F.filter(bucket, lambda entry: entry["term"] == term)["weight"]
 
-    return F.aggregate(tokenize(), F.lit(0.0), add)
+    return F.flatten(F.transform(tokenize(), weights_of))
 
 
 class TransformerClassifier:
-    """A sequence classifier exported to ONNX, read from a folder with its tokenizer and config.
+    """A sequence classifier exported to ONNX, with its tokenizer and config.
 
-    A text longer than the network's input is read in consecutive windows, and their logits are
-    averaged by length, so no part of it is ignored. Executors need onnxruntime and tokenizers.
+    A text longer than ``window_tokens``, by default the config's ``max_position_embeddings``, is
+    read in consecutive windows, and their logits are averaged by length, so no part of it is
+    ignored. Executors need onnxruntime and tokenizers.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, windows_per_run: int = 32):
-        paths = [f"{folder}/{name}" for name in (NETWORK_FILE, TOKENIZER_FILE, CONFIG_FILE)]
-        files = spark.read.format("binaryFile").load(paths)
-        (size,) = files.agg(F.sum("length")).collect()[0]
+    def __init__(
+        self, spark: SparkSession, path: str, windows_per_run: int = 32, window_tokens: int = 0
+    ):
+        """``path`` is a folder of the three files, or a Parquet table with one row of them."""
+        stored = _model_files(spark, path)
+        (n_files, size) = stored.agg(F.count("*"), F.sum("length")).collect()[0]
+        if n_files != len(_FILE_COLUMNS):
+            raise ValueError(f"{path} must hold exactly one model")
         if size > MAX_MODEL_BYTES:
             raise ValueError(
                 f"the model has {size:,} bytes, too many to broadcast; "
                 "supply a Classifier that loads it on the executors"
             )
-        contents = files.select("_metadata.file_name", "content").collect()
-        self._files = spark.sparkContext.broadcast({name: bytes(data) for name, data in contents})
+        files = {name: bytes(data) for name, data in stored.select("name", "content").collect()}
+        config = json.loads(files[CONFIG_FILE])
+        self._window_tokens = window_tokens or config.get("max_position_embeddings")
+        if not self._window_tokens:
+            raise ValueError("the model's config gives no input length; pass window_tokens")
+        self._files = spark.sparkContext.broadcast(files)
         self._windows_per_run = windows_per_run
 
     def classify(self, texts: DataFrame, id_column: str) -> DataFrame:
         """Run the network over the texts where they lie, loading it once per task."""
-        files, windows_per_run = self._files, self._windows_per_run
+        files, sizes = self._files, (self._window_tokens, self._windows_per_run)
 
         def label_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            network = _Network(files.value, windows_per_run)
+            network = _Network(files.value, *sizes)
             for batch in batches:
                 labels, scores = network.label(batch["text"].fill_null("").to_pylist())
                 labelled = batch.append_column("model_label", pa.array(labels, batch["text"].type))
@@ -120,7 +133,7 @@ class TransformerClassifier:
 class _Network:
     """One task's copy of the tokenizer and the network."""
 
-    def __init__(self, files: dict[str, bytes], windows_per_run: int):
+    def __init__(self, files: Mapping[str, bytes], window_tokens: int, windows_per_run: int):
         import onnxruntime
         from tokenizers import Tokenizer
 
@@ -131,8 +144,7 @@ class _Network:
         self._tokenizer = Tokenizer.from_buffer(files[TOKENIZER_FILE])
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        length = min(config.get("max_position_embeddings", MAX_WINDOW_TOKENS), MAX_WINDOW_TOKENS)
-        self._window_length = length - self._tokenizer.num_special_tokens_to_add(False)
+        self._window_length = window_tokens - self._tokenizer.num_special_tokens_to_add(False)
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
         self._session = onnxruntime.InferenceSession(
@@ -168,13 +180,28 @@ class _Network:
         return self._session.run(None, inputs)[0]
 
 
-def load_classifier(spark: SparkSession, path: str) -> Classifier:
+def load_classifier(spark: SparkSession, path: str, window_tokens: int = 0) -> Classifier:
     """The model stored at ``path``: an ONNX export, or else a Parquet table of term weights."""
-    if count_matches(spark, f"{path}/{NETWORK_FILE}"):
-        return TransformerClassifier(spark, path)
+    if _is_export_folder(spark, path) or "model_onnx" in spark.read.parquet(path).columns:
+        return TransformerClassifier(spark, path, window_tokens=window_tokens)
     return TermWeightClassifier(read_table(spark, path, "model_weights"))
 
 
+def _is_export_folder(spark: SparkSession, path: str) -> bool:
+    return count_matches(spark, f"{path}/{NETWORK_FILE}") > 0
+
+
+def _model_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``name``, ``length`` and ``content`` of an export's files."""
+    if _is_export_folder(spark, path):
+        files = spark.read.format("binaryFile").load([f"{path}/{name}" for name in _FILE_COLUMNS])
+        return files.selectExpr("_metadata.file_name as name", "length", "content")
+    pairs = ", ".join(f"'{name}', binary({column})" for name, column in _FILE_COLUMNS.items())
+    models = read_table(spark, path, "transformer_model")
+    files = models.selectExpr(f"stack({len(_FILE_COLUMNS)}, {pairs}) as (name, content)")
+    return files.withColumn("length", F.length("content"))
+
+
 def relabel_predictions(labelled: DataFrame, match: str, shown: str, otherwise: str) -> DataFrame:
     """Add ``prediction``, the model's label in the reader's words, and a two-decimal confidence."""
     return labelled.withColumns(

@@ -133,6 +133,12 @@ def pretrained_labelling(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.label_messages(spark, messages, model, scratch_path(spark, "labels")).drop("text")
 
 
+def transformer_labelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message labelled by the supplied transformer, with positive shown as spam."""
+    messages, model = table_path(data_dir, "messages"), table_path(data_dir, "transformer_model")
+    return jobs.label_messages(spark, messages, model, scratch_path(spark, "labels")).drop("text")
+
+
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the supplied term weights predict the labelled reviews."""
     labelled = load_table(spark, data_dir, "reviews").where("label is not null")

@@ -23,8 +23,8 @@ def small_table(
 
 
 def constant(value: list | dict, data_type: str | DataType) -> Column:
-    """An array or map literal, built in one step however many elements it has."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    """An array or map literal, built in one step; one that does not fit its type is an error."""
+    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -23,6 +23,9 @@ SCHEMAS = {
     "reviews": "review_id bigint, text string, label string",
     "documents": "doc_id bigint, text string, lang string",
     "model_weights": "term string, weight double",
+    "transformer_model": (
+        "model_name string, model_onnx binary, tokenizer_json string, config_json string"
+    ),
     "embeddings": "vec_id bigint, embedding array<float>",
     "buyers": (
         "buyer_id bigint, age string, income string, student string, credit_rating string, "

@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlab.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup
+from cohortlab.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup, tiled_join
 from cohortlab.sources.scratch import materialize
 from tests.support import assert_rows, settings
 
@@ -38,6 +38,13 @@ def test_popular_keys_do_not_meet_in_one_task(spark, facts, table):
     assert max(load for _, load in loads) < N_FACTS / 6
 
 
+def test_a_tiled_join_equals_a_plain_one(spark):
+    left = spark.range(1500).selectExpr("id as a", "nullif(if(id < 900, 0, id % 40), 3) as key")
+    right = spark.range(600).selectExpr("id as b", "nullif(if(id < 300, 0, id % 50), 3) as key")
+    tiled, plain = tiled_join(left, right, ["key"], "a", "b"), left.join(right, "key")
+    assert tiled.exceptAll(plain).union(plain.exceptAll(tiled)).isEmpty()
+
+
 def test_size_is_measured_uncompressed(spark):
     repetitive = materialize(spark.range(1000).selectExpr("array(repeat('x', 5000)) as words"))
     with settings(spark, {BROADCAST_LIMIT_SETTING: 1_000_000}):

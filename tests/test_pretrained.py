@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import math
 import random
+from itertools import permutations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -32,9 +35,9 @@ def random_messages() -> list[tuple]:
     return [(key, text, None) for key, text in enumerate(texts)]
 
 
-def expected_label(text: str | None) -> tuple[str, float]:
+def expected_label(text: str | None, size: int = WINDOW) -> tuple[str, float]:
     words = (text or "").split()
-    windows = [words[start : start + WINDOW] for start in range(0, len(words), WINDOW)] or [[]]
+    windows = [words[start : start + size] for start in range(0, len(words), size)] or [[]]
     lengths = [len(window) + 2 for window in windows]
     odds = np.exp(np.average([onnx_model.logits(window) for window in windows], 0, lengths))
     return onnx_model.LABELS[odds.argmax()], float(odds.max() / odds.sum())
@@ -66,10 +69,40 @@ def test_an_oversized_model_is_not_broadcast(spark, exported, monkeypatch):
 
 @pytest.mark.usefixtures("tight_limits")
 def test_a_large_table_of_weights_is_joined_with_the_same_result(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(pretrained, "MAX_INLINE_TERMS", 1)
+    monkeypatch.setattr(pretrained, "MAX_INLINE_BYTES", 1)
     assert_matches_sql(pretrained_labelling(spark, awkward_dir), awkward_dir, PRETRAINED_LABELLING)
 
 
+def test_sums_depend_on_neither_word_order_nor_model_size(spark, monkeypatch):
+    weights = {"aa": -0.1, "bb": -0.2, "cc": 0.30000000000000004}
+    model = pretrained.TermWeightClassifier(frame(spark, "model_weights", weights.items()))
+    orders = [(key, " ".join(words), None) for key, words in enumerate(permutations(weights))]
+    results = model.classify(frame(spark, "messages", orders), "message_id").collect()
+    monkeypatch.setattr(pretrained, "MAX_INLINE_BYTES", 1)
+    results += model.classify(frame(spark, "messages", orders), "message_id").collect()
+    assert [row[3:] for row in results] == [("NEGATIVE", 0.5)] * 12
+
+
+def test_a_very_long_term_leaves_the_other_weights_working(spark):
+    weights = frame(spark, "model_weights", [("good", 1.0), ("x" * 60_000, -1.0)])
+    texts = frame(spark, "messages", [(1, "good good", None), (2, "x" * 60_000, None)])
+    labels = pretrained.TermWeightClassifier(weights).classify(texts, "message_id")
+    expected = [("POSITIVE", 1 / (1 + math.exp(-2))), ("NEGATIVE", 1 / (1 + math.exp(-1)))]
+    assert_rows(labels.select("model_label", "score"), expected)
+
+
+def test_the_window_is_as_long_as_the_model_or_the_caller_says(spark, exported, tmp_path):
+    folder = Path(exported)
+    config = json.loads((folder / "config.json").read_text()) | {"max_position_embeddings": 2000}
+    files = [(folder / "model.onnx").read_bytes(), (folder / "tokenizer.json").read_text()]
+    table = write_rows(tmp_path / "row", "transformer_model", [("m", *files, json.dumps(config))])
+    text = "good " * 600 + "bad dull " * 300
+    messages = write_rows(tmp_path / "in", "messages", [(1, text, None)])
+    for given, window in ((0, 1998), (102, 100)):
+        labels = label_messages(spark, messages, table, str(tmp_path / "out"), window_tokens=given)
+        assert_rows(labels.select("model_label", "score"), [expected_label(text, window)], 1e-4)
+
+
 def test_the_label_mapping_is_the_callers(spark, tmp_path):
     messages = write_rows(tmp_path / "in", "messages", [(1, "Bad BAD", None), (2, "fine", None)])
     weights = write_rows(tmp_path / "weights", "model_weights", [("bad", -0.5), ("fine", 900.0)])
