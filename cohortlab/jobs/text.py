@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cohortlab.functions.numbers import two_decimals
 from cohortlab.functions.text import binary_label, relabel
 from cohortlab.operators import evaluation, pretrained
-from cohortlab.operators.naive_bayes import NaiveBayes, cross_validate
+from cohortlab.operators.compact_bayes import CompactModel, load_text_model
+from cohortlab.operators.naive_bayes import NaiveBayes, TextModel, cross_validate
 from cohortlab.operators.splits import Draw
 from cohortlab.sources.outputs import OutputFolder
 from cohortlab.sources.tables import read_table
@@ -18,7 +19,7 @@ SPAM, NOT_SPAM = "Spam", "Not Spam"
 
 def train_spam_filter(
     spark: SparkSession, messages: str, model: str, alpha: float = 1.0, numbers_per_class: int = 0
-) -> NaiveBayes:
+) -> TextModel:
     """Fit the spam filter on the labelled messages and store it for later scoring.
 
     With ``numbers_per_class`` above 0 the stored filter has at most that size, however large the
@@ -26,14 +27,14 @@ def train_spam_filter(
     """
     labelled = read_table(spark, messages, "messages").where("label is not null")
     fitted = NaiveBayes.fit(labelled, alpha=alpha)
-    (fitted.compacted(numbers_per_class) if numbers_per_class else fitted).save(model)
-    return NaiveBayes.load(spark, model)
+    (CompactModel.of(fitted, numbers_per_class) if numbers_per_class else fitted).save(model)
+    return load_text_model(spark, model)
 
 
 def score_messages(spark: SparkSession, messages: str, model: str, output: str) -> DataFrame:
     """Classify the unlabelled messages with a stored spam filter, and write ``predictions``."""
     rows = read_table(spark, messages, "messages")
-    return _write_verdicts(NaiveBayes.load(spark, model), rows, output)
+    return _write_verdicts(load_text_model(spark, model), rows, output)
 
 
 def detect_spam(spark: SparkSession, messages: str, output: str, alpha: float = 1.0) -> DataFrame:
@@ -46,7 +47,7 @@ def detect_spam(spark: SparkSession, messages: str, output: str, alpha: float =
     return _write_verdicts(model, rows, output)
 
 
-def _write_verdicts(model: NaiveBayes, messages: DataFrame, output: str) -> DataFrame:
+def _write_verdicts(model: TextModel, messages: DataFrame, output: str) -> DataFrame:
     new = messages.where("label is null").drop("label")
     verdicts = model.predict(new, "message_id").withColumn(
         "confidence", two_decimals(F.col("probability"))
@@ -63,15 +64,18 @@ def label_messages(
     match: str = pretrained.POSITIVE,
     shown: str = SPAM,
     otherwise: str = NOT_SPAM,
+    window_tokens: int = 0,
 ) -> DataFrame:
     """Label every message with a pretrained model, and write ``predictions``.
 
     ``model`` is the path of an ONNX export or of a table of term weights, or any classifier
-    object. Its label ``match`` is reported as ``shown``, every other one as ``otherwise``.
+    object. Its label ``match`` is reported as ``shown``, every other one as ``otherwise``. A network
+    reads ``window_tokens`` at a time or, if that is 0, as many as its config allows.
     """
-    classifier = pretrained.load_classifier(spark, model) if isinstance(model, str) else model
+    if isinstance(model, str):
+        model = pretrained.load_classifier(spark, model, window_tokens)
     texts = read_table(spark, messages, "messages").drop("label")
-    labels = classifier.classify(texts, "message_id")
+    labels = model.classify(texts, "message_id")
     verdicts = pretrained.relabel_predictions(labels, match, shown, otherwise)
     return OutputFolder(output).write("predictions", verdicts)
 

@@ -12,7 +12,7 @@ from cohortlab.sources.small import constant
 
 # A model's labels and per-class totals are literals of its queries.
 MAX_CLASSES = 100_000
-MAX_CLASS_COLUMNS = 32
+MAX_CLASS_COLUMNS = 8
 
 
 @dataclass(frozen=True)
@@ -43,27 +43,46 @@ class Classes:
         return constant(list(self.labels), f"array<{self.label_type}>")
 
 
+def dense(cells: Column | str, n_classes: int) -> Column:
+    """A map from class numbers to amounts as an array, with 0 for the classes that it lacks."""
+    zeros = F.map_from_arrays(
+        constant(list(range(n_classes)), "array<int>"), constant([0] * n_classes, "array<int>")
+    )
+    filled = F.map_zip_with(zeros, cells, lambda _, zero, amount: F.coalesce(amount, zero))
+    return F.sort_array(F.map_entries(filled))["value"]
+
+
 def sum_per_class(
-    rows: DataFrame, keys: Sequence[str], n_classes: int, element_type: str, **amounts: str
+    rows: DataFrame, keys: Sequence[str], n_classes: int, weight: str = "1", **amounts: str
 ) -> DataFrame:
-    """Group by ``keys`` and sum each amount into an array with an entry per class.
+    """Group by ``keys`` and sum each amount over the ``cells``, into an array by class.
+
+    ``cells`` is a column that maps class numbers to values, and an amount is SQL in which ``{c}``
+    and ``{v}`` stand for one cell's class and value. A row adds nothing to the classes that it has
+    no cell for. ``known`` is the total ``weight`` of the rows whose map is not null.
 
-    An amount is SQL in which ``{c}`` stands for the class number. A few classes get an aggregate
-    each, which takes a single shuffle; many get a row each, which keeps the plan small.
+    A few classes get an aggregate each, which takes a single shuffle. With more, each cell gets a
+    row, so the work follows the cells and not the number of classes.
     """
+    known = f"if(cells is null, 0, {weight})"
     if n_classes <= MAX_CLASS_COLUMNS:
 
-        def unrolled(amount: str) -> Column:
-            sums = ", ".join(f"sum({amount.format(c=c)})" for c in range(n_classes))
-            return F.expr(f"cast(array({sums}) as array<{element_type}>)")
+        def unrolled(name: str) -> Column:
+            by_class = (amounts[name].format(c=c, v=f"cells[{c}]") for c in range(n_classes))
+            sums = ", ".join(f"coalesce(sum({amount}), 0)" for amount in by_class)
+            return F.expr(f"array({sums}) as {name}")
 
-        return rows.groupBy(*keys).agg(*(unrolled(amounts[name]).alias(name) for name in amounts))
+        return rows.groupBy(*keys).agg(F.expr(f"sum({known}) as known"), *map(unrolled, amounts))
 
+    sums = (f"sum({amounts[name].format(c='_class', v='_value')}) as {name}" for name in amounts)
+    found = F.collect_list(F.when(F.col("_class").isNotNull(), F.struct("_class", *amounts)))
+    by_class = (F.map_from_arrays("found._class", f"found.{name}") for name in amounts)
     return (
-        rows.withColumn("_number", F.explode(constant(list(range(n_classes)), "array<int>")))
-        .groupBy(*keys, "_number")
-        .agg(*(F.expr(f"sum({amounts[name].format(c='_number')}) as {name}") for name in amounts))
+        rows.select("*", F.posexplode_outer("cells").alias("_place", "_class", "_value"))
+        .groupBy(*keys, "_class")
+        .agg(F.expr(f"sum(if(_place > 0, 0, {known})) as known"), *map(F.expr, sums))
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("_number", *amounts))).alias("sums"))
-        .select(*keys, *(f"sums.{name}" for name in amounts))
+        .agg(F.sum("known").alias("known"), found.alias("found"))
+        .withColumns({name: dense(cells, n_classes) for name, cells in zip(amounts, by_class)})
+        .drop("found")
     )

@@ -5,22 +5,25 @@ A class's prior is its unsmoothed share of the training texts, and a term's like
 counts. Counts can be subtracted again, so leave-one-out and k-fold validation need one fit and one
 scoring pass instead of one of each per held-out set.
 
-Counts and scores travel as arrays with a *slot* per class, in label order. The score of a class
-that cannot win is null.
+A class's *slot* is its place in label order. A term's ``counts`` map only the slots of the classes
+that it occurs in. A text is scored as if none of its terms occurred in the class, and the cells that
+exist then correct that. Scores travel as arrays by slot, with null for a class that cannot win.
 """
 
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlab.functions.barrier import let
+from cohortlab.functions.barrier import computed_once, let
 from cohortlab.functions.numbers import ratio_or_zero, sql_double
-from cohortlab.operators.classes import MAX_CLASSES, Classes, sum_per_class
+from cohortlab.operators.classes import MAX_CLASSES, Classes, dense, sum_per_class
 from cohortlab.operators.joins import lookup
 from cohortlab.operators.terms import term_count_rows, token_rows
 from cohortlab.sources.outputs import OutputFolder
@@ -29,8 +32,7 @@ from cohortlab.sources.small import collect_at_most, constant, small_table
 
 TIE_TOLERANCE = 1e-9
 SMALLEST_PROBABILITY = 1e-300
-_TOTALS_PER_CLASS = 4
-_TERM_TOTAL = "aggregate(counts, 0L, (total, n) -> total + n)"
+TERM_TOTAL = "aggregate(map_values(counts), 0L, (total, n) -> total + n)"
 
 
 def winning_slot(log_scores: Column) -> Column:
@@ -55,13 +57,48 @@ def posteriors(log_scores: Column) -> Column:
     return let(let(F.array_max(log_scores), odds_against), shares_of)
 
 
-@dataclass(frozen=True)
-class NaiveBayes:
-    """Per-class totals, and a stored table ``terms`` of ``(term, counts)``.
+class TextModel(ABC):
+    """Scores texts for its ``classes``.
 
-    Scoring methods take ``keys``: the text's unique id, then any short columns to carry along.
+    Its methods take ``keys``: the text's unique id, then any short columns to carry along.
     """
 
+    classes: Classes
+
+    @abstractmethod
+    def log_scores(self, texts: DataFrame, *keys: str) -> DataFrame:
+        """``keys`` and ``log_scores`` per text."""
+
+    def predict(self, texts: DataFrame, *keys: str) -> DataFrame:
+        """``keys``, the ``prediction`` (null if the model has no class) and its ``probability``."""
+        scores, slot = F.col("log_scores"), F.col("slot")
+        return (
+            self.log_scores(texts, *keys)
+            .withColumn("slot", winning_slot(scores))
+            .select(
+                *keys,
+                self.classes.label(slot).alias("prediction"),
+                F.get(posteriors(scores), slot).alias("probability"),
+            )
+        )
+
+    def class_probabilities(self, texts: DataFrame, *keys: str) -> DataFrame:
+        """One row per text and class with its ``log_score`` and posterior ``probability``."""
+        scores, probability = F.col("log_scores"), F.col("pair.probability")
+        pairs = F.arrays_zip(scores.alias("log_score"), posteriors(scores).alias("probability"))
+        reported = F.when(probability >= SMALLEST_PROBABILITY, probability).otherwise(0.0)
+        return (
+            self.log_scores(texts, *keys)
+            .select(*keys, F.posexplode(pairs).alias("slot", "pair"))
+            .withColumn("label", self.classes.label("slot"))
+            .select(*keys, "label", "pair.log_score", reported.alias("probability"))
+        )
+
+
+@dataclass(frozen=True)
+class NaiveBayes(TextModel):
+    """Per-class totals, and a stored table ``terms`` of ``(term, counts)``."""
+
     classes: Classes
     n_texts: Sequence[int]
     n_tokens: Sequence[int]
@@ -126,40 +163,24 @@ class NaiveBayes:
             "term",
             "n_occurrences",
             log_likelihood.alias("log_likelihood"),
-            _by_slot(_log_shares(self.n_texts)).alias("log_prior"),
+            _by_slot(self.log_priors()).alias("log_prior"),
         )
 
     def log_scores(self, texts: DataFrame, *keys: str) -> DataFrame:
         """``keys`` and ``log_scores`` per text. Unknown terms are ignored."""
-        table = self.terms.select("term", self._log_likelihoods().alias("logs"))
-        tokens = lookup(token_rows(texts, *keys), table, ["term"], "left", row_id=keys[:1])
-        sums = sum_per_class(tokens, keys, len(self.classes), "double", evidence="logs[{c}]")
-        return sums.select(*keys, _with_priors(_doubles(_log_shares(self.n_texts))))
+        tokens = lookup(token_rows(texts, *keys), self._gains, ["term"], "left", row_id=keys[:1])
+        sums = sum_per_class(tokens, keys, len(self.classes), gains="{v}")
+        unseen = [math.log(self.alpha) - log_size for log_size in self._log_sizes()]
+        return sums.select(*keys, _log_scores(_doubles(self.log_priors()), _doubles(unseen)))
 
-    def predict(self, texts: DataFrame, *keys: str) -> DataFrame:
-        """``keys``, the ``prediction`` (null if the model has no class) and its ``probability``."""
-        scores, slot = F.col("log_scores"), F.col("slot")
-        return (
-            self.log_scores(texts, *keys)
-            .withColumn("slot", winning_slot(scores))
-            .select(
-                *keys,
-                self.classes.label(slot).alias("prediction"),
-                F.get(posteriors(scores), slot).alias("probability"),
-            )
-        )
+    def log_priors(self) -> list[float | None]:
+        """Each class's log share of the training texts."""
+        return _log_shares(self.n_texts)
 
-    def class_probabilities(self, texts: DataFrame, *keys: str) -> DataFrame:
-        """One row per text and class with its ``log_score`` and posterior ``probability``."""
-        scores, probability = F.col("log_scores"), F.col("pair.probability")
-        pairs = F.arrays_zip(scores.alias("log_score"), posteriors(scores).alias("probability"))
-        reported = F.when(probability >= SMALLEST_PROBABILITY, probability).otherwise(0.0)
-        return (
-            self.log_scores(texts, *keys)
-            .select(*keys, F.posexplode(pairs).alias("slot", "pair"))
-            .withColumn("label", self.classes.label("slot"))
-            .select(*keys, "label", "pair.log_score", reported.alias("probability"))
-        )
+    def log_likelihoods(self) -> Column:
+        """For a row of ``terms``, the term's log likelihood in every class."""
+        counts, log_sizes = dense("counts", len(self.classes)), _doubles(self._log_sizes())
+        return F.zip_with(counts, log_sizes, lambda n, size: F.ln(n + self.alpha) - size)
 
     def leave_one_out(
         self, texts: DataFrame, id_column: str, label: str, alphas: Sequence[float] = ()
@@ -171,25 +192,24 @@ class NaiveBayes:
         label is scored by the full model.
         """
         trials = {f"trial_{i}": sql_double(alpha) for i, alpha in enumerate(alphas or [self.alpha])}
-        others_count = "counts[{c}] - int(slot <=> {c}) * n"
-        amounts = {name: f"n * ln({others_count} + {alpha})" for name, alpha in trials.items()}
+        others_count = "({v} - int(slot <=> {c}) * n)"
+        amounts = {name: f"n * log1p({others_count} / {alpha})" for name, alpha in trials.items()}
         keys = (id_column, label, "slot")
-        cells = term_count_rows(texts.withColumn("slot", self.classes.number(label)), *keys)
-        matched = lookup(cells, self.terms, ["term"], "left", row_id=[id_column])
-        sums = sum_per_class(
-            matched, keys, len(self.classes), "double", known="if(counts is null, 0, n)", **amounts
-        )
+        bags = term_count_rows(texts.withColumn("slot", self.classes.number(label)), *keys)
+        table = self.terms.withColumnRenamed("counts", "cells")
+        matched = lookup(bags, table, ["term"], "left", row_id=[id_column])
+        sums = sum_per_class(matched, keys, len(self.classes), weight="n", **amounts)
         pairs = ", ".join(f"{alpha}, {name}" for name, alpha in trials.items())
-        scores = F.transform("log_counts", self._score_without_own_text).alias("log_scores")
+        scores = F.transform("gains", self._score_without_own_text).alias("log_scores")
         return (
-            sums.selectExpr(*keys, "known", f"stack({len(trials)}, {pairs}) as (alpha, log_counts)")
+            sums.selectExpr(*keys, "known", f"stack({len(trials)}, {pairs}) as (alpha, gains)")
             .select(id_column, label, "alpha", scores)
             .withColumn("prediction", self.classes.label(winning_slot(F.col("log_scores"))))
         )
 
     def telling_terms(self, top: int = 50) -> DataFrame:
         """Per class, the ``top`` terms by their add-one odds of being inside, not outside."""
-        total = F.expr(_TERM_TOTAL).alias("total")
+        total = F.expr(TERM_TOTAL).alias("total")
         odds = self._per_class(total).selectExpr(
             "*", "n_occurrences as n_inside", "total - n_occurrences as n_outside"
         )
@@ -206,38 +226,28 @@ class NaiveBayes:
             .select("label", "term_rank", "term", "n_inside", "n_outside", "log_ratio")
         )
 
-    def compacted(self, numbers_per_class: int) -> NaiveBayes:
-        """A model of fixed size that keeps the terms which sway the most decisions.
-
-        A term's sway is its frequency times the spread of its log likelihoods. Each kept term is
-        charged two numbers per class, its count and itself; the rest become unknown terms.
-        """
-        logs = self._log_likelihoods()
-        sway = F.expr(_TERM_TOTAL) * (F.array_max(logs) - F.array_min(logs))
-        n_terms = max(0, numbers_per_class - _TOTALS_PER_CLASS) // 2
-        ranked = self.terms.withColumn("sway", sway).orderBy(F.desc("sway"), "term")
-        return replace(self, terms=ranked.limit(n_terms).drop("sway"))
-
     def _per_class(self, *extra: Column) -> DataFrame:
-        counts = F.posexplode("counts").alias("slot", "n_occurrences")
+        counts = F.posexplode(dense("counts", len(self.classes))).alias("slot", "n_occurrences")
         cells = self.terms.select("*", *extra).select("*", counts)
         return cells.withColumn("label", self.classes.label("slot"))
 
     def _log_sizes(self) -> list[float]:
         return [_log_size(n, self.alpha * self.vocabulary_size) for n in self.n_tokens]
 
-    def _log_likelihoods(self) -> Column:
-        log_sizes = _doubles(self._log_sizes())
-        return F.zip_with("counts", log_sizes, lambda n, size: F.ln(n + self.alpha) - size)
+    @cached_property
+    def _gains(self) -> DataFrame:
+        """How much likelier each term is in its classes than one that never occurs there."""
+        gains = F.transform_values("counts", lambda _, n: F.log1p(n / self.alpha))
+        return self.terms.select("term", gains.alias("cells"))
 
-    def _score_without_own_text(self, log_counts: Column, slot: Column) -> Column:
+    def _score_without_own_text(self, gains: Column, slot: Column) -> Column:
         """A class's score, with the text taken out of the totals of its own class."""
-        own, known = F.col("slot").eqNullSafe(slot).cast("int"), F.get("known", slot)
+        own, known = F.col("slot").eqNullSafe(slot).cast("int"), F.col("known")
         n_texts = F.get(_doubles(self.n_texts), slot) - own
         all_texts = sum(self.n_texts) - F.col("slot").isNotNull().cast("int")
         n_tokens = F.get(_doubles(self.n_tokens), slot) - own * known
         log_size = F.ln(n_tokens + F.col("alpha") * self.vocabulary_size)
-        evidence = F.coalesce(log_counts - known * log_size, F.lit(0.0))
+        evidence = F.coalesce(gains + known * (F.ln("alpha") - log_size), F.lit(0.0))
         return F.ln(F.try_divide(n_texts, all_texts)) + evidence
 
 
@@ -258,47 +268,61 @@ def cross_validate(
     slotted = texts.withColumn("slot", F.expr(first_slot) + classes.number(label))
     terms, vocabulary_size, n_tokens = _count_terms(token_rows(slotted, "slot"), n_folds * width)
 
-    priors, log_sizes = [], []
+    priors, unseen = [], []
     for held_out in range(n_folds):
         rest = [fold for fold in range(n_folds) if fold != held_out]
         n_texts = [sum(sizes.get((fold, name), 0) for fold in rest) for name in classes.labels]
         rest_tokens = [sum(n_tokens[fold * width + c] for fold in rest) for c in range(width)]
         priors += _log_shares(n_texts)
-        log_sizes += [_log_size(n, alpha * vocabulary_size) for n in rest_tokens]
+        unseen += [math.log(alpha) - _log_size(n, alpha * vocabulary_size) for n in rest_tokens]
+
+    def gains_without(fold: Column) -> Column:
+        def gain(c: Column) -> Column:
+            in_all = sum(F.col("by_slot")[other * width + c] for other in range(n_folds))
+            return F.log1p((in_all - F.col("by_slot")[fold * width + c]) / alpha)
 
-    all_folds = " + ".join(f"counts[{fold * width} + mod(i, {width})]" for fold in range(n_folds))
-    smoothed = F.expr(f"transform(counts, (n, i) -> ln({all_folds} - n + {sql_double(alpha)}))")
-    logs = F.zip_with(smoothed, _doubles(log_sizes), lambda log, size: log - size).alias("logs")
+        numbers = constant(list(range(width)), "array<int>")
+        gains = F.map_from_arrays(numbers, F.transform(numbers, gain))
+        return F.map_filter(gains, lambda _, amount: amount > 0)
 
+    by_fold = F.transform(constant(list(range(n_folds)), "array<int>"), gains_without)
+    spelled_out = terms.withColumn("by_slot", computed_once(dense("counts", n_folds * width)))
+    table = materialize(spelled_out.select("term", by_fold.alias("by_fold")))
     keys = (id_column, label, "fold")
-    table = terms.select("term", logs)
     tokens = lookup(token_rows(texts, *keys), table, ["term"], "left", row_id=[id_column])
-    sums = sum_per_class(tokens, keys, width, "double", evidence=f"logs[{first_slot} + {{c}}]")
-    own_priors = F.slice(_doubles(priors), F.expr(f"{first_slot} + 1"), width)
-    return sums.select(*keys, _with_priors(own_priors)).select(
-        *keys, classes.label(winning_slot(F.col("log_scores"))).alias("prediction")
+    cells = tokens.withColumn("cells", F.expr("by_fold[fold - 1]"))
+    start = F.expr(f"{first_slot} + 1")
+    scores = _log_scores(*(F.slice(_doubles(values), start, width) for values in (priors, unseen)))
+    return (
+        sum_per_class(cells, keys, width, gains="{v}")
+        .select(*keys, scores)
+        .select(*keys, classes.label(winning_slot(F.col("log_scores"))).alias("prediction"))
     )
 
 
 def _count_terms(
     tokens: DataFrame, n_slots: int, amount: str = "1L"
 ) -> tuple[DataFrame, int, list[int]]:
-    """Store ``(term, counts)`` with a count per slot; also return its size and the slot totals."""
-    in_slot = f"if(slot = {{c}}, {amount}, 0)"
+    """Store ``(term, counts)``; also return its size and the total of each slot."""
+    cell = F.when(F.col("slot").isNotNull(), F.struct("slot", "n"))
     terms = materialize(
-        sum_per_class(tokens.where("term is not null"), ["term"], n_slots, "bigint", counts=in_slot)
+        tokens.where("term is not null")
+        .groupBy("term", "slot")
+        .agg(F.expr(f"sum({amount}) as n"))
+        .groupBy("term")
+        .agg(F.map_from_entries(F.sort_array(F.collect_list(cell))).alias("counts"))
     )
     # One more slot, with a 1 for every term, adds up to the size of the vocabulary.
-    per_slot = terms.select(F.posexplode(F.array_append("counts", 1))).groupBy("pos").sum("col")
-    totals = dict(per_slot.collect())
+    cells = terms.selectExpr(f"explode(map_concat(counts, map({n_slots}, 1L)))")
+    totals = dict(cells.groupBy("key").sum("value").collect())
     *n_tokens, vocabulary_size = (totals.get(slot, 0) for slot in range(n_slots + 1))
     return terms, vocabulary_size, n_tokens
 
 
-def _with_priors(log_priors: Column) -> Column:
-    """``log_scores`` from the summed ``evidence``, which is null without a known term."""
-    scores = F.zip_with(log_priors, "evidence", lambda prior, logs: F.coalesce(prior + logs, prior))
-    return scores.alias("log_scores")
+def _log_scores(log_priors: Column, unseen: Column) -> Column:
+    """The priors, the log likelihood of as many ``unseen`` tokens as are known, and the gains."""
+    evidence = F.zip_with("gains", unseen, lambda gain, log: gain + F.col("known") * log)
+    return F.zip_with(log_priors, evidence, lambda prior, logs: prior + logs).alias("log_scores")
 
 
 def _log_shares(counts: Sequence[int]) -> list[float | None]:

@@ -274,10 +274,11 @@ class SplitSearch:
         cells = (
             self._rows.withColumn("node", computed_once(node))
             .where("node >= 0")
-            .selectExpr("node", "_class", "n_rows", f"posexplode(array({values})) (feature, value)")
+            .withColumn("cells", F.create_map("_class", "n_rows"))
+            .selectExpr("node", "cells", f"posexplode(array({values})) (feature, value)")
         )
-        keys, in_class = ["node", "feature", "value"], "if(_class = {c}, n_rows, 0)"
-        counted = sum_per_class(cells, keys, len(self.classes), "bigint", counts=in_class)
+        keys = ["node", "feature", "value"]
+        counted = sum_per_class(cells, keys, len(self.classes), counts="{v}")
         return counted.selectExpr(*keys, "posexplode(counts) as (class, n)")
 
 
