@@ -109,18 +109,27 @@ def warn_from_activity(
 
 
 def warn_from_marks(
-    spark: SparkSession, exam_marks: str, records: str, output: str, depth: int = 3
+    spark: SparkSession,
+    exam_marks: str,
+    records: str,
+    output: str,
+    depth: int = 3,
+    max_bins: int = 0,
 ) -> DataFrame:
     """Learn a tree that predicts high risk from a mark sheet's first three principal components.
 
-    Writes ``nodes`` and ``predictions``, a row per usable sheet with a complete record.
+    Writes ``nodes`` and ``predictions``, a row per usable sheet with a complete record. Every
+    threshold is tried, unless ``max_bins`` limits the search to that many quantiles per component.
     """
     sheets = read_table(spark, exam_marks, "exam_marks")
     features = ["pc1", "pc2", "pc3"]
     scores = PrincipalComponents.fit(sheets, MARK_SHEETS).scores(sheets, len(features))
     labelled = lookup(scores, _risk_labels(spark, records), ["student_id"], "inner", ["sheet_id"])
     rows = materialize(labelled.select("sheet_id", *features, "high_risk"))
-    tree = DecisionTree.fit_binned(rows, features, "high_risk", depth)
+    if max_bins:
+        tree = DecisionTree.fit_binned(rows, features, "high_risk", depth, max_bins=max_bins)
+    else:
+        tree = DecisionTree.fit(rows.withColumn("n_rows", F.lit(1)), features, "high_risk", depth)
     return _write_warnings(tree, rows, output)
 
 
