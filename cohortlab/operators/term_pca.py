@@ -28,7 +28,7 @@ from cohortlab.sources.small import constant, small_table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SPARE_VECTORS = 9
-_DENSE_STARTS = 3
+_LEAST_PASSES = 4
 _RANK_CUTOFF = 1e-10
 _GRAM_PRECISION = 1e-7
 _SPECTRUM = "component int, eigenvalue double, variance_share double"
@@ -52,6 +52,10 @@ def term_components(
 ) -> TermComponents:
     """Iterate until the estimated relative error of each eigenvalue is below ``tolerance``.
 
+    A small residual shows only that an estimate is some eigenvalue. To be sure of the largest, the
+    search starts from dense random vectors, and ends only after several passes, once the leading
+    values have stopped moving and no spare vector could still overtake them.
+
     Fewer than two texts, or texts that are all alike, have no components.
     """
     spark = texts.sparkSession
@@ -61,12 +65,15 @@ def term_components(
 
     block = n_components + _SPARE_VECTORS
     table, offsets = matrix.starting_probes(block)
-    n_kept = 0
-    for _ in range(max_passes):
+    n_kept, earlier = 0, None
+    for n_passes in range(1, max_passes + 1):
         table = materialize(matrix.with_images(table, offsets))
         search = _Search(_gram(table), n_kept, len(offsets), block)
-        if search.has_converged(n_components, tolerance):
+        if search.is_exhausted() or (
+            n_passes >= _LEAST_PASSES and search.has_converged(n_components, tolerance, earlier)
+        ):
             break
+        earlier = search.values
         kept, probes = search.next_vectors()
         n_kept, offsets = (kept.shape[1] - 1) // 2, search.gram[0] @ probes
         table = table.select("term", _times(kept).alias("kept"), _times(probes).alias("probes"))
@@ -103,16 +110,12 @@ class _CountMatrix:
     def starting_probes(self, width: int) -> tuple[DataFrame, np.ndarray]:
         """The first vectors to multiply, and their inner products with the column means.
 
-        Most single out one of the most variable terms. The rest are pseudo-random over all other
-        terms, the first of them positive throughout, so that no component can stay hidden.
+        They are pseudo-random over all terms, scaled by each term's deviation, so every component
+        has a part in them. The first is positive throughout, as the leading component often is.
         """
-        leading = self._columns.orderBy(F.desc("variance"), "term").take(width - _DENSE_STARTS)
-        names = constant([row.term for row in leading], "array<string>")
-        noises = (f"xxhash64({i}, term) / {2**63}D + {int(i == 0)}" for i in range(_DENSE_STARTS))
-        probes = [f"double(place = {i + 1})" for i in range(len(leading))]
-        probes += [f"if(place = 0, sqrt(variance) * ({noise}), 0)" for noise in noises]
-        placed = self._columns.withColumn("place", F.array_position(names, F.col("term")))
-        table = placed.selectExpr(
+        noises = (f"xxhash64({i}, term) / {2**63}D + {int(i == 0)}" for i in range(width))
+        probes = [f"sqrt(variance) * ({noise})" for noise in noises]
+        table = self._columns.selectExpr(
             "term", "array(mean) as kept", f"array({', '.join(probes)}) as probes"
         )
         offsets = table.selectExpr(*(f"sum(kept[0] * probes[{i}])" for i in range(len(probes))))
@@ -163,23 +166,32 @@ class _Search:
         best = (whiten @ rotation)[:, ::-1]
         self.values, self.vectors, self._images = values[::-1], basis @ best, images @ best
 
-        self._residuals = (self._images - self.vectors * self.values)[:, :block]
+        self._residuals = self._images - self.vectors * self.values
         noise = _GRAM_PRECISION * np.sqrt(np.diag(gram)) @ np.abs(self._residuals)
         norms = self._norms(self._residuals)
         self._errors = np.where(norms > np.maximum(noise, _RANK_CUTOFF * self.values[0]), norms, 0)
 
-    def has_converged(self, n_components: int, tolerance: float) -> bool:
-        """An eigenvalue is off by at most its residual, or the square of that over its gap."""
+    def is_exhausted(self) -> bool:
+        """Whether the covariance leads nowhere beyond the vectors found, which are then exact."""
+        return not self._errors.any()
+
+    def has_converged(self, n_components: int, tolerance: float, earlier: np.ndarray) -> bool:
+        """Whether the leading values are accurate, equal to the ``earlier`` ones and unrivalled.
+
+        An eigenvalue is off by at most its residual, or the square of that over its gap.
+        """
         values, errors = self.values[:n_components], self._errors[:n_components]
-        allowed = tolerance * np.abs(values)
-        gaps = values - self.values[: self._block][-1]
-        return bool(np.all((errors <= allowed) | (errors**2 <= allowed * gaps)))
+        allowed = tolerance * np.abs(values) + _RANK_CUTOFF * values[0]
+        best_rival = (self.values + self._errors)[n_components : self._block].max(initial=0)
+        accurate = (errors <= allowed) | (errors**2 <= allowed * (values - best_rival))
+        steady = len(earlier) >= len(values) and all(values - earlier[: len(values)] <= allowed)
+        return accurate.all() and steady and best_rival <= values[-1] + allowed[-1]
 
     def next_vectors(self) -> tuple[np.ndarray, np.ndarray]:
         """What to keep (the mean, the best vectors and their images), and the next probes."""
         keep = 2 * self._block
         kept = np.hstack([self._mean, self.vectors[:, :keep], self._images[:, :keep]])
-        unsettled = self._residuals[:, self._errors > 0]
+        unsettled = self._residuals[:, self._errors > 0][:, : self._block]
         return kept, unsettled @ self._orthonormalizer(unsettled)
 
     def _norms(self, vectors: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -157,7 +158,7 @@ def check_term_components(spark, texts):
     bags = [Counter(brute_force.tokens(text)) for text in texts]
     terms = sorted(set().union(*bags))
     counts = np.array([[bag[term] for term in terms] for bag in bags], float)
-    values, _ = brute_force.principal_components(counts)
+    values = np.linalg.svd(counts - counts.mean(axis=0), compute_uv=False) ** 2 / (len(texts) - 1)
     leading = np.pad(values, (0, 3))[: min(3, len(terms))]
 
     spectrum = sorted(found.spectrum.collect())
@@ -168,6 +169,7 @@ def check_term_components(spark, texts):
     loadings = np.reshape(entries, (len(terms), -1))
     assert loadings.T @ loadings == pytest.approx(np.eye(len(leading)), abs=1e-6)
     assert (counts @ loadings).var(axis=0, ddof=1) == pytest.approx(leading, rel=1e-3, abs=1e-9)
+    return [row.eigenvalue for row in spectrum]
 
 
 def test_term_components_equal_numpy(spark, filled_dir):
@@ -193,6 +195,29 @@ def test_term_components_of_hard_spectra(spark, texts):
     check_term_components(spark, texts)
 
 
+def texts_with_a_quiet_passage(n_texts, sharing, passage_words, loud_terms):
+    """Many terms that barely vary make up the first component, behind a few that vary a lot."""
+    passage = " ".join(f"shared{word}" for word in range(passage_words))
+    own = (" ".join(f"own{text}x{word}" for word in range(100)) for text in range(n_texts))
+    bases = [f"{words} {passage * (text in sharing)}" for text, words in enumerate(own)]
+    choices = (("", f"{term} " * repeats) for term, repeats in loud_terms.items())
+    return [" ".join(parts) for parts in product(bases, *choices)]
+
+
+def test_a_component_of_quiet_terms_is_not_missed(spark):
+    texts = texts_with_a_quiet_passage(100, range(10), 200, {"aa": 7, "bb": 6, "cc": 5})
+    values = check_term_components(spark, texts)
+    assert values == pytest.approx([19.024, 12.265, 9.011], rel=1e-3)
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_random_components_of_quiet_terms_are_not_missed(spark, seed):
+    rng = random.Random(seed)
+    loud_terms = {f"loud{rng.randrange(10**6)}": rng.randint(4, 8) for _ in range(4)}
+    sharing, length = rng.sample(range(30), rng.randint(2, 6)), rng.randint(150, 400)
+    check_term_components(spark, texts_with_a_quiet_passage(30, sharing, length, loud_terms))
+
+
 @pytest.mark.parametrize("texts", [[], ["aa bb"], ["aa bb bb"] * 7, [None, "?"]])
 def test_texts_without_variance_have_no_components(spark, tmp_path, texts):
     reviews = [(key, text, None) for key, text in enumerate(texts)]
