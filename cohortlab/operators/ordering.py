@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from cohortlab.functions.barrier import computed_once
+from cohortlab.operators.joins import shuffle_tasks
 from cohortlab.sources.scratch import materialize
 from cohortlab.sources.small import constant
 
 TASK_ROWS_SETTING = "spark.cohortlab.rowsPerTask"
 DEFAULT_TASK_ROWS = 2_000_000
-MAX_SLICES = 16_384
-_SAMPLES_PER_SLICE = 20
+_LEAST_TASK_ROWS = 500
+_SAMPLES_PER_SLICE = 32
+_SAMPLES_PER_TASK = 1_000_000
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -64,12 +66,17 @@ class OrderedGroups:
     ):
         self._keys = list(keys)
         self._place = F.struct(*keys, *order)
-        self._cuts = self._sample_cuts(rows) if sliced else []
-        self.rows = rows
+        n_rows = rows.count() if sliced else 0
+        self._cuts = self._sample_cuts(rows, n_rows) if n_rows > 1 else []
         if self._cuts:
             place_type = rows.select(*keys, *order).schema
             self._cut_array = constant(self._cuts, ArrayType(place_type))
-            self.rows = with_bucket(rows, "_slice", self._place, self._cuts, place_type)
+            rows = with_bucket(rows, "_slice", self._place, self._cuts, place_type)
+        self.rows = self._unshuffled = rows
+        if self._cuts and not fits_one_task(rows.sparkSession, n_rows):
+            # Every slice gets a task of its own, unless slices are too small to be worth one.
+            n_tasks = min(len(self._cuts), n_rows // _LEAST_TASK_ROWS) + 1
+            self.rows = rows.repartitionById(n_tasks, "_slice")
         partition = [*keys, "_slice"] if self._cuts else self._keys
         self._window = Window.partitionBy(*partition).orderBy(*order)
 
@@ -92,17 +99,19 @@ class OrderedGroups:
             following = F.coalesce(following, F.when(self._in_own_group(above), above))
         return following.alias("next_row")
 
-    def _sample_cuts(self, rows: DataFrame) -> list[dict]:
-        n_rows = rows.count()
-        if n_rows < 2:
-            return []
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_slices = min(MAX_SLICES, max(8 * tasks, n_rows // task_rows(rows.sparkSession)))
+    def _sample_cuts(self, rows: DataFrame, n_rows: int) -> list[dict]:
+        """Slices aim at half of a task's rows, which leaves room for the error of sampling."""
+        spark = rows.sparkSession
+        n_slices = max(8 * shuffle_tasks(spark), 2 * n_rows // task_rows(spark))
         n_samples = min(n_rows, n_slices * _SAMPLES_PER_SLICE)
         stride = max(1, n_samples // n_slices)
-        sample = rows.sample(n_samples / n_rows, seed=0)
-        (places,) = sample.agg(F.to_json(F.sort_array(F.collect_list(self._place)))).collect()[0]
-        return json.loads(places)[stride::stride]
+        sample = rows.sample(n_samples / n_rows, seed=0).select(self._place.alias("place"))
+        ranges = sample.repartitionByRange(n_samples // _SAMPLES_PER_TASK + 1, "place")
+        numbered = ranges.sortWithinPartitions("place").withColumn(
+            "number", F.monotonically_increasing_id()
+        )
+        cuts = numbered.where(f"number > 0 and number % {stride} = 0")
+        return json.loads(cuts.agg(F.to_json(F.sort_array(F.collect_list("place")))).first()[0])
 
     def _in_own_group(self, cut: Column) -> Column:
         """Whether ``cut`` exists and falls in the row's own group."""
@@ -115,7 +124,7 @@ class OrderedGroups:
         """The total of ``amount`` over the parts of the row's group that lie in earlier slices."""
         if not self._cuts:
             return F.lit(0)
-        below_cut = self.rows.where(self._in_own_group(F.get(self._cut_array, "_slice")))
+        below_cut = self._unshuffled.where(self._in_own_group(F.get(self._cut_array, "_slice")))
         tails = dict(below_cut.groupBy("_slice").agg(F.sum(amount)).collect())
         carried, total, open_group = [], 0, None
         for index, cut in enumerate(self._cuts):

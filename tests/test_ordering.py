@@ -62,6 +62,14 @@ def test_a_hot_group_is_shared_between_tasks(spark):
     assert max(Counter(row.task for row in placed).values()) < 200_000 / 3
 
 
+def test_no_task_gets_more_rows_than_the_setting_allows(spark):
+    rows = spark.range(200_000).selectExpr("id % 3 as key", "id as seq")
+    with settings(spark, {TASK_ROWS_SETTING: 5000}):
+        numbered = number_rows(rows, "place", ["key"], ["seq"]).where("place > 0")
+        loads = numbered.groupBy(F.spark_partition_id()).count().collect()
+    assert max(load for _, load in loads) <= 5000
+
+
 def test_text_is_numbered_in_code_point_order(spark):
     terms = ["zz", "Zz", "é", "ｚ", "𝒜", "", "a b", "10", "9"]
     rows = small_table(spark, [(term,) for term in terms], "term string")
