@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.barrier import computed_once
@@ -25,7 +25,6 @@ from cohortlab.functions.log_format import (
 from cohortlab.operators.ordering import OrderedGroups, number_rows
 from cohortlab.sources.scratch import materialize
 
-_LINE = ("seq", "log_file", "line")
 _IS_SESSION_EVENT = f"activity in ('{LOGIN}', '{LOGOUT}')"
 COUNTS = {"logins": LOGIN, "logouts": LOGOUT, "submissions": SUBMISSION}
 
@@ -46,16 +45,27 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
 
 def parse_events(lines: DataFrame) -> DataFrame:
     """The well-formed lines as ``seq`` and five text fields; repeats are kept."""
-    accepted = _with_entry(lines).where("entry is not null")
-    return accepted.select("seq", *entry_fields(F.col("entry")))
+    return _accepted(_with_entry(lines))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The malformed lines, stripped but whole, each with its reason."""
-    return _with_reason(_with_entry(lines).where("entry is null"))
+    return _rejected(_with_entry(lines))
 
 
-def _with_reason(malformed: DataFrame) -> DataFrame:
+def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`parse_events` and :func:`rejected_lines`, from one stored check of every line."""
+    malformed = F.when(F.col("entry").isNull(), F.col("line"))
+    checked = materialize(_with_entry(lines).withColumn("line", malformed))
+    return _accepted(checked), _rejected(checked)
+
+
+def _accepted(checked: DataFrame) -> DataFrame:
+    return checked.where("entry is not null").select("seq", *entry_fields(F.col("entry")))
+
+
+def _rejected(checked: DataFrame) -> DataFrame:
+    malformed = checked.where("entry is null")
     rejects = malformed.select("seq", "log_file", stripped(F.col("line")).alias("line"))
     return rejects.withColumn("reason", F.concat(F.lit(REJECT_PREFIX), "line"))
 
@@ -127,21 +137,17 @@ class LogDigest(NamedTuple):
 
 
 def digest_log(lines: DataFrame) -> LogDigest:
-    """Everything the activity report needs, from a single pass over the lines."""
-    entry = F.col("entry")
-    reject = {f"bad_{name}": F.when(entry.isNull(), F.col(name)) for name in _LINE}
+    """Everything the activity report needs. One pass counts; the rejects are never shuffled."""
     by_student, by_day = ["student_id", "student_name"], ["log_date", "activity"]
     tallies = materialize(
-        _with_entry(lines)
-        .withColumns(reject)
-        .select("seq", *entry_fields(entry), *reject)
-        .groupingSets([by_student, by_day, list(reject)], *by_student, *by_day, *reject)
+        parse_events(lines)
+        .groupingSets([by_student, by_day], *by_student, *by_day)
         .agg(F.count("*").alias("n_events"), *_tallies())
     )
     return LogDigest(
         students=merge_student_totals(tallies.where("student_id is not null")),
         days=tallies.where("log_date is not null").select(*by_day, "n_events", "first_seq"),
-        rejects=_with_reason(tallies.where("bad_seq is not null").select(*reject).toDF(*_LINE)),
+        rejects=rejected_lines(lines),
     )
 
 
@@ -200,31 +206,28 @@ def login_alerts(steps: DataFrame, opening_balances: DataFrame, threshold: int =
 def file_quality(lines: DataFrame) -> DataFrame:
     """Per log file: its lines, events and rejects, and events that are impossible or repeated.
 
-    An event is a repeat unless it is the first with its five fields in the whole log, so counting
-    first occurrences per file avoids ever gathering the copies of one line.
+    An event is a repeat unless it is the first with its five fields in the whole log. Lines are
+    counted per file and 128-bit hash of those fields, so their text is never shuffled, and only one
+    row per file is gathered for however many copies of a line.
     """
-    entries = _with_entry(lines)
-    sizes = (
-        entries.select("log_file", "entry", *entry_fields(F.col("entry")))
+    identity = ["high", "low", "is_event", "is_real"]
+    copies = (
+        _with_entry(lines)
+        .select("seq", "log_file", "entry", *entry_fields(F.col("entry")))
+        .withColumns({"high": F.xxhash64("entry"), "low": F.xxhash64(F.lit(1), "entry")})
+        .withColumns({"is_event": F.col("entry").isNotNull(), "is_real": _minute().isNotNull()})
+        .groupBy("log_file", *identity)
+        .agg(F.count("*").alias("n"), F.min("seq").alias("seq"))
+    )
+    is_first = F.col("seq") == F.min("seq").over(Window.partitionBy(*identity))
+    return (
+        copies.withColumn("is_first", is_first)
         .groupBy("log_file")
         .agg(
-            F.count("*").alias("n_lines"),
-            F.count("entry").alias("n_events"),
-            F.count(_minute()).alias("n_real"),
+            F.expr("sum(n) as n_lines"),
+            F.expr("sum(if(is_event, n, 0)) as n_events"),
+            F.expr("sum(if(is_event, 0, n)) as n_rejects"),
+            F.expr("sum(if(is_event and not is_real, n, 0)) as n_impossible"),
+            F.expr("sum(if(is_event, n - int(is_first), 0)) as n_repeats"),
         )
     )
-    originals = (
-        entries.where("entry is not null")
-        .groupBy("entry")
-        .agg(F.min_by("log_file", "seq").alias("log_file"))
-        .groupBy("log_file")
-        .agg(F.count("*").alias("n_originals"))
-    )
-    return sizes.join(originals, "log_file", "left").selectExpr(
-        "log_file",
-        "n_lines",
-        "n_events",
-        "n_lines - n_events as n_rejects",
-        "n_events - n_real as n_impossible",
-        "n_events - coalesce(n_originals, 0) as n_repeats",
-    )

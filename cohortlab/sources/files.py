@@ -14,6 +14,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, so that it means the same on every machine."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def _statuses(spark: SparkSession, pattern: str):
     file_system, location = locate(spark, pattern)
     return file_system.globStatus(location) or []
@@ -36,19 +42,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def file_size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
-    file_system, location = locate(spark, path)
-    return file_system.getFileStatus(location).getLen()
-
-
-def starts_with(spark: SparkSession, path: str, signature: bytes) -> bool:
-    """Whether the file opens with the bytes of ``signature``."""
+    """The length in bytes of a file, or of all the files in a folder."""
     file_system, location = locate(spark, path)
-    stream = file_system.open(location)
-    try:
-        return all(stream.read() == byte for byte in signature)
-    finally:
-        stream.close()
+    return file_system.getContentSummary(location).getLength()
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

@@ -3,20 +3,28 @@
 from __future__ import annotations
 
 import codecs
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
+import re
+import sys
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.operators.joins import lookup
-from cohortlab.sources.files import starts_with
-from cohortlab.sources.small import small_table
+from cohortlab.sources.files import qualified
+from cohortlab.sources.scratch import materialize
+
+# Tasks receive this module's code with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # ``seq`` spells out the file's number, the split's byte offset and the row's place in its task.
 _SEQ = "(file_no * 1000000000000000BD + split_start) * 10000000000BD + row_no"
-_ROW_IN_TASK = 2**33 - 1
-_PARALLEL_PEEKS = 32
+_ROW_IN_TASK = f"(monotonically_increasing_id() & {2**33 - 1})"
+_FILE_NUMBER = f"spark_partition_id() * 100000000L + {_ROW_IN_TASK}"
+_NAME_BUCKET = "pmod(xxhash64(_metadata.file_name), 4096)"
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
@@ -24,45 +32,67 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
 
     ``seq`` is unique and rises with the file's path, then with the line's place in the file. It
     comes from the scan itself, so files are read in parallel splits and never sorted.
+
+    Spark drops a U+FEFF from the start of a file. The mark makes a line malformed, and that should
+    not depend on where the log was rotated, so tasks look for it and it is put back.
     """
-    scan = spark.read.text(path)
-    files = sorted(scan.inputFiles(), key=unquote)
-    numbers = small_table(spark, enumerate(files), "file_no int, log_file string")
-    lines = _lines_with_marks(scan, _opening_with_mark(spark, files))
-    numbered = lookup(lines, numbers, ["log_file"], "inner", row_id=["split_start", "row_no"])
-    return numbered.select(F.expr(_SEQ).cast("decimal(38, 0)").alias("seq"), "log_file", "line")
-
-
-def _located_lines(scan: DataFrame) -> DataFrame:
-    return scan.select(
-        F.input_file_name().alias("log_file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK).alias("row_no"),
-        F.col("value").alias("line"),
+    scan, files = spark.read.text(path), _describe_files(spark, path)
+    buckets = [row[0] for row in files.where("is_marked").select("bucket").distinct().collect()]
+    if buckets:
+        # Spark applies this filter to the list of files, so each is still read only once.
+        suspect = F.expr(f"{_NAME_BUCKET} in ({', '.join(map(str, buckets))})")
+        restored = _with_marks(_located_lines(scan.where(suspect), files))
+        lines = _located_lines(scan.where(~suspect), files).unionByName(restored)
+    else:
+        lines = _located_lines(scan, files)
+    return lines.select(F.expr(_SEQ).cast("decimal(38, 0)").alias("seq"), "log_file", "line")
+
+
+def _describe_files(spark: SparkSession, path: str) -> DataFrame:
+    """A stored row per file, with a ``file_no`` that rises with its path, and ``is_marked``."""
+    files = spark.read.format("binaryFile").load(path)
+    marks = files.withColumn("is_marked", _opens_with_mark(qualified(spark, path))).selectExpr(
+        "path", "_metadata.file_path as log_file", f"{_NAME_BUCKET} as bucket", "is_marked"
     )
+    ordered = materialize(marks).orderBy("path")
+    return materialize(ordered.withColumn("file_no", F.expr(_FILE_NUMBER)).drop("path"))
 
 
-def _opening_with_mark(spark: SparkSession, files: list[str]) -> list[str]:
-    """The files whose first three bytes are U+FEFF."""
-    with ThreadPoolExecutor(_PARALLEL_PEEKS) as pool:
-        found = pool.map(lambda uri: starts_with(spark, unquote(uri), codecs.BOM_UTF8), files)
-        return [uri for uri, is_marked in zip(files, found) if is_marked]
+def _opens_with_mark(root: str) -> Column:
+    """Read three bytes of each file or, in a store that only Spark can open, the whole of it."""
+    try:
+        _arrow_location(root)
+    except (OSError, pa.ArrowException):
+        return F.substring("content", 1, len(codecs.BOM_UTF8)) == F.lit(codecs.BOM_UTF8)
 
+    def peek(path: str) -> bool:
+        file_system, name = _arrow_location(path)
+        with file_system.open_input_stream(name) as stream:
+            return stream.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8
 
-def _lines_with_marks(scan: DataFrame, marked: list[str]) -> DataFrame:
-    """Put back the U+FEFF that Spark drops from the start of a file.
+    @F.arrow_udf("boolean")
+    def peek_all(paths: pa.Array) -> pa.Array:
+        return pa.array(map(peek, paths.to_pylist()), pa.bool_())
 
-    The mark makes a line malformed, and that should not depend on where the log was rotated.
-    """
-    if not marked:
-        return _located_lines(scan)
-    suspect = F.col("_metadata.file_name").isin([uri.rsplit("/", 1)[1] for uri in marked])
-    in_split = Window.partitionBy("log_file", "split_start").orderBy("row_no")
-    lost_mark = (
-        F.col("log_file").isin(marked)
-        & (F.col("split_start") == 0)
-        & (F.row_number().over(in_split) == 1)
+    return peek_all("path")
+
+
+def _arrow_location(path: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
+
+
+def _located_lines(scan: DataFrame, files: DataFrame) -> DataFrame:
+    lines = scan.selectExpr(
+        "_metadata.file_path as log_file",
+        "_metadata.file_block_start as split_start",
+        f"{_ROW_IN_TASK} as row_no",
+        "value as line",
     )
-    line = F.when(lost_mark, F.concat(F.lit("\ufeff"), "line")).otherwise(F.col("line"))
-    restored = _located_lines(scan.where(suspect)).withColumn("line", line)
-    return _located_lines(scan.where(~suspect)).unionByName(restored)
+    return lookup(lines, files, ["log_file"], "inner", row_id=["split_start", "row_no"])
+
+
+def _with_marks(lines: DataFrame) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("file_no", "split_start").orderBy("row_no"))
+    lost_mark = F.col("is_marked") & (F.col("split_start") == 0) & (place == 1)
+    restored = F.when(lost_mark, F.concat(F.lit("\ufeff"), "line")).otherwise(F.col("line"))
+    return lines.withColumn("line", restored)

@@ -1,4 +1,7 @@
-"""The log lines here, including the corrupted ones, are made up for the tests."""
+"""``TWO_DAYS`` and its report are a fixed parity example, whose values must not change.
+
+The other log lines, including the corrupted ones, are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,7 @@ import pytest
 from cohortlab.jobs.activity import StudentTotals, report_activity
 from cohortlab.operators import activity
 from cohortlab.plans.activity_sql import STUDENT_TOTALS
+from cohortlab.sources.log_files import read_log_files
 from tests.support import assert_matches_sql, assert_rows, frame, read_rows, read_text, settings
 
 TWO_DAYS = """\
@@ -76,6 +80,13 @@ def test_the_grammar_checks_shape_and_not_meaning(spark):
     )
 
 
+def test_lines_are_stripped_and_numbered_across_files(spark, tmp_path):
+    (tmp_path / "a.log").write_text("\t one \u3000\n\n  two  words\x1c\r\n", encoding="utf-8")
+    (tmp_path / "b.log").write_text("\ufeffthree \nfour", encoding="utf-8")
+    numbered = activity.numbered_lines(read_log_files(spark, str(tmp_path)))
+    assert_rows(numbered, enumerate(["one", "", "two  words", "\ufeffthree", "four"], 1))
+
+
 def test_very_long_lines_are_kept_whole(spark):
     name, gap = "n" * 200_000, " " * 200_000
     lines = log(spark, f"{gap}S1 | {name} | LOGIN | 2025-01-01 | 10:00", f"S1{gap}x{gap}")
