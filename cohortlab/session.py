@@ -1,8 +1,10 @@
-"""The Spark session that the command line starts."""
+"""Setting up a Spark session and its shared folder."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +13,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Per-student stream state outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression costs milliseconds apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -27,3 +34,22 @@ def build_session(
     if context.master.startswith("local") and not context.getConf().contains(partitions):
         spark.conf.set(partitions, str(context.defaultParallelism))
     return spark
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names in ``spark.checkpoint.dir``.
+
+    A cluster must name one. A session on a single machine that does not gets a temporary folder,
+    which ends with the program; its settings are left as they are.
+    """
+    context = spark.sparkContext
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return _single_machine_folder().name
+
+
+@cache
+def _single_machine_folder() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="cohortlab-", ignore_cleanup_errors=True)

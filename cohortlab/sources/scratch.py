@@ -2,32 +2,40 @@
 
 from __future__ import annotations
 
-import tempfile
+import atexit
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlab.sources.files import remove_own_folder
+from cohortlab.session import shared_folder
+from cohortlab.sources.files import locate, remove_own_folder
 
-_SCOPE: ContextVar[str] = ContextVar("scope", default=f"cohortlab-{uuid4().hex}")
+_RUN = f"cohortlab-{uuid4().hex}"
+_SCOPE: ContextVar[str] = ContextVar("scope", default=_RUN)
+_RUN_FOLDERS: dict[str, tuple] = {}
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortlab-"))
-    return context.getCheckpointDir()
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh path under ``spark.checkpoint.dir``, which every executor can reach.
+
+    It lasts until the enclosing :func:`scratch_scope` ends, or else until the program does.
+    """
+    folder = f"{shared_folder(spark)}/{_SCOPE.get()}"
+    if _SCOPE.get() == _RUN and folder not in _RUN_FOLDERS:
+        _RUN_FOLDERS[folder] = locate(spark, folder)
+    return f"{folder}/{name}-{uuid4().hex}"
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh path under ``spark.checkpoint.dir``, which every executor can reach."""
-    return f"{_shared_folder(spark)}/{_SCOPE.get()}/{name}-{uuid4().hex}"
+@atexit.register
+def _remove_run_folders() -> None:
+    """The file systems were fetched beforehand, since the session may have stopped by now."""
+    for file_system, location in _RUN_FOLDERS.values():
+        with suppress(Py4JError, ConnectionError):
+            file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -49,7 +57,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     DataFrames built on scratch tables inside the block must not be used outside it.
     """
     name = f"cohortlab-{uuid4().hex}"
-    folder = f"{_shared_folder(spark)}/{name}"
+    folder = f"{shared_folder(spark)}/{name}"
     token = _SCOPE.set(name)
     try:
         yield
