@@ -9,7 +9,7 @@ from cohortlab.functions.log_format import FIELD_PATTERNS
 from cohortlab.operators import activity
 from cohortlab.sources.scratch import materialize
 from cohortlab.sources.stored import AppendTable, KeyedTable
-from cohortlab.streaming.job import AggregateJob, StreamJob
+from cohortlab.streaming.job import AggregateJob, OrderedJob, StreamJob
 
 
 class LogIngest(StreamJob):
@@ -26,8 +26,9 @@ class LogIngest(StreamJob):
         )
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        self.events.append(activity.parse_events(batch), batch_id)
-        self.quarantine.append(activity.rejected_lines(batch), batch_id)
+        events, rejects = activity.split_lines(batch)
+        self.events.append(events, batch_id)
+        self.quarantine.append(rejects, batch_id)
 
     def result(self) -> DataFrame:
         accepted = self.events.read().withColumn("accepted", F.lit(True))
@@ -72,11 +73,11 @@ class DailyActivity(AggregateJob):
         return activity.daily_activity(activity.parse_events(stream)).drop("first_seq")
 
 
-class LoginAlerts(StreamJob):
+class LoginAlerts(OrderedJob):
     """Append to ``alerts`` each login that leaves a student with several logins open.
 
-    Batches must arrive in ``seq`` order. The balances are a table rather than per-key stream state,
-    which would hand all of a runaway client's events in a batch to one task.
+    A batch that is out of ``seq`` order is an error. The balances are a table rather than per-key
+    stream state, which would hand all of a runaway client's events in a batch to one task.
     """
 
     source_table = "activity_log"
@@ -89,8 +90,9 @@ class LoginAlerts(StreamJob):
             f"{output}/alerts",
             "seq bigint, student_id string, log_date string, log_time string, open_logins bigint",
         )
+        schema = "student_id string, open_logins bigint"
         self.balances = KeyedTable(
-            spark, f"{output}/balances", "student_id string, open_logins bigint", ["student_id"]
+            spark, f"{output}/balances", schema, ["student_id"], indexed=True
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -98,6 +100,7 @@ class LoginAlerts(StreamJob):
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         steps = materialize(batch)
+        self.check_order(steps, batch_id)
         moves = materialize(steps.groupBy("student_id").agg(F.sum("step").alias("open_logins")))
         openings = materialize(self.balances.read(before=batch_id, keys=moves))
         self.alerts.append(activity.login_alerts(steps, openings, self.threshold), batch_id)

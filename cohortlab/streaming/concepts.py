@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.functions.rules import STANDARD_SPACE, RuleSpace
 from cohortlab.operators.version_space import CONCEPT_SCHEMA, ConceptLearner, boundaries
+from cohortlab.sources.scratch import materialize
 from cohortlab.sources.stored import KeyedTable
 from cohortlab.sources.tables import read_table
-from cohortlab.streaming.job import StreamJob
+from cohortlab.streaming.job import OrderedJob
 
 
-class VersionSpaces(StreamJob):
-    """Keep each concept's boundaries current in ``concepts``; batches must come in ``seq`` order.
+class VersionSpaces(OrderedJob):
+    """Keep each concept's boundaries current in ``concepts``.
 
-    The boundaries are all that has to be remembered of a concept's earlier examples.
+    The boundaries are all that has to be remembered of a concept's earlier examples. A batch that
+    is out of ``seq`` order is an error.
     """
 
     source_table = "concept_examples"
@@ -25,11 +27,15 @@ class VersionSpaces(StreamJob):
         super().__init__(spark, output)
         declared = read_table(spark, domains, "attribute_domains")
         self._learner = ConceptLearner(declared, RuleSpace(attributes))
-        self.concepts = KeyedTable(spark, f"{output}/concepts", CONCEPT_SCHEMA, ["concept_id"])
+        self.concepts = KeyedTable(
+            spark, f"{output}/concepts", CONCEPT_SCHEMA, ["concept_id"], indexed=True
+        )
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        learned = self._learner.learn(batch, earlier=self.concepts.read(before=batch_id))
-        self.concepts.upsert(learned, batch_id)
+        self.check_order(batch, batch_id)
+        mentioned = materialize(batch.select("concept_id").distinct())
+        earlier = materialize(self.concepts.read(before=batch_id, keys=mentioned))
+        self.concepts.upsert(self._learner.learn(batch, earlier=earlier), batch_id)
 
     def result(self) -> DataFrame:
         return boundaries(self.concepts.read(), self._learner.space)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlab.sources.scratch import scratch_scope
+from cohortlab.sources.small import small_table
 from cohortlab.sources.stored import KeyedTable
 
 
@@ -61,6 +62,26 @@ class StreamJob(ABC):
             self.commit(batch, batch_id)
 
 
+class OrderedJob(StreamJob):
+    """A stream whose result depends on its batches arriving in ``seq`` order."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self._progress = KeyedTable(spark, f"{output}/progress", "last_seq bigint", ["last_seq"])
+
+    def check_order(self, batch: DataFrame, batch_id: int) -> None:
+        """Stop the stream if ``batch`` has a row from before the end of an earlier one."""
+        earlier = self._progress.read(before=batch_id)
+        both = batch.select("seq").unionByName(earlier, allowMissingColumns=True)
+        first, reached, last = both.selectExpr(
+            "min(seq)", "max(last_seq)", "greatest(max(seq), max(last_seq))"
+        ).first()
+        if None not in (first, reached) and first <= reached:
+            raise ValueError(f"seq {first} arrived out of order, after {reached}")
+        if last is not None:
+            self._progress.replace(small_table(self.spark, [(last,)], earlier.schema), batch_id)
+
+
 class AggregateJob(StreamJob):
     """A streaming aggregate whose changed keys are mirrored into the keyed ``table``."""
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.text import tokenize
 from cohortlab.operators.classes import MAX_CLASSES
+from cohortlab.operators.compact_bayes import load_text_model
 from cohortlab.operators.naive_bayes import NaiveBayes
 from cohortlab.sources.scratch import materialize
 from cohortlab.sources.small import collect_at_most
@@ -25,7 +26,7 @@ class SpamScoring(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, model: str):
         super().__init__(spark, output)
-        self._model = NaiveBayes.load(spark, model)
+        self._model = load_text_model(spark, model)
         schema = "message_id bigint, prediction string, probability double"
         self.predictions = AppendTable(spark, f"{output}/predictions", schema)
 
@@ -52,7 +53,7 @@ class SpamTraining(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = "label string, term string, n_occurrences bigint"
-        self.counts = KeyedTable(spark, f"{output}/counts", schema, _CELL)
+        self.counts = KeyedTable(spark, f"{output}/counts", schema, _CELL, indexed=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where("label is not null")

@@ -4,12 +4,14 @@ import random
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlab.functions.rules import RuleSpace
 from cohortlab.jobs.concepts import learn_concepts
 from cohortlab.operators import encoding, hypotheses
+from cohortlab.operators.joins import BROADCAST_LIMIT_SETTING
 from cohortlab.operators.version_space import ConceptLearner, boundaries
-from tests.support import assert_rows, frame, write_rows
+from tests.support import assert_rows, frame, settings, write_rows
 
 # Five job applicants and whether they suit the opening.
 APPLICANTS = [
@@ -144,3 +146,12 @@ def test_values_that_contain_the_separator_stay_apart(spark):
 def test_too_many_attributes_are_refused():
     with pytest.raises(ValueError, match="attributes"):
         RuleSpace(width=40)
+
+
+def test_the_pairs_of_a_popular_rule_are_spread_over_tasks(spark):
+    copies = frame(spark, "hypotheses", [(key, 1, ["?"] * 8) for key in range(3000)])
+    with settings(spark, {BROADCAST_LIMIT_SETTING: 100_000}):
+        pairs = hypotheses.generality_pairs(copies)
+        loads = [load for _, load in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 3000**2
+    assert max(loads) < 3000**2 / 4

@@ -5,10 +5,15 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from cohortlab.operators.activity import digest_log
 from cohortlab.operators.joins import BROADCAST_LIMIT_SETTING
+from cohortlab.operators.naive_bayes import NaiveBayes
 from cohortlab.plans import activity, components, scorecards, text, trees
-from tests.support import physical_plan, settings
+from cohortlab.sources.tables import load_table
+from cohortlab.streaming.activity import LogIngest
+from tests.support import frame, physical_plan, settings
 
 
 @pytest.fixture
@@ -16,6 +21,19 @@ def plan_of(spark, sample_dir):
     return lambda query: physical_plan(query(spark, sample_dir))
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all tables that are written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
@@ -42,6 +60,35 @@ def test_log_lines_are_matched_once_and_counted_before_they_are_shuffled(plan_of
     assert re.search(r"Exchange .*\n.*HashAggregate.*partial_count", plan)
 
 
+def test_file_quality_matches_each_line_once_and_shuffles_no_text(plan_of):
+    plan = plan_of(activity.log_file_quality)
+    assert plan.count("regexp_replace") == plan.count("FileScan") == 1
+    assert not re.search(r"Exchange .*(entry|line)#", plan)
+
+
+def test_ingesting_a_batch_matches_each_line_once(spark, sample_dir, tmp_path, written_plans):
+    LogIngest(spark, str(tmp_path)).commit(load_table(spark, sample_dir, "activity_log"), 0)
+    assert "".join(written_plans).count("regexp_replace") == 1
+
+
+def test_rejected_lines_are_not_shuffled_for_the_report(spark, sample_dir, written_plans):
+    digest = digest_log(load_table(spark, sample_dir, "activity_log"))
+    assert "Exchange" not in physical_plan(digest.rejects)
+    assert not re.search(r"Exchange .*line#", "".join(written_plans))
+
+
+def test_fitting_explodes_texts_into_tokens_and_no_further(spark, written_plans):
+    NaiveBayes.fit(frame(spark, "messages", [(key, "aa bb", str(key)) for key in range(40)]))
+    assert "".join(written_plans).count("Generate ") == 1
+
+
+def test_scoring_with_a_model_over_the_limit_tokenizes_once(spark, plan_of):
+    with settings(spark, {BROADCAST_LIMIT_SETTING: 1000}):
+        plan = plan_of(text.spam_class_probabilities)
+    assert "SortMergeJoin" in plan
+    assert plan.count("regexp_extract_all") == 1
+
+
 def test_the_label_filter_reaches_the_scan(plan_of):
     assert "PushedFilters: [IsNull(label)]" in plan_of(text.spam_class_probabilities)
 

@@ -1,4 +1,7 @@
-"""The students here are made up for the tests."""
+"""The class of four and its report are a fixed parity example, whose values must not change.
+
+The other students are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -2,15 +2,18 @@ from __future__ import annotations
 
 import gzip
 import random
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from cohortlab.sources.log_files import read_log_files
 from cohortlab.sources.outputs import OutputFolder
 from cohortlab.sources.scratch import materialize, scratch_path, scratch_scope
-from cohortlab.sources.small import collect_at_most, small_table
+from cohortlab.sources.small import collect_at_most, constant, small_table
 from cohortlab.sources.stored import AppendTable, KeyedTable
 from cohortlab.sources.tables import read_table
 from tests.support import assert_rows, settings, write_rows
@@ -42,6 +45,17 @@ def test_a_byte_order_mark_stays_on_a_first_line(spark, tmp_path):
     assert lines_in_order(spark, tmp_path) == expected
 
 
+def test_marks_are_found_in_a_store_that_only_spark_can_open(spark, tmp_path):
+    (tmp_path / "a.log").write_text("\ufeffone\ntwo\n", encoding="utf-8")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.logs.link./in", tmp_path.as_uri())
+    assert lines_in_order(spark, "viewfs://logs/in") == ["\ufeffone", "two"]
+
+
+def test_a_literal_that_does_not_fit_its_type_is_an_error(spark):
+    with pytest.raises(Py4JJavaError):
+        spark.range(1).select(constant(["word"], "array<double>")).collect()
+
+
 def test_a_single_split_of_text_is_spread_without_losing_rows(spark, tmp_path):
     rng = random.Random(0)
     rows = [(key, rng.randbytes(500).hex(), None) for key in range(1500)]
@@ -87,6 +101,21 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(sp
     assert outer.count() == 3
 
 
+def test_scratch_tables_end_with_the_program_and_spare_their_neighbours(tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    program = (
+        "import sys\n"
+        "from cohortlab.session import build_session\n"
+        "from cohortlab.sources.scratch import materialize\n"
+        "spark = build_session('exit', 'local[1]', {'spark.checkpoint.dir': sys.argv[1]})\n"
+        "materialize(spark.range(3))\n"
+        "spark.stop()\n"
+    )
+    command = [sys.executable, "-c", program, str(tmp_path)]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=300)
+    assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["notes.txt"]
+
+
 def test_collecting_too_much_fails_instead_of_cutting_off(spark):
     assert len(collect_at_most(spark.range(5), 5, "rows")) == 5
     with pytest.raises(ValueError, match="at most 4 rows"):
@@ -94,7 +123,7 @@ def test_collecting_too_much_fails_instead_of_cutting_off(spark):
 
 
 def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], snapshot_every=3)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_layers=3)
     assert_rows(table.read(), [])
     state = {}
     for version in range(8):
@@ -112,6 +141,29 @@ def test_a_writer_never_removes_the_commits_of_an_earlier_run(spark, tmp_path):
         table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
         table.replace(small_table(spark, [("k", version)], PAIRS), version)
     assert len(list(tmp_path.iterdir())) == 4
+    assert table.superseded() == sorted(map(str, tmp_path.iterdir()))[:2]
+
+
+def rows_scanned(rows) -> int:
+    """How many rows the file scans hand on while ``rows`` are collected."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = (scans.apply(i).metrics().get("numOutputRows") for i in range(scans.size()))
+    return sum(metric.get().value() for metric in metrics if metric.isDefined())
+
+
+def test_small_batches_neither_read_nor_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_layers=3, indexed=True)
+    table.seed(spark.range(1_000_000).selectExpr("string(id) as key", "id as value"))
+    for version in range(1, 6):
+        changes = small_table(spark, [("7", -version), (str(version), None)], PAIRS)
+        table.upsert(changes, version, remove_if=F.isnull("value"))
+    assert [path.name[:12] for path in tmp_path.glob("*-snapshot-*")] == ["0" * 12]
+    assert table.read().count() == 1_000_000 - 5
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        wanted = table.read(keys=small_table(spark, [("7",)], "key string"))
+        assert 0 < rows_scanned(wanted) < 50_000
+    assert_rows(wanted, [("7", -5)])
 
 
 def test_repeated_and_unfinished_commits_have_no_effect(spark, tmp_path):

@@ -131,3 +131,18 @@ def test_marks_components(spark, resumed, awkward_dir):
 def test_version_spaces(resumed, awkward_dir):
     job = resumed(VersionSpaces, table_path(awkward_dir, "attribute_domains"), in_order=True)
     assert_matches_sql(job.result(), awkward_dir, concepts_sql.CANDIDATE_ELIMINATION)
+
+
+@pytest.mark.parametrize("kind", [LoginAlerts, VersionSpaces])
+def test_a_file_that_arrives_out_of_order_stops_the_stream(spark, awkward_dir, tmp_path, kind):
+    rows = sorted(read_rows(awkward_dir, kind.source_table), key=lambda row: row[0])
+    paths = [table_path(awkward_dir, "attribute_domains")] * (kind is VersionSpaces)
+
+    def deliver(name, part):
+        write_rows(tmp_path / "inbox" / name, kind.source_table, part)
+        stream = stream_table(spark, str(tmp_path / "inbox"), kind.source_table)
+        kind(spark, str(tmp_path / "out"), *paths).catch_up(stream)
+
+    deliver("later.parquet", rows[len(rows) // 2 :])
+    with pytest.raises(StreamingQueryException, match="arrived out of order"):
+        deliver("earlier.parquet", rows[: len(rows) // 2])
