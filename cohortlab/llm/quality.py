@@ -92,7 +92,8 @@ def train_quality_model(
             total[-1] += (labels - base_rate) @ rows
 
     equations = sum_over_partitions(stored, add_equations, (n_features + 1, n_features))
-    inverse = np.linalg.inv(equations[:-1] + penalty * np.eye(n_features))
+    # Plain ``inv`` can deadlock in OpenBLAS after the fork with which PySpark starts its JVM.
+    inverse = np.linalg.pinv(equations[:-1] + penalty * np.eye(n_features), hermitian=True)
     weights = inverse @ equations[-1]
 
     def add_scores(total: np.ndarray, batch: pa.RecordBatch) -> None:
