@@ -21,6 +21,8 @@ _BYTE_CLASSES = {
     "markup": "|<>{}[]=/\\_",
     "symbol": "#$%&*+@^`~",
 }
+# Counting these together as well lets one kind of junk teach the model about the others.
+_BYTE_CLASSES["noise"] = "".join(map(_BYTE_CLASSES.get, ["exclamation", "markup", "symbol"]))
 _MEMBERSHIP = np.array(
     [[chr(byte) in members for members in _BYTE_CLASSES.values()] for byte in range(256)], float
 )

@@ -99,12 +99,13 @@ def test_held_out_languages_are_right_and_teach_nothing(spark, sample_dir, tmp_p
 
 
 def test_held_out_quality_is_right_and_teaches_nothing(spark, sample_dir, tmp_path):
-    labels = column(sample_dir, "labels", "quality")
-    rows = queries.quality_scores(spark, sample_dir).collect()
+    data_dir = os.path.join(os.path.dirname(sample_dir), "sf0.1")
+    labels = column(data_dir, "labels", "quality")
+    rows = queries.quality_scores(spark, data_dir).collect()
     tested = [row for row in rows if row.held_out and row.doc_id in labels]
-    assert np.mean([row.predicted == labels[row.doc_id] for row in tested]) > 0.9
+    assert np.mean([row.predicted == labels[row.doc_id] for row in tested]) > 0.99
     flipped = [{"doc_id": key, "quality": n ^ is_held_out(key, 5)} for key, n in labels.items()]
-    texts = column(sample_dir, "documents", "text")
+    texts = column(data_dir, "documents", "text")
     docs = [{"doc_id": key, "text": text} for key, text in texts.items()]
     folder = write_like(sample_dir, tmp_path, documents=docs, labels=flipped)
     assert_rows(queries.quality_scores(spark, folder), rows, tolerance=1e-6)
