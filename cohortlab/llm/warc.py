@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortlab.llm.warc_format import RECORD_END, DamagedArchive, read_records
-from cohortlab.operators.joins import lookup
-from cohortlab.sources.files import count_matches, locate
+from cohortlab.operators.joins import lookup, shuffle_tasks
+from cohortlab.sources.files import count_matches, locate, qualified
 from cohortlab.sources.scratch import materialize
 
 _INDEX = "archive string, offset bigint, length bigint, type string, id string, uri string"
@@ -87,7 +87,7 @@ def normalise_archives(spark: SparkSession, source: str, target: str, level: int
         raise FileExistsError(f"{target} is not empty")
     file_system, location = locate(spark, target)
     file_system.mkdirs(location)
-    folder = _qualified(spark, target)
+    folder = qualified(spark, target)
 
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,7 +108,7 @@ def fetch_records(index: DataFrame, folder: str) -> DataFrame:
 
     Only the listed members are read, and the ranges of one archive go to many tasks.
     """
-    root = _qualified(index.sparkSession, folder)
+    root = qualified(index.sparkSession, folder)
 
     def fetch(entries: pa.Table) -> pa.Table:
         archive, rows = entries["archive"][0].as_py(), []
@@ -123,7 +123,9 @@ def fetch_records(index: DataFrame, folder: str) -> DataFrame:
         return pa.Table.from_struct_array(pa.array(rows, pa.struct(_RECORDS)))
 
     ranges = index.selectExpr("archive", "offset", "length", f"offset div {_RANGE_BYTES} as range")
-    return ranges.groupBy("archive", "range").applyInArrow(fetch, from_arrow_schema(_RECORDS))
+    # A small index stands for much reading, so adaptive execution must not merge its partitions.
+    spread = ranges.repartition(shuffle_tasks(index.sparkSession), "archive", "range")
+    return spread.groupBy("archive", "range").applyInArrow(fetch, from_arrow_schema(_RECORDS))
 
 
 def describe_pages(records: DataFrame) -> DataFrame:
@@ -222,10 +224,5 @@ def _published(uri: str) -> Iterator[BinaryIO]:
     file_system.move(attempt, path)
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    file_system, location = locate(spark, path)
-    return file_system.makeQualified(location).toString()
-
-
 def _resolve(hadoop_path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", hadoop_path), safe="/:@"))
