@@ -20,7 +20,7 @@ from cohortlab.llm.parity_sketch import (
     fingerprints,
     narrow_sketches,
 )
-from cohortlab.operators.joins import lookup, tiled_join
+from cohortlab.operators.joins import lookup, salted_join, tiled_join
 from cohortlab.sources.scratch import materialize
 
 _HUBS_PER_BUCKET = 2
@@ -82,9 +82,7 @@ class JaccardJoin:
         copies in linear time. What then lies outside the bucket's largest component is compared
         with all the rest, so no link that would join two components is missed.
         """
-        spokes = self.members.selectExpr("id", "explode(hubs) as other_id")
-        sketches = self.candidates.select("id", "size", "sketch")
-        close = _attach(_distinct_pairs(spokes), sketches).where(self._may_link())
+        close = self._compare_with_hubs()
         roots = connected_components(self._verify(close).select("id", "other_id"))
         missed = self._verify(self._compare_in_tiles(self._unsettled(roots)))
         edges = roots.union(missed.select("id", "other_id"))
@@ -92,6 +90,14 @@ class JaccardJoin:
         rooted = lookup(self.classes, final, ["class_id"], "left", ["row_key"])
         return rooted.selectExpr(*self.classes.columns, "coalesce(root, class_id) as component_id")
 
+    def _compare_with_hubs(self) -> DataFrame:
+        """Pairs of a member and a hub of its bucket, whose sketches are close."""
+        spokes = _distinct_pairs(self.members.selectExpr("id", "explode(hubs) as other_id"))
+        sketches = self.candidates.select("id", "size", "sketch")
+        one_end = lookup(spokes, sketches, ["id"], "inner", ["other_id"])
+        both_ends = lookup(one_end, _as_other(sketches), ["other_id"], "inner", ["id"])
+        return both_ends.where(self._may_link())
+
     def _unsettled(self, roots: DataFrame) -> DataFrame:
         """Members of buckets that span components, marked if they are outside the largest."""
         rooted = lookup(self.members, roots.toDF("id", "root"), ["id"], "left", ["bucket"])
@@ -206,6 +212,9 @@ def _as_other(table: DataFrame) -> DataFrame:
 
 
 def _attach(pairs: DataFrame, table: DataFrame) -> DataFrame:
-    """Give each pair the columns of ``table`` for both of its ends."""
-    one_end = lookup(pairs, table, ["id"], "inner", ["other_id"])
-    return lookup(one_end, _as_other(table), ["other_id"], "inner", ["id"])
+    """Give each stored pair the columns of ``table`` for both ends; only those rows are moved."""
+    attached = pairs
+    for end, other_end, rows in (("id", "other_id", table), ("other_id", "id", _as_other(table))):
+        needed = rows.join(by_size(pairs.select(end).distinct()), end, "left_semi")
+        attached = salted_join(attached, needed, [end], "inner", [other_end], probe=pairs)
+    return attached
