@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.documents import text_bytes
+from cohortlab.llm.memory import release_freed_memory
 from cohortlab.llm.words import sliced
 from cohortlab.sources.scratch import materialize
 
@@ -25,7 +26,7 @@ SHARD_TEXT_SETTING = "spark.cohortlab.llm.textBytesPerShard"
 DEFAULT_TABLE_BYTES = 192 * 2**20
 DEFAULT_SHARD_TEXT_BYTES = 16 * 2**20
 _BLOCKS_PER_SHARD = 8
-_KEYS_PER_SORT = 3_000_000
+_KEYS_PER_SORT = 1_500_000
 _MESSAGES = "shard bigint, block bigint, arrays array<binary>"
 
 
@@ -72,11 +73,8 @@ class KeyTable:
                 yield _to_shards(n_shards, 0, *np.unique(gathered, return_counts=True))
 
         def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = (arrays for batch in batches for arrays in batch["arrays"].to_pylist())
-            total = np.empty((2, 0), np.uint64)
-            for gathered in _gather(np.stack([_unpack(data) for data in part]) for part in parts):
-                total = _add_up(np.concatenate([total, gathered], axis=1))
-            shard = summarize(*total)
+            parts = (arrays.as_py() for batch in batches for arrays in batch["arrays"])
+            shard = summarize(*_total(parts))
             yield pa.record_batch(
                 {
                     "shard": [key[0].as_py()],
@@ -85,6 +83,7 @@ class KeyTable:
                     "n_bytes": [sum(array.nbytes for array in shard.arrays)],
                 }
             )
+            release_freed_memory()
 
         counted = docs.select("text").mapInArrow(count_partition, _MESSAGES)
         schema = "shard bigint, arrays array<binary>, totals array<bigint>, n_bytes bigint"
@@ -108,9 +107,10 @@ class KeyTable:
 
     def _consult_in_place(self, docs: DataFrame, finish: Finish, schema: str) -> DataFrame:
         n_shards, parse, probe = self.n_shards, self.parse, self.probe
-        stored = self.shards.select("shard", "arrays").toLocalIterator(prefetchPartitions=True)
-        shards = {shard: _as_arrays(arrays) for shard, arrays in stored}
-        shared = docs.sparkSession.sparkContext.broadcast(shards)
+        stored = self.shards.select("shard", "arrays").toLocalIterator()
+        context = docs.sparkSession.sparkContext
+        shared = context.broadcast({shard: _as_arrays(arrays) for shard, arrays in stored})
+        release_freed_memory()
         block_bytes = _block_bytes(docs)
 
         def consult_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,10 +192,31 @@ def _gather(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(pending, axis=-1)
 
 
-def _add_up(keys_and_counts: np.ndarray) -> np.ndarray:
-    keys, counts = keys_and_counts.take(np.argsort(keys_and_counts[0]), axis=1)
+def _total(parts: Iterable[Sequence[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of packed tallies, which are read a few at a time."""
+    keys, counts = np.empty((2, 0), np.uint64)
+    for gathered in _gather(np.stack([_unpack(data) for data in part]) for part in parts):
+        keys, counts = _merged(keys, counts, *_add_up(*gathered))
+    return keys, counts
+
+
+def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys)
+    keys = keys[order]
     firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return np.stack([keys[firsts], np.add.reduceat(counts, firsts)])
+    return keys[firsts], np.add.reduceat(counts[order], firsts)
+
+
+def _merged(
+    keys: np.ndarray, counts: np.ndarray, more_keys: np.ndarray, more_counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Two sorted tallies as one; ``counts`` is used up."""
+    places = np.searchsorted(keys, more_keys)
+    new = places == len(keys)
+    new[~new] = keys[places[~new]] != more_keys[~new]
+    counts[places[~new]] += more_counts[~new]
+    gaps = places[new]
+    return np.insert(keys, gaps, more_keys[new]), np.insert(counts, gaps, more_counts[new])
 
 
 def _shard_ranges(n_shards: int, keys: np.ndarray) -> list[tuple[int, slice]]:
@@ -218,12 +239,15 @@ def _messages(rows: Iterable[tuple[int, int, list[bytes]]]) -> pa.RecordBatch:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, so that similar numbers compress."""
-    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.copy().tobytes()
+    """A width, then all first bytes, all second bytes and so on, so similar numbers compress."""
+    width = np.min_scalar_type(numbers.max()).itemsize
+    planes = numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
+    return bytes([width]) + planes.copy().tobytes()
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    return planes.T.copy().view(f"<u{data[0]}").ravel().astype(np.uint64, copy=False)
 
 
 def _as_arrays(buffers: Iterable[bytes]) -> list[np.ndarray]:

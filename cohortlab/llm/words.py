@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from cohortlab.llm.memory import release_freed_memory
+
 SLICE_BYTES = 2**20
 SPACE = ord(" ")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -127,6 +129,7 @@ def sliced(
     for batch in batches:
         for part in text_slices(batch["text"], max_bytes):
             yield batch[part]
+        release_freed_memory()
 
 
 def hash_words(texts: pa.Array, table: bytes = AT_WHITESPACE) -> Ragged:
