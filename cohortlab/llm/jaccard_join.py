@@ -38,9 +38,9 @@ class JaccardJoin:
     - ``candidates``: the classes that may have a partner, with their sketches and shingles.
     - ``members``: ``(bucket, id, hubs)``. Any two classes that link are in a bucket together.
 
-    A row with a null id, or whose text is null or has no word, links with nothing. Rows that share
-    an id are one document, which links through any of its texts. Other columns are ignored, and an
-    empty table gives empty results.
+    A row with a null id, or whose text is null or has no word, links with nothing. Where an id
+    repeats, each row is compared by its own text, and classes with the same name count as linked.
+    Other columns are ignored, and an empty table gives empty results.
     """
 
     similarity: Similarity

@@ -18,7 +18,7 @@ SYLLABLES = {
     "south": "la mi no ca re ti bel za ño pa",
     "east": "ка ми ро ну ст ве да ли шо зу",
 }
-ODD_TEXTS = [None, "", " \t\n", "?!", "12 345", "x", "﻿\x00 İ ǅ K 🙂 𝒜𝒜", "y" * 300_000]
+ODD_TEXTS = [None, "", " \t\n", "?!", "12 345", "x", "\ufeff\x00 İ ǅ \u212a 🙂 𝒜𝒜", "y" * 300_000]
 
 # Names that the operators use for columns of their own.
 CLASHING = "id score size row_key block words match root class_id digest file permutation count"

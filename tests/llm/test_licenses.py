@@ -32,7 +32,8 @@ def by_brute_force(text: str | None) -> tuple:
 
 def test_base_phrases_are_found_wherever_they_stand(spark, tmp_path):
     rng = random.Random(0)
-    parts = ["Under the MIT", "license", "APACHE License,\nVersion", "2.0", "cc", "CC_by", "nc", "é"]
+    parts = ["Under the MIT", "license", "APACHE License,\nVersion", "2.0", "é"]
+    parts += ["cc", "CC_by", "nc"]
     texts = [rng.choice(" - ").join(rng.choices(parts, k=n % 40)) for n in range(300)]
     texts += [*ODD_TEXTS, "cc by nc " * 20_000]
     folder = write_tables(tmp_path, documents=[(key, text, None) for key, text in enumerate(texts)])

@@ -26,7 +26,8 @@ def by_brute_force(matrix: np.ndarray, every: int) -> list[tuple]:
 
 
 def test_the_footrule_sums_displacements():
-    assert footrule(np.array([2, 0, 3, 1]), np.array([[2, 0], [0, 2], [1, 3]])).tolist() == [0, 2, 4]
+    order, permutations = np.array([2, 0, 3, 1]), np.array([[2, 0], [0, 2], [1, 3]])
+    assert footrule(order, permutations).tolist() == [0, 2, 4]
 
 
 @pytest.mark.parametrize("crowd", [0, 1500], ids=["no structure", "a third nearly equal"])

@@ -17,7 +17,8 @@ from cohortlab.llm.tokenizing import ID_TYPE, SharedTokenizer, TextEncoder, Word
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 WORD_VOCABULARY, BYTE_VOCABULARY = "word_bpe_49k.json", "byte_bpe_50k.json"
-FRAGMENTS = [*"aZéÉßµªİΣ1.,'`!<|> \t\n\x1c\x85́̌　🙂", "'s", "J", "<|endoftext|>"]
+FRAGMENTS = [*"aZéÉßµªİΣ1.,'`!<|> \t\n\x1c\x85\u0301\u030c\u3000🙂"]
+FRAGMENTS += ["'s", "J", "<|endoftext|>"]
 
 
 def vocabulary(name: str) -> str:

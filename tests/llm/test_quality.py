@@ -52,7 +52,9 @@ def test_the_features_approximate_a_gaussian_kernel():
 
 def test_pooling_gives_the_closest_rising_curve():
     histogram = np.array([[2, 0.0, 1], [0, 0, 0], [2, 0.4, 0], [1, 0.5, 1], [3, 2.7, 2]])
-    assert np.array(isotonic_curve(histogram)) == pytest.approx(np.array([[0.1, 0.8], [0.25, 0.75]]))
+    scores, rates = isotonic_curve(histogram)
+    assert scores == pytest.approx([0.1, 0.8])
+    assert rates == pytest.approx([0.25, 0.75])
 
 
 def test_the_weights_are_those_of_ridge_regression_and_tell_unseen_junk(spark):
@@ -60,7 +62,8 @@ def test_the_weights_are_those_of_ridge_regression_and_tell_unseen_junk(spark):
     model = train_quality_model(training)
     statistics, labels = map(np.array, zip(*training.select("statistics", "label").collect()))
     design = model.features(statistics)
-    exact = design.T @ np.linalg.solve(design @ design.T + 0.1 * np.eye(400), labels - labels.mean())
+    kernel = design @ design.T + 0.1 * np.eye(400)
+    exact = design.T @ np.linalg.pinv(kernel) @ (labels - labels.mean())
     assert model.weights == pytest.approx(exact, abs=1e-6)
     unseen = examples(spark, 1, 300).select("label", model.score()).collect()
     assert np.mean([(score >= 0.3) == label for label, score in unseen]) > 0.98

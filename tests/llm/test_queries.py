@@ -70,7 +70,8 @@ def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path, query):
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_rows_of_nothing_but_nulls(spark, sample_dir, tmp_path, query):
-    rows = query(spark, write_like(sample_dir, tmp_path, **dict.fromkeys(TABLES, [{}, {}]))).collect()
+    folder = write_like(sample_dir, tmp_path, **dict.fromkeys(TABLES, [{}, {}]))
+    rows = query(spark, folder).collect()
     assert len(rows) == (0 if query in (queries.embedding_neighbours, corpus_pipeline.run) else 2)
 
 

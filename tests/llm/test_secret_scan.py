@@ -38,7 +38,7 @@ def evaluate(spark, texts, column) -> list:
 
 def tangled_texts() -> list[str | None]:
     rng = random.Random(0)
-    parts = ["token", "API_key", "toKen", "=", '": "', " ", "\n", "é🙂", "﻿", "AKIA", "x"]
+    parts = ["token", "API_key", "to\u212aen", "=", '": "', " ", "\n", "é🙂", "\ufeff", "AKIA", "x"]
     parts += ["Q7" * 4, "3f9a0c1b", "5e7d2468acef0", "Token = ", RANDOM_KEY]
     return ["".join(rng.choices(parts, k=n % 60)) for n in range(400)] + ODD_TEXTS
 

@@ -45,7 +45,8 @@ def test_pages_survive_the_round_trip(spark, tmp_path):
     records = warc.fetch_records(warc.read_index(spark, split), split)
 
     payloads = [(key, (html or "").encode(), key in (5, 9)) for key, html in htmls]
-    assert_rows(records.select("payload"), [(b"" if again else data,) for _, data, again in payloads])
+    stored = [(b"" if again else data,) for _, data, again in payloads]
+    assert_rows(records.select("payload"), stored)
     kinds = {False: ("response", None), True: ("revisit", 3)}
     expected = [
         (key, len(data), hashlib.sha256(data).hexdigest(), *kinds[again])

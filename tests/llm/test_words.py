@@ -9,7 +9,7 @@ from cohortlab.llm.batches import sum_over_partitions
 from cohortlab.llm.words import hash_words, shingles, text_slices
 from tests.llm.corpus import words
 
-TEXTS = st.lists(st.none() | st.text("aAb \t\n\x00\x0b\x1cé　", max_size=60), max_size=8)
+TEXTS = st.lists(st.none() | st.text("aAb \t\n\x00\x0b\x1cé\u3000", max_size=60), max_size=8)
 
 
 def assert_same_partition(hashes: np.ndarray, items: list) -> None:
