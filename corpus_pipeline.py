@@ -7,6 +7,8 @@ whatever they are, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.llm.decontamination import drop_contaminated
@@ -15,7 +17,9 @@ from cohortlab.llm.language_id import keep_identified, train_language_identifier
 from cohortlab.llm.parity_sketch import Similarity
 from cohortlab.llm.queries import read, training_sequences
 from cohortlab.llm.secret_scan import redact_documents
-from cohortlab.sources.scratch import materialize
+from cohortlab.session import build_session
+from cohortlab.sources.outputs import OutputFolder
+from cohortlab.sources.scratch import materialize, scratch_scope
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +68,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write ``sequences`` under the output path."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--output", required=True)
+    options = parser.parse_args()
+    spark = build_session("cohortlab corpus pipeline")
+    with scratch_scope(spark):
+        OutputFolder(options.output).write("sequences", run(spark, options.data))
+
+
+if __name__ == "__main__":
+    main()
