@@ -69,8 +69,8 @@ def label_messages(
     """Label every message with a pretrained model, and write ``predictions``.
 
     ``model`` is the path of an ONNX export or of a table of term weights, or any classifier
-    object. Its label ``match`` is reported as ``shown``, every other one as ``otherwise``. A network
-    reads ``window_tokens`` at a time or, if that is 0, as many as its config allows.
+    object. Its label ``match`` is reported as ``shown``, every other one as ``otherwise``.
+    A network reads ``window_tokens`` at a time or, if that is 0, as many as its config allows.
     """
     if isinstance(model, str):
         model = pretrained.load_classifier(spark, model, window_tokens)

@@ -6,8 +6,8 @@ counts. Counts can be subtracted again, so leave-one-out and k-fold validation n
 scoring pass instead of one of each per held-out set.
 
 A class's *slot* is its place in label order. A term's ``counts`` map only the slots of the classes
-that it occurs in. A text is scored as if none of its terms occurred in the class, and the cells that
-exist then correct that. Scores travel as arrays by slot, with null for a class that cannot win.
+that it occurs in. A text is scored as if none of its terms occurred in the class, and these cells
+then correct that. Scores travel as arrays by slot, with null for a class that cannot win.
 """
 
 from __future__ import annotations

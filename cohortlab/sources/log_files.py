@@ -67,7 +67,8 @@ def _opens_with_mark(root: str) -> Column:
 
     def peek(path: str) -> bool:
         file_system, name = _arrow_location(path)
-        with file_system.open_input_stream(name) as stream:
+        compression = "detect" if name.endswith((".gz", ".bz2", ".zst")) else None
+        with file_system.open_input_stream(name, compression) as stream:
             return stream.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8
 
     @F.arrow_udf("boolean")
