@@ -44,7 +44,7 @@ class WordEncoder(TextEncoder):
     Past ``max_words`` the later half of the cache is forgotten, as frequent words are met first.
     """
 
-    def __init__(self, definition: str, max_words: int = 1_000_000):
+    def __init__(self, definition: str, max_words: int = 400_000):
         super().__init__(definition)
         self._max_words = max_words
         self._known, self._known_ids = pa.array([], pa.string()), pa.array([], _NOTHING.type)
