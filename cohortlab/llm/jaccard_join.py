@@ -6,24 +6,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.llm.batches import as_lists, per_text
 from cohortlab.llm.components import connected_components
 from cohortlab.llm.documents import by_size, id_and_text, row_key, without_rows
 from cohortlab.llm.key_table import KeyTable, Shard, stored_counts
-from cohortlab.llm.parity_sketch import (
-    NARROW_WORDS,
-    Segments,
-    Similarity,
-    fingerprints,
-    narrow_sketches,
-)
+from cohortlab.llm.parity_sketch import Segments, Similarity, fingerprints, narrow_sketches
 from cohortlab.operators.joins import lookup, salted_join, tiled_join
 from cohortlab.sources.scratch import materialize
 
-_HUBS_PER_BUCKET = 2
+_HUBS_PER_BUCKET = 8
+_HUBS_VERIFIED = 2
 _CANDIDATES = (
     "id bigint, size bigint, sketch array<bigint>, shingles array<bigint>, buckets array<bigint>"
 )
@@ -91,12 +86,15 @@ class JaccardJoin:
         return rooted.selectExpr(*self.classes.columns, "coalesce(root, class_id) as component_id")
 
     def _compare_with_hubs(self) -> DataFrame:
-        """Pairs of a member and a hub of its bucket, whose sketches are close."""
-        spokes = _distinct_pairs(self.members.selectExpr("id", "explode(hubs) as other_id"))
+        """Each member with the first few hubs, in one fixed order, whose sketches are close."""
+        named = self.members.selectExpr("id", "explode(hubs) as other_id")
+        spokes = materialize(named.where("id != other_id").distinct())
         sketches = self.candidates.select("id", "size", "sketch")
         one_end = lookup(spokes, sketches, ["id"], "inner", ["other_id"])
         both_ends = lookup(one_end, _as_other(sketches), ["other_id"], "inner", ["id"])
-        return both_ends.where(self._may_link())
+        place = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64("other_id")))
+        close = both_ends.where(self._may_link()).select("id", "other_id", place.alias("place"))
+        return close.where(f"place <= {_HUBS_VERIFIED}")
 
     def _unsettled(self, roots: DataFrame) -> DataFrame:
         """Members of buckets that span components, marked if they are outside the largest."""
@@ -121,8 +119,9 @@ class JaccardJoin:
         """Whether neither the sizes nor the Hamming distance show too many unshared shingles."""
         percent = self.similarity.percent
         allowed = f"(size + other_size) * {100 - percent} div {100 + percent}"
-        differing = "bit_count(get(sketch, {0}) ^ get(other_sketch, {0}))"
-        distance = " + ".join(differing.format(word) for word in range(NARROW_WORDS))
+        # Spelled out word by word, this would make the join's generated code too long to compile.
+        differing = "zip_with(sketch, other_sketch, (a, b) -> bit_count(a ^ b))"
+        distance = f"aggregate({differing}, 0, (total, bits) -> total + bits)"
         return F.expr(f"abs(size - other_size) <= {allowed} and {distance} <= {allowed}")
 
     def _verify(self, pairs: DataFrame) -> DataFrame:

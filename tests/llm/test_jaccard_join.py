@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortlab.llm import parity_sketch
+from cohortlab.llm import jaccard_join, parity_sketch
 from cohortlab.llm.components import connected_components
 from cohortlab.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from cohortlab.llm.parity_sketch import Similarity, narrow_sketches
@@ -106,6 +106,14 @@ def test_a_large_group_of_near_copies_is_connected_without_listing_its_pairs(spa
     assert sum(verified) < 10 * len(copies)
 
 
+def test_links_that_no_hub_reveals_are_still_found(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_HUBS_VERIFIED", 0)
+    texts, similarity = drifting_texts(7), Similarity(3, 90)
+    found = JaccardJoin.prepare(documents(spark, enumerate(texts)), similarity).components()
+    roots = smallest_reachable(len(texts), linked_pairs(texts, similarity))
+    assert_rows(found.select("doc_id", "component_id"), enumerate(roots))
+
+
 def test_dropping_keeps_one_of_each_group_whatever_the_ids(spark):
     first, second = (prose(random.Random(seed), 100) for seed in (4, 5))
     kept = [(1, first), (None, first), (6, None), (7, None), (8, ""), (9, second)]
