@@ -33,3 +33,17 @@ def without_rows(docs: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``row_key`` is not in a stored table, with all their columns."""
     keys = by_size(stored.select("row_key"))
     return docs.join(keys, row_key(docs) == keys["row_key"], "left_anti")
+
+
+def only_rows(docs: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``without_rows`` leaves out."""
+    keys = by_size(stored.select("row_key"))
+    return docs.join(keys, row_key(docs) == keys["row_key"], "left_semi")
+
+
+def without_repeats(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One row for each ``row_key`` of the stored table ``repeated``, and all other rows."""
+    if repeated.isEmpty():
+        return docs
+    once = only_rows(docs, repeated).dropDuplicates(["doc_id", "text"])
+    return without_rows(docs, repeated).union(once)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm.batches import as_lists, per_text
 from cohortlab.llm.components import connected_components
-from cohortlab.llm.documents import by_size, id_and_text, row_key, without_rows
+from cohortlab.llm.documents import by_size, id_and_text, row_key, without_repeats, without_rows
 from cohortlab.llm.key_table import KeyTable, Shard, stored_counts
 from cohortlab.llm.parity_sketch import Segments, Similarity, fingerprints, narrow_sketches
 from cohortlab.operators.joins import lookup, salted_join, tiled_join
@@ -30,6 +30,7 @@ class JaccardJoin:
 
     - ``classes``: ``(row_key, doc_id, n_shingles, class_id)`` for every row. Rows with equal sets
       form a class, named by its smallest id, and only that row goes further.
+    - ``repeated``: the ``row_key`` of such rows that come several times; they go further once.
     - ``candidates``: the classes that may have a partner, with their sketches and shingles.
     - ``members``: ``(bucket, id, hubs)``. Any two classes that link are in a bucket together.
 
@@ -40,6 +41,7 @@ class JaccardJoin:
 
     similarity: Similarity
     classes: DataFrame
+    repeated: DataFrame
     candidates: DataFrame
     members: DataFrame
 
@@ -47,9 +49,11 @@ class JaccardJoin:
     def prepare(cls, docs: DataFrame, similarity: Similarity = Similarity()) -> JaccardJoin:
         texts = id_and_text(docs)
         classes = _classes(texts, similarity)
-        distinct = without_rows(texts, classes.where("doc_id is null or doc_id != class_id"))
-        candidates = _candidates(distinct, similarity)
-        return cls(similarity, classes, candidates, _members(candidates))
+        tallies = classes.where("doc_id = class_id and n_shingles > 0").groupBy("row_key").count()
+        repeated = materialize(tallies.where("count > 1").select("row_key"))
+        firsts = without_rows(texts, classes.where("doc_id is null or doc_id != class_id"))
+        candidates = _candidates(without_repeats(firsts, repeated), similarity)
+        return cls(similarity, classes, repeated, candidates, _members(candidates))
 
     def links(self) -> DataFrame:
         """Every pair of linked classes, as ``(id, other_id, n_shared, n_union)``, smaller id first.
@@ -141,14 +145,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Rows without an id or without words are all kept. Of repeated rows with words, one is kept.
     """
-    rows = materialize(JaccardJoin.prepare(docs, similarity).components().where("n_shingles > 0"))
-    kept = without_rows(docs, rows.where("doc_id != component_id"))
-    firsts = rows.where("doc_id = component_id").groupBy("row_key").count()
-    repeated = materialize(firsts.where("count > 1").select("row_key"))
-    if repeated.isEmpty():
-        return kept
-    again = docs.join(by_size(repeated), row_key(docs) == repeated["row_key"], "left_semi")
-    return without_rows(kept, repeated).union(again.dropDuplicates(["doc_id", "text"]))
+    join = JaccardJoin.prepare(docs, similarity)
+    later = join.components().where("n_shingles > 0 and doc_id != component_id")
+    return without_repeats(without_rows(docs, materialize(later.select("row_key"))), join.repeated)
 
 
 def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:

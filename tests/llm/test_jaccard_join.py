@@ -123,6 +123,14 @@ def test_dropping_keeps_one_of_each_group_whatever_the_ids(spark):
     assert_rows(result.select("doc_id", "text"), kept)
 
 
+def test_a_repeated_row_is_sketched_and_joined_once(spark):
+    text = prose(random.Random(8), 100)
+    join = JaccardJoin.prepare(documents(spark, [(1, text), (2, f"{text} more")] * 500))
+    assert join.candidates.count() == 2
+    assert_rows(join.links(), [(1, 2, 96, 97)])
+    assert_rows(join.components().select("doc_id", "component_id"), [(1, 1), (2, 1)] * 500)
+
+
 def test_components_of_more_edges_than_a_task_holds(spark):
     nodes = random.Random(6).sample(range(400), 400)
     pairs = [*pairwise(nodes[:200]), *((nodes[200], leaf) for leaf in nodes[201:350]), (5, 5)]
