@@ -13,10 +13,10 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.documents import text_bytes
+from cohortlab.llm.documents import only_rows, row_key, text_bytes, without_rows
 from cohortlab.llm.memory import release_freed_memory
 from cohortlab.llm.words import sliced
 from cohortlab.sources.scratch import materialize
@@ -26,6 +26,7 @@ SHARD_TEXT_SETTING = "spark.cohortlab.llm.textBytesPerShard"
 DEFAULT_TABLE_BYTES = 192 * 2**20
 DEFAULT_SHARD_TEXT_BYTES = 16 * 2**20
 _BLOCKS_PER_SHARD = 8
+_ROW_BYTES = 32
 _KEYS_PER_SORT = 1_500_000
 _MESSAGES = "shard bigint, block bigint, arrays array<binary>"
 
@@ -153,8 +154,7 @@ class KeyTable:
                 values[parts[shard]] = _unpack(data)
             return pa.table(finish(batch, parsed, values[which]))
 
-        n_blocks = text_bytes(docs) // _block_bytes(docs) + 1
-        blocks = docs.withColumn("block", F.pmod(F.xxhash64(*docs.columns), F.lit(n_blocks)))
+        blocks = deal_into_blocks(docs, _block_bytes(docs))
         questions = blocks.groupBy("block").applyInArrow(ask, _MESSAGES)
         met = questions.unionByName(self.shards.select("shard", "arrays"), allowMissingColumns=True)
         ordered = met.repartition("shard").sortWithinPartitions("shard", "block")
@@ -171,6 +171,27 @@ def stored_counts(arrays: Sequence[np.ndarray], wanted: np.ndarray) -> np.ndarra
     return counts[places] * (keys[places] == wanted)
 
 
+def deal_into_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
+    """``docs`` with a ``block`` of about that size, which is the same whenever a row is read.
+
+    Rows are dealt by their hash. That would pile up the repeats of one row, so where those fill
+    more than a block they are dealt by position instead, and stored to fix the outcome.
+    """
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+    alike = docs.groupBy(row_key(docs))
+    loads = materialize(alike.agg(F.sum(size).alias("size"), F.count("*").alias("n_rows")))
+    n_blocks = (loads.agg(F.sum("size")).first()[0] or 0) // block_bytes + 1
+
+    def dealt(rows: DataFrame, *by: Column | str) -> DataFrame:
+        return rows.withColumn("block", F.pmod(F.xxhash64(*by), F.lit(n_blocks)))
+
+    piles = materialize(loads.where(f"n_rows > 1 and size > {block_bytes}").select("row_key"))
+    if piles.isEmpty():
+        return dealt(docs, "doc_id", "text")
+    spread = materialize(dealt(only_rows(docs, piles), F.monotonically_increasing_id()))
+    return dealt(without_rows(docs, piles), "doc_id", "text").union(spread)
+
+
 def _shard_text_bytes(docs: DataFrame) -> int:
     return int(docs.sparkSession.conf.get(SHARD_TEXT_SETTING, str(DEFAULT_SHARD_TEXT_BYTES)))
 

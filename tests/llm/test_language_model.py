@@ -65,6 +65,14 @@ def test_scores_equal_brute_force(spark, order):
     assert_rows(model.score(documents(spark, scored)), by_brute_force(training, scored, options))
 
 
+@pytest.mark.usefixtures("either_plan")
+def test_every_repeat_of_a_row_is_counted_and_scored(spark):
+    rng, options = random.Random(4), ModelOptions(bits_per_entry=20_000)
+    rows = [(number, prose(rng, 20)) for number in range(40)] + [(None, prose(rng, 20))] * 300
+    docs, texts = documents(spark, rows), [text for _, text in rows]
+    assert_rows(LanguageModel.fit(docs, options).score(docs), by_brute_force(texts, rows, options))
+
+
 def test_unseen_text_in_its_usual_order_is_likelier_than_shuffled(spark):
     rng = random.Random(0)
     phrases = [prose(rng, 4) for _ in range(50)]
