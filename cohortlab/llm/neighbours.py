@@ -65,10 +65,11 @@ class PermutationIndex:
 
     @classmethod
     def build(cls, vectors: DataFrame, options: IndexOptions = IndexOptions()) -> PermutationIndex:
-        """Index every usable ``(vec_id, embedding)``."""
+        """Index every usable ``(vec_id, embedding)``, once however often the row repeats."""
         lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
-        length, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        usable = _usable(vectors).where(F.size("embedding") == length)
+        length, _ = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+        usable = materialize(_usable(vectors).where(F.size("embedding") == length).distinct())
+        n_rows = usable.count()
         sample = _sample(usable, n_rows, options.max_sample).toArrow()["embedding"]
         n_pivots = min(options.max_pivots, 8 * math.isqrt(n_rows) + 1)
         pivots = fit_pivots(unit_vectors(sample) if len(sample) else np.eye(1, length), n_pivots)
@@ -144,7 +145,7 @@ class PermutationIndex:
             effort = greater
 
     def _comparable(self, queries: DataFrame) -> DataFrame:
-        return _usable(queries).where(F.size("embedding") == self.pivots.shape[1])
+        return _usable(queries).where(F.size("embedding") == self.pivots.shape[1]).distinct()
 
     def _n_slices(self, rows_by_shelf: np.ndarray) -> Column:
         counts = np.maximum(np.rint(rows_by_shelf / self.options.tile_rows), 1)
@@ -191,7 +192,7 @@ def _histogram(rows: DataFrame, numbers: str, length: int) -> np.ndarray:
 
 def _tiled(rows: DataFrame, grid: dict[str, Column], own: str, other: str) -> GroupedData:
     """Deal rows over one axis of their shelf's grid, and repeat them along the other."""
-    dealt = rows.withColumn(own, F.pmod(F.hash("vec_id"), grid[own]))
+    dealt = rows.withColumn(own, F.pmod(F.hash("vec_id", "embedding"), grid[own]))
     repeated = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), grid[other] - 1)))
     return repeated.groupBy("shelf", *grid)
 

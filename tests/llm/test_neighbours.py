@@ -62,6 +62,15 @@ def test_unusable_vectors_take_no_part(spark):
     assert_rows(found, [(0, 1, 1, 0.6), (0, 2, 2, -1.0)])
 
 
+def test_the_repeats_of_a_row_do_not_crowd_out_other_neighbours(spark):
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(12, 8)).tolist()))
+    vectors = table(spark, rows + rows[:1] * 200)
+    index = PermutationIndex.build(vectors, IndexOptions(files_per_vector=1))
+    found = index.search(vectors.where("vec_id = 0"), 5, Effort(1))
+    assert sorted(row.rank for row in found.collect()) == [1, 2, 3, 4, 5]
+    assert index.entries.count() == len(rows)
+
+
 def test_a_lone_vector_has_no_neighbours(spark):
     vectors = table(spark, [(0, [1.0])])
     assert nearest_neighbours(vectors, vectors, 5).isEmpty()
