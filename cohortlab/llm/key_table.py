@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.documents import only_rows, row_key, text_bytes, without_rows
+from cohortlab.llm.key_codec import pack, pack_sorted, unpack, unpack_sorted
 from cohortlab.llm.memory import release_freed_memory
 from cohortlab.llm.words import sliced
 from cohortlab.sources.scratch import materialize
@@ -71,7 +72,8 @@ class KeyTable:
 
         def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for gathered in _gather(parse(batch["text"]).keys for batch in sliced(batches)):
-                yield _to_shards(n_shards, 0, *np.unique(gathered, return_counts=True))
+                keys, counts = np.unique(gathered, return_counts=True)
+                yield _to_shards(n_shards, 0, keys, counts - 1)
 
         def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = (arrays.as_py() for batch in batches for arrays in batch["arrays"])
@@ -142,7 +144,8 @@ class KeyTable:
                     if block is None:
                         current, arrays = shard, _as_arrays(data)
                     elif shard == current:
-                        answers.append((shard, block, [_pack(probe(arrays, _unpack(data[0])))]))
+                        values = probe(arrays, unpack_sorted(data[0]))
+                        answers.append((shard, block, [pack(values)]))
                 yield _messages(answers)
 
         def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -151,7 +154,7 @@ class KeyTable:
             keys, which = np.unique(parsed.keys, return_inverse=True)
             values, parts = np.zeros_like(keys), dict(_shard_ranges(n_shards, keys))
             for shard, (data,) in zip(answers["shard"].to_pylist(), answers["arrays"].to_pylist()):
-                values[parts[shard]] = _unpack(data)
+                values[parts[shard]] = unpack(data)
             return pa.table(finish(batch, parsed, values[which]))
 
         blocks = deal_into_blocks(docs, _block_bytes(docs))
@@ -214,9 +217,10 @@ def _gather(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
 
 
 def _total(parts: Iterable[Sequence[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """The sum of packed tallies, which are read a few at a time."""
+    """The sum of packed tallies of keys and their repeats, which are read a few at a time."""
     keys, counts = np.empty((2, 0), np.uint64)
-    for gathered in _gather(np.stack([_unpack(data) for data in part]) for part in parts):
+    tallies = (np.stack([unpack_sorted(some), unpack(repeats) + 1]) for some, repeats in parts)
+    for gathered in _gather(tallies):
         keys, counts = _merged(keys, counts, *_add_up(*gathered))
     return keys, counts
 
@@ -249,7 +253,7 @@ def _shard_ranges(n_shards: int, keys: np.ndarray) -> list[tuple[int, slice]]:
 
 def _to_shards(n_shards: int, block: int, keys: np.ndarray, *more: np.ndarray) -> pa.RecordBatch:
     return _messages(
-        (shard, block, [_pack(array[part]) for array in (keys, *more)])
+        (shard, block, [pack_sorted(keys[part]), *(pack(array[part]) for array in more)])
         for shard, part in _shard_ranges(n_shards, keys)
     )
 
@@ -259,17 +263,5 @@ def _messages(rows: Iterable[tuple[int, int, list[bytes]]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(list(rows), pa.struct(fields)))
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """A width, then all first bytes, all second bytes and so on, so similar numbers compress."""
-    width = np.min_scalar_type(numbers.max()).itemsize
-    planes = numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
-    return bytes([width]) + planes.copy().tobytes()
-
-
-def _unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
-    return planes.T.copy().view(f"<u{data[0]}").ravel().astype(np.uint64, copy=False)
-
-
 def _as_arrays(buffers: Iterable[bytes]) -> list[np.ndarray]:
     return [np.frombuffer(data, np.uint64) for data in buffers]

@@ -17,6 +17,9 @@ from cohortlab.llm.words import Ragged, hash_runs, hash_words, ranges
 
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 _UNIGRAM_BIT = np.uint64(1)
+# Longer n-grams are only ever put to the filter, so 48 bits tell them apart well enough: even among
+# 10 ** 12 of them, a collision is rarer than the filter's own false positives.
+_FINGERPRINT_BITS = np.uint64(2**64 - 2**16)
 
 
 class NGrams(NamedTuple):
@@ -47,7 +50,7 @@ class ModelOptions:
         ends = ranges(padded.offsets[:-1] + self.order - 1, n_tokens)
         keys = np.stack([hash_runs(padded.values, n + 1)[ends - n] for n in range(self.order)])
         keys[0] |= _UNIGRAM_BIT
-        keys[1:] &= ~_UNIGRAM_BIT
+        keys[1:] &= _FINGERPRINT_BITS
         return NGrams(keys.ravel(), n_tokens)
 
     def summarize(self, keys: np.ndarray, counts: np.ndarray) -> Shard:
@@ -80,7 +83,7 @@ class LanguageModel:
     """The n-grams of a corpus with ``n_tokens`` tokens, ``n_distinct`` of them different.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token per
-    text. They are told apart by a 63-bit hash.
+    text. They are told apart by a 63-bit hash, and longer n-grams by a 48-bit one.
     """
 
     options: ModelOptions

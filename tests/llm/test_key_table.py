@@ -3,9 +3,13 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from cohortlab.llm.documents import id_and_text
+from cohortlab.llm.key_codec import pack, pack_sorted, unpack, unpack_sorted
 from cohortlab.llm.key_table import deal_into_blocks
 from tests.llm.corpus import documents, prose
 
@@ -19,3 +23,10 @@ def test_the_repeats_of_a_row_are_spread_over_blocks(spark, hot):
     assert Counter(row[:2] for row in dealt) == Counter(rows)
     assert max(Counter(row.block for row in dealt).values()) < 250
     assert Counter(blocks.collect()) == Counter(dealt)
+
+
+@given(st.lists(st.integers(0, 2**64 - 1)))
+def test_packed_numbers_come_back_unchanged(numbers):
+    ascending = sorted(numbers)
+    assert unpack(pack(np.array(numbers, np.uint64))).tolist() == numbers
+    assert unpack_sorted(pack_sorted(np.array(ascending, np.uint64))).tolist() == ascending
