@@ -13,6 +13,7 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ DEFAULT_TABLE_BYTES = 192 * 2**20
 DEFAULT_SHARD_TEXT_BYTES = 16 * 2**20
 _BLOCKS_PER_SHARD = 8
 _ROW_BYTES = 32
+_BUNDLE_BYTES = 8 * 2**20
 _KEYS_PER_SORT = 1_500_000
 _MESSAGES = "shard bigint, block bigint, arrays array<binary>"
 
@@ -110,20 +112,19 @@ class KeyTable:
 
     def _consult_in_place(self, docs: DataFrame, finish: Finish, schema: str) -> DataFrame:
         n_shards, parse, probe = self.n_shards, self.parse, self.probe
-        stored = self.shards.select("shard", "arrays").toLocalIterator()
-        context = docs.sparkSession.sparkContext
-        shared = context.broadcast({shard: _as_arrays(arrays) for shard, arrays in stored})
+        bundles = list(broadcast_in_bundles(self.shards))
         release_freed_memory()
         block_bytes = _block_bytes(docs)
 
         def consult_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shards = {shard: arrays for bundle in bundles for shard, arrays in bundle.value}
             for batch in sliced(batches, block_bytes):
                 parsed = parse(batch["text"])
                 keys, which = np.unique(parsed.keys, return_inverse=True)
                 values = np.zeros_like(keys)
                 for shard, part in _shard_ranges(n_shards, keys):
-                    if shard in shared.value:
-                        values[part] = probe(shared.value[shard], keys[part])
+                    if shard in shards:
+                        values[part] = probe(shards[shard], keys[part])
                 yield finish(batch, parsed, values[which])
 
         return docs.mapInArrow(consult_partition, schema)
@@ -174,6 +175,19 @@ def stored_counts(arrays: Sequence[np.ndarray], wanted: np.ndarray) -> np.ndarra
     return counts[places] * (keys[places] == wanted)
 
 
+def broadcast_in_bundles(shards: DataFrame, size: int = _BUNDLE_BYTES) -> Iterator[Broadcast]:
+    """Lists of ``(shard, arrays)`` with about ``size`` bytes, of which one is held at a time."""
+    context, bundle, held = shards.sparkSession.sparkContext, [], 0
+    for row in shards.where("n_bytes > 0").toLocalIterator():
+        bundle.append((row.shard, _as_arrays(row.arrays)))
+        held += row.n_bytes
+        if held >= size:
+            yield context.broadcast(bundle)
+            bundle, held = [], 0
+    if bundle:
+        yield context.broadcast(bundle)
+
+
 def deal_into_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     """``docs`` with a ``block`` of about that size, which is the same whenever a row is read.
 

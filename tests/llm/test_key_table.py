@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from cohortlab.llm.documents import id_and_text
 from cohortlab.llm.key_codec import pack, pack_sorted, unpack, unpack_sorted
-from cohortlab.llm.key_table import deal_into_blocks
+from cohortlab.llm.key_table import broadcast_in_bundles, deal_into_blocks
 from tests.llm.corpus import documents, prose
 
 
@@ -30,3 +30,13 @@ def test_packed_numbers_come_back_unchanged(numbers):
     ascending = sorted(numbers)
     assert unpack(pack(np.array(numbers, np.uint64))).tolist() == numbers
     assert unpack_sorted(pack_sorted(np.array(ascending, np.uint64))).tolist() == ascending
+
+
+def test_bundles_hold_every_shard_once(spark):
+    shards = spark.range(7).selectExpr(
+        "id as shard", "array(rpad(binary(char(id)), 8, x'00')) as arrays", "8L as n_bytes"
+    )
+    bundles = [bundle.value for bundle in broadcast_in_bundles(shards, size=24)]
+    assert list(map(len, bundles)) == [3, 3, 1]
+    held = {shard: array.tolist() for bundle in bundles for shard, (array,) in bundle}
+    assert held == {shard: [shard] for shard in range(7)}
