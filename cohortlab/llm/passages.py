@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from cohortlab.llm.words import AT_PUNCTUATION, Ragged, hash_words, ranges
+from cohortlab.llm.words import AT_PUNCTUATION, Ragged, hash_runs, hash_words, ranges
 
 PASSAGE_WORDS = 32
 MARGIN_WORDS = 16
@@ -51,6 +51,18 @@ class Passages:
         """How many words of its text come before each passage."""
         return self.starts - self.words.offsets[self.owners] - MARGIN_WORDS
 
+    def split(self, most: int) -> list[Passages]:
+        """All passages, in order, in even groups of at most ``most``."""
+        n_groups = -(-len(self.starts) // most)
+        groups = np.array_split(np.arange(len(self.starts)), n_groups) if n_groups else []
+        return [Passages(self.words, self.starts[group], self.owners[group]) for group in groups]
+
+    def tiling(self) -> Passages:
+        """Only the passages that lie end to end, and each text's first and last."""
+        edges = np.diff(self.owners, prepend=-1, append=-1) != 0
+        keep = (self.positions % PASSAGE_WORDS == 0) | edges[:-1] | edges[1:]
+        return Passages(self.words, self.starts[keep], self.owners[keep])
+
     def terms(self) -> np.ndarray:
         """One row of terms per passage."""
         return sliding_window_view(terms_of(self.words.values), PASSAGE_WORDS)[self.starts]
@@ -68,6 +80,34 @@ class Passages:
         return len(phrase) > 0 and phrase.tobytes() in around.tobytes()
 
 
+class RunIndex:
+    """Which of some ``pieces`` hold each run of ``width`` words."""
+
+    def __init__(self, pieces: Passages, width: int):
+        places = pieces.starts[:, None] + np.arange(PASSAGE_WORDS - width + 1)
+        unpadded = pieces.words.values[places + width - 1] != 0
+        runs = hash_runs(pieces.words.values, width)[places[unpadded]]
+        self._width = width
+        self._runs, run = np.unique(runs, return_inverse=True)
+        holders = np.zeros((len(self._runs), len(places)), bool)
+        holders[run, np.nonzero(unpadded)[0]] = True
+        self._holders = np.packbits(holders, axis=1)
+        self._maybe_held = np.zeros(N_TERMS, bool)
+        self._maybe_held[terms_of(runs)] = True
+
+    def shared(self, passages: Passages) -> np.ndarray:
+        """A row of packed bits per passage, set for each piece with which it shares a run."""
+        runs = hash_runs(passages.words.values, self._width)
+        places = np.flatnonzero(self._maybe_held[terms_of(runs)])
+        run = np.searchsorted(self._runs[:-1], runs[places])
+        held = self._runs[run] == runs[places]
+        first = np.searchsorted(passages.starts, places[held] + self._width - PASSAGE_WORDS)
+        counts = np.searchsorted(passages.starts, places[held], "right") - first
+        shared = np.zeros((len(passages.starts), self._holders.shape[1]), np.uint8)
+        np.bitwise_or.at(shared, ranges(first, counts), self._holders[np.repeat(run[held], counts)])
+        return shared
+
+
 def common_subsequence(first: np.ndarray, weights: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Row by row, the greatest total weight of words of ``first`` that ``second`` has in order.
 
