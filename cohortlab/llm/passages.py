@@ -16,12 +16,25 @@ MARGIN_WORDS = 16
 N_TERMS = 2**18
 _PADDING = PASSAGE_WORDS + MARGIN_WORDS
 
+# A character of a script that is written without spaces, or one of the kana length marks.
+UNSPACED = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+    r"\p{Tibetan}\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}\p{Javanese}\p{Balinese}"
+    r"\p{Buginese}\x{30FC}\x{FF70}]"
+)
+
 
 def plain_words(texts: pa.Array) -> Ragged:
     """The words of each text, without case or ASCII punctuation."""
     return hash_words(pc.utf8_lower(texts), AT_PUNCTUATION)
 
 
+def fine_words(texts: pa.Array) -> Ragged:
+    """``plain_words``, also split at all other punctuation and around ``UNSPACED`` characters."""
+    spaced = pc.replace_substring_regex(texts, r"[^\P{P}[:ascii:]]|[^\P{Z} ]", " ")
+    return plain_words(pc.replace_substring_regex(spaced, UNSPACED, r" \0 "))
+
+
 def terms_of(words: np.ndarray) -> np.ndarray:
     """Word hashes folded into ``N_TERMS`` terms, of which 0 stands for padding."""
     return (words & np.uint64(N_TERMS - 1)).astype(np.int32)
