@@ -61,14 +61,19 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_mixed", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
 )
 
-# Strings that look random but are harmless: UUIDs, numbers, integrity hashes, placeholders,
-# alphabets, and names or paths made of words.
+# Strings that look random but are harmless: UUIDs, numbers, integrity hashes, sample keys that
+# end in EXAMPLE, placeholders, alphabets, and names or paths made of words. A pattern spares only
+# the characters that it matches.
 ALLOW_LIST = (
     r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}",
     r"^[0-9+/_-]+$",
-    r"^sha(?:1|256|384|512)-",
-    r"(?i:example|placeholder|changeme|redacted)",
-    r"(?i:abcdefghij|0123456789)",
+    r"^sha1-(?:\p{XDigit}{40}|[\w+/-]{1,27})",
+    r"^sha256-(?:\p{XDigit}{64}|[\w+/-]{1,43})",
+    r"^sha384-(?:\p{XDigit}{96}|[\w+/-]{1,64})",
+    r"^sha512-(?:\p{XDigit}{128}|[\w+/-]{1,86})",
+    r"(?<!\p{Alnum})\p{Alnum}*EXAMPLE(?:KEY)?(?!\p{Alnum})",
+    r"(?i:example|placeholder|changeme|redacted)(?:s(?!\p{Alnum}))?",
+    r"(?i:abcdefghij(?:klmnopqrstuvwxyz)?|0123456789)",
     r"^(?:[A-Z]?[a-z]{2,}+[0-9]{0,4}+|[A-Z]{2,}+|[/_+-][a-z]?[0-9]{1,4}+|[/_+-])++$",
 )
 
@@ -78,7 +83,7 @@ _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """Known shapes, and entropy tests for the ``candidates`` that match nothing on the allow-list.
+    """Known shapes, and entropy tests for all that the allow-list leaves of the ``candidates``.
 
     The allow-list never suppresses a known shape.
     """
@@ -96,8 +101,7 @@ class SecretScanner:
         """
         whole = F.coalesce(text, F.lit(""))
         shaped = [_shape_spans(whole, shape, rule) for rule, shape in enumerate(self.shapes)]
-        allowed = "|".join(f"(?:{pattern})" for pattern in self.allow_list) or "(?!)"
-        suspects = F.filter(_locate(whole, self.candidates), lambda at: ~at["value"].rlike(allowed))
+        suspects = self._suspects(whole)
         random = F.flatten(F.transform(suspects, lambda suspect: self._entropy_spans(suspect)))
         return F.sort_array(F.concat(*shaped, random))
 
@@ -111,6 +115,17 @@ class SecretScanner:
 
         return let(self.spans(original), rewrite)
 
+    def _suspects(self, text: Column) -> Column:
+        """The ``(start, value)`` of each stretch of a candidate that is not allow-listed."""
+        allowed = "|".join(f"(?:{pattern})" for pattern in self.allow_list) or "(?!)"
+
+        def unlisted(stretches: Column) -> Column:
+            return F.filter(stretches, lambda at: ~at["value"].rlike(f"^(?:{allowed})$"))
+
+        candidates = unlisted(_locate(text, self.candidates))
+        rests = F.transform(candidates, lambda at: _between(at["value"], allowed, at["start"]))
+        return unlisted(F.flatten(rests))
+
     def _entropy_spans(self, suspect: Column) -> Column:
         def of_class(rule: int, chars: CharacterClass) -> Column:
             runs = _locate(suspect["value"], chars.pattern, suspect["start"])
@@ -200,6 +215,16 @@ def _locate(text: Column, pattern: str, origin: Column | int = 0) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), place)
 
 
+def _between(text: Column, pattern: str, origin: Column) -> Column:
+    """The ``(start, value)`` of what lies before, between and after the matches."""
+    starts = F.concat(F.array(origin), _locate(text, pattern, origin)["end"])
+    return F.zip_with(
+        starts,
+        F.split(text, pattern),
+        lambda start, value: F.struct(start.alias("start"), value.alias("value")),
+    )
+
+
 def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running fold of a non-empty array, by doubling; appending to an array is quadratic."""
 

@@ -103,6 +103,21 @@ def test_the_allow_list_spares_harmless_strings_but_no_known_shape(spark):
     assert [len(spans) for spans in found] == [0] * 6 + [1]
 
 
+def test_the_allow_list_spares_only_its_own_part_of_a_run(spark):
+    uuid, digest = "1e9f4c2a-7b3d-4e85-a60f-9d2c8b71e354", (RANDOM_KEY * 2)[:43]
+    harmless = f"examples/quick_brown/FoxJumpsOverLazyDog2/{uuid}"
+    expected = {
+        f"🙂 hooks/{uuid}/{RANDOM_KEY} b": f"🙂 hooks/{uuid}# b",
+        f"example_prod_{RANDOM_KEY}": "example#",
+        f"EXAMPLE{RANDOM_KEY}": "EXAMPLE#",
+        f"{RANDOM_KEY}_EXAMPLE": "#EXAMPLE",
+        f"{RANDOM_KEY}0123456789{RANDOM_KEY}changeme": "#0123456789#changeme",
+        f"sha256-{digest}/{RANDOM_KEY}": f"sha256-{digest}#",
+        harmless: harmless,
+    }
+    assert evaluate(spark, expected, SecretScanner().redact(marker="#")) == list(expected.values())
+
+
 def test_redaction_blanks_out_exactly_the_spans(spark):
     scanner, texts = SecretScanner(), tangled_texts()
     results = evaluate(spark, texts, F.struct(scanner.spans(), scanner.redact(marker="#")))
