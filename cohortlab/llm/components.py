@@ -38,9 +38,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     while True:
         stored = materialize(edges.toDF("node", "root"))
-        n_tasks = stored.count() // limit + 1
-        stars = materialize(stored.coalesce(n_tasks).mapInArrow(contract, _STARS))
-        if n_tasks == 1 or _are_disjoint(stars):
+        stars = materialize(stored.mapInArrow(contract, _STARS))
+        if _are_disjoint(stars):
             return stars
         edges = _move_to_smallest(stars)
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortlab.llm import jaccard_join, parity_sketch
+from cohortlab.llm import components, jaccard_join, parity_sketch
 from cohortlab.llm.components import connected_components
 from cohortlab.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from cohortlab.llm.parity_sketch import Similarity, narrow_sketches
@@ -138,3 +138,18 @@ def test_components_of_more_edges_than_a_task_holds(spark):
         found = connected_components(small_table(spark, pairs, "a bigint, b bigint").repartition(8))
     roots = enumerate(smallest_reachable(400, pairs))
     assert_rows(found, [(node, root) for node, root in roots if node != root])
+
+
+def test_a_small_graph_is_not_gathered_in_one_task(spark, monkeypatch):
+    moves, move = [], components._move_to_smallest
+
+    def counted(stars):
+        moves.append(stars)
+        return move(stars)
+
+    monkeypatch.setattr(components, "_move_to_smallest", counted)
+    chain = small_table(spark, list(pairwise(range(40))), "a bigint, b bigint").repartition(4, "a")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2**20}):
+        found = connected_components(chain)
+    assert_rows(found, [(node, 0) for node in range(1, 40)])
+    assert moves
