@@ -5,12 +5,14 @@ from __future__ import annotations
 import codecs
 import re
 import sys
+from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators.joins import lookup
@@ -34,14 +36,14 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     comes from the scan itself, so files are read in parallel splits and never sorted.
 
     Spark drops a U+FEFF from the start of a file. The mark makes a line malformed, and that should
-    not depend on where the log was rotated, so tasks look for it and it is put back.
+    not depend on where the log was rotated, so the task that reads the line puts it back.
     """
     scan, files = spark.read.text(path), _describe_files(spark, path)
     buckets = [row[0] for row in files.where("is_marked").select("bucket").distinct().collect()]
     if buckets:
         # Spark applies this filter to the list of files, so each is still read only once.
         suspect = F.expr(f"{_NAME_BUCKET} in ({', '.join(map(str, buckets))})")
-        restored = _with_marks(_located_lines(scan.where(suspect), files))
+        restored = _lines_with_marks(scan.where(suspect), files)
         lines = _located_lines(scan.where(~suspect), files).unionByName(restored)
     else:
         lines = _located_lines(scan, files)
@@ -82,18 +84,38 @@ def _arrow_location(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
 
 
-def _located_lines(scan: DataFrame, files: DataFrame) -> DataFrame:
-    lines = scan.selectExpr(
-        "_metadata.file_path as log_file",
-        "_metadata.file_block_start as split_start",
-        f"{_ROW_IN_TASK} as row_no",
-        "value as line",
+def _located_lines(scan: DataFrame, files: DataFrame, *more: Column) -> DataFrame:
+    lines = scan.select(
+        F.col("_metadata.file_path").alias("log_file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.expr(_ROW_IN_TASK).alias("row_no"),
+        F.col("value").alias("line"),
+        *more,
     )
     return lookup(lines, files, ["log_file"], "inner", row_id=["split_start", "row_no"])
 
 
-def _with_marks(lines: DataFrame) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("file_no", "split_start").orderBy("row_no"))
-    lost_mark = F.col("is_marked") & (F.col("split_start") == 0) & (place == 1)
+def _lines_with_marks(scan: DataFrame, files: DataFrame) -> DataFrame:
+    lines = _located_lines(scan, files, _opens_split().alias("opens_split"))
+    lost_mark = F.expr("is_marked and split_start = 0 and opens_split")
     restored = F.when(lost_mark, F.concat(F.lit("\ufeff"), "line")).otherwise(F.col("line"))
-    return lines.withColumn("line", restored)
+    return lines.withColumn("line", restored).drop("opens_split")
+
+
+def _opens_split() -> Column:
+    """Whether a row of a scan is the first of its split.
+
+    A task reads one split after another, so this is where the split changes from one row to the
+    next. Only a number per row goes to Python, and nothing is sorted or shuffled.
+    """
+
+    @F.arrow_udf("boolean")
+    def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = None
+        for splits in map(np.asarray, batches):
+            yield pa.array(np.append(splits[0] != previous, splits[1:] != splits[:-1]))
+            previous = splits[-1]
+
+    # Spark moves no filter below a non-deterministic function, which so sees every row.
+    split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
+    return differs_from_previous.asNondeterministic()(split)

@@ -45,6 +45,25 @@ def test_a_byte_order_mark_stays_on_a_first_line(spark, tmp_path):
     assert lines_in_order(spark, tmp_path) == expected
 
 
+def test_marks_return_to_first_lines_alone_however_files_are_split(spark, tmp_path):
+    sizes = [1, 7, 900, 14, 1, 1, 2] * 3
+    files = [["\ufeffsame" if n % 4 else "same", *["same"] * size] for n, size in enumerate(sizes)]
+    for number, lines in enumerate(files):
+        (tmp_path / f"{number:02}.log").write_text("\n".join(lines), encoding="utf-8")
+    (tmp_path / "z.log.gz").write_bytes(gzip.compress("\ufeff\nsame".encode()))
+    expected = [*sum(files, []), "\ufeff", "same"]
+    limits = {
+        "spark.sql.files.maxPartitionBytes": 1000,
+        "spark.sql.files.openCostInBytes": 10,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 8,
+    }
+    with settings(spark, limits):
+        assert lines_in_order(spark, tmp_path) == expected
+        kept = read_log_files(spark, str(tmp_path)).where("seq % 2 = 1 and line = 'same'")
+        every = read_log_files(spark, str(tmp_path)).collect()
+        assert_rows(kept, [row for row in every if int(row.seq) % 2 and row.line == "same"])
+
+
 def test_marks_are_found_in_a_store_that_only_spark_can_open(spark, tmp_path):
     (tmp_path / "a.log").write_text("\ufeffone\ntwo\n", encoding="utf-8")
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.logs.link./in", tmp_path.as_uri())
