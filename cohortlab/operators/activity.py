@@ -6,6 +6,7 @@ what :func:`parse_events` makes of them. Dates and times stay text, so impossibl
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.barrier import computed_once
 from cohortlab.functions.log_format import (
+    FIELD_PATTERNS,
     LOGIN,
     LOGOUT,
     REJECT_PREFIX,
@@ -45,27 +47,32 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
 
 def parse_events(lines: DataFrame) -> DataFrame:
     """The well-formed lines as ``seq`` and five text fields; repeats are kept."""
-    return _accepted(_with_entry(lines))
+    accepted = _with_entry(lines).where("entry is not null")
+    return accepted.select("seq", *entry_fields(F.col("entry")))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The malformed lines, stripped but whole, each with its reason."""
-    return _rejected(_with_entry(lines))
+    return _with_reason(_with_entry(lines).where("entry is null"))
 
 
-def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """:func:`parse_events` and :func:`rejected_lines`, from one stored check of every line."""
-    malformed = F.when(F.col("entry").isNull(), F.col("line"))
-    checked = materialize(_with_entry(lines).withColumn("line", malformed))
-    return _accepted(checked), _rejected(checked)
+def split_lines(
+    lines: DataFrame, fields: Collection[str] = tuple(FIELD_PATTERNS)
+) -> tuple[DataFrame, DataFrame]:
+    """The ``fields`` of :func:`parse_events`, and :func:`rejected_lines`, from one read of the log.
 
-
-def _accepted(checked: DataFrame) -> DataFrame:
-    return checked.where("entry is not null").select("seq", *entry_fields(F.col("entry")))
+    Each task stores what it has checked without a shuffle. Events and rejects fill different
+    columns, so neither side reads the other's, and repetitive fields take little room.
+    """
+    checked, is_event = _with_entry(lines), F.col("entry").isNotNull()
+    rejected = (F.when(~is_event, F.col(name)).alias(name) for name in ("log_file", "line"))
+    both = checked.select("seq", is_event.alias("is_event"), *rejected, *entry_fields(checked.entry))
+    stored = materialize(both.select("seq", "is_event", "log_file", "line", *fields))
+    events, rejects = stored.where("is_event"), stored.where("not is_event")
+    return events.select("seq", *fields), _with_reason(rejects)
 
 
-def _rejected(checked: DataFrame) -> DataFrame:
-    malformed = checked.where("entry is null")
+def _with_reason(malformed: DataFrame) -> DataFrame:
     rejects = malformed.select("seq", "log_file", stripped(F.col("line")).alias("line"))
     return rejects.withColumn("reason", F.concat(F.lit(REJECT_PREFIX), "line"))
 
@@ -75,15 +82,6 @@ def activity_counts() -> list[Column]:
     return [F.expr(f"count_if(activity = '{kind}') as {name}") for name, kind in COUNTS.items()]
 
 
-def _tallies() -> list[Column]:
-    return [
-        *activity_counts(),
-        F.expr("min(seq) as first_seq"),
-        F.expr("max(seq) as last_seq"),
-        F.expr(f"min(if({_IS_SESSION_EVENT}, seq, null)) as first_session_seq"),
-    ]
-
-
 def merge_student_totals(partial_totals: DataFrame) -> DataFrame:
     """Combine totals over disjoint sets of events; the name that came first is kept."""
     return partial_totals.groupBy("student_id").agg(
@@ -101,7 +99,13 @@ def student_totals(events: DataFrame) -> DataFrame:
     Grouping by name first keeps the pass over the events a hash aggregate of numbers; choosing a
     name there would make Spark sort them.
     """
-    return merge_student_totals(events.groupBy("student_id", "student_name").agg(*_tallies()))
+    by_name = events.groupBy("student_id", "student_name").agg(
+        *activity_counts(),
+        F.expr("min(seq) as first_seq"),
+        F.expr("max(seq) as last_seq"),
+        F.expr(f"min(if({_IS_SESSION_EVENT}, seq, null)) as first_session_seq"),
+    )
+    return merge_student_totals(by_name)
 
 
 def student_directory(events: DataFrame) -> DataFrame:
@@ -137,18 +141,9 @@ class LogDigest(NamedTuple):
 
 
 def digest_log(lines: DataFrame) -> LogDigest:
-    """Everything the activity report needs. One pass counts; the rejects are never shuffled."""
-    by_student, by_day = ["student_id", "student_name"], ["log_date", "activity"]
-    tallies = materialize(
-        parse_events(lines)
-        .groupingSets([by_student, by_day], *by_student, *by_day)
-        .agg(F.count("*").alias("n_events"), *_tallies())
-    )
-    return LogDigest(
-        students=merge_student_totals(tallies.where("student_id is not null")),
-        days=tallies.where("log_date is not null").select(*by_day, "n_events", "first_seq"),
-        rejects=rejected_lines(lines),
-    )
+    """Everything the activity report needs, from one read of the log; no reject is shuffled."""
+    events, rejects = split_lines(lines, ["student_id", "student_name", "activity", "log_date"])
+    return LogDigest(student_totals(events), daily_activity(events), rejects)
 
 
 def activity_history(events: DataFrame) -> DataFrame:

@@ -7,10 +7,12 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from cohortlab.jobs.activity import report_activity
 from cohortlab.operators.activity import digest_log
 from cohortlab.operators.joins import BROADCAST_LIMIT_SETTING
 from cohortlab.operators.naive_bayes import NaiveBayes
 from cohortlab.plans import activity, components, scorecards, text, trees
+from cohortlab.sources.log_files import read_log_files
 from cohortlab.sources.tables import load_table
 from cohortlab.streaming.activity import LogIngest
 from tests.support import frame, physical_plan, settings
@@ -77,6 +79,23 @@ def test_rejected_lines_are_not_shuffled_for_the_report(spark, sample_dir, writt
     assert not re.search(r"Exchange .*line#", "".join(written_plans))
 
 
+def test_the_report_job_reads_and_matches_its_log_once(spark, tmp_path, written_plans):
+    (tmp_path / "in.log").write_text("S1 | Ola | LOGIN | 2025-01-01 | 10:00\nnot a log line\n")
+    report_activity(spark, str(tmp_path / "in.log"), str(tmp_path / "out"))
+    (check,) = (plan for plan in written_plans if re.search("FileScan text|regexp_replace", plan))
+    assert check.count("FileScan text") == check.count("regexp_replace") == 1
+    with_text = [plan for plan in written_plans if re.search(r"\bline#", plan)]
+    assert len(with_text) == 2
+    assert not re.search(r"\bExchange ", "".join(with_text))
+
+
+def test_files_that_all_open_with_a_mark_are_neither_shuffled_nor_sorted(spark, tmp_path):
+    for number in range(20):
+        (tmp_path / f"{number}.log").write_text("\ufeffone\ntwo\n", encoding="utf-8")
+    plan = physical_plan(read_log_files(spark, str(tmp_path)))
+    assert not re.search(r"\bExchange |Sort |Window", plan)
+
+
 def test_fitting_explodes_texts_into_tokens_and_no_further(spark, written_plans):
     NaiveBayes.fit(frame(spark, "messages", [(key, "aa bb", str(key)) for key in range(40)]))
     assert "".join(written_plans).count("Generate ") == 1
