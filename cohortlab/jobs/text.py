@@ -18,16 +18,27 @@ SPAM, NOT_SPAM = "Spam", "Not Spam"
 
 
 def train_spam_filter(
-    spark: SparkSession, messages: str, model: str, alpha: float = 1.0, numbers_per_class: int = 0
+    spark: SparkSession,
+    messages: str,
+    model: str,
+    alpha: float = 1.0,
+    numbers_per_class: int = 0,
+    commonest_terms: int = 0,
 ) -> TextModel:
     """Fit the spam filter on the labelled messages and store it for later scoring.
 
-    With ``numbers_per_class`` above 0 the stored filter has at most that size, however large the
-    vocabulary is.
+    Either of two options fixes the filter's size, however large the vocabulary is: it keeps only
+    that many ``commonest_terms``, or it folds rare terms into at most ``numbers_per_class``.
     """
+    if numbers_per_class and commonest_terms:
+        raise ValueError("give numbers_per_class or commonest_terms, not both")
     labelled = read_table(spark, messages, "messages").where("label is not null")
     fitted = NaiveBayes.fit(labelled, alpha=alpha)
-    (CompactModel.of(fitted, numbers_per_class) if numbers_per_class else fitted).save(model)
+    if numbers_per_class:
+        fitted = CompactModel.of(fitted, numbers_per_class)
+    elif commonest_terms:
+        fitted = CompactModel.of_commonest(fitted, commonest_terms)
+    fitted.save(model)
     return load_text_model(spark, model)
 
 

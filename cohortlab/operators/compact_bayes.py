@@ -43,12 +43,7 @@ class CompactModel(TextModel):
         """
         room = max(0, numbers_per_class - _LABEL_AND_PRIOR)
         n_buckets = room // _NUMBERS_PER_BUCKET if model.vocabulary_size > room else 0
-        weighed = model.terms.withColumn("logs", computed_once(model.log_likelihoods())).selectExpr(
-            "term",
-            "transform(slice(logs, 2, size(logs)), log -> log - logs[0]) as weights",
-            f"{TERM_TOTAL} as frequency",
-            f"{TERM_TOTAL} * (array_max(logs) - array_min(logs)) as sway",
-        )
+        weighed = _weighed_terms(model)
         ranked = weighed.orderBy(F.desc("sway"), "term")
         kept = materialize(ranked.limit(room - n_buckets).select("term", "weights"))
         bucket_weights = [[0.0] * n_buckets for _ in model.classes.labels[1:]]
@@ -57,6 +52,16 @@ class CompactModel(TextModel):
                 bucket_weights[slot][bucket] = weight
         return cls(model.classes, model.log_priors(), kept, bucket_weights)
 
+    @classmethod
+    def of_commonest(cls, model: NaiveBayes, n_terms: int) -> CompactModel:
+        """Keep the most frequent terms, the first in code point order among equals, and no others.
+
+        The weights stay those of ``model``, so a decision changes only where rare terms made it.
+        """
+        ranked = _weighed_terms(model).orderBy(F.desc("frequency"), "term")
+        kept = materialize(ranked.limit(n_terms).select("term", "weights"))
+        return cls(model.classes, model.log_priors(), kept, [[] for _ in model.classes.labels[1:]])
+
     def save(self, path: str) -> None:
         """Write the model as the tables ``terms`` and ``classes`` under ``path``."""
         schema = f"label {self.classes.label_type}, log_prior double, buckets array<double>"
@@ -93,6 +98,15 @@ def load_text_model(spark: SparkSession, path: str) -> TextModel:
     return (CompactModel if "buckets" in totals.columns else NaiveBayes).load(spark, path)
 
 
+def _weighed_terms(model: NaiveBayes) -> DataFrame:
+    return model.terms.withColumn("logs", computed_once(model.log_likelihoods())).selectExpr(
+        "term",
+        "transform(slice(logs, 2, size(logs)), log -> log - logs[0]) as weights",
+        f"{TERM_TOTAL} as frequency",
+        f"{TERM_TOTAL} * (array_max(logs) - array_min(logs)) as sway",
+    )
+
+
 def _bucket(n_buckets: int) -> Column:
     return F.pmod(F.xxhash64("term"), F.lit(n_buckets))
 

@@ -15,7 +15,7 @@ from cohortlab.sources.tables import load_table, table_path
 
 SMOOTHING_GRID = (0.01, 0.1, 0.5, 1.0, 2.0)
 THRESHOLD_PERCENTS = range(5, 100, 5)
-COMPACT_NUMBERS_PER_CLASS = 16_384
+COMPACT_TERMS = 16_000
 
 
 def _messages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -74,7 +74,7 @@ def compact_spam_detection(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         table_path(data_dir, "messages"),
         scratch_path(spark, "compact-filter"),
-        numbers_per_class=COMPACT_NUMBERS_PER_CLASS,
+        commonest_terms=COMPACT_TERMS,
     )
     _, new = _messages(spark, data_dir)
     return model.predict(new, "message_id").drop("probability").dropna()
