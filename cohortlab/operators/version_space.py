@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.functions.barrier import computed_once
 from cohortlab.functions.rules import ANY, NONE, SEPARATOR, STANDARD_SPACE, RuleSpace, rule_text
 from cohortlab.operators.encoding import CodeBook
 from cohortlab.operators.joins import lookup
@@ -108,24 +109,20 @@ class ConceptLearner:
         )
         self._declared = CodeBook(entries)
 
-    def learn(
-        self, examples: DataFrame, in_order: bool = True, earlier: DataFrame | None = None
-    ) -> DataFrame:
+    def learn(self, examples: DataFrame, in_order: bool = True) -> DataFrame:
         """The learned concept for each concept with a usable labelled example.
 
         Taken ``in_order``, a concept that opens with a negative has an empty G for good, since no
         rule can be narrowed towards a positive that has not been seen. Otherwise only the set of
-        examples matters. ``earlier`` holds concepts learned in order from preceding examples.
+        examples matters.
         """
         labelled = labelled_examples(examples, self.space)
-        viable = "opens_positive" if in_order else "n_positives > 0"
-        starts = specific_rules(labelled, self.space).selectExpr(
-            "concept_id", "specific", f"if({viable}, array(0), array()) as general"
-        )
-        if earlier is not None:
-            starts = self._continued(starts, earlier)
-        general = self.narrowed(F.col("general"), allowed=F.col("declared")).alias("general")
-        return self.with_evidence(starts, labelled).select("concept_id", "specific", general)
+        concepts = self.with_evidence(specific_rules(labelled, self.space), labelled)
+        return self._learned(concepts, "opens_positive" if in_order else "n_positives > 0")
+
+    def conclude(self, concepts: DataFrame) -> DataFrame:
+        """The concepts learned in order, from ``specific``, ``opens_positive`` and ``evidence``."""
+        return self._learned(self._with_declared(concepts, "specific"), "opens_positive")
 
     def with_evidence(self, concepts: DataFrame, labelled: DataFrame) -> DataFrame:
         """Add ``declared``, and ``evidence``: the distinct masks by which S excludes a negative."""
@@ -161,6 +158,34 @@ class ConceptLearner:
         )
         return judged.select("seq", "concept_id", verdict.alias("verdict"))
 
+    def most_disputed(self, examples: DataFrame) -> DataFrame:
+        """Per concept, the unlabelled example whose label rules out the most, whichever it is.
+
+        A concept's ``n_candidates`` are all rules of declared values that agree with its labelled
+        examples, in any order; without a positive it has none. The example is the one that the
+        nearest to half of them cover (``n_covering``), the earliest among equals. There is no row
+        for a concept whose candidates agree on every example. Examples that S excludes at the same
+        positions divide the candidates alike, so only the first of those is counted.
+        """
+        concepts = materialize(self._candidates(labelled_examples(examples, self.space)))
+        unlabelled = usable_examples(examples.where("label is null"), self.space)
+        kinds = (
+            _with_concept(unlabelled, concepts.drop("candidates"))
+            .groupBy("concept_id", self.space.objections("specific", "attrs").alias("mask"))
+            .agg(F.min("seq").alias("seq"))
+        )
+        covering = F.expr("bigint(size(filter(candidates, shape -> (shape & mask) = 0)))")
+        votes = kinds.join(concepts, "concept_id").select(
+            "concept_id",
+            "seq",
+            F.expr("bigint(size(candidates)) as n_candidates"),
+            computed_once(covering).alias("n_covering"),
+        )
+        ranked = "struct(abs(2 * n_covering - n_candidates), seq, n_candidates, n_covering)"
+        disputed = votes.where("0 < n_covering and n_covering < n_candidates")
+        best = disputed.groupBy("concept_id").agg(F.expr(f"min({ranked}) as best"))
+        return best.select("concept_id", "best.seq", "best.n_candidates", "best.n_covering")
+
     def trace(self, examples: DataFrame) -> Trace:
         """Learn in order and keep every intermediate result."""
         labelled = labelled_examples(examples, self.space)
@@ -172,6 +197,18 @@ class ConceptLearner:
             final=self._last_state(histories, "history", "concept_id"),
         )
 
+    def _candidates(self, labelled: DataFrame) -> DataFrame:
+        """The concepts that are still open, with the shapes of all their ``candidates``."""
+        rules = specific_rules(labelled.where("is_positive"), self.space)
+        concepts = self.with_evidence(rules.select("concept_id", "specific"), labelled)
+        free = F.col("declared").bitwiseAND(self.space.shape("specific"))
+        excludes_all = "forall(coalesce(evidence, array()), mask -> (shape & mask) <> 0)"
+        shapes = f"filter(sequence(0, free), shape -> (shape & free) = shape and {excludes_all})"
+        listed = concepts.withColumn("free", computed_once(free)).select(
+            "concept_id", "specific", computed_once(F.expr(shapes)).alias("candidates")
+        )
+        return listed.where("size(candidates) > 1")
+
     def _last_state(self, rows: DataFrame, states: str, *keep: str) -> DataFrame:
         """The boundaries in the last of each row's ``states``."""
         specific = F.when(F.col("fixed").isNotNull(), self.space.restrict("anchor", "fixed"))
@@ -227,14 +264,6 @@ class ConceptLearner:
         bits = (f"if({name}_code is null, 0, {1 << i})" for i, name in enumerate(values))
         return coded.selectExpr(*concepts.columns, f"{' + '.join(bits)} as declared")
 
-    def _continued(self, starts: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Merge S with the earlier S, and start from the earlier members of G that still fit it."""
-        before = earlier.selectExpr("concept_id", "specific as old", "general as old_general")
-        shared = f"zip_with(old, specific, (a, b) -> if(a = b, a, '{ANY}'))"
-        fitting = "filter(coalesce(old_general, general), shape -> (shape & fixed) = shape)"
-        return (
-            starts.join(before, "concept_id", "left")
-            .withColumn("specific", F.expr(f"coalesce({shared}, old, specific)"))
-            .withColumn("fixed", self.space.shape("specific"))
-            .selectExpr("concept_id", "specific", f"{fitting} as general")
-        )
+    def _learned(self, concepts: DataFrame, viable: str) -> DataFrame:
+        general = self.narrowed(F.expr(f"if({viable}, array(0), array())"), F.col("declared"))
+        return concepts.select("concept_id", "specific", general.alias("general"))

@@ -16,14 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlab.sources.files import MARK_SUCCESS, file_size, matching_paths, remove_own_folder
+from cohortlab.sources.files import MARK_SUCCESS, matching_paths, remove_own_folder
 from cohortlab.sources.scratch import materialize
 from cohortlab.sources.small import small_table
 
-_SNAPSHOT, _CHANGES, _SINCE = "snapshot", "changes", "since"
-_SIZE_RATIO = 4
-_N_BUCKETS = 2**16
-_MAX_LISTED_BUCKETS = 2048
+_SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
 class _Commit(NamedTuple):
@@ -97,12 +94,8 @@ class AppendTable(_CommittedTable):
 class KeyedTable(_CommittedTable):
     """A table with one row per non-null key.
 
-    A commit stores only the changed rows, and readers lay them over the last snapshot. Once there
-    are ``max_layers`` such layers, a commit takes in the newest ones, down to the first that is
-    much larger than those together. So small changes never cause a large snapshot to be rewritten.
-
-    An ``indexed`` table sorts each commit by a hash of the key. Reading a few keys then skips the
-    row groups and pages that cannot hold them.
+    A commit stores only the changed rows, and readers lay them over the last snapshot. One commit
+    in ``snapshot_every`` writes the whole table anew.
     """
 
     def __init__(
@@ -111,13 +104,11 @@ class KeyedTable(_CommittedTable):
         path: str,
         schema: str,
         keys: Sequence[str],
-        max_layers: int = 16,
-        indexed: bool = False,
+        snapshot_every: int = 16,
     ):
         super().__init__(spark, path, schema)
         self._keys = list(keys)
-        self._max_layers = max_layers
-        self._indexed = indexed
+        self._snapshot_every = snapshot_every
         self._written_here: set[str] = set()
 
     def seed(self, rows: DataFrame) -> None:
@@ -132,103 +123,48 @@ class KeyedTable(_CommittedTable):
             return False
         removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
         changes = rows.select(*self._columns, removed.alias("_removed"))
-        layers = _layers(commits)
-        if not layers:
+        if not commits:
             self.replace(changes.where("not _removed"), version)
-        elif len(layers) < self._max_layers:
-            self._store(changes, version, _CHANGES)
-        elif (absorbed := self._worth_merging(layers)) == layers:
-            self.replace(self._overlay(self._resolve(layers), materialize(changes)), version)
+        elif len(_since_snapshot(commits)) < self._snapshot_every:
+            self._written_here.add(self._write(changes, version, _CHANGES))
         else:
-            merged = self._latest([*map(self._scan_layer, absorbed), changes])
-            self._store(merged, version, f"{_SINCE}{absorbed[0].version}")
-            self._discard_own(commits)
+            self.replace(self._overlay(self.read(), materialize(changes)), version)
         return True
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table, unless ``version`` is already applied."""
-        commits = self._commits()
-        if _is_new(version, commits):
-            self._store(rows.select(*self._columns), version, _SNAPSHOT)
-            self._discard_own(commits)
-
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table as it is, or as it was ``before`` a version.
-
-        Given stored ``keys``, only their rows; for a few keys the table is then never shuffled.
-        """
-        layers = _layers(self._commits(before))
-        if keys is None or not layers:
-            return self._resolve(layers)
-        buckets = keys.select(self._bucket()).distinct().take(_MAX_LISTED_BUCKETS + 1)
-        few = ", ".join(["-1", *(str(bucket) for (bucket,) in buckets)])
-        wanted = f"_bucket in ({few})" if len(buckets) <= _MAX_LISTED_BUCKETS else "true"
-        rows = self._resolve(layers, f"_bucket is null or {wanted}")
-        return rows.join(keys.select(*self._keys), self._keys, "left_semi").select(*self._columns)
+        if _is_new(version, self._commits()):
+            self._written_here.add(self._write(rows.select(*self._columns), version, _SNAPSHOT))
+            for path in self._written_here.intersection(self.superseded()):
+                remove_own_folder(self._spark, path)
+                self._written_here.remove(path)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is, or as it was ``before`` a version."""
+        commits = _since_snapshot(self._commits(before))
+        snapshot, changes = self._scan(commits[:1], self._schema), commits[1:]
+        return self._overlay(snapshot, self._latest(changes)) if changes else snapshot
 
     def superseded(self) -> list[str]:
         """The commits that neither a reader nor a repeat of the last version needs.
 
         A writer removes those that it made itself. Whoever owns the folder may delete the rest.
         """
-        return _superseded(self._commits()[:-1])
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in self._keys)), _N_BUCKETS)
-
-    def _store(self, rows: DataFrame, version: int, kind: str) -> None:
-        if self._indexed:
-            rows = rows.withColumn("_bucket", self._bucket()).orderBy("_bucket")
-        self._written_here.add(self._write(rows, version, kind))
-
-    def _scan_layer(self, commit: _Commit, wanted: str = "true") -> DataFrame:
-        rows = self._scan([commit], f"{self._schema}, _removed boolean, _bucket bigint")
-        return rows.where(wanted).drop("_bucket")
-
-    def _resolve(self, layers: Sequence[_Commit], wanted: str = "true") -> DataFrame:
-        if not layers:
-            return self._scan([], self._schema)
-        first, *changes = (self._scan_layer(commit, wanted) for commit in layers)
-        snapshot = first.drop("_removed")
-        return self._overlay(snapshot, self._latest(changes)) if changes else snapshot
-
-    def _latest(self, changes: Sequence[DataFrame]) -> DataFrame:
-        if len(changes) == 1:
-            return changes[0]
-        ranked = (rows.withColumn("_rank", F.lit(rank)) for rank, rows in enumerate(changes))
-        latest = F.max_by(F.struct(*self._columns, "_removed"), "_rank").alias("latest")
-        by_key = reduce(DataFrame.unionByName, ranked).groupBy(*self._keys)
+        earlier = self._commits()[:-1]
+        return [commit.path for commit in earlier[: len(earlier) - len(_since_snapshot(earlier))]]
+
+    def _latest(self, commits: Sequence[_Commit]) -> DataFrame:
+        schema = f"{self._schema}, _removed boolean"
+        changes = (self._scan([c], schema).withColumn("_version", F.lit(c.version)) for c in commits)
+        latest = F.max_by(F.struct(*self._columns, "_removed"), "_version").alias("latest")
+        by_key = reduce(DataFrame.unionByName, changes).groupBy(*self._keys)
         return by_key.agg(latest).select("latest.*")
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         changed = changes.where("not _removed").drop("_removed")
         return changed.unionByName(base.join(changes, self._keys, "left_anti"))
 
-    def _worth_merging(self, layers: Sequence[_Commit]) -> Sequence[_Commit]:
-        sizes = [file_size(self._spark, commit.path) for commit in layers]
-        first = len(layers) - 1
-        while first > 0 and sizes[first - 1] <= _SIZE_RATIO * sum(sizes[first:]):
-            first -= 1
-        return layers[first:]
-
-    def _discard_own(self, earlier: Sequence[_Commit]) -> None:
-        """Remove what was superseded even before the latest commit, if this writer made it."""
-        for path in self._written_here.intersection(_superseded(earlier)):
-            remove_own_folder(self._spark, path)
-            self._written_here.remove(path)
-
-
-def _layers(commits: Sequence[_Commit]) -> list[_Commit]:
-    """The last snapshot, and the later commits that no other has taken in."""
-    layers: list[_Commit] = []
-    for commit in commits:
-        if commit.kind != _CHANGES:
-            first = 0 if commit.kind == _SNAPSHOT else int(commit.kind.removeprefix(_SINCE))
-            layers = [layer for layer in layers if layer.version < first]
-        layers.append(commit)
-    return layers
-
-
-def _superseded(commits: Sequence[_Commit]) -> list[str]:
-    needed = _layers(commits)
-    return [commit.path for commit in commits if commit not in needed]
+
+def _since_snapshot(commits: Sequence[_Commit]) -> Sequence[_Commit]:
+    snapshots = (place for place, commit in enumerate(commits) if commit.kind == _SNAPSHOT)
+    return commits[max(snapshots, default=0) :]

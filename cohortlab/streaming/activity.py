@@ -76,8 +76,9 @@ class DailyActivity(AggregateJob):
 class LoginAlerts(OrderedJob):
     """Append to ``alerts`` each login that leaves a student with several logins open.
 
-    A batch that is out of ``seq`` order is an error. The balances are a table rather than per-key
-    stream state, which would hand all of a runaway client's events in a batch to one task.
+    A batch that is out of ``seq`` order is an error. The balances are a streaming sum, which tasks
+    add up in parts, and each batch's steps are replayed up to it in slices. So the events of a
+    runaway client never meet in one task, as they would in a stateful function per student.
     """
 
     source_table = "activity_log"
@@ -90,22 +91,19 @@ class LoginAlerts(OrderedJob):
             f"{output}/alerts",
             "seq bigint, student_id string, log_date string, log_time string, open_logins bigint",
         )
-        schema = "student_id string, open_logins bigint"
-        self.balances = KeyedTable(
-            spark, f"{output}/balances", schema, ["student_id"], indexed=True
-        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return activity.login_steps(activity.parse_events(stream))
+        steps = activity.login_steps(activity.parse_events(stream))
+        balances = steps.groupBy("student_id").agg(F.sum("step").alias("closing_balance"))
+        return steps.unionByName(balances, allowMissingColumns=True)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        steps = materialize(batch)
+        rows = materialize(batch)
+        steps = rows.where("seq is not null").drop("closing_balance")
         self.check_order(steps, batch_id)
-        moves = materialize(steps.groupBy("student_id").agg(F.sum("step").alias("open_logins")))
-        openings = materialize(self.balances.read(before=batch_id, keys=moves))
+        opening = F.expr("sum(closing_balance) - sum(step) as open_logins")
+        openings = materialize(rows.groupBy("student_id").agg(opening))
         self.alerts.append(activity.login_alerts(steps, openings, self.threshold), batch_id)
-        closings = openings.unionByName(moves).groupBy("student_id")
-        self.balances.upsert(closings.agg(F.sum("open_logins").alias("open_logins")), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

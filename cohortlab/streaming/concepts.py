@@ -5,18 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.functions.rules import STANDARD_SPACE, RuleSpace
-from cohortlab.operators.version_space import CONCEPT_SCHEMA, ConceptLearner, boundaries
+from cohortlab.operators.version_space import (
+    CONCEPT_SCHEMA,
+    ConceptLearner,
+    boundaries,
+    labelled_examples,
+)
 from cohortlab.sources.scratch import materialize
 from cohortlab.sources.stored import KeyedTable
 from cohortlab.sources.tables import read_table
+from cohortlab.streaming.evidence import running_evidence
 from cohortlab.streaming.job import OrderedJob
 
 
 class VersionSpaces(OrderedJob):
     """Keep each concept's boundaries current in ``concepts``.
 
-    The boundaries are all that has to be remembered of a concept's earlier examples. A batch that
-    is out of ``seq`` order is an error.
+    Spark's state store holds a summary of bounded size for each concept's examples. A batch with
+    labelled examples that are out of ``seq`` order is an error.
     """
 
     source_table = "concept_examples"
@@ -27,15 +33,16 @@ class VersionSpaces(OrderedJob):
         super().__init__(spark, output)
         declared = read_table(spark, domains, "attribute_domains")
         self._learner = ConceptLearner(declared, RuleSpace(attributes))
-        self.concepts = KeyedTable(
-            spark, f"{output}/concepts", CONCEPT_SCHEMA, ["concept_id"], indexed=True
-        )
+        self.concepts = KeyedTable(spark, f"{output}/concepts", CONCEPT_SCHEMA, ["concept_id"])
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        space = self._learner.space
+        return running_evidence(labelled_examples(stream, space), space)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        self.check_order(batch, batch_id)
-        mentioned = materialize(batch.select("concept_id").distinct())
-        earlier = materialize(self.concepts.read(before=batch_id, keys=mentioned))
-        self.concepts.upsert(self._learner.learn(batch, earlier=earlier), batch_id)
+        changed = materialize(batch)
+        self.check_order(changed.selectExpr("explode(array(first_seq, last_seq)) as seq"), batch_id)
+        self.concepts.upsert(self._learner.conclude(changed), batch_id)
 
     def result(self) -> DataFrame:
         return boundaries(self.concepts.read(), self._learner.space)

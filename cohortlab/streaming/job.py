@@ -63,7 +63,9 @@ class StreamJob(ABC):
 
 
 class OrderedJob(StreamJob):
-    """A stream whose result depends on its batches arriving in ``seq`` order."""
+    """A stateful stream whose result depends on its batches arriving in ``seq`` order."""
+
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)

@@ -9,10 +9,9 @@ from cohortlab.functions.text import tokenize
 from cohortlab.operators.classes import MAX_CLASSES
 from cohortlab.operators.compact_bayes import load_text_model
 from cohortlab.operators.naive_bayes import NaiveBayes
-from cohortlab.sources.scratch import materialize
 from cohortlab.sources.small import collect_at_most
 from cohortlab.sources.stored import AppendTable, KeyedTable
-from cohortlab.streaming.job import StreamJob
+from cohortlab.streaming.job import AggregateJob, StreamJob
 
 # No token is empty, so this term is free to count the messages themselves.
 _WHOLE_MESSAGE = ""
@@ -41,10 +40,9 @@ class SpamScoring(StreamJob):
         return self.predictions.read()
 
 
-class SpamTraining(StreamJob):
+class SpamTraining(AggregateJob):
     """Add labelled messages to the stored ``counts`` from which the spam filter is made.
 
-    The vocabulary never stops growing, so it lives in a table instead of the executors' state.
     Likelihoods change with every batch and are worked out when the model is read.
     """
 
@@ -53,21 +51,16 @@ class SpamTraining(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = "label string, term string, n_occurrences bigint"
-        self.counts = KeyedTable(spark, f"{output}/counts", schema, _CELL, indexed=True)
+        self.table = KeyedTable(spark, f"{output}/counts", schema, _CELL)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where("label is not null")
-
-    def commit(self, batch: DataFrame, batch_id: int) -> None:
         terms = F.explode(F.array_append(tokenize(), _WHOLE_MESSAGE)).alias("term")
-        tokens = batch.select("label", terms)
-        added = materialize(tokens.groupBy(*_CELL).agg(F.count("*").alias("n_occurrences")))
-        cells = self.counts.read(before=batch_id, keys=added).unionByName(added).groupBy(*_CELL)
-        self.counts.upsert(cells.agg(F.sum("n_occurrences").alias("n_occurrences")), batch_id)
+        tokens = stream.where("label is not null").select("label", terms)
+        return tokens.groupBy(*_CELL).agg(F.count("*").alias("n_occurrences"))
 
     def model(self) -> NaiveBayes:
         """The filter as of the last committed batch, ready to score or to save."""
-        counts = self.counts.read()
+        counts = self.table.read()
         is_message = F.col("term") == _WHOLE_MESSAGE
         sizes = counts.where(is_message).select("label", "n_occurrences")
         n_messages = dict(collect_at_most(sizes, MAX_CLASSES, "classes"))

@@ -142,7 +142,7 @@ def test_collecting_too_much_fails_instead_of_cutting_off(spark):
 
 
 def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_layers=3)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], snapshot_every=3)
     assert_rows(table.read(), [])
     state = {}
     for version in range(8):
@@ -163,26 +163,16 @@ def test_a_writer_never_removes_the_commits_of_an_earlier_run(spark, tmp_path):
     assert table.superseded() == sorted(map(str, tmp_path.iterdir()))[:2]
 
 
-def rows_scanned(rows) -> int:
-    """How many rows the file scans hand on while ``rows`` are collected."""
-    rows.collect()
-    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
-    metrics = (scans.apply(i).metrics().get("numOutputRows") for i in range(scans.size()))
-    return sum(metric.get().value() for metric in metrics if metric.isDefined())
-
-
-def test_small_batches_neither_read_nor_rewrite_a_large_table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_layers=3, indexed=True)
-    table.seed(spark.range(1_000_000).selectExpr("string(id) as key", "id as value"))
+def test_a_commit_between_snapshots_holds_only_its_own_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    table.seed(spark.range(1000).selectExpr("string(id) as key", "id as value"))
     for version in range(1, 6):
         changes = small_table(spark, [("7", -version), (str(version), None)], PAIRS)
         table.upsert(changes, version, remove_if=F.isnull("value"))
     assert [path.name[:12] for path in tmp_path.glob("*-snapshot-*")] == ["0" * 12]
-    assert table.read().count() == 1_000_000 - 5
-    with settings(spark, {"spark.sql.adaptive.enabled": False}):
-        wanted = table.read(keys=small_table(spark, [("7",)], "key string"))
-        assert 0 < rows_scanned(wanted) < 50_000
-    assert_rows(wanted, [("7", -5)])
+    assert spark.read.parquet(*map(str, tmp_path.glob("*-changes-*"))).count() == 10
+    assert table.read().count() == 1000 - 5
+    assert_rows(table.read().where("key = '7'"), [("7", -5)])
 
 
 def test_repeated_and_unfinished_commits_have_no_effect(spark, tmp_path):

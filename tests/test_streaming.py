@@ -4,21 +4,25 @@ with its batch counterpart."""
 from __future__ import annotations
 
 import os
+import random
 import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cohortlab.functions.rules import STANDARD_SPACE
 from cohortlab.jobs.text import train_spam_filter
+from cohortlab.operators.version_space import labelled_examples
 from cohortlab.plans import activity_sql, components, concepts_sql, scorecards_sql, text_sql
 from cohortlab.sources.stored import AppendTable, KeyedTable
 from cohortlab.sources.tables import load_table, stream_table, table_path
 from cohortlab.streaming.activity import ActivitySummary, DailyActivity, LoginAlerts, LogIngest
 from cohortlab.streaming.components import MarksComponents
 from cohortlab.streaming.concepts import VersionSpaces
+from cohortlab.streaming.evidence import merge_alike
 from cohortlab.streaming.scorecards import SupportList
 from cohortlab.streaming.spam import SpamScoring, SpamTraining
-from tests.support import assert_matches_sql, assert_rows, read_rows, write_rows
+from tests.support import assert_matches_sql, assert_rows, frame, read_rows, write_rows
 
 N_BATCHES = 4
 
@@ -60,6 +64,11 @@ def resumed(spark, awkward_dir, tmp_path, monkeypatch):
     return run
 
 
+def stored_state(job):
+    """The rows of a job's state store."""
+    return job.spark.read.format("statestore").load(f"{job.output}/checkpoint")
+
+
 def test_log_ingest(resumed, awkward_dir):
     job = resumed(LogIngest)
     assert_matches_sql(job.events.read(), awkward_dir, activity_sql.LOG_PARSE)
@@ -87,7 +96,11 @@ def test_login_alerts(resumed, awkward_dir):
                sum((activity = 'LOGIN')::INT - (activity = 'LOGOUT')::INT)
                    OVER (PARTITION BY student_id ORDER BY seq) AS open_logins
         FROM log_events QUALIFY activity = 'LOGIN' AND open_logins >= 2"""
-    assert_matches_sql(resumed(LoginAlerts, in_order=True).result(), awkward_dir, expected)
+    job = resumed(LoginAlerts, in_order=True)
+    assert_matches_sql(job.result(), awkward_dir, expected)
+    balances = f"""WITH {activity_sql.STUDENT_TOTALS}
+        SELECT student_id, logins - logouts AS sum FROM totals WHERE logins + logouts > 0"""
+    assert_matches_sql(stored_state(job).select("key.*", "value.*"), awkward_dir, balances)
 
 
 def test_support_list(resumed, awkward_dir):
@@ -111,6 +124,7 @@ def test_spam_training(spark, resumed, awkward_dir):
     job = resumed(SpamTraining)
     expected = f"SELECT * FROM ({text_sql.SPAM_MODEL_FIT}) WHERE n_occurrences > 0"
     assert_matches_sql(job.result(), awkward_dir, expected)
+    assert_rows(stored_state(job).select("key.*", "value.*"), job.table.read().collect())
     new = load_table(spark, awkward_dir, "messages").where("label is null")
     scored = job.model().class_probabilities(new, "message_id")
     assert_matches_sql(scored, awkward_dir, text_sql.SPAM_CLASS_PROBABILITIES)
@@ -131,6 +145,17 @@ def test_marks_components(spark, resumed, awkward_dir):
 def test_version_spaces(resumed, awkward_dir):
     job = resumed(VersionSpaces, table_path(awkward_dir, "attribute_domains"), in_order=True)
     assert_matches_sql(job.result(), awkward_dir, concepts_sql.CANDIDATE_ELIMINATION)
+    assert stored_state(job).count() == job.concepts.read().count()
+
+
+def test_a_popular_concept_sends_a_row_per_mask_to_its_state(spark):
+    rng = random.Random(0)
+    rows = [
+        (seq, 1, [rng.choice(["a", f"v{seq}"]) for _ in range(8)], rng.choice(["Yes", "No"]))
+        for seq in range(30_000)
+    ]
+    labelled = labelled_examples(frame(spark, "concept_examples", rows))
+    assert merge_alike(labelled, STANDARD_SPACE).count() <= 3 * 2 * 2**8
 
 
 @pytest.mark.parametrize("kind", [LoginAlerts, VersionSpaces])
