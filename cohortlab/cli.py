@@ -25,6 +25,7 @@ BATCH_JOBS = {
     "merge-log-delivery": activity.merge_log_delivery,
     "report-performance": scorecards.report_performance,
     "apply-score-changes": scorecards.apply_score_changes,
+    "trace-risk": scorecards.trace_risk,
     "detect-spam": text.detect_spam,
     "train-spam-filter": text.train_spam_filter,
     "score-messages": text.score_messages,
@@ -42,6 +43,7 @@ BATCH_JOBS = {
     "tabulate-scree": components.tabulate_scree,
     "analyse-review-terms": components.analyse_review_terms,
     "learn-concepts": concepts.learn_concepts,
+    "choose-next-examples": concepts.choose_next_examples,
 }
 
 STREAM_JOBS = {

@@ -33,3 +33,25 @@ def learn_concepts(
         trace = learner.trace(rows)
         folder.write("trace", trace.steps)
         return folder.write("boundaries", trace.final)
+
+
+def choose_next_examples(
+    spark: SparkSession,
+    examples: str,
+    domains: str,
+    output: str,
+    attributes: int = STANDARD_SPACE.width,
+    positive_label: str = STANDARD_SPACE.positive_label,
+) -> DataFrame:
+    """Pick for each concept the unlabelled example that most evenly divides its possible rules.
+
+    Writes those examples, with their attributes, as ``to_label``.
+    """
+    rows = read_table(spark, examples, "concept_examples")
+    declared = read_table(spark, domains, "attribute_domains")
+    learner = ConceptLearner(declared, RuleSpace(attributes, positive_label))
+    unlabelled = rows.where("label is null").select("seq", "attrs")
+    with scratch_scope(spark):
+        chosen = learner.most_disputed(rows)
+        described = chosen.join(unlabelled, "seq").select(*chosen.columns, "attrs")
+        return OutputFolder(output).write("to_label", described)

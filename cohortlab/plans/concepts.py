@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlab.jobs.concepts import learn_concepts
+from cohortlab.jobs.concepts import choose_next_examples, learn_concepts
 from cohortlab.operators import hypotheses, version_space
 from cohortlab.sources.scratch import materialize, scratch_path
 from cohortlab.sources.tables import load_table, table_path
@@ -55,6 +55,13 @@ def version_space_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     return learner.classify(examples, materialize(learner.learn(examples, in_order=False)))
 
 
+def next_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The example to label next for each concept, as the job writes it."""
+    examples = table_path(data_dir, "concept_examples")
+    domains = table_path(data_dir, "attribute_domains")
+    return choose_next_examples(spark, examples, domains, scratch_path(spark, "next")).drop("attrs")
+
+
 def concept_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The negatives that no rule can tell from their concept's positives."""
     return version_space.conflicts(_examples(spark, data_dir))

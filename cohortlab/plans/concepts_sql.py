@@ -84,6 +84,15 @@ SELECT seq, concept_id,
 FROM usable LEFT JOIN concepts USING (concept_id) LEFT JOIN general USING (concept_id)
 WHERE positive IS NULL GROUP BY seq, concept_id"""
 
+NEXT_EXAMPLES = f"""WITH {_RULES}
+SELECT concept_id, seq, count(*) AS n_candidates,
+       count(*) FILTER {_covers("rule", "attrs")} AS n_covering
+FROM usable JOIN failures USING (concept_id)
+WHERE positive IS NULL AND fails_at IS NULL AND undeclared = 0
+GROUP BY concept_id, seq HAVING n_covering BETWEEN 1 AND n_candidates - 1
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY concept_id ORDER BY abs(n_covering - n_candidates / 2), seq)"""
+
 CONCEPT_CONFLICTS = f"""WITH {_EXAMPLES}
 SELECT seq, concept_id,
        (SELECT min(twin.seq) FROM usable twin

@@ -101,3 +101,17 @@ SELECT student_id, student_name, assignment_mark, test_mark, attendance, study_h
 FROM deciding WHERE withdrawn IS NOT TRUE
 UNION ALL BY NAME
 SELECT * FROM score_records ANTI JOIN deciding USING (student_id)"""
+
+RISK_HISTORY = f"""WITH history AS (
+    SELECT * FROM score_changes WHERE student_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY student_id, changed_at ORDER BY change_id DESC) = 1
+    UNION ALL BY NAME
+    SELECT * FROM score_records
+), {GRADED_RECORDS.replace("score_records", "history")}, starts AS (
+    SELECT student_id, changed_at, if(withdrawn, 'Withdrawn', coalesce(risk, 'Incomplete')) AS status
+    FROM graded QUALIFY status IS DISTINCT FROM
+        lag(status) OVER (PARTITION BY student_id ORDER BY changed_at NULLS FIRST)
+)
+SELECT student_id, row_number() OVER in_order AS period_no, status, changed_at AS valid_from,
+       lead(changed_at) OVER in_order AS valid_to
+FROM starts WINDOW in_order AS (PARTITION BY student_id ORDER BY changed_at NULLS FIRST)"""

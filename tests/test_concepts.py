@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.functions.rules import RuleSpace
-from cohortlab.jobs.concepts import learn_concepts
+from cohortlab.jobs.concepts import choose_next_examples, learn_concepts
 from cohortlab.operators import encoding, hypotheses
 from cohortlab.operators.joins import BROADCAST_LIMIT_SETTING
 from cohortlab.operators.version_space import ConceptLearner, boundaries
@@ -98,6 +98,19 @@ def test_five_applicants_by_hand(spark, tmp_path):
     )
 
 
+def test_the_next_example_halves_the_rules_that_are_left(spark, tmp_path):
+    # Six rules are left: any of "aaa?" that fix the first or the second value.
+    labelled = [("aaac", "Yes"), ("bbac", "No")]
+    unlabelled = ["aaab", "abbc", "aabc", "aaba", "bbbb", "aa?a"]
+    listed = [*labelled, *((attrs, None) for attrs in unlabelled)]
+    rows = [(seq, 1, list(attrs), label) for seq, (attrs, label) in enumerate(listed)]
+    rows += [(20, 2, list("aaaa"), "No"), (21, 2, list("abab"), None)]
+    examples = write_rows(tmp_path / "examples", "concept_examples", rows)
+    domains = write_rows(tmp_path / "domains", "attribute_domains", DECLARED)
+    choose_next_examples(spark, examples, domains, str(tmp_path), attributes=4)
+    assert_rows(spark.read.parquet(str(tmp_path / "to_label")), [(1, 4, 6, 3, list("aabc"))])
+
+
 def test_the_trace_equals_a_search_after_every_example(spark, concepts, examples):
     expected = [
         (concept_id, step, *row)

@@ -5,12 +5,19 @@ The other students are made up for the tests.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.functions.grading import GradingPolicy
 from cohortlab.functions.numbers import two_decimals_text
-from cohortlab.jobs.scorecards import ScoreBook, UnknownStudentError, report_performance
+from cohortlab.jobs.scorecards import (
+    ScoreBook,
+    UnknownStudentError,
+    report_performance,
+    trace_risk,
+)
 from cohortlab.operators import scorecards
 from cohortlab.plans.scorecards_sql import SCORE_RECORDS_UPSERT
 from cohortlab.sources.small import small_table
@@ -21,6 +28,7 @@ from tests.support import (
     frame,
     read_rows,
     read_text,
+    settings,
     write_rows,
 )
 
@@ -137,3 +145,32 @@ def test_changes_may_arrive_in_any_order_and_again(spark, awkward_dir, tmp_path)
     orphans = {row[:1] for row in newest_first if row[2] is None}
     assert orphans
     assert_rows(book.quarantine().select("change_id"), orphans)
+
+
+def test_a_risk_history_by_hand_in_a_zone_that_skips_an_hour(spark, tmp_path):
+    low, high = ("Bo", 90, 90, 90, 9), ("Bo", 90, 90, 79, 9)
+    one, two, three, four = (datetime(2026, 3, 29, hour, 30, 0, 1) for hour in (1, 2, 3, 4))
+    changes = [
+        (9, one, "S1", *low, None),
+        (2, two, "S1", *low, True),
+        *[(3, two, "S1", *high, False)] * 2,
+        (4, three, "S1", *high, False),
+        (5, four, "S1", *low, False),
+        (6, two, "S2", "Al", None, 1, 1, 1, False),
+        (7, three, "S2", *low, True),
+        (8, one, None, *low, False),
+    ]
+    records = write_rows(tmp_path / "records", "score_records", [("S1", *low), ("S3", *high)])
+    with settings(spark, {"spark.sql.session.timeZone": "Europe/Oslo"}):
+        for name, feed in (("first", changes[:2]), ("second", changes)):
+            path = write_rows(tmp_path / name, "score_changes", feed)
+            trace_risk(spark, records, path, str(tmp_path))
+    expected = [
+        ("S1", 1, "Low Risk", None, two),
+        ("S1", 2, "High Risk", two, four),
+        ("S1", 3, "Low Risk", four, None),
+        ("S2", 1, "Incomplete", two, three),
+        ("S2", 2, "Withdrawn", three, None),
+        ("S3", 1, "High Risk", None, None),
+    ]
+    assert_rows(spark.read.parquet(str(tmp_path / "risk_history")), expected)
