@@ -22,12 +22,15 @@ from cohortlab.llm.parity_sketch import Similarity
 from cohortlab.llm.quality import train_quality_model
 from cohortlab.llm.secret_scan import SHAPES, SecretScanner
 from cohortlab.llm.text_statistics import text_statistics
+from cohortlab.llm.token_counts import TokenCounter, count_tokens
 from cohortlab.llm.tokenizing import SharedTokenizer
 from cohortlab.sources.scratch import materialize, scratch_path
 from cohortlab.sources.tables import table_path
 
 VOCABULARY_FILE = "word_bpe_49k.json"
+COUNTING_VOCABULARY_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
+TOKEN_LIMIT = 512
 QUALITY_THRESHOLD = 0.3
 
 
@@ -135,6 +138,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.describe_pages(warc.fetch_records(warc.read_index(spark, normalised), normalised))
 
 
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's size in bytes and in tokens of the byte-level vocabulary."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], COUNTING_VOCABULARY_FILE)
+    return count_tokens(read(spark, data_dir, "documents"), TokenCounter(spark, path), TOKEN_LIMIT)
+
+
 def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``docs`` packed with the word vocabulary in a folder, by default ``$TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)

@@ -33,6 +33,7 @@ QUERIES = [
     queries.secret_spans,
     queries.near_duplicate_components,
     queries.archived_pages,
+    queries.document_token_counts,
     corpus_pipeline.run,
 ]
 
