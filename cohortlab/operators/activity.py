@@ -66,7 +66,8 @@ def split_lines(
     """
     checked, is_event = _with_entry(lines), F.col("entry").isNotNull()
     rejected = (F.when(~is_event, F.col(name)).alias(name) for name in ("log_file", "line"))
-    both = checked.select("seq", is_event.alias("is_event"), *rejected, *entry_fields(checked.entry))
+    parsed = entry_fields(F.col("entry"))
+    both = checked.select("seq", is_event.alias("is_event"), *rejected, *parsed)
     stored = materialize(both.select("seq", "is_event", "log_file", "line", *fields))
     events, rejects = stored.where("is_event"), stored.where("not is_event")
     return events.select("seq", *fields), _with_reason(rejects)

@@ -108,7 +108,8 @@ RISK_HISTORY = f"""WITH history AS (
     UNION ALL BY NAME
     SELECT * FROM score_records
 ), {GRADED_RECORDS.replace("score_records", "history")}, starts AS (
-    SELECT student_id, changed_at, if(withdrawn, 'Withdrawn', coalesce(risk, 'Incomplete')) AS status
+    SELECT student_id, changed_at,
+           if(withdrawn, 'Withdrawn', coalesce(risk, 'Incomplete')) AS status
     FROM graded QUALIFY status IS DISTINCT FROM
         lag(status) OVER (PARTITION BY student_id ORDER BY changed_at NULLS FIRST)
 )

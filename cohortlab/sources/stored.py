@@ -154,9 +154,9 @@ class KeyedTable(_CommittedTable):
         return [commit.path for commit in earlier[: len(earlier) - len(_since_snapshot(earlier))]]
 
     def _latest(self, commits: Sequence[_Commit]) -> DataFrame:
-        schema = f"{self._schema}, _removed boolean"
-        changes = (self._scan([c], schema).withColumn("_version", F.lit(c.version)) for c in commits)
-        latest = F.max_by(F.struct(*self._columns, "_removed"), "_version").alias("latest")
+        scans = (self._scan([commit], f"{self._schema}, _removed boolean") for commit in commits)
+        changes = (rows.withColumn("_rank", F.lit(rank)) for rank, rows in enumerate(scans))
+        latest = F.max_by(F.struct(*self._columns, "_removed"), "_rank").alias("latest")
         by_key = reduce(DataFrame.unionByName, changes).groupBy(*self._keys)
         return by_key.agg(latest).select("latest.*")
 
