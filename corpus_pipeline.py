@@ -25,7 +25,8 @@ from cohortlab.sources.scratch import materialize, scratch_scope
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not mostly in one of the corpus's languages.
 
-    A row is judged by its text alone, so a null ``lang`` is no reason to drop it.
+    A row is judged by its whole text alone, however long, so a null ``lang`` is no reason to drop
+    it, and repeated rows stay or go together. A text that is exactly half in one language stays.
     """
     return keep_identified(docs, train_language_identifier(docs))
 
@@ -33,23 +34,33 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that is linked by 80% of its five-word shingles.
 
-    Of repeated rows one stays. Rows without an id or without words all stay.
+    Of repeated rows one stays. Rows without an id or without words all stay. Very long texts are
+    compared by all their shingles, and exactly 80% is a link.
     """
     return drop_near_duplicates(docs, Similarity(width=5, percent=80))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text holds an item of the benchmark; null and empty texts stay."""
+    """Drop every row whose text holds an item of the benchmark; null and empty texts stay.
+
+    A text is searched to its end, however long, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets blanked out and ``n_chars`` recounted; null stays null."""
+    """Keep every row, with its secrets blanked out and ``n_chars`` recounted; null stays null.
+
+    A text is scanned to its end, however long, and repeated rows stay repeated.
+    """
     return redact_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all tokens into sequences of 2048; a null or empty text is just an end token."""
+    """Pack all tokens into sequences of 2048; a null or empty text is just an end token.
+
+    A very long text is cut over as many sequences as it needs, and a repeated row is packed again.
+    """
     return training_sequences(docs)
 
 
