@@ -2,7 +2,7 @@
 
 Keys travel as sorted NumPy blocks, not as rows, and a block holds a key once however often it
 occurs, so frequent keys cause no skew. The table is cut into shards by key range, and the number of
-shards grows with the corpus.
+shards grows with the corpus; the number of messages that a block sends to them does not.
 """
 
 from __future__ import annotations
@@ -13,12 +13,13 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.documents import only_rows, row_key, text_bytes, without_rows
-from cohortlab.llm.key_codec import pack, pack_sorted, unpack, unpack_sorted
+from cohortlab.llm.key_codec import pack, unpack, unpack_sorted
+from cohortlab.llm.key_routes import MESSAGES, Hop, as_messages
 from cohortlab.llm.memory import release_freed_memory
 from cohortlab.llm.words import sliced
 from cohortlab.sources.scratch import materialize
@@ -31,7 +32,6 @@ _BLOCKS_PER_SHARD = 8
 _ROW_BYTES = 32
 _BUNDLE_BYTES = 8 * 2**20
 _KEYS_PER_SORT = 1_500_000
-_MESSAGES = "shard bigint, block bigint, arrays array<binary>"
 
 
 class Keyed(Protocol):
@@ -71,15 +71,18 @@ class KeyTable:
     ) -> KeyTable:
         """Count the keys of every text, and ``summarize`` each shard's sorted keys and counts."""
         n_shards = text_bytes(docs) // _shard_text_bytes(docs) + 1
+        hop = Hop.first(n_shards)
 
         def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for gathered in _gather(parse(batch["text"]).keys for batch in sliced(batches)):
                 keys, counts = np.unique(gathered, return_counts=True)
-                yield _to_shards(n_shards, 0, keys, counts - 1)
+                yield hop.send(TaskContext.get().partitionId(), keys, counts - 1)
 
         def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = (arrays.as_py() for batch in batches for arrays in batch["arrays"])
-            shard = summarize(*_total(parts))
+            keys, counts = np.empty((2, 0), np.uint64)
+            for tally in _tallies(batches):
+                keys, counts = _merged(keys, counts, *tally)
+            shard = summarize(keys, counts)
             yield pa.record_batch(
                 {
                     "shard": [key[0].as_py()],
@@ -90,7 +93,7 @@ class KeyTable:
             )
             release_freed_memory()
 
-        counted = docs.select("text").mapInArrow(count_partition, _MESSAGES)
+        counted = _relay_counts(docs.select("text").mapInArrow(count_partition, MESSAGES), hop)
         schema = "shard bigint, arrays array<binary>, totals array<bigint>, n_bytes bigint"
         shards = materialize(counted.groupBy("shard").applyInArrow(merge, schema))
         return cls(shards, n_shards, parse, probe)
@@ -100,7 +103,7 @@ class KeyTable:
         return self.shards.agg(F.sum(F.col("totals")[position])).first()[0] or 0
 
     def consult(self, docs: DataFrame, finish: Finish, schema: str) -> DataFrame:
-        """The rows that ``finish(batch, parsed texts, value of each key)`` makes of ``docs``.
+        """The stored rows that ``finish(batch, parsed texts, values of keys)`` makes of ``docs``.
 
         A table within the limit is broadcast and probed where the texts lie. Beyond it the keys
         are sent to their shards instead, with the same results. An unknown key's value is 0.
@@ -111,7 +114,7 @@ class KeyTable:
         return plan(docs, finish, schema)
 
     def _consult_in_place(self, docs: DataFrame, finish: Finish, schema: str) -> DataFrame:
-        n_shards, parse, probe = self.n_shards, self.parse, self.probe
+        direct, parse, probe = Hop(self.n_shards), self.parse, self.probe
         bundles = list(broadcast_in_bundles(self.shards))
         release_freed_memory()
         block_bytes = _block_bytes(docs)
@@ -122,19 +125,59 @@ class KeyTable:
                 parsed = parse(batch["text"])
                 keys, which = np.unique(parsed.keys, return_inverse=True)
                 values = np.zeros_like(keys)
-                for shard, part in _shard_ranges(n_shards, keys):
+                for shard, part in direct.ranges(keys):
                     if shard in shards:
                         values[part] = probe(shards[shard], keys[part])
                 yield finish(batch, parsed, values[which])
 
-        return docs.mapInArrow(consult_partition, schema)
+        try:
+            return materialize(docs.mapInArrow(consult_partition, schema))
+        finally:
+            for bundle in bundles:
+                bundle.destroy()
 
     def _consult_by_shuffle(self, docs: DataFrame, finish: Finish, schema: str) -> DataFrame:
-        n_shards, parse, probe = self.n_shards, self.parse, self.probe
+        hop, parse = Hop.first(self.n_shards), self.parse
 
         def ask(block: pa.Table) -> pa.Table:
             keys, _ = np.unique(parse(block["text"].combine_chunks()).keys, return_counts=True)
-            return pa.table(_to_shards(n_shards, block["block"][0].as_py(), keys))
+            return pa.table(hop.send(block["block"][0].as_py(), keys))
+
+        def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
+            (batch,) = block.drop_columns("block").combine_chunks().to_batches()
+            parsed = parse(batch["text"])
+            keys, which = np.unique(parsed.keys, return_inverse=True)
+            return pa.table(finish(batch, parsed, hop.receive(keys, answers)[which]))
+
+        blocks = deal_into_blocks(docs, _block_bytes(docs)).groupBy("block")
+        answers = self._answer(blocks.applyInArrow(ask, MESSAGES), hop).groupBy("block")
+        return materialize(blocks.cogroup(answers).applyInArrow(conclude, schema))
+
+    def _answer(self, questions: DataFrame, hop: Hop) -> DataFrame:
+        """The values of the keys in each message, which come back the way that the keys went."""
+        if (onward := hop.onward) is None:
+            return self._answer_at_shards(questions)
+
+        def asked_keys(asked: pa.Table) -> list[np.ndarray]:
+            return [unpack_sorted(data) for (data,) in asked["arrays"].to_pylist()]
+
+        def pass_on(asked: pa.Table) -> pa.Table:
+            keys, _ = np.unique(np.concatenate(asked_keys(asked)), return_counts=True)
+            return pa.table(onward.send(asked["relay"][0].as_py(), keys))
+
+        def hand_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+            parts = asked_keys(asked)
+            keys, which = np.unique(np.concatenate(parts), return_inverse=True)
+            values = np.split(onward.receive(keys, answers)[which], np.cumsum([*map(len, parts)]))
+            senders = (asked[name].to_pylist() for name in ("shard", "block"))
+            return pa.table(as_messages(zip(*senders, ([pack(own)] for own in values))))
+
+        relays = hop.at_relays(questions)
+        answers = self._answer(relays.applyInArrow(pass_on, MESSAGES), onward)
+        return relays.cogroup(hop.back_at_relays(answers)).applyInArrow(hand_back, MESSAGES)
+
+    def _answer_at_shards(self, questions: DataFrame) -> DataFrame:
+        probe = self.probe
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # A shard's own row has no block, and so sorts ahead of the questions put to it.
@@ -147,23 +190,11 @@ class KeyTable:
                     elif shard == current:
                         values = probe(arrays, unpack_sorted(data[0]))
                         answers.append((shard, block, [pack(values)]))
-                yield _messages(answers)
+                yield as_messages(answers)
 
-        def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
-            (batch,) = block.drop_columns("block").combine_chunks().to_batches()
-            parsed = parse(batch["text"])
-            keys, which = np.unique(parsed.keys, return_inverse=True)
-            values, parts = np.zeros_like(keys), dict(_shard_ranges(n_shards, keys))
-            for shard, (data,) in zip(answers["shard"].to_pylist(), answers["arrays"].to_pylist()):
-                values[parts[shard]] = unpack(data)
-            return pa.table(finish(batch, parsed, values[which]))
-
-        blocks = deal_into_blocks(docs, _block_bytes(docs))
-        questions = blocks.groupBy("block").applyInArrow(ask, _MESSAGES)
         met = questions.unionByName(self.shards.select("shard", "arrays"), allowMissingColumns=True)
         ordered = met.repartition("shard").sortWithinPartitions("shard", "block")
-        answers = ordered.mapInArrow(answer, _MESSAGES).groupBy("block")
-        return blocks.groupBy("block").cogroup(answers).applyInArrow(conclude, schema)
+        return ordered.mapInArrow(answer, MESSAGES)
 
 
 def stored_counts(arrays: Sequence[np.ndarray], wanted: np.ndarray) -> np.ndarray:
@@ -230,13 +261,23 @@ def _gather(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(pending, axis=-1)
 
 
-def _total(parts: Iterable[Sequence[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """The sum of packed tallies of keys and their repeats, which are read a few at a time."""
-    keys, counts = np.empty((2, 0), np.uint64)
-    tallies = (np.stack([unpack_sorted(some), unpack(repeats) + 1]) for some, repeats in parts)
-    for gathered in _gather(tallies):
-        keys, counts = _merged(keys, counts, *_add_up(*gathered))
-    return keys, counts
+def _relay_counts(messages: DataFrame, hop: Hop) -> DataFrame:
+    """Pass tallies on until they are addressed to single shards, adding them up on the way."""
+    if (onward := hop.onward) is None:
+        return messages
+
+    def pass_on(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, counts in _tallies(batches):
+            yield onward.send(key[1].as_py(), keys, counts - 1)
+
+    return _relay_counts(hop.at_relays(messages).applyInArrow(pass_on, MESSAGES), onward)
+
+
+def _tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted keys and their counts, each summed from a few messages of keys and their repeats."""
+    parts = (arrays.as_py() for batch in batches for arrays in batch["arrays"])
+    unpacked = (np.stack([unpack_sorted(keys), unpack(repeats) + 1]) for keys, repeats in parts)
+    return (_add_up(*gathered) for gathered in _gather(unpacked))
 
 
 def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -258,24 +299,5 @@ def _merged(
     return np.insert(keys, gaps, more_keys[new]), np.insert(counts, gaps, more_counts[new])
 
 
-def _shard_ranges(n_shards: int, keys: np.ndarray) -> list[tuple[int, slice]]:
-    """The shards that sorted keys fall into, each with its run of them."""
-    shards = ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).view(np.int64)
-    starts = np.flatnonzero(np.diff(shards, prepend=-1)).tolist()
-    return list(zip(shards[starts].tolist(), map(slice, starts, [*starts[1:], len(keys)])))
-
-
-def _to_shards(n_shards: int, block: int, keys: np.ndarray, *more: np.ndarray) -> pa.RecordBatch:
-    return _messages(
-        (shard, block, [pack_sorted(keys[part]), *(pack(array[part]) for array in more)])
-        for shard, part in _shard_ranges(n_shards, keys)
-    )
-
-
-def _messages(rows: Iterable[tuple[int, int, list[bytes]]]) -> pa.RecordBatch:
-    fields = {"shard": pa.int64(), "block": pa.int64(), "arrays": pa.list_(pa.binary())}
-    return pa.RecordBatch.from_struct_array(pa.array(list(rows), pa.struct(fields)))
-
-
 def _as_arrays(buffers: Iterable[bytes]) -> list[np.ndarray]:
     return [np.frombuffer(data, np.uint64) for data in buffers]

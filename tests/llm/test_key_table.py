@@ -8,10 +8,19 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from cohortlab.llm import key_routes
 from cohortlab.llm.documents import id_and_text
 from cohortlab.llm.key_codec import pack, pack_sorted, unpack, unpack_sorted
-from cohortlab.llm.key_table import broadcast_in_bundles, deal_into_blocks
+from cohortlab.llm.key_routes import MAX_FAN_OUT, Hop
+from cohortlab.llm.key_table import (
+    SHARD_TEXT_SETTING,
+    TABLE_LIMIT_SETTING,
+    broadcast_in_bundles,
+    deal_into_blocks,
+)
+from cohortlab.llm.language_model import LanguageModel
 from tests.llm.corpus import documents, prose
+from tests.support import assert_rows, settings
 
 
 @pytest.mark.parametrize("hot", [(7, "la " * 100), (None, "la " * 100), (None, None)])
@@ -40,3 +49,29 @@ def test_bundles_hold_every_shard_once(spark):
     assert list(map(len, bundles)) == [3, 3, 1]
     held = {shard: array.tolist() for bundle in bundles for shard, (array,) in bundle}
     assert held == {shard: [shard] for shard in range(7)}
+
+
+@pytest.mark.parametrize("n_shards", [1, 256, 257, 60_000, 6_000_000])
+def test_a_sender_addresses_few_ranges_however_many_shards_there_are(n_shards):
+    random_numbers, hop, last = np.random.default_rng(0), Hop.first(n_shards), 2**64 - 1
+    while hop:
+        keys = np.sort(random_numbers.integers(last, size=300_000, dtype=np.uint64))
+        assert len(hop.send(0, keys)) <= MAX_FAN_OUT
+        (_, first_range), *_ = hop.ranges(keys)
+        hop, last = hop.onward, keys[first_range][-1]
+    assert len(Hop(n_shards).ranges(keys[first_range])) == 1
+
+
+def test_keys_that_pass_through_relays_give_the_same_rows(spark, monkeypatch):
+    rng = random.Random(1)
+    docs = documents(spark, [(None, None), *((key, prose(rng, key)) for key in range(150))])
+    training = docs.where("doc_id % 3 > 0")
+    expected = LanguageModel.fit(training).score(docs).collect()
+    monkeypatch.setattr(key_routes, "MAX_FAN_OUT", 3)
+    with settings(spark, {SHARD_TEXT_SETTING: 4000, TABLE_LIMIT_SETTING: -1}):
+        model = LanguageModel.fit(training)
+        assert Hop.first(model.table.n_shards).onward.onward
+        assert_rows(model.score(docs).drop("score"), [row[:-1] for row in expected])
+        with settings(spark, {TABLE_LIMIT_SETTING: 2**30}):
+            in_place = model.score(docs).collect()
+        assert_rows(model.score(docs), in_place)
