@@ -6,19 +6,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.batches import as_lists, per_text
 from cohortlab.llm.components import connected_components
+from cohortlab.llm.crowds import settle, with_roots
 from cohortlab.llm.documents import by_size, id_and_text, row_key, without_repeats, without_rows
 from cohortlab.llm.key_table import KeyTable, Shard, stored_counts
 from cohortlab.llm.parity_sketch import Segments, Similarity, fingerprints, narrow_sketches
 from cohortlab.operators.joins import lookup, salted_join, tiled_join
 from cohortlab.sources.scratch import materialize
 
-_HUBS_PER_BUCKET = 8
-_HUBS_VERIFIED = 2
 _CANDIDATES = (
     "id bigint, size bigint, sketch array<bigint>, shingles array<bigint>, buckets array<bigint>"
 )
@@ -32,7 +31,7 @@ class JaccardJoin:
       form a class, named by its smallest id, and only that row goes further.
     - ``repeated``: the ``row_key`` of such rows that come several times; they go further once.
     - ``candidates``: the classes that may have a partner, with their sketches and shingles.
-    - ``members``: ``(bucket, id, hubs)``. Any two classes that link are in a bucket together.
+    - ``members``: ``(bucket, id, n_members)``. Any two classes that link share a bucket.
 
     A row with a null id, or whose text is null or has no word, links with nothing. Where an id
     repeats, each row is compared by its own text, and classes with the same name count as linked.
@@ -77,39 +76,18 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """``classes`` with ``component_id``, the smallest id that a chain of links reaches.
 
-        Members of a bucket are first compared with its hubs alone, which connects a group of near
-        copies in linear time. What then lies outside the bucket's largest component is compared
-        with all the rest, so no link that would join two components is missed.
+        Crowded buckets are first connected through hubs and split, as ``crowds`` describes. What
+        then lies outside a bucket's largest component is compared with all the rest, so no link
+        that would join two components is missed.
         """
-        close = self._compare_with_hubs()
-        roots = connected_components(self._verify(close).select("id", "other_id"))
-        missed = self._verify(self._compare_in_tiles(self._unsettled(roots)))
+        sets = self.candidates.select("id", "shingles")
+        roots, buckets = settle(self.members, sets, self.similarity.percent)
+        missed = self._verify(self._compare_in_tiles(_unsettled(with_roots(buckets, roots))))
         edges = roots.union(missed.select("id", "other_id"))
         final = connected_components(edges).toDF("class_id", "root")
         rooted = lookup(self.classes, final, ["class_id"], "left", ["row_key"])
         return rooted.selectExpr(*self.classes.columns, "coalesce(root, class_id) as component_id")
 
-    def _compare_with_hubs(self) -> DataFrame:
-        """Each member with the first few hubs, in one fixed order, whose sketches are close."""
-        named = self.members.selectExpr("id", "explode(hubs) as other_id")
-        spokes = materialize(named.where("id != other_id").distinct())
-        sketches = self.candidates.select("id", "size", "sketch")
-        one_end = lookup(spokes, sketches, ["id"], "inner", ["other_id"])
-        both_ends = lookup(one_end, _as_other(sketches), ["other_id"], "inner", ["id"])
-        place = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64("other_id")))
-        close = both_ends.where(self._may_link()).select("id", "other_id", place.alias("place"))
-        return close.where(f"place <= {_HUBS_VERIFIED}")
-
-    def _unsettled(self, roots: DataFrame) -> DataFrame:
-        """Members of buckets that span components, marked if they are outside the largest."""
-        rooted = lookup(self.members, roots.toDF("id", "root"), ["id"], "left", ["bucket"])
-        members = materialize(rooted.selectExpr("bucket", "id", "coalesce(root, id) as root"))
-        parts = members.groupBy("bucket", "root").count().groupBy("bucket")
-        largest = parts.agg(F.max_by("root", "count").alias("main"), F.count("*").alias("n_parts"))
-        mixed = materialize(largest.where("n_parts > 1"))
-        marked = lookup(members, mixed, ["bucket"], "inner", ["id"])
-        return marked.selectExpr("bucket", "id", "root", "root != main as outsider")
-
     def _compare_in_tiles(self, members: DataFrame) -> DataFrame:
         """Pairs of an outsider and a member with another root, whose sketches are close."""
         sketches = self.candidates.select("id", "size", "sketch")
@@ -184,22 +162,29 @@ def _candidates(distinct: DataFrame, similarity: Similarity) -> DataFrame:
         return pa.record_batch(rows).filter(joined)
 
     frequencies = KeyTable.count(distinct, similarity.segments, keep_shared, stored_counts)
-    return materialize(frequencies.consult(distinct, describe, _CANDIDATES))
+    return frequencies.consult(distinct, describe, _CANDIDATES)
 
 
 def _members(candidates: DataFrame) -> DataFrame:
     """Near copies meet in many buckets; of those with the same members, one is enough."""
     members = candidates.selectExpr("explode(buckets) as bucket", "id")
-    hubs = ", ".join(f"min_by(id, xxhash64(id, {seed}))" for seed in range(_HUBS_PER_BUCKET))
-    buckets = members.groupBy("bucket").agg(
-        F.expr("struct(count(*) as size, sum(hash(id)), bit_xor(xxhash64(id))) as signature"),
-        F.expr(f"array({hubs}) as hubs"),
-    )
-    alike = buckets.where("signature.size > 1").groupBy("signature", "hubs")
+    signature = "struct(sum(hash(id)), bit_xor(xxhash64(id)), min(id)) as signature"
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("n_members"), F.expr(signature))
+    alike = buckets.where("n_members > 1").groupBy("n_members", "signature")
     kept = alike.agg(F.min("bucket").alias("bucket")).drop("signature")
     return materialize(lookup(members, materialize(kept), ["bucket"], "inner", ["id"]))
 
 
+def _unsettled(rooted: DataFrame) -> DataFrame:
+    """Members of buckets that span components, marked if they are outside the largest."""
+    members = materialize(rooted)
+    parts = members.groupBy("bucket", "root").count().groupBy("bucket")
+    largest = parts.agg(F.max_by("root", "count").alias("main"), F.count("*").alias("n_parts"))
+    mixed = materialize(largest.where("n_parts > 1"))
+    marked = lookup(members, mixed, ["bucket"], "inner", ["id"])
+    return marked.selectExpr("bucket", "id", "root", "root != main as outsider")
+
+
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:
     ordered = pairs.selectExpr("least(id, other_id) as low", "greatest(id, other_id) as high")
     return materialize(ordered.where("low < high").toDF("id", "other_id").distinct())

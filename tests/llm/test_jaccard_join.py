@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortlab.llm import components, jaccard_join, parity_sketch
+from cohortlab.llm import components, crowds, jaccard_join, parity_sketch
 from cohortlab.llm.components import connected_components
 from cohortlab.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from cohortlab.llm.parity_sketch import Similarity, narrow_sketches
@@ -106,14 +106,75 @@ def test_a_large_group_of_near_copies_is_connected_without_listing_its_pairs(spa
     assert sum(verified) < 10 * len(copies)
 
 
-def test_links_that_no_hub_reveals_are_still_found(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "_HUBS_VERIFIED", 0)
+@pytest.mark.parametrize("few", [1, 10**6], ids=["all crowded", "none crowded"])
+def test_links_that_no_hub_reveals_are_still_found(spark, monkeypatch, few):
+    monkeypatch.setattr(crowds, "_FEW", few)
     texts, similarity = drifting_texts(7), Similarity(3, 90)
     found = JaccardJoin.prepare(documents(spark, enumerate(texts)), similarity).components()
     roots = smallest_reachable(len(texts), linked_pairs(texts, similarity))
     assert_rows(found.select("doc_id", "component_id"), enumerate(roots))
 
 
+def edited_copies(count: int, n_words: int, n_edits: int, choices: int = 10**9) -> list[str]:
+    """Copies of one text, each with a few words replaced by one of so many ``choices``."""
+    rng = random.Random(count)
+    copies = [[f"w{place}" for place in range(n_words)] for _ in range(count)]
+    for copy in copies:
+        for place in rng.sample(range(n_words), n_edits):
+            copy[place] = f"own{rng.randrange(choices)}"
+    return list(map(" ".join, copies))
+
+
+def brute_force_roots(texts: list[str], similarity: Similarity) -> list[int]:
+    """Components from the overlap of every pair, as a matrix product."""
+    sets, columns = [shingle_set(text, similarity.width) for text in texts], {}
+    cells = [[columns.setdefault(shingle, len(columns)) for shingle in own] for own in sets]
+    matrix = np.zeros((len(texts), len(columns)), np.float32)
+    for row, held in zip(matrix, cells):
+        row[held] = 1
+    sizes, recurring = matrix.sum(axis=1), matrix[:, matrix.sum(axis=0) > 1]
+    shared = recurring @ recurring.T
+    linked = 100 * shared >= similarity.percent * (sizes[:, None] + sizes - shared)
+    return smallest_reachable(len(texts), np.argwhere(np.triu(linked, 1)).tolist())
+
+
+@pytest.fixture
+def joined_rows(spark, monkeypatch):
+    """Check the components of some texts, and count all pairs before any filter sees them."""
+    counts, in_tiles, with_hubs = [], jaccard_join.tiled_join, crowds._hub_links
+
+    def tiled(*arguments):
+        pairs = in_tiles(*arguments)
+        counts.append(pairs.count())
+        return pairs
+
+    def hub_links(members, weight):
+        counts.append(members.count())
+        return with_hubs(members, weight)
+
+    def run(texts: list[str], similarity: Similarity) -> int:
+        counts.clear()
+        found = JaccardJoin.prepare(documents(spark, enumerate(texts)), similarity).components()
+        expected = enumerate(brute_force_roots(texts, similarity))
+        assert_rows(found.select("doc_id", "component_id"), expected)
+        return sum(counts)
+
+    monkeypatch.setattr(jaccard_join, "tiled_join", tiled)
+    monkeypatch.setattr(crowds, "_hub_links", hub_links)
+    return run
+
+
+@pytest.mark.parametrize(("similarity", "n_words"), [(Similarity(), 60), (Similarity(3, 90), 80)])
+def test_near_copies_that_seldom_link_are_not_paired_up(joined_rows, similarity, n_words):
+    fewer, more = (joined_rows(edited_copies(n, n_words, 2), similarity) for n in (500, 2000))
+    assert more <= 6 * fewer
+    assert more <= 10 * 2000
+
+
+def test_near_copies_whose_edits_all_recur_are_split_repeatedly(joined_rows):
+    assert joined_rows(edited_copies(1500, 100, 5, choices=1), Similarity()) < 1500**2 / 10
+
+
 def test_dropping_keeps_one_of_each_group_whatever_the_ids(spark):
     first, second = (prose(random.Random(seed), 100) for seed in (4, 5))
     kept = [(1, first), (None, first), (6, None), (7, None), (8, ""), (9, second)]
