@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cohortlab.llm.batches import per_text
 from cohortlab.llm.byte_network import Adam, ByteNetwork, NetworkShape
 from cohortlab.llm.words import SPACE, Ragged, byte_table, ranges, utf8
+from cohortlab.sources.scratch import materialize
 from cohortlab.sources.small import collect_at_most, small_table
 
 UNDETERMINED = "und"
@@ -24,13 +25,13 @@ _AT_NON_LETTERS = byte_table(byte for byte in range(128) if not chr(byte).isalph
 
 @dataclass(frozen=True)
 class Training:
-    """The network learns from one excerpt each of at most ``max_documents`` distinct texts.
+    """The network learns from at most ``max_documents`` distinct, whole texts.
 
-    That bound is shared equally among the languages, so a rare one is not crowded out.
+    That bound is shared equally among the languages, so a rare one is not crowded out. Each of the
+    ``steps`` takes ``batch_size`` windows, which tasks draw from anywhere in those texts.
     """
 
     max_documents: int = 8000
-    excerpt_chars: int = 1024
     steps: int = 600
     batch_size: int = 64
     learning_rate: float = 0.02
@@ -50,6 +51,7 @@ class LanguageIdentifier:
         Every window votes with its probabilities, weighted by its letters, so ``score`` is about
         the share of the text that is in ``lang``. A tie goes to the first language by name. A text
         that is null or has no letter is ``und`` with score 0, as is any if nothing was learned.
+        No other column or row plays a part.
         """
         if self.network is None:
             return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
@@ -75,21 +77,22 @@ def train_language_identifier(
 ) -> LanguageIdentifier:
     """Learn ``lang`` from ``text``. Rows without a language or a letter teach nothing.
 
-    The sample depends on the texts alone, so the model is the same for any partitioning.
+    The sample depends on the distinct texts alone, so the model is the same for any partitioning,
+    repeats or other columns. An empty table gives an identifier that knows no language.
     """
-    sample = _sample_excerpts(labelled, training).sort_by("lang")
+    sample = sample_windows(labelled, shape, training).sort_by("lang")
     if not len(sample):
         return LanguageIdentifier([], None)
-    languages, first, counts = np.unique(sample["lang"], return_index=True, return_counts=True)
-    window_at, starts, lengths = _lay_out(sample["excerpt"], shape)
+    drawn = np.frombuffer(b"".join(sample["windows"].to_pylist()), np.uint8).reshape(-1, shape.span)
+    sizes = np.asarray(pc.binary_length(sample["windows"])) // shape.span
+    labels = np.repeat(sample["lang"], sizes)
+    languages, first, counts = np.unique(labels, return_index=True, return_counts=True)
     random = np.random.default_rng(training.seed)
     network = ByteNetwork(shape, len(languages), random)
     optimizer = Adam(network.weights)
     for step in range(training.steps):
         classes = random.integers(len(languages), size=training.batch_size)
-        rows = first[classes] + random.integers(counts[classes])
-        skipped = random.integers(np.maximum(lengths[rows] - shape.window // 2, 1))
-        windows = window_at[starts[rows] + skipped]
+        windows = drawn[first[classes] + random.integers(counts[classes])]
         # About half of the windows end early, as those of short texts do.
         ends = random.integers(max(shape.widths), 2 * shape.span, (training.batch_size, 1))
         windows[np.arange(shape.span) >= ends] = SPACE
@@ -98,6 +101,34 @@ def train_language_identifier(
     return LanguageIdentifier(languages.tolist(), network)
 
 
+def sample_windows(labelled: DataFrame, shape: NetworkShape, training: Training) -> pa.Table:
+    """The ``lang`` of each sampled text and, end to end, the ``windows`` drawn from all over it."""
+    usable = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
+    usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    distinct_texts = usable.groupBy("lang").agg(F.approx_count_distinct("text"))
+    sizes = collect_at_most(distinct_texts, MAX_LANGUAGES, "languages")
+    known = small_table(labelled.sparkSession, sizes, "lang string, n_texts bigint")
+    share = 1 / max(1, len(sizes))
+    quota, n_windows = share * training.max_documents, share * training.steps * training.batch_size
+
+    def draw(texts: pa.Array, counts: pa.Array, seeds: pa.Array) -> pa.Array:
+        drawn = []
+        for row, (count, seed) in enumerate(zip(counts.to_pylist(), seeds.to_pylist())):
+            window_at, _, (length,) = _lay_out(texts.slice(row, 1), shape)
+            random = np.random.default_rng([training.seed, abs(seed)])
+            starts = random.integers(max(length - shape.window // 2, 1), size=count)
+            drawn.append(window_at[starts].tobytes())
+        return pa.array(drawn, pa.binary())
+
+    # A text's hash says roughly how many texts of its language come before it.
+    place = (F.xxhash64("text") / 2.0**64 + 0.5) * F.col("n_texts")
+    texts = usable.join(F.broadcast(known), "lang").where(place <= quota).distinct()
+    per_document = F.ceil(n_windows / F.least("n_texts", F.lit(quota)))
+    windows = F.arrow_udf(draw, "binary")("text", per_document, F.xxhash64("text"))
+    rows = materialize(texts.select(place.alias("place"), "lang", windows.alias("windows")))
+    return rows.orderBy("place", "lang").limit(training.max_documents).drop("place").toArrow()
+
+
 def keep_identified(
     docs: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.5
 ) -> DataFrame:
@@ -118,24 +149,3 @@ def _lay_out(texts: pa.Array, shape: NetworkShape) -> tuple[np.ndarray, np.ndarr
     lengths = np.array([len(text) for text in raw])
     starts = np.cumsum(lengths + shape.span) - (lengths + shape.span)
     return sliding_window_view(np.frombuffer(data, np.uint8), shape.span), starts, lengths
-
-
-def _sample_excerpts(labelled: DataFrame, training: Training) -> pa.Table:
-    usable = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
-    usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    distinct_texts = usable.groupBy("lang").agg(F.approx_count_distinct("text"))
-    sizes = collect_at_most(distinct_texts, MAX_LANGUAGES, "languages")
-    quota = training.max_documents / max(1, len(sizes))
-    known = small_table(labelled.sparkSession, sizes, "lang string, n_texts bigint")
-
-    # A text's hash says roughly how many texts of its language come before it.
-    place = (F.xxhash64("text") / 2.0**64 + 0.5) * F.col("n_texts")
-    slack = F.greatest(F.length("text") - training.excerpt_chars, F.lit(0))
-    start = F.pmod(F.hash("text"), slack + 1) + 1
-    excerpts = usable.join(F.broadcast(known), "lang").select(
-        place.alias("place"),
-        "lang",
-        F.substring("text", start, training.excerpt_chars).alias("excerpt"),
-    )
-    drawn = excerpts.where(F.col("place") <= quota).distinct()
-    return drawn.orderBy(*drawn.columns).limit(training.max_documents).toArrow()
