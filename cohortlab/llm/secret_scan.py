@@ -37,6 +37,10 @@ class CharacterClass:
     window: int
     min_bits: float
 
+    def __post_init__(self):
+        if not 0 < self.window < 256:
+            raise ValueError("a window has 1 to 255 characters")
+
     @property
     def pattern(self) -> str:
         return f"[{re.escape(self.alphabet)}]{{{self.window},}}"
@@ -85,7 +89,8 @@ _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 class SecretScanner:
     """Known shapes, and entropy tests for all that the allow-list leaves of the ``candidates``.
 
-    The allow-list never suppresses a known shape.
+    The allow-list never suppresses a known shape. Each text is scanned alone and whole, however
+    long, so repeated rows get equal results, other columns play no part and no rows give no rows.
     """
 
     shapes: Sequence[Shape] = SHAPES
@@ -128,9 +133,11 @@ class SecretScanner:
 
     def _entropy_spans(self, suspect: Column) -> Column:
         def of_class(rule: int, chars: CharacterClass) -> Column:
+            def is_random(run: Column) -> Column:
+                return peak_entropy(run["value"], chars, enough=chars.min_bits) >= chars.min_bits
+
             runs = _locate(suspect["value"], chars.pattern, suspect["start"])
-            random = F.filter(runs, lambda run: peak_entropy(run["value"], chars) >= chars.min_bits)
-            return _as_spans(random, rule, chars.kind)
+            return _as_spans(F.filter(runs, is_random), rule, chars.kind)
 
         rules = enumerate(self.classes, len(self.shapes))
         return F.concat(F.array(), *(of_class(rule, chars) for rule, chars in rules))
@@ -144,38 +151,47 @@ def redact_documents(docs: DataFrame, scanner: SecretScanner = SecretScanner())
     return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
-def peak_entropy(run: Column, chars: CharacterClass) -> Column:
+def peak_entropy(run: Column, chars: CharacterClass, enough: float = math.inf) -> Column:
     """The highest entropy, in bits per character, of any window of a run of ``chars``.
 
     A window's entropy is ``log2(w) - mass / w``, where mass is the sum of ``c * log2(c)`` over its
-    character counts. One step changes two counts, and the mass is corrected for just those.
+    character counts. One step changes two counts, and the mass is corrected for just those. The
+    counts are the codes of a string, in which one can be replaced without rebuilding the others.
+    The window stops sliding once it has reached ``enough`` bits.
     """
     masses = [count * math.log2(count or 1) for count in range(chars.window + 1)]
     rise_from = constant([above - mass for mass, above in zip(masses, masses[1:])], "array<double>")
+    low_enough = (math.log2(chars.window) - enough) * chars.window
 
     def state(counts: Column, mass: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), mass.alias("mass"), least.alias("least"))
 
+    def count(counts: Column, code: Column) -> Column:
+        return F.ascii(F.substring(counts, code, 1))
+
+    def recount(counts: Column, code: Column, change: int) -> Column:
+        return F.overlay(counts, F.char(count(counts, code) + change), code)
+
     def slide(codes: Column) -> Column:
         def step(before: Column, at: Column) -> Column:
-            counts, entering, leaving = before["counts"], codes[at], F.get(codes, at - chars.window)
+            entering, leaving = codes[at], F.get(codes, at - chars.window)
 
-            def after_leaving(code: Column) -> Column:
-                return counts[code] - code.eqNullSafe(leaving).cast("int")
+            def enter(counts: Column) -> Column:
+                lost = F.coalesce(rise_from[count(counts, leaving)], F.lit(0.0))
+                return state(
+                    recount(counts, entering, 1),
+                    before["mass"] - lost + rise_from[count(counts, entering)],
+                    F.when(leaving.isNotNull(), F.least(before["least"], before["mass"])),
+                )
 
-            lost = F.coalesce(rise_from[after_leaving(leaving)], F.lit(0.0))
-            return state(
-                F.transform(counts, lambda _, k: after_leaving(k) + (k == entering).cast("int")),
-                before["mass"] - lost + rise_from[after_leaving(entering)],
-                F.when(leaving.isNotNull(), F.least(before["least"], before["mass"])),
-            )
+            staying = F.coalesce(recount(before["counts"], leaving, -1), before["counts"])
+            return F.when(before["least"] <= low_enough, before).otherwise(let(staying, enter))
 
-        no_counts = F.array_repeat(F.lit(0), len(chars.alphabet))
-        empty = state(no_counts, F.lit(0.0), F.lit(None).cast("double"))
+        empty = state(F.lit("\0" * len(chars.alphabet)), F.lit(0.0), F.lit(None).cast("double"))
         places = F.sequence(F.lit(0), F.size(codes) - 1)
         return F.aggregate(places, empty, step, lambda last: F.least(last["least"], last["mass"]))
 
-    codes = F.transform(F.split(run, ""), lambda char: F.instr(F.lit(chars.alphabet), char) - 1)
+    codes = F.transform(F.split(run, ""), lambda char: F.instr(F.lit(chars.alphabet), char))
     return F.round(math.log2(chars.window) - let(codes, slide) / chars.window, 9)
 
 

@@ -10,10 +10,13 @@ import string
 from collections import Counter
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from cohortlab.llm.queries import secret_spans
 from cohortlab.llm.secret_scan import (
+    ALLOW_LIST,
+    CANDIDATE_PATTERN,
     CHARACTER_CLASSES,
     SecretScanner,
     peak_entropy,
@@ -67,14 +70,55 @@ def test_known_shapes_equal_brute_force(spark, tmp_path):
         assert hashlib.sha256(base.encode()).hexdigest() == row.base_sha256
 
 
+def window_entropies(run: str, width: int) -> list[float]:
+    windows = (Counter(run[at : at + width]) for at in range(len(run) - width + 1))
+    return [-sum(n / width * math.log2(n / width) for n in window.values()) for window in windows]
+
+
+def all_spans(text: str | None) -> list[tuple]:
+    """Known shapes, and the runs outside the allow-list in which a recounted window is random."""
+    spans = [
+        (match.start(), rule, match.end(), kind)
+        for rule, (kind, (pattern, group, length)) in enumerate(BASE_RULES.items())
+        for match in pattern.finditer(text or "")
+        if len(match[group]) >= length
+    ]
+    allowed = regex.compile("|".join(f"(?:{pattern})" for pattern in ALLOW_LIST))
+    for candidate in re.finditer(CANDIDATE_PATTERN, text or ""):
+        blanked = allowed.sub(lambda match: " " * len(match[0]), candidate[0])
+        for rest in re.finditer(r"\S+", "" if allowed.fullmatch(candidate[0]) else blanked):
+            origin = candidate.start() + rest.start()
+            spans += [
+                (origin + run.start(), rule, origin + run.end(), chars.kind)
+                for rule, chars in enumerate(CHARACTER_CLASSES, len(BASE_RULES))
+                for run in re.finditer(chars.pattern, "" if allowed.fullmatch(rest[0]) else rest[0])
+                if round(max(window_entropies(run[0], chars.window)), 9) >= chars.min_bits
+            ]
+    return sorted(spans)
+
+
+def test_all_spans_equal_brute_force(spark):
+    rng = random.Random(3)
+    parts = ["/", "-", " ", "example", "0123456789", "sha256-", "EXAMPLE", "zzzzzzzz", "Quick_fox"]
+    parts += ["1e9f4c2a-7b3d-4e85-a60f-9d2c8b71e354", "9F3B7A1C5E", "XK42QZ97MB", RANDOM_KEY[:14]]
+    texts = tangled_texts() + ["".join(rng.choices(parts, k=n % 30)) for n in range(400)]
+    expected = list(map(all_spans, texts))
+    assert len({kind for spans in expected for *_, kind in spans}) == 6
+    assert evaluate(spark, texts, SecretScanner().spans()) == expected
+
+
+def test_a_run_of_a_megabyte_is_one_span_wherever_its_random_part_lies(spark):
+    noise = "".join(random.Random(4).choices(string.ascii_lowercase + "+/XYZ", k=2**20))
+    texts = [noise, "z+X" * (2**20 // 3) + RANDOM_KEY]
+    expected = [[(0, 5, len(text), "entropy_mixed")] for text in texts]
+    assert evaluate(spark, texts, SecretScanner(allow_list=[]).spans()) == expected
+
+
 @pytest.mark.parametrize("chars", CHARACTER_CLASSES, ids=lambda chars: chars.kind)
 def test_incremental_entropy_equals_that_of_recounted_windows(spark, chars):
-    def entropy(window: str) -> float:
-        return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
-
     rng, width = random.Random(1), chars.window
     runs = ["".join(rng.choices(chars.alphabet[-n:], k=width + n % 30)) for n in range(1, 70)]
-    expected = [max(entropy(r[i : i + width]) for i in range(len(r) - width + 1)) for r in runs]
+    expected = [max(window_entropies(run, width)) for run in runs]
     found = evaluate(spark, runs, peak_entropy(F.col("text"), chars))
     assert found == pytest.approx(expected, abs=1e-8)
 
