@@ -36,6 +36,9 @@ class LicenseIndex:
 
     The two rarest words of every key phrase are indexed. A file that has the phrase has both, so
     the frequencies decide how many candidates there are, but no notice is missed through them.
+
+    Texts are read whole. Repeated rows count again in the frequencies and get equal matches, other
+    columns play no part, and after an empty table all words weigh the same.
     """
 
     templates: Sequence[Template]

@@ -70,8 +70,8 @@ def train_quality_model(
     """Fit ``label`` to ``statistics``, a column of ``text_statistics``.
 
     The kernel's length is ``bandwidth`` times the typical distance of a standardised row from the
-    mean. Rows whose label is not 0 or 1 are ignored, and repeated rows count again. With one class
-    every score is that class, and with no examples it is 0.5.
+    mean. Rows whose label is not 0 or 1 are ignored, as are other columns, and repeated rows count
+    again. With one class every score is that class, and with no examples it is 0.5.
     """
     usable = examples.where("label in (0, 1) and statistics is not null")
     stored = materialize(usable.select("statistics", F.col("label").cast("double")))

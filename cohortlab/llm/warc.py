@@ -59,7 +59,8 @@ def write_archives(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is
     a response, and the others are revisits that refer to it and omit the payload. Null html is an
     empty payload and a null url is ``about:blank``. A page without an id is always a response, and
-    a repeated row gives the same record again. Other columns are ignored.
+    a repeated row gives the same record again. Other columns are ignored, pages are written whole
+    however long, and an empty table gives no records.
     """
     rows = pages.selectExpr("bigint(page_id)", "string(url)", "coalesce(string(html), '') as html")
     rows = rows.withColumn("digest", F.sha2("html", 256))

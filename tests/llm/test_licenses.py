@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 import re
 
@@ -44,6 +45,47 @@ def test_base_phrases_are_found_wherever_they_stand(spark, tmp_path):
     assert all((row.labels, row.score) == (row.base_labels, row.n_base > 0) for row in rows)
 
 
+def all_notices(texts: list[str]) -> list[list[tuple]]:
+    """Lay every template over every place of every text, without an index."""
+
+    def split(text):
+        return re.findall(WORD_PATTERN, lower(text))
+
+    corpus, found = list(map(split, texts)), [[] for _ in texts]
+    for number, template in enumerate(TEMPLATES):
+        own = split(template.text)
+        phrases = list(map(split, template.key_phrases)) or [own]
+        idf = [1 + math.log((1 + len(texts)) / (1 + sum(w in t for t in corpus))) for w in own]
+        anchors, slack = set(), len(own) // 8
+        for phrase in phrases:
+            first = next(at for at in range(len(own)) if own[at : at + len(phrase)] == phrase)
+            anchors.update(sorted(range(first, first + len(phrase)), key=lambda at: -idf[at])[:2])
+        for words, matches in zip(corpus, found):
+            word_at = dict(enumerate(words))
+            for start in range(-len(own), len(words)):
+                in_place = {at for at, word in enumerate(own) if word_at.get(start + at) == word}
+                region = " ".join(words[max(start - slack, 0) : start + len(own) + slack])
+                has_phrases = all(f" {' '.join(phrase)} " in f" {region} " for phrase in phrases)
+                if len(in_place & anchors) > 1 and has_phrases:
+                    score = sum(idf[at] for at in in_place) / sum(idf)
+                    matches.append((max(start, 0), number, template.label, score))
+    return found
+
+
+def test_edited_notices_and_their_scores_equal_brute_force(spark):
+    rng = random.Random(1)
+
+    def edited(template):
+        words = template.text.split()
+        return " ".join(rng.choice([word] * 25 + ["", "la", f"{word} mi"]) for word in words)
+
+    texts = [" ".join(map(edited, rng.choices(TEMPLATES, k=n % 5))) for n in range(120)]
+    expected = all_notices(texts)
+    assert sum(score < 0.99 for matches in expected for *_, score in matches) > 20
+    for matches, wanted in zip(scan(spark, texts), expected):
+        assert_rows(matches, wanted)
+
+
 def test_every_template_finds_itself_and_no_other_licence(spark):
     found = scan(spark, [f"Two words: {template.text.upper()}." for template in TEMPLATES])
     for number, (template, matches) in enumerate(zip(TEMPLATES, found)):

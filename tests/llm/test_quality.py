@@ -71,6 +71,27 @@ def test_the_weights_are_those_of_ridge_regression_and_tell_unseen_junk(spark):
     assert all(0 <= score <= 1 for (score,) in odd)
 
 
+def test_scores_equal_those_of_refitting_without_each_row(spark):
+    flipped = F.expr("if(pmod(hash(doc_id), 5) = 0, 1 - label, label)")
+    training = examples(spark, 5, 60).withColumn("label", flipped)
+    model = train_quality_model(training)
+    rows = training.select("statistics", "label", model.score()).collect()
+    statistics, labels, scores = map(np.array, zip(*rows))
+    kernel, base_rate = model.features(statistics) @ model.features(statistics).T, labels.mean()
+
+    def ridge(known: np.ndarray) -> np.ndarray:
+        inverse = np.linalg.pinv(kernel[known][:, known] + 0.1 * np.eye(known.sum()))
+        return base_rate + kernel[:, known] @ inverse @ (labels[known] - base_rate)
+
+    left_out = np.array([ridge(np.arange(60) != row)[row] for row in range(60)])
+    bins = np.ceil(500 * left_out)
+    pools = [bins == number for number in np.unique(bins)]
+    while len(falls := np.flatnonzero(np.diff([labels[pool].mean() for pool in pools]) < 0)):
+        pools[falls[0]] |= pools.pop(falls[0] + 1)
+    curve = np.array([(left_out[pool].mean(), labels[pool].mean()) for pool in pools]).T
+    assert scores == pytest.approx(np.interp(ridge(labels >= 0), *curve), abs=1e-6)
+
+
 def test_scores_are_calibrated_when_labels_are_noisy(spark):
     flipped = F.expr("if(pmod(hash(doc_id), 5) = 0, 1 - label, label)")
     model = train_quality_model(examples(spark, 2, 3000).withColumn("label", flipped))
