@@ -119,11 +119,16 @@ def student_directory(events: DataFrame) -> DataFrame:
     )
 
 
+def extra_logins() -> Column:
+    """For :func:`student_totals`, logins less logouts in whatever order; null unless above 0."""
+    return F.expr("if(logins > logouts, logins - logouts, null)")
+
+
 def abnormal_logins(totals: DataFrame) -> DataFrame:
-    """Students of :func:`student_totals` with more logins than logouts, in whatever order."""
-    return totals.where("logins > logouts").selectExpr(
-        "student_id", "logins - logouts as extra_logins", "first_session_seq as first_seq"
-    )
+    """The students with :func:`extra_logins`, and the ``seq`` of their first login or logout."""
+    since = F.col("first_session_seq").alias("first_seq")
+    flagged = totals.where(extra_logins().isNotNull())
+    return flagged.select("student_id", extra_logins().alias("extra_logins"), since)
 
 
 def daily_activity(events: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ DEFAULT_TASK_ROWS = 2_000_000
 _LEAST_TASK_ROWS = 500
 _SAMPLES_PER_SLICE = 32
 _SAMPLES_PER_TASK = 1_000_000
+# ``monotonically_increasing_id`` has the partition above this many bits, and the row in them.
+_ROW_BITS = 33
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -143,3 +146,13 @@ def number_rows(
     """Add ``name``, which numbers each group's rows by ``order`` from ``first`` without gaps."""
     groups = OrderedGroups(materialize(rows), keys, order)
     return groups.rows.select(*rows.columns, (groups.row_number() + (first - 1)).alias(name))
+
+
+def number_sorted(rows: DataFrame, name: str) -> DataFrame:
+    """Count the rows of a table that is already sorted, from 1, in a new first column ``name``."""
+    stored = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
+    partition, row = F.shiftright("_place", _ROW_BITS), F.col("_place") % 2**_ROW_BITS
+    sizes = dict(stored.groupBy(partition).count().collect())
+    earlier = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    firsts = constant(list(accumulate(earlier, initial=1)), "array<bigint>")
+    return stored.select((firsts[partition] + row).alias(name), *rows.columns)

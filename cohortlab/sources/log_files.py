@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.operators.joins import lookup
+from cohortlab.operators.joins import lookup, shuffle_tasks
 from cohortlab.sources.files import qualified
 from cohortlab.sources.scratch import materialize
 
@@ -51,33 +51,43 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _describe_files(spark: SparkSession, path: str) -> DataFrame:
-    """A stored row per file, with a ``file_no`` that rises with its path, and ``is_marked``."""
+    """A stored row per file, with a ``file_no`` that rises with its path, and ``is_marked``.
+
+    Tasks read three bytes of each file or, in a store that only Spark can open, the whole of it.
+    """
     files = spark.read.format("binaryFile").load(path)
-    marks = files.withColumn("is_marked", _opens_with_mark(qualified(spark, path))).selectExpr(
-        "path", "_metadata.file_path as log_file", f"{_NAME_BUCKET} as bucket", "is_marked"
-    )
-    ordered = materialize(marks).orderBy("path")
-    return materialize(ordered.withColumn("file_no", F.expr(_FILE_NUMBER)).drop("path"))
+    names = ["path", "_metadata.file_path as log_file", f"{_NAME_BUCKET} as bucket"]
+    if _opens_in_arrow(qualified(spark, path)):
+        peek = F.arrow_udf(_open_with_marks, "boolean")
+        described = _numbered(files.selectExpr(*names)).withColumn("is_marked", peek("path"))
+    else:
+        is_marked = f"startswith(content, x'{codecs.BOM_UTF8.hex()}') as is_marked"
+        described = _numbered(materialize(files.selectExpr(*names, is_marked)))
+    return materialize(described.drop("path"))
 
 
-def _opens_with_mark(root: str) -> Column:
-    """Read three bytes of each file or, in a store that only Spark can open, the whole of it."""
-    try:
-        _arrow_location(root)
-    except (OSError, pa.ArrowException):
-        return F.substring("content", 1, len(codecs.BOM_UTF8)) == F.lit(codecs.BOM_UTF8)
+def _numbered(files: DataFrame) -> DataFrame:
+    """The number of tasks is fixed, since a short list of files can still take long to open."""
+    ranges = files.repartitionByRange(shuffle_tasks(files.sparkSession), "path")
+    return ranges.sortWithinPartitions("path").withColumn("file_no", F.expr(_FILE_NUMBER))
 
+
+def _open_with_marks(paths: pa.Array) -> pa.Array:
     def peek(path: str) -> bool:
         file_system, name = _arrow_location(path)
         compression = "detect" if name.endswith((".gz", ".bz2", ".zst")) else None
         with file_system.open_input_stream(name, compression) as stream:
             return stream.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8
 
-    @F.arrow_udf("boolean")
-    def peek_all(paths: pa.Array) -> pa.Array:
-        return pa.array(map(peek, paths.to_pylist()), pa.bool_())
+    return pa.array(map(peek, paths.to_pylist()), pa.bool_())
+
 
-    return peek_all("path")
+def _opens_in_arrow(path: str) -> bool:
+    try:
+        _arrow_location(path)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
 
 
 def _arrow_location(path: str) -> tuple[FileSystem, str]:
