@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortlab.llm.batches import sum_over_partitions
-from cohortlab.llm.passages import N_TERMS, Passages
+from cohortlab.llm.passages import N_TERMS, Passages, Splitter, plain_words
 from cohortlab.llm.words import ranges, sliced
 
 _OVERSAMPLING = 8
@@ -25,81 +25,106 @@ class LatentSpace(NamedTuple):
     row_of: np.ndarray
     vectors: np.ndarray
 
+    @classmethod
+    def of(cls, vocabulary: np.ndarray, idf: np.ndarray, basis: np.ndarray) -> LatentSpace:
+        """The space of a ``basis`` that has a row for each term of the ``vocabulary``."""
+        row_of = np.zeros(N_TERMS, np.int32)
+        row_of[vocabulary] = np.arange(len(vocabulary))
+        return cls(row_of, (idf[vocabulary, None] * basis).astype(np.float32))
+
     def embed(self, terms: np.ndarray) -> np.ndarray:
         """The projection of each passage's TF-IDF vector."""
         return _sum_rows(self.vectors, self.row_of[terms])
 
 
-def inverse_frequencies(docs: DataFrame) -> np.ndarray:
-    """Each term's smoothed inverse frequency among all passages of all texts; 0 for padding."""
+def passage_counts(docs: DataFrame, split: Splitter = plain_words) -> np.ndarray:
+    """In how many passages of all the texts each term occurs; at 0, how many passages there are."""
 
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        for terms in _terms_of_batch(batch):
+        for terms in _terms_of_batch(batch, split):
             ordered = np.sort(terms, axis=1)
             total += np.bincount(ordered[np.diff(ordered, prepend=np.int32(0)) > 0], None, N_TERMS)
             total[0] += len(terms)
 
-    counts = sum_over_partitions(docs.select("text"), add, (N_TERMS,))
+    return sum_over_partitions(docs.select("text"), add, (N_TERMS,))
+
+
+def inverse_frequencies(docs: DataFrame) -> np.ndarray:
+    """Each term's smoothed inverse frequency among all passages of all texts; 0 for padding."""
+    counts = passage_counts(docs)
     idf = 1 + np.log((1 + counts[0]) / (1 + counts))
     idf[0] = 0
     return idf.astype(np.float32)
 
 
-def fit_latent_space(
-    docs: DataFrame, queries: np.ndarray, idf: np.ndarray, rank: int, passes: int = 1, seed: int = 0
-) -> LatentSpace:
-    """The leading right singular vectors of the unit TF-IDF rows of all passages and ``queries``.
+def fit_latent_spaces(
+    docs: DataFrame,
+    groups: Sequence[np.ndarray],
+    idf: np.ndarray,
+    rank: int,
+    passes: int = 1,
+    seed: int = 0,
+) -> list[LatentSpace]:
+    """Per group of queries, the leading right singular vectors of its and all passages' unit rows.
 
     The queries, rows of terms, together weigh as much as the corpus; otherwise the space would
     describe only the corpus's commonest words. Columns are limited to the terms of the queries, as
     no other adds to an inner product with one.
 
-    A random block is first turned towards the queries. Each of the ``passes`` then multiplies it by
-    the Gram matrix, which the tasks apply to their own passages, and the last product gives the
-    vectors by the Nystrom formula.
+    A random block is first turned towards the queries. Each of the ``passes`` over the corpus then
+    multiplies all groups' blocks by the TF-IDF Gram matrix, which the tasks apply to their own
+    passages, and the last product gives the vectors by the Nystrom formula.
     """
-    vocabulary = np.union1d(queries, [0])
-    row_of = np.zeros(N_TERMS, np.int32)
-    row_of[vocabulary] = np.arange(len(vocabulary))
-    weights = idf[vocabulary, None]
-
-    def over_queries(block: np.ndarray) -> np.ndarray:
-        space = LatentSpace(row_of, (weights * block).astype(np.float32))
-        return weights * _gram_product(queries, idf, space) / len(queries)
-
-    def over_corpus(block: np.ndarray) -> np.ndarray:
-        scaled = (weights * block).astype(np.float32)
-        shared = docs.sparkSession.sparkContext.broadcast((idf, row_of, scaled))
-
-        def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            frequencies, *space = shared.value
-            for terms in _terms_of_batch(batch):
-                total += _gram_product(terms, frequencies, LatentSpace(*space))
-                total[0] += len(terms)
-
-        total = sum_over_partitions(docs.select("text"), add, block.shape)
-        shared.destroy()
-        return weights * total / max(total[0, 0], 1)
-
-    product = np.random.default_rng(seed).normal(size=(len(vocabulary), rank + _OVERSAMPLING))
+    random, vocabularies = np.random.default_rng(seed), [np.union1d(rows, [0]) for rows in groups]
+    products = [random.normal(size=(len(terms), rank + _OVERSAMPLING)) for terms in vocabularies]
     for step in range(2 + passes):
-        block = np.linalg.qr(product)[0]
-        product = over_queries(block) + (over_corpus(block) if step >= 2 else 0)
+        blocks = [np.linalg.qr(product)[0] for product in products]
+        trials = [LatentSpace.of(terms, idf, block) for terms, block in zip(vocabularies, blocks)]
+        corpus = _corpus_products(docs, idf, trials) if step >= 2 else [0] * len(groups)
+        products = []
+        for queries, terms, trial, over_corpus in zip(groups, vocabularies, trials, corpus):
+            over_queries = _gram_product(queries, _squared_norms(queries, idf), trial)
+            products.append(idf[terms, None] * (over_queries / len(queries) + over_corpus))
+    bases = map(_nystrom_basis, blocks, products)
+    return [LatentSpace.of(terms, idf, axes[:, :rank]) for terms, axes in zip(vocabularies, bases)]
+
+
+def _corpus_products(
+    docs: DataFrame, idf: np.ndarray, spaces: Sequence[LatentSpace]
+) -> list[np.ndarray]:
+    """Each space's mean Gram product over all passages, which are read and cut once."""
+    *cuts, n_rows = np.cumsum([len(space.vectors) for space in spaces]).tolist()
+    shared = docs.sparkSession.sparkContext.broadcast((idf, list(map(tuple, spaces))))
+
+    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        frequencies, trials = shared.value
+        for terms in _terms_of_batch(batch):
+            norms = _squared_norms(terms, frequencies)
+            for own, trial in zip(np.split(total, cuts), trials):
+                own += _gram_product(terms, norms, LatentSpace(*trial))
+            total[0] += len(terms)
+
+    total = sum_over_partitions(docs.select("text"), add, (n_rows, spaces[0].vectors.shape[1]))
+    shared.destroy()
+    total /= max(total[0, 0], 1)
+    return np.split(total, cuts)
+
+
+def _nystrom_basis(block: np.ndarray, product: np.ndarray) -> np.ndarray:
     scales, axes = np.linalg.eigh(block.T @ product)
     real = scales > 1e-6 * scales[-1]
-    basis = np.linalg.svd(product @ axes[:, real] / np.sqrt(scales[real]), full_matrices=False)[0]
-    return LatentSpace(row_of, (weights * basis[:, :rank]).astype(np.float32))
+    return np.linalg.svd(product @ axes[:, real] / np.sqrt(scales[real]), full_matrices=False)[0]
 
 
-def _terms_of_batch(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+def _terms_of_batch(batch: pa.RecordBatch, split: Splitter = plain_words) -> Iterator[np.ndarray]:
     for part in sliced([batch], _TEXT_BYTES_PER_PRODUCT):
-        yield Passages.cut(part["text"]).terms()
+        yield Passages.cut(part["text"], split=split).terms()
 
 
-def _gram_product(terms: np.ndarray, idf: np.ndarray, space: LatentSpace) -> np.ndarray:
+def _gram_product(terms: np.ndarray, squared_norms: np.ndarray, space: LatentSpace) -> np.ndarray:
     """For each term, the sum over its occurrences of the passage's embedding / squared norm."""
     embedded = np.zeros((len(terms) + 1, space.vectors.shape[1]), np.float32)
-    embedded[1:] = space.embed(terms) / np.maximum(_squared_norms(terms, idf), 1)[:, None]
+    embedded[1:] = space.embed(terms) / np.maximum(squared_norms, 1)[:, None]
 
     # Sorted by term and padded to whole groups, the occurrences can be summed like passages.
     tagged = space.row_of[terms].astype(np.int64) << 32 | np.arange(1, len(terms) + 1)[:, None]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,8 @@ UNSPACED = (
     r"\p{Buginese}\x{30FC}\x{FF70}]"
 )
 
+Splitter = Callable[[pa.Array], Ragged]
+
 
 def plain_words(texts: pa.Array) -> Ragged:
     """The words of each text, without case or ASCII punctuation."""
@@ -49,9 +52,11 @@ class Passages:
     owners: np.ndarray
 
     @classmethod
-    def cut(cls, texts: pa.Array, stride: int = PASSAGE_WORDS) -> Passages:
+    def cut(
+        cls, texts: pa.Array, stride: int = PASSAGE_WORDS, split: Splitter = plain_words
+    ) -> Passages:
         """Cover every word. A text's last passage ends with it; a short text is padded."""
-        words = plain_words(texts)
+        words = split(texts)
         padded = words.padded(MARGIN_WORDS, _PADDING)
         last = np.maximum(words.sizes - PASSAGE_WORDS, 0)
         counts = (-(-last // stride) + 1) * (words.sizes > 0)
