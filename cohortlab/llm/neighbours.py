@@ -3,45 +3,57 @@
 A vector is represented by its nearest pivots in order, and posted in the inverted files of the
 first few. A query reads the files of its own nearest pivots, ranks what it finds by the footrule
 distance between the two orders, and reranks the best by exact cosine.
+
+The number of pivots is bounded, but not that of the files. At a greater depth a file is named by
+several pivots, the start of a permutation and one of the next few, and tuning moves to those finer
+files as soon as they make a search cheaper.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import warnings
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Row, Window
 from pyspark.sql import functions as F
 
+from cohortlab.llm.batches import sum_over_partitions
 from cohortlab.llm.permutations import (
     Effort,
     FileSearch,
     exact_neighbours,
     fit_pivots,
+    pivot_codes,
     pivot_orders,
     unit_vectors,
 )
+from cohortlab.operators.joins import lookup
 from cohortlab.sources.scratch import materialize
-from cohortlab.sources.small import constant
+from cohortlab.sources.small import collect_at_most, constant, small_table
 
+MAX_LENGTHS = 4096
 _FOUND = "query_id bigint, vec_id bigint, score double"
+_NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double, measured_recall double"
 
 
 @dataclass(frozen=True)
 class IndexOptions:
     """Up to ``max_pivots`` pivots are fitted on at most ``max_sample`` vectors; all are indexed.
 
-    A permutation has ``prefix`` pivots, and is posted under the first ``files_per_vector``. A task
-    holds about ``tile_rows`` postings and as many queries at a time, however popular a pivot is.
+    A permutation has ``prefix`` pivots, and is posted in ``files_per_vector`` files, each named by
+    up to ``max_depth`` of them. A task holds about ``tile_rows`` postings and as many queries at a
+    time, however popular a file is.
     """
 
     max_pivots: int = 2048
     max_sample: int = 16_384
     prefix: int = 64
     files_per_vector: int = 4
+    max_depth: int = 5
     tile_rows: int = 16_384
 
     def __post_init__(self):
@@ -51,11 +63,11 @@ class IndexOptions:
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """Unit ``pivots``, stored ``entries`` with their permutations, and the size of each file.
+    """Unit ``pivots``, stored ``entries`` with their permutations, and each pivot's file size.
 
-    Rows take no part if their id is null, or their vector is null, zero, of another length than the
-    commonest, or has a null or non-finite component. Rows that share an id count as one, with the
-    best of their scores. Other columns are ignored, and an empty table gives empty results.
+    Rows take no part if their id is null, or their vector is null, zero, or has a null or
+    non-finite component. All others must be equally long. Rows that share an id count as one, with
+    the best of their scores. Other columns are ignored, and an empty table gives empty results.
     """
 
     options: IndexOptions
@@ -66,9 +78,10 @@ class PermutationIndex:
     @classmethod
     def build(cls, vectors: DataFrame, options: IndexOptions = IndexOptions()) -> PermutationIndex:
         """Index every usable ``(vec_id, embedding)``, once however often the row repeats."""
-        lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
-        length, _ = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        usable = materialize(_usable(vectors).where(F.size("embedding") == length).distinct())
+        usable = materialize(_usable(vectors).distinct())
+        length, *others = _lengths(usable) or [1]
+        if others:
+            raise ValueError(f"one index cannot hold vectors of lengths {[length, *others]}")
         n_rows = usable.count()
         sample = _sample(usable, n_rows, options.max_sample).toArrow()["embedding"]
         n_pivots = min(options.max_pivots, 8 * math.isqrt(n_rows) + 1)
@@ -79,42 +92,31 @@ class PermutationIndex:
             return pa.array([order[: options.prefix].astype(np.int16) for order in orders])
 
         permutation = F.arrow_udf(permute, "array<smallint>")("embedding")
-        stored = materialize(usable.withColumn("permutation", permutation))
-        entries = stored.withColumn("files", F.slice("permutation", 1, options.files_per_vector))
-        return cls(options, pivots, entries, _histogram(entries, "files", len(pivots)))
+        entries = materialize(usable.withColumn("permutation", permutation))
+        posted = entries.select(F.explode(F.slice("permutation", 1, options.files_per_vector)))
+        file_sizes = np.zeros(len(pivots), np.int64)
+        for pivot, count in posted.groupBy("col").count().collect():
+            file_sizes[pivot] = count
+        return cls(options, pivots, entries, file_sizes)
 
     def search(self, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
         """``(query_id, rank, vec_id, score)`` for the ``k`` nearest found of each query.
 
         A query never finds its own id, and ties go to the smaller id. However small the effort, it
-        reads enough files to get ``k`` results if there are that many candidates.
-
-        Small files share a shelf, to which a query is sent once. A shelf with many postings or
-        queries is cut into tiles.
+        goes on to more and larger files until it has ``k`` results or there are no more candidates.
+        One of another length has none.
         """
-        search = FileSearch(self.pivots, self.file_sizes, self.options.files_per_vector, k, effort)
-        earlier_postings = np.cumsum(self.file_sizes) - self.file_sizes
-        shelf_of = np.unique(earlier_postings // self.options.tile_rows, return_inverse=True)[1]
-
-        def route(lists: pa.Array) -> pa.Array:
-            orders = pivot_orders(unit_vectors(lists), search.pivots)
-            return pa.array([np.unique(shelf_of[search.files(order)]) for order in orders])
-
-        def search_tile(asked: pa.Table, posted: pa.Table) -> pa.Table:
-            return search.in_tile(asked, posted)
-
-        shelves = F.arrow_udf(route, "array<bigint>")("embedding")
-        routed = materialize(self._comparable(queries).withColumn("shelves", shelves))
-        asked = routed.select("vec_id", "embedding", F.explode("shelves").alias("shelf"))
-        posted = self.entries.withColumn("file", F.explode("files")).drop("files")
-        shelf = constant(shelf_of.tolist(), "array<bigint>")[F.col("file")]
-        grid = {
-            "row": self._n_slices(_histogram(routed, "shelves", shelf_of[-1] + 1)),
-            "column": self._n_slices(np.bincount(shelf_of, self.file_sizes)),
-        }
-        columns = _tiled(posted.withColumn("shelf", shelf), grid, "column", "row")
-        tiles = _tiled(asked, grid, "row", "column").cogroup(columns)
-        return _best(tiles.applyInArrow(search_tile, _FOUND), k)
+        found = self._search_files(self._comparable(queries), k, effort)
+        if effort.depth == 1:
+            return found
+        found = materialize(found)
+        answered = found.where(f"rank = {k}").select("query_id")
+        asked = self._comparable(queries)
+        short = materialize(asked.join(answered.toDF("vec_id"), "vec_id", "left_anti"))
+        if short.isEmpty():
+            return found
+        coarser = Effort(effort.probes, effort.share, effort.depth - 1)
+        return found.join(answered, "query_id", "left_semi").union(self.search(short, k, coarser))
 
     def tune(
         self, queries: DataFrame, k: int, recall: float = 0.95, max_queries: int = 256
@@ -122,7 +124,8 @@ class PermutationIndex:
         """An effort that reaches ``recall``, and the recall that was measured with it.
 
         At most ``max_queries`` of the queries are answered by brute force over all rows. The files
-        of their true neighbours suggest an effort, which is raised until a search confirms it.
+        of their true neighbours suggest an effort for each depth, and the one that reads least is
+        raised until a search confirms it. There is a warning if none does.
         """
         comparable = self._comparable(queries)
         sample = materialize(_sample(comparable, comparable.count(), max_queries))
@@ -130,44 +133,119 @@ class PermutationIndex:
         truth = self._brute_force(asked, k).collect() if len(asked) else []
         if not truth:
             return Effort(len(self.pivots)), 1.0
-        orders = pivot_orders(unit_vectors(asked["embedding"]), self.pivots)
-        ranks = dict(zip(asked["vec_id"].to_pylist(), map(np.argsort, orders)))
-        depths = [ranks[row.query_id][row.files].min() + 1 for row in truth]
-        effort = Effort(int(np.quantile(depths, (1 + recall) / 2, method="higher")))
+        effort, *finer = efforts = list(self._suggested_efforts(asked, truth, (1 + recall) / 2))
+        if finer:
+            costs = self.postings_read(asked, k, efforts) + [each.n_files for each in efforts]
+            effort = efforts[costs.argmin()]
         wanted = {(row.query_id, row.vec_id) for row in truth}
         while True:
             found = self.search(sample, k, effort).select("query_id", "vec_id").collect()
             measured = len(wanted.intersection(map(tuple, found))) / len(wanted)
-            probes = min(math.ceil(1.25 * effort.probes), len(self.pivots))
-            greater = Effort(probes, min(3 * effort.share, 1))
-            if measured >= recall or greater == effort:
+            if measured >= recall:
+                return effort, measured
+            if (greater := effort.raised(len(self.pivots))) == effort:
+                warnings.warn(f"the greatest effort has a recall of {measured:.3f}, not {recall}")
                 return effort, measured
             effort = greater
 
-    def _comparable(self, queries: DataFrame) -> DataFrame:
-        return _usable(queries).where(F.size("embedding") == self.pivots.shape[1]).distinct()
+    def postings_read(self, asked: pa.Table, k: int, efforts: Sequence[Effort]) -> np.ndarray:
+        """For each effort, how many postings one of a bounded set of queries reads on average."""
+        orders = list(pivot_orders(unit_vectors(asked["embedding"]), self.pivots))
+        searches = (self._file_search(k, effort) for effort in efforts)
+        wanted = [np.sort(np.concatenate([*map(search.files, orders)])) for search in searches]
+
+        def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+            for number, (read, files) in enumerate(zip(wanted, batch.columns)):
+                posted = np.asarray(files.flatten())
+                readers = read.searchsorted(posted, "right") - read.searchsorted(posted)
+                total[number] += readers.sum()
+
+        columns = (self._files(effort.depth).alias(str(n)) for n, effort in enumerate(efforts))
+        return sum_over_partitions(self.entries.select(*columns), add, (len(efforts),)) / len(asked)
+
+    def _suggested_efforts(
+        self, asked: pa.Table, truth: Sequence[Row], share: float
+    ) -> Iterator[Effort]:
+        """For each depth, as many probes as reach that ``share`` of the true neighbours."""
+        orders = pivot_orders(unit_vectors(asked["embedding"]), self.pivots)
+        ranks_for = dict(zip(asked["vec_id"].to_pylist(), map(np.argsort, orders)))
+        ranks = np.array([ranks_for[row.query_id][row.permutation] for row in truth])
+        for shared in range(min(self.options.max_depth, ranks.shape[1])):
+            last = ranks[:, shared : shared + self.options.files_per_vector].min(axis=1)
+            needed = np.maximum(ranks[:, :shared].max(axis=1, initial=0), last) + 1
+            effort = Effort(int(np.quantile(needed, share, method="higher")), depth=shared + 1)
+            if effort.is_practical:
+                yield effort
+
+    def _search_files(self, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
+        """Small files share a shelf, to which a query is sent once; a full one is tiled."""
+        search = self._file_search(k, effort)
+        n_shelves = int(self.file_sizes.sum()) // self.options.tile_rows + 1
 
-    def _n_slices(self, rows_by_shelf: np.ndarray) -> Column:
-        counts = np.maximum(np.rint(rows_by_shelf / self.options.tile_rows), 1)
-        return constant(counts.astype(int).tolist(), "array<int>")[F.col("shelf")]
+        def route(lists: pa.Array) -> pa.Array:
+            orders = pivot_orders(unit_vectors(lists), search.pivots)
+            return pa.array([np.unique(search.files(order) % n_shelves) for order in orders])
+
+        def search_tile(asked: pa.Table, posted: pa.Table) -> pa.Table:
+            return search.in_tile(asked, posted)
+
+        shelves = F.arrow_udf(route, "array<bigint>")("embedding")
+        routed = materialize(queries.withColumn("shelves", shelves))
+        asked = routed.select("vec_id", "embedding", F.explode("shelves").alias("shelf"))
+        filed = self.entries.withColumn("file", F.explode(self._files(effort.depth)))
+        posted = filed.withColumn("shelf", F.col("file") % n_shelves)
+        grids = _grids(asked, posted, self.options.tile_rows)
+        columns = _tiled(posted, grids, "column", "row")
+        tiles = _tiled(asked, grids, "row", "column").cogroup(columns)
+        return _best(tiles.applyInArrow(search_tile, _FOUND), k)
+
+    def _files(self, depth: int) -> Column:
+        """The files of that depth in which an entry is posted."""
+        codes = constant(pivot_codes(len(self.pivots)).tolist(), "array<bigint>")
+        start = sum(codes[F.col("permutation")[place]] for place in range(depth - 1))
+        ends = F.slice("permutation", depth, self.options.files_per_vector)
+        return F.transform(ends, lambda pivot: start + codes[pivot])
+
+    def _file_search(self, k: int, effort: Effort) -> FileSearch:
+        return FileSearch(self.pivots, self.file_sizes, self.options.files_per_vector, k, effort)
+
+    def _comparable(self, queries: DataFrame) -> DataFrame:
+        return _of_length(queries, self.pivots.shape[1]).distinct()
 
     def _brute_force(self, asked: pa.Table, k: int) -> DataFrame:
-        """The true neighbours of a bounded set of queries, with the ``files`` that hold them."""
+        """The true neighbours of a bounded set of queries, each with its permutation."""
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (exact_neighbours(asked, batch, k) for batch in batches)
 
         truth = _best(self.entries.select("vec_id", "embedding").mapInArrow(scan, _FOUND), k)
-        return self.entries.join(F.broadcast(truth), "vec_id").select("query_id", "vec_id", "files")
+        located = self.entries.join(F.broadcast(truth), "vec_id")
+        return located.select("query_id", "vec_id", "permutation")
 
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int, options: IndexOptions = IndexOptions()
 ) -> DataFrame:
-    """Index ``vectors``, tune the search against brute force, and answer all ``queries``."""
-    index = PermutationIndex.build(vectors, options)
-    effort, _ = index.tune(queries, k)
-    return index.search(queries, k, effort)
+    """Index ``vectors``, tune the search against brute force, and answer all ``queries``.
+
+    Only equally long vectors have a cosine, so each length that a query has gets its own index.
+    The rows of its search also carry the ``measured_recall`` of its tuning.
+    """
+    found = small_table(vectors.sparkSession, [], _NEIGHBOURS)
+    for length in _lengths(_usable(queries)):
+        index = PermutationIndex.build(_of_length(vectors, length), options)
+        effort, recall = index.tune(queries, k)
+        found = found.union(index.search(queries, k, effort).select("*", F.lit(recall)))
+    return found
+
+
+def _lengths(vectors: DataFrame) -> list[int]:
+    lengths = vectors.select(F.size("embedding")).distinct()
+    return sorted(length for (length,) in collect_at_most(lengths, MAX_LENGTHS, "vector lengths"))
+
+
+def _of_length(vectors: DataFrame, length: int) -> DataFrame:
+    return _usable(vectors).where(F.size("embedding") == length)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -182,19 +260,23 @@ def _sample(rows: DataFrame, n_rows: int, limit: int) -> DataFrame:
     return rows.where(place <= 2 * limit + 64).orderBy(place).limit(limit)
 
 
-def _histogram(rows: DataFrame, numbers: str, length: int) -> np.ndarray:
-    """How often each number below ``length`` occurs in a column of arrays."""
-    counts = np.zeros(length, np.int64)
-    for number, count in rows.select(F.explode(numbers)).groupBy("col").count().collect():
-        counts[number] = count
-    return counts
+def _grids(asked: DataFrame, posted: DataFrame, tile_rows: int) -> DataFrame:
+    """For each shelf that overfills a tile, its number of slices by ``row`` and ``column``."""
+    sides = asked.selectExpr("shelf", "true as is_query").union(posted.selectExpr("shelf", "false"))
+    shapes = sides.groupBy("shelf").agg(
+        F.expr(f"int(round(count_if(is_query) / {tile_rows})) as row"),
+        F.expr(f"int(round(count_if(not is_query) / {tile_rows})) as column"),
+    )
+    return materialize(shapes.where("row > 1 or column > 1"))
 
 
-def _tiled(rows: DataFrame, grid: dict[str, Column], own: str, other: str) -> GroupedData:
+def _tiled(rows: DataFrame, grids: DataFrame, own: str, other: str) -> GroupedData:
     """Deal rows over one axis of their shelf's grid, and repeat them along the other."""
-    dealt = rows.withColumn(own, F.pmod(F.hash("vec_id", "embedding"), grid[own]))
-    repeated = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), grid[other] - 1)))
-    return repeated.groupBy("shelf", *grid)
+    sized = lookup(rows, grids, ["shelf"], "left", ["vec_id"])
+    n_own, n_other = (F.greatest(axis, F.lit(1)) for axis in (own, other))
+    dealt = sized.withColumn(own, F.pmod(F.hash("vec_id", "embedding"), n_own))
+    repeated = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
+    return repeated.groupBy("shelf", "row", "column")
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:

@@ -5,29 +5,51 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 
 from cohortlab.llm.batches import as_matrix
-from cohortlab.llm.words import ranges
+from cohortlab.llm.words import ranges, salted
 
 _FOUND = pa.struct({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _ROWS_PER_PRODUCT = 512
 _LEAST_RERANKED_PER_RESULT = 8
+_MAX_FILES_READ = 4096
 
 
 @dataclass(frozen=True)
 class Effort:
-    """A query reads ``probes`` files, and reranks a ``share`` of what it finds in each tile."""
+    """A query reads every file that is named by ``depth`` of its ``probes`` nearest pivots.
+
+    It reranks a ``share`` of what it finds in each tile.
+    """
 
     probes: int
     share: float = 0.1
+    depth: int = 1
+
+    @property
+    def n_files(self) -> int:
+        return math.comb(self.probes, self.depth)
+
+    @property
+    def is_practical(self) -> bool:
+        """Whether a query can list its files; if not, it has to read fewer and larger ones."""
+        return self.depth == 1 or self.n_files <= _MAX_FILES_READ
+
+    def raised(self, n_pivots: int) -> Effort:
+        """An effort that finds more, or the same once everything is read and reranked."""
+        probes, share = min(math.ceil(1.25 * self.probes), n_pivots), min(3 * self.share, 1)
+        wider = Effort(probes, share, self.depth)
+        return wider if wider.is_practical else Effort(self.probes, share, self.depth - 1)
 
 
 @dataclass(frozen=True)
 class FileSearch:
-    """The search for ``k`` neighbours in inverted files of known sizes."""
+    """The search for ``k`` neighbours, given the sizes of the files that single pivots name."""
 
     pivots: np.ndarray
     file_sizes: np.ndarray
@@ -36,11 +58,13 @@ class FileSearch:
     effort: Effort
 
     def files(self, order: np.ndarray) -> np.ndarray:
-        """The files that a query reads: its probes, and more if those cannot give ``k`` results."""
-        enough = (self.k + 1) * self.files_per_vector
-        if self.file_sizes[order[: self.effort.probes]].sum() >= enough:
-            return order[: self.effort.probes]
-        return order[: np.searchsorted(np.cumsum(self.file_sizes[order]), enough) + 1]
+        """The files that a query reads; at depth 1, more if those cannot give ``k`` results."""
+        probes, enough = self.effort.probes, (self.k + 1) * self.files_per_vector
+        if self.effort.depth > 1:
+            return self._codes[order[self._subsets]].sum(axis=1)
+        if self.file_sizes[order[:probes]].sum() < enough:
+            probes = np.searchsorted(np.cumsum(self.file_sizes[order]), enough) + 1
+        return self._codes[order[:probes]]
 
     def in_tile(self, queries: pa.Table, postings: pa.Table) -> pa.Table:
         """Each query's best among some postings: shortlisted by footrule, reranked by cosine."""
@@ -49,23 +73,37 @@ class FileSearch:
         postings, found = postings.sort_by("file"), []
         ids, units = np.asarray(postings["vec_id"]), unit_vectors(postings["embedding"])
         permutations = as_matrix(postings["permutation"], np.intp)
-        sizes = np.bincount(postings["file"], minlength=len(self.pivots))
-        starts, asked = np.cumsum(sizes) - sizes, unit_vectors(queries["embedding"])
+        posted, asked = np.asarray(postings["file"]), unit_vectors(queries["embedding"])
         orders = pivot_orders(asked, self.pivots)
         for query_id, unit, order in zip(queries["vec_id"].to_pylist(), asked, orders):
             files = self.files(order)
-            rows = ranges(starts[files], sizes[files])
+            starts, ends = (np.searchsorted(posted, files, side) for side in ("left", "right"))
+            rows = ranges(starts, ends - starts)
             rows = rows[ids[rows] != query_id]
             rows = rows[self._shortlisted(footrule(order, permutations[rows]))]
             found += _rerank(query_id, unit, ids[rows], units[rows], self.k)
         return pa.table(_as_batch(found))
 
+    @cached_property
+    def _codes(self) -> np.ndarray:
+        return pivot_codes(len(self.pivots))
+
+    @cached_property
+    def _subsets(self) -> np.ndarray:
+        places, depth = range(min(self.effort.probes, len(self.pivots))), self.effort.depth
+        return np.array([*combinations(places, depth)], int).reshape(-1, depth)
+
     def _shortlisted(self, distances: np.ndarray) -> np.ndarray:
         share = math.ceil(self.effort.share * len(distances))
         count = max(share, _LEAST_RERANKED_PER_RESULT * self.k)
         return distances <= np.sort(distances)[:count].max(initial=0)
 
 
+def pivot_codes(n_pivots: int) -> np.ndarray:
+    """A 56-bit hash per pivot. A file is known by the sum of those of the pivots that name it."""
+    return (salted(np.arange(n_pivots, dtype=np.uint64), 1) >> np.uint64(8)).astype(np.int64)
+
+
 def footrule(order: np.ndarray, permutations: np.ndarray) -> np.ndarray:
     """How far the pivots of each permutation stand, in all, from their places in ``order``."""
     ranks = np.empty(len(order), np.int32)

@@ -3,8 +3,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from cohortlab.llm.batches import as_lists
 from cohortlab.llm.neighbours import IndexOptions, PermutationIndex, nearest_neighbours
 from cohortlab.llm.permutations import Effort, footrule
 from cohortlab.sources.small import small_table
@@ -37,9 +39,10 @@ def test_recall_against_brute_force(spark, crowd):
     vectors = table(spark, enumerate(matrix.tolist()))
     found = nearest_neighbours(vectors, vectors.where("vec_id % 10 = 0"), 5).collect()
     truth = {(query, row): score for query, _, row, score in by_brute_force(matrix, 10)}
-    hits = {(query, row): score for query, _, row, score in found if (query, row) in truth}
+    hits = {(query, row): score for query, _, row, score, _ in found if (query, row) in truth}
     assert len(found) == len(truth)
     assert len(hits) >= 0.9 * len(truth)
+    assert found[0].measured_recall == pytest.approx(len(hits) / len(truth), abs=0.03)
     assert hits == pytest.approx({pair: truth[pair] for pair in hits}, abs=1e-12)
 
 
@@ -55,11 +58,43 @@ def test_full_effort_is_exact_in_small_tiles_and_ties_go_to_the_smaller_id(spark
 
 
 def test_unusable_vectors_take_no_part(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0] * 3]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     usable = [(0, [1e300, 0.0]), (1, [3e-300, 4e-300]), (1, [3e-300, 4e-300]), (2, [-1.0, 0.0])]
     vectors = table(spark, [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 3)])
     found = nearest_neighbours(vectors, vectors.where("vec_id not in (1, 2)"), 5)
-    assert_rows(found, [(0, 1, 1, 0.6), (0, 2, 2, -1.0)])
+    assert_rows(found, [(0, 1, 1, 0.6, 1.0), (0, 2, 2, -1.0, 1.0)])
+
+
+def test_each_length_is_searched_among_its_own(spark):
+    long, short = (np.random.default_rng(3).normal(size=shape) for shape in ((100, 8), (60, 6)))
+    vectors = table(spark, enumerate([*long.tolist(), *short.tolist(), [1.0]]))
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), 5)
+    later = [(key + 100, n, row + 100, score) for key, n, row, score in by_brute_force(short, 50)]
+    assert_rows(found.drop("measured_recall"), by_brute_force(long, 50) + later)
+
+
+def test_queries_that_fine_files_cannot_answer_go_on_to_coarser_ones(spark):
+    matrix = np.random.default_rng(4).normal(size=(200, 16))
+    vectors = table(spark, enumerate(matrix.tolist()))
+    found = PermutationIndex.build(vectors).search(vectors, 5, Effort(3, depth=2))
+    assert_rows(found.groupBy("rank").count(), [(rank, 200) for rank in range(1, 6)])
+
+
+def test_a_query_reads_a_falling_share_of_clustered_rows_once_pivots_run_out(spark):
+    random, shares = np.random.default_rng(5), []
+    for n_rows in (400, 40_000):
+        centres = random.normal(size=(n_rows // 20, 32))
+        matrix = np.repeat(centres, 20, axis=0) + 0.1 * random.normal(size=(n_rows, 32))
+        rows = pa.table({"vec_id": np.arange(n_rows), "embedding": as_lists(matrix)})
+        vectors, every = spark.createDataFrame(rows), n_rows // 200
+        queries = vectors.where(f"vec_id % {every} = 0")
+        index = PermutationIndex.build(vectors, IndexOptions(max_pivots=64))
+        effort, _ = index.tune(queries, 5)
+        shares += [*index.postings_read(queries.toArrow(), 5, [effort]) / n_rows]
+    truth = {(query, row) for query, _, row, _ in by_brute_force(matrix, every)}
+    found = {(query, row) for query, _, row, _ in index.search(queries, 5, effort).collect()}
+    assert len(found & truth) >= 0.9 * len(truth)
+    assert effort.depth > 1 and shares[1] < shares[0] / 4, (effort, shares)
 
 
 def test_the_repeats_of_a_row_do_not_crowd_out_other_neighbours(spark):
