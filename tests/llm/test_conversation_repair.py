@@ -99,6 +99,13 @@ def test_the_report_equals_a_search_whether_or_not_conversations_are_cut(spark,
     assert repairs.selectExpr("max(size(turns))").first()[0] <= part_bytes // 1024 + 1
 
 
+@pytest.mark.usefixtures("tight_limits")
+def test_parts_need_no_broadcast(spark):
+    rows = messy_rows(4, 300)
+    repairs = repair_conversations(table(spark, rows), part_bytes=5000)
+    assert_rows(repair_report(repairs), chats.report(rows))
+
+
 def test_texts_are_shuffled_once(spark):
     repairs = repair_conversations(materialize(table(spark, messy_rows(3, 50))))
     assert len(re.findall(r"\bExchange ", physical_plan(repair_report(repairs)))) == 1

@@ -12,6 +12,7 @@ from cohortlab.llm import components, crowds, jaccard_join, parity_sketch
 from cohortlab.llm.components import connected_components
 from cohortlab.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from cohortlab.llm.parity_sketch import Similarity, narrow_sketches
+from cohortlab.operators.joins import BROADCAST_LIMIT_SETTING
 from cohortlab.operators.ordering import TASK_ROWS_SETTING
 from cohortlab.sources.small import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
@@ -175,6 +176,24 @@ def test_near_copies_whose_edits_all_recur_are_split_repeatedly(joined_rows):
     assert joined_rows(edited_copies(1500, 100, 5, choices=1), Similarity()) < 1500**2 / 10
 
 
+def test_a_crowd_that_splitting_would_multiply_is_compared_whole(spark, monkeypatch):
+    rng, similarity = random.Random(9), Similarity(1, 80)
+    texts = [" ".join(f"w{slot}{rng.choice('ab')}" for slot in range(18)) for _ in range(120)]
+    decisions, decide = [], crowds._worth_splitting
+
+    def recorded(children):
+        decisions.append(decide(children))
+        return decisions[-1]
+
+    monkeypatch.setattr(crowds, "_worth_splitting", recorded)
+    with settings(spark, {BROADCAST_LIMIT_SETTING: -1}):
+        found = JaccardJoin.prepare(documents(spark, enumerate(texts)), similarity).components()
+    roots = brute_force_roots(texts, similarity)
+    assert len(set(roots)) < len(texts)
+    assert_rows(found.select("doc_id", "component_id"), enumerate(roots))
+    assert not decisions[0].where("not pays").isEmpty()
+
+
 def test_dropping_keeps_one_of_each_group_whatever_the_ids(spark):
     first, second = (prose(random.Random(seed), 100) for seed in (4, 5))
     kept = [(1, first), (None, first), (6, None), (7, None), (8, ""), (9, second)]
