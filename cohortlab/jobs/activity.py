@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators import activity, reports
 from cohortlab.operators.joins import lookup
+from cohortlab.sources.files import qualified
 from cohortlab.sources.log_files import read_log_files
 from cohortlab.sources.outputs import OutputFolder
 from cohortlab.sources.scratch import materialize, scratch_scope
@@ -17,12 +18,17 @@ from cohortlab.sources.tables import read_table
 MAX_LISTED_FILES = 1000
 
 
-def report_activity(spark: SparkSession, logs: str, output: str) -> reports.Report:
+def report_activity(
+    spark: SparkSession, logs: str, output: str, recursive: bool = False
+) -> reports.Report:
     """Validate text log files and write the activity report.
 
-    Writes ``report`` as text and the malformed lines as ``quarantine``.
+    Writes ``report`` as text and the malformed lines as ``quarantine``. With ``recursive`` the log
+    may lie in sub-folders, such as one per day, and the output must then lie outside it.
     """
-    digest = activity.digest_log(read_log_files(spark, logs))
+    if recursive and f"{qualified(spark, output)}/".startswith(f"{qualified(spark, logs)}/"):
+        raise ValueError(f"a rerun would read {output} as a part of the log")
+    digest = activity.digest_log(read_log_files(spark, logs, recursive))
     folder = OutputFolder(output)
     folder.write("quarantine", digest.rejects)
     report = reports.activity_report(digest.students, digest.days)

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from itertools import compress, islice
+
 from pyspark.sql import SparkSession
 
 # The writer option that makes a finished write leave its ``_SUCCESS`` file.
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_OPEN_FILES = 32
+_PATHS_PER_BATCH = 4096
 
 
 def locate(spark: SparkSession, path: str):
@@ -47,6 +54,25 @@ def file_size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def opening_with(spark: SparkSession, paths: Iterable[str], prefix: bytes) -> Iterator[str]:
+    """The files whose content, once inflated, begins with ``prefix``; no more of them is read."""
+    factory = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codecs, remaining = factory(spark._jsc.hadoopConfiguration()), iter(paths)
+
+    def opens_with_prefix(path: str) -> bool:
+        file_system, location = locate(spark, path)
+        codec = codecs.getCodec(location)
+        with closing(file_system.open(location)) as raw:
+            if codec is None:
+                return raw.readNBytes(len(prefix)) == prefix
+            with closing(codec.createInputStream(raw)) as inflated:
+                return inflated.readNBytes(len(prefix)) == prefix
+
+    with ThreadPoolExecutor(_OPEN_FILES) as threads:
+        while batch := list(islice(remaining, _PATHS_PER_BATCH)):
+            yield from compress(batch, threads.map(opens_with_prefix, batch))
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a uniquely named folder that the caller created during this run."""
     file_system, location = locate(spark, path)

@@ -16,56 +16,86 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators.joins import lookup, shuffle_tasks
-from cohortlab.sources.files import qualified
+from cohortlab.sources.files import opening_with, qualified
 from cohortlab.sources.scratch import materialize
+from cohortlab.sources.small import small_table
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+WHOLE_FILE_BYTES = 16 * 2**20
+
 # ``seq`` spells out the file's number, the split's byte offset and the row's place in its task.
 _SEQ = "(file_no * 1000000000000000BD + split_start) * 10000000000BD + row_no"
 _ROW_IN_TASK = f"(monotonically_increasing_id() & {2**33 - 1})"
 _FILE_NUMBER = f"spark_partition_id() * 100000000L + {_ROW_IN_TASK}"
 _NAME_BUCKET = "pmod(xxhash64(_metadata.file_name), 4096)"
+_FILE_KEY = ("key_high", "key_low")
+# The endings of the files that Spark inflates as it reads them.
+_PACKED_NAME = r"\.(gz|bz2|zst|deflate|lz4|snappy)$"
 
 
-def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+def read_log_files(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
     """Read a UTF-8 file, or a folder of them, as ``(seq, log_file, line)``.
 
     ``seq`` is unique and rises with the file's path, then with the line's place in the file. It
-    comes from the scan itself, so files are read in parallel splits and never sorted.
+    comes from the scan itself, so files are read in parallel splits and never sorted. With
+    ``recursive``, the files in sub-folders of any depth belong to the log too.
 
     Spark drops a U+FEFF from the start of a file. The mark makes a line malformed, and that should
     not depend on where the log was rotated, so the task that reads the line puts it back.
     """
-    scan, files = spark.read.text(path), _describe_files(spark, path)
+    scan = spark.read.text(path, recursiveFileLookup=recursive)
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=recursive)
+    files = _describe_files(listing, _opens_in_arrow(qualified(spark, path)))
     buckets = [row[0] for row in files.where("is_marked").select("bucket").distinct().collect()]
+    numbers = files.select(*_FILE_KEY, "file_no", "is_marked")
     if buckets:
         # Spark applies this filter to the list of files, so each is still read only once.
         suspect = F.expr(f"{_NAME_BUCKET} in ({', '.join(map(str, buckets))})")
-        restored = _lines_with_marks(scan.where(suspect), files)
-        lines = _located_lines(scan.where(~suspect), files).unionByName(restored)
+        restored = _lines_with_marks(scan.where(suspect), numbers)
+        lines = _located_lines(scan.where(~suspect), numbers).unionByName(restored)
     else:
-        lines = _located_lines(scan, files)
+        lines = _located_lines(scan, numbers)
     return lines.select(F.expr(_SEQ).cast("decimal(38, 0)").alias("seq"), "log_file", "line")
 
 
-def _describe_files(spark: SparkSession, path: str) -> DataFrame:
+def _describe_files(listing: DataFrame, opens_in_arrow: bool) -> DataFrame:
     """A stored row per file, with a ``file_no`` that rises with its path, and ``is_marked``.
 
-    Tasks read three bytes of each file or, in a store that only Spark can open, the whole of it.
+    Tasks read three bytes of each file, unless it lies in a store that only Spark can open.
     """
-    files = spark.read.format("binaryFile").load(path)
-    names = ["path", "_metadata.file_path as log_file", f"{_NAME_BUCKET} as bucket"]
-    if _opens_in_arrow(qualified(spark, path)):
+    names = ["path", *_file_key(), F.expr(_NAME_BUCKET).alias("bucket")]
+    if opens_in_arrow:
         peek = F.arrow_udf(_open_with_marks, "boolean")
-        described = _numbered(files.selectExpr(*names)).withColumn("is_marked", peek("path"))
+        described = _numbered(listing.select(names)).withColumn("is_marked", peek("path"))
     else:
-        is_marked = f"startswith(content, x'{codecs.BOM_UTF8.hex()}') as is_marked"
-        described = _numbered(materialize(files.selectExpr(*names, is_marked)))
+        described = _numbered(materialize(_marked_by_spark(listing, names)))
     return materialize(described.drop("path"))
 
 
+def _marked_by_spark(listing: DataFrame, names: list[Column | str]) -> DataFrame:
+    """Spark's readers show a file's first bytes only with all the rest, and never inflate them.
+
+    So tasks look into the small, plain files. The others are opened through the session's own file
+    system, which has listed them, for three bytes each.
+    """
+    spark, mark = listing.sparkSession, codecs.BOM_UTF8
+    packed = F.col("_metadata.file_name").rlike(_PACKED_NAME)
+    unwieldy = packed | (F.col("_metadata.file_size") > WHOLE_FILE_BYTES)
+    paths = (path for (path,) in listing.where(unwieldy).select("path").toLocalIterator())
+    marked = ((path, True) for path in opening_with(spark, paths, mark))
+    found = small_table(spark, marked, "path string, is_marked boolean")
+    peeked = listing.where(unwieldy).select(names).join(found, "path", "left").fillna(False)
+    is_marked = F.startswith("content", F.lit(mark)).alias("is_marked")
+    return listing.where(~unwieldy).select(*names, is_marked).unionByName(peeked)
+
+
+def _file_key() -> list[Column]:
+    """128 bits stand for a path of any length, so that a million files can still be broadcast."""
+    return [F.xxhash64(F.lit(half), "_metadata.file_path").alias(half) for half in _FILE_KEY]
+
+
 def _numbered(files: DataFrame) -> DataFrame:
     """The number of tasks is fixed, since a short list of files can still take long to open."""
     ranges = files.repartitionByRange(shuffle_tasks(files.sparkSession), "path")
@@ -83,8 +113,10 @@ def _open_with_marks(paths: pa.Array) -> pa.Array:
 
 
 def _opens_in_arrow(path: str) -> bool:
+    """PyArrow may know a kind of store, and yet lack the credentials that Spark was given."""
     try:
-        _arrow_location(path)
+        file_system, name = _arrow_location(path)
+        file_system.get_file_info(name)
     except (OSError, pa.ArrowException):
         return False
     return True
@@ -100,9 +132,10 @@ def _located_lines(scan: DataFrame, files: DataFrame, *more: Column) -> DataFram
         F.col("_metadata.file_block_start").alias("split_start"),
         F.expr(_ROW_IN_TASK).alias("row_no"),
         F.col("value").alias("line"),
+        *_file_key(),
         *more,
     )
-    return lookup(lines, files, ["log_file"], "inner", row_id=["split_start", "row_no"])
+    return lookup(lines, files, _FILE_KEY, "inner", row_id=["split_start", "row_no"])
 
 
 def _lines_with_marks(scan: DataFrame, files: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from cohortlab.operators.joins import BROADCAST_LIMIT_SETTING
 from cohortlab.operators.ordering import TASK_ROWS_SETTING
 from cohortlab.session import build_session
 from tests import made_up
-from tests.support import assert_scalable, settings, write_tables
+from tests.support import assert_scalable, physical_plan, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +49,19 @@ def scalable_plans(monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "parquet", write)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all tables that are written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     if "TEST_DATA_DIR" not in os.environ:

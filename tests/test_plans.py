@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from cohortlab.jobs.activity import report_activity
 from cohortlab.operators.activity import digest_log
@@ -23,19 +22,6 @@ def plan_of(spark, sample_dir):
     return lambda query: physical_plan(query(spark, sample_dir))
 
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The plans of all tables that are written during the test."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def record(writer, path):
-        plans.append(physical_plan(writer._df))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    return plans
-
-
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
@@ -96,6 +82,15 @@ def test_files_that_all_open_with_a_mark_are_neither_shuffled_nor_sorted(spark,
     assert not re.search(r"\bExchange |Sort |Window", plan)
 
 
+def test_long_paths_do_not_push_the_list_of_files_over_the_broadcast_limit(spark, tmp_path):
+    for number in range(20):
+        (tmp_path / f"{number:0200}.log").write_text("one\ntwo\n")
+    with settings(spark, {BROADCAST_LIMIT_SETTING: 20 * 48}):
+        lines = read_log_files(spark, str(tmp_path))
+    assert not re.search(r"\bExchange ", physical_plan(lines))
+    assert lines.count() == 40
+
+
 def test_fitting_explodes_texts_into_tokens_and_no_further(spark, written_plans):
     NaiveBayes.fit(frame(spark, "messages", [(key, "aa bb", str(key)) for key in range(40)]))
     assert "".join(written_plans).count("Generate ") == 1

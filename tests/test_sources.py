@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import bz2
 import gzip
 import random
 import subprocess
@@ -10,13 +11,15 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from cohortlab.jobs.activity import report_activity
+from cohortlab.sources import log_files
 from cohortlab.sources.log_files import read_log_files
 from cohortlab.sources.outputs import OutputFolder
 from cohortlab.sources.scratch import materialize, scratch_path, scratch_scope
 from cohortlab.sources.small import collect_at_most, constant, small_table
 from cohortlab.sources.stored import AppendTable, KeyedTable
 from cohortlab.sources.tables import read_table
-from tests.support import assert_rows, settings, write_rows
+from tests.support import assert_rows, read_text, settings, write_rows
 
 PAIRS = "key string, value bigint"
 
@@ -70,6 +73,38 @@ def test_marks_are_found_in_a_store_that_only_spark_can_open(spark, tmp_path):
     assert lines_in_order(spark, "viewfs://logs/in") == ["\ufeffone", "two"]
 
 
+def test_large_and_packed_files_in_such_a_store_are_not_read_whole(spark, tmp_path, monkeypatch):
+    packers = {"log": bytes, "log.bz2": bz2.compress, "log.gz": gzip.compress}
+    kinds, expected = [("\ufeffa", 1), ("b", 1), ("\ufeffc", 99), ("d", 99)], []
+    for number, (opening, size) in enumerate(kinds):
+        for ending, pack in packers.items():
+            lines = [opening, *[ending] * size]
+            (tmp_path / f"{number} é%20.{ending}").write_bytes(pack("\n".join(lines).encode()))
+            expected += lines
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.large.link./in", tmp_path.as_uri())
+    monkeypatch.setattr(log_files, "WHOLE_FILE_BYTES", 100)
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": 100}):
+        assert lines_in_order(spark, "viewfs://large/in") == expected
+
+
+def test_a_log_in_dated_folders_is_reported_in_the_order_of_its_paths(spark, tmp_path):
+    logs, output = tmp_path / "logs", tmp_path / "logs-report"
+    for name, text in {
+        "2026/10/01/app.log": "\ufeffS3 | Cy | LOGIN | 2026-10-01 | 08:00",
+        "2026/09/30/app.log": "S1 | Later | LOGOUT | 2026-09-30 | 08:00",
+        "2026/09/02.log": "S1 | Ola | LOGIN | 2026-09-02 | 08:00",
+    }.items():
+        (logs / name).parent.mkdir(parents=True, exist_ok=True)
+        (logs / name).write_text(text, encoding="utf-8")
+    report_activity(spark, str(logs), str(output), recursive=True)
+    students = [line for line in read_text(output / "report").splitlines() if "|" in line]
+    assert students == ["S1 | Ola | Logins: 1 | Submissions: 0"]
+    (reject,) = spark.read.parquet(str(output / "quarantine")).collect()
+    assert reject.log_file.endswith("2026/10/01/app.log")
+    with pytest.raises(ValueError, match="part of the log"):
+        report_activity(spark, f"{logs}/", str(logs / "out"), recursive=True)
+
+
 def test_a_literal_that_does_not_fit_its_type_is_an_error(spark):
     with pytest.raises(Py4JJavaError):
         spark.range(1).select(constant(["word"], "array<double>")).collect()
