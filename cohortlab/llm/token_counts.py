@@ -1,104 +1,24 @@
 """Counting the tokens of whole texts with a tokenizer that is compiled into transducers.
 
-No token is ever produced, and nothing is shuffled. A task reads its texts end to end, in windows
-that bound its memory, and carries the transducers' states from one window to the next.
+The corpus is read once, and texts are counted where they lie. Only those that would hold up their
+task are set aside, and then counted in parts by many tasks, with the same result.
 """
 
 from __future__ import annotations
 
-import json
-import re
-from collections.abc import Sequence
 from pathlib import Path
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.batches import per_text
-from cohortlab.llm.bpe_automata import (
-    PIECE_END,
-    SPECIAL_MARK,
-    TEXT_END,
-    TEXT_END_MARK,
-    MergeAutomaton,
-    Merges,
-    PieceAutomaton,
-    effective_merges,
-)
+from cohortlab.llm.compiled_tokenizer import CompiledTokenizer, Vocabulary
 from cohortlab.llm.documents import id_and_text
-from cohortlab.llm.transducer import MAX_STATES, Transducer
-from cohortlab.llm.words import utf8
+from cohortlab.llm.token_parts import count_in_parts
+from cohortlab.sources.scratch import materialize
 
-WINDOW_CHARS = 2**18
-
-# The bytes that a byte-level vocabulary spells as themselves; the others follow from U+0100 on.
-_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-# Settings of a vocabulary file that the automata do not follow.
-_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
-
-
-class Vocabulary(NamedTuple):
-    """The merges of a byte-level BPE tokenizer, and the strings that are one token anywhere."""
-
-    merges: Merges
-    specials: Sequence[str]
-
-    @classmethod
-    def parse(cls, definition: str) -> Vocabulary:
-        """From the text of a ``tokenizers`` file; any other kind of tokenizer is an error."""
-        file = json.loads(definition)
-        model, splitter, added = file["model"], file["pre_tokenizer"] or {}, file["added_tokens"]
-        hidden = sorted(set(range(256)).difference(_VISIBLE_BYTES))
-        unhide = dict(enumerate(hidden, 0x100))
-        if (
-            (model["type"], splitter.get("type")) != ("BPE", "ByteLevel")
-            or file["normalizer"]
-            or splitter["add_prefix_space"]
-            or not splitter.get("use_regex", True)
-            or any(map(model.get, _MODEL_OPTIONS))
-            or any(token[option] for token in added for option in _TOKEN_OPTIONS)
-            or len({token["normalized"] for token in added}) > 1
-            or any(chr(code) not in model["vocab"] for code in [*_VISIBLE_BYTES, *unhide])
-        ):
-            raise ValueError("only a plain byte-level BPE tokenizer can be compiled")
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        spelled = (tuple(s.translate(unhide).encode("latin-1") for s in pair) for pair in pairs)
-        return cls(effective_merges(spelled), [token["content"] for token in added])
-
-
-class CompiledTokenizer:
-    """The two transducers of a vocabulary, for use inside a task."""
-
-    def __init__(
-        self, vocabulary: Vocabulary, window: int = WINDOW_CHARS, max_states: int = MAX_STATES
-    ):
-        self._window, self._pieces = window, PieceAutomaton()
-        merges = MergeAutomaton(vocabulary.merges)
-        self._splitter = Transducer(self._pieces.start, self._pieces.step, max_states)
-        self._counter = Transducer(merges.start, merges.step, max_states)
-        longest_first = sorted(vocabulary.specials, key=len, reverse=True)
-        self._specials = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
-
-    def count(self, texts: pa.Array) -> np.ndarray:
-        """The number of tokens in each text; 0 for null."""
-        decoded = (text.decode(errors="replace") for text in utf8(texts))
-        stream = self._specials.sub(SPECIAL_MARK, TEXT_END_MARK.join(["", *decoded, TEXT_END_MARK]))
-        piece, token, so_far, at_ends = self._splitter.start, self._counter.start, np.int64(0), []
-        for start in range(0, len(stream) - 1, self._window):
-            # The splitter is one character ahead, and has read the window's first already.
-            chars = stream[start : start + self._window + 1]
-            n_pieces, piece = self._splitter.run(self._pieces.kinds(chars[1:]), piece)
-            data = np.frombuffer(chars[:-1].encode(errors="surrogateescape"), np.uint8)
-            cuts = np.flatnonzero(data & 0xC0 != 0x80)[np.diff(n_pieces, prepend=np.int32(0)) > 0]
-            symbols = np.insert(data, cuts, PIECE_END)
-            n_tokens, token = self._counter.run(symbols, token)
-            at_ends.append(so_far + n_tokens[symbols == TEXT_END])
-            so_far += n_tokens[-1]
-        return np.diff(np.concatenate(at_ends))
+PART_CHARS = 4 * 2**20
 
 
 class TokenCounter:
@@ -113,25 +33,40 @@ class TokenCounter:
 
     def count(self, text: Column | str = "text") -> Column:
         """The number of tokens in the whole text, however long; 0 if it is null or empty."""
-        return per_text(self._count, "bigint", text)
+        return per_text(lambda texts: pa.array(self.compiled().count(texts)), "bigint", text)
 
-    def _count(self, texts: pa.Array) -> pa.Array:
+    def compiled(self) -> CompiledTokenizer:
+        """The tokenizer of the calling task."""
         # A worker keeps a broadcast value between tasks, and so what has been compiled into it.
         shared = self._shared.value
         if "compiled" not in shared:
             shared["compiled"] = CompiledTokenizer(Vocabulary(*shared["vocabulary"]))
-        return pa.array(shared["compiled"].count(texts))
+        return shared["compiled"]
 
 
-def count_tokens(docs: DataFrame, counter: TokenCounter, limit: int) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, counter: TokenCounter, limit: int, part_chars: int = PART_CHARS
+) -> DataFrame:
     """``(doc_id, n_bytes, n_tokens, over_limit)`` for each row; a null text is empty.
 
-    Ids are passed through, even if null or repeated. Other columns are ignored, and no rows give no
-    rows. Bytes that are not UTF-8 are tokenised as U+FFFD.
+    A text of more bytes than ``part_chars`` is spread over tasks in parts of that many characters.
+    Exactly ``limit`` tokens are not over it. Ids are passed through, even if null or repeated.
+    Other columns are ignored, and no rows give no rows. Bytes that are not UTF-8 are tokenised as
+    U+FFFD.
     """
-    counted = id_and_text(docs).select(
-        "doc_id",
-        F.expr("bigint(coalesce(octet_length(text), 0)) as n_bytes"),
-        counter.count().alias("n_tokens"),
+    n_bytes = F.expr("bigint(coalesce(octet_length(text), 0))")
+    stored = materialize(
+        id_and_text(docs).select(
+            "doc_id",
+            n_bytes.alias("n_bytes"),
+            counter.count(F.when(n_bytes <= part_chars, F.col("text"))).alias("n_tokens"),
+            F.when(n_bytes > part_chars, F.monotonically_increasing_id()).alias("text_no"),
+            F.when(n_bytes > part_chars, F.col("text")).alias("text"),
+        )
     )
+    counted = stored.where("text_no is null").select("doc_id", "n_bytes", "n_tokens")
+    long = stored.where("text_no is not null").drop("n_tokens")
+    if not long.isEmpty():
+        totals = count_in_parts(long, counter.compiled, part_chars)
+        counted = counted.union(long.join(totals, "text_no").select(counted.columns))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

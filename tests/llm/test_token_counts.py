@@ -15,8 +15,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from cohortlab.llm import queries
-from cohortlab.llm.token_counts import CompiledTokenizer, TokenCounter, Vocabulary, count_tokens
+from cohortlab.llm import queries, token_parts
+from cohortlab.llm.compiled_tokenizer import CompiledTokenizer, Vocabulary
+from cohortlab.llm.token_counts import TokenCounter, count_tokens
 from cohortlab.llm.transducer import Transducer
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, physical_plan, read_rows
@@ -124,8 +125,39 @@ def test_every_row_is_counted_whole_without_a_shuffle(spark, library):
     assert_rows(counted, [(*size, n, n > 512) for size, n in zip(sizes, counts)])
 
 
-def test_the_sample_documents(spark, sample_dir, library):
+def test_parts_that_are_cut_anywhere_add_up_to_the_whole(spark, library):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(TRICKY, k=n)) + prose(rng, n % 9) for n in range(60)]
+    rows = [*enumerate([None, *texts]), *[(None, texts[-1]), (7, texts[-2])] * 2]
+    counter = TokenCounter(spark, str(vocabulary_path()))
+    counted = count_tokens(documents(spark, rows), counter, 40, part_chars=11)
+    counts = by_library(library, [text for _, text in rows])
+    sizes = [(key, len((text or "").encode())) for key, text in rows]
+    assert_rows(counted, [(*size, n, n > 40) for size, n in zip(sizes, counts)])
+
+
+def test_the_parts_of_periodic_text_are_run_in_all_phases_at_once(spark, library, written_plans):
+    texts = [f"q{unit * (20_001 // len(unit))}" for unit in ("y", "ab", "0", "🙂", "\n")]
+    counter = TokenCounter(spark, str(vocabulary_path()))
+    counted = count_tokens(documents(spark, enumerate(texts)), counter, 512, part_chars=1001)
+    assert_rows(counted.select("doc_id", "n_tokens"), enumerate(by_library(library, texts)))
+    assert sum("run_batch" in plan for plan in written_plans) == 1
+
+
+def test_states_that_were_not_foreseen_are_made_up_for(spark, library, written_plans, monkeypatch):
+    monkeypatch.setattr(token_parts, "_LEAD_IN_CHARS", 0)
+    monkeypatch.setattr(token_parts, "_IDLE_LEAD_INS", 1)
+    texts = [prose(random.Random(6), 60), "internationalization's responsibilities " * 9]
+    counter = TokenCounter(spark, str(vocabulary_path()))
+    counted = count_tokens(documents(spark, enumerate(texts)), counter, 512, part_chars=23)
+    assert_rows(counted.select("doc_id", "n_tokens"), enumerate(by_library(library, texts)))
+    assert sum("run_batch" in plan for plan in written_plans) > 1
+
+
+def test_the_sample_documents(spark, sample_dir, library, written_plans):
     keys, texts, _ = zip(*read_rows(sample_dir, "documents"))
     result = queries.document_token_counts(spark, sample_dir)
-    assert re.findall("Exchange|EvalPython", physical_plan(result)) == ["EvalPython"]
+    plans = "".join([*written_plans, physical_plan(result)])
+    assert re.findall("Exchange|EvalPython", plans) == ["EvalPython"]
+    assert len(re.findall("FileScan .*text:string", plans)) == 1
     assert_rows(result.select("doc_id", "n_tokens"), zip(keys, by_library(library, texts)))
