@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+import string
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -126,12 +127,17 @@ class LicenseIndex:
 
 
 def license_words(text: Column | str = "text") -> Column:
-    """The lower-case words of the whole text; none for null."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD_PATTERN), 0)
+    """The words of the whole text, with only A-Z lower-cased; none for null."""
+    whole = F.coalesce(text, F.lit(""))
+    # ``lower`` is the faster way, but would change letters beyond ASCII too.
+    lowered = F.when(F.length(whole) == F.octet_length(whole), F.lower(whole)).otherwise(
+        F.translate(whole, string.ascii_uppercase, string.ascii_lowercase)
+    )
+    return F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
 
 
 def _split(text: str) -> list[str]:
-    return re.findall(WORD_PATTERN, text.lower())
+    return re.findall(WORD_PATTERN, text.encode().lower().decode())
 
 
 def _key_phrases(template: Template) -> list[list[str]]:

@@ -45,6 +45,12 @@ def test_base_phrases_are_found_wherever_they_stand(spark, tmp_path):
     assert all((row.labels, row.score) == (row.base_labels, row.n_base > 0) for row in rows)
 
 
+def test_letters_beyond_ascii_keep_their_case(spark):
+    texts = ["Derivative WORKS", "WOR\N{KELVIN SIGN}S", "MİT, É Σ-LICENSE", None]
+    words = documents(spark, enumerate(texts)).select("doc_id", license_words())
+    assert_rows(words, [(n, re.findall(WORD_PATTERN, lower(t))) for n, t in enumerate(texts)])
+
+
 def all_notices(texts: list[str]) -> list[list[tuple]]:
     """Lay every template over every place of every text, without an index."""
 
