@@ -29,7 +29,7 @@ _WINDOWS = pa.schema(
     }
 )
 _WINDOWS_PER_BATCH = 512
-_TEXT_BYTES_PER_CALL = 4 * 2**20
+_TEXT_BYTES_PER_CALL = 2 * 2**20
 _MAX_PASSES = 32
 _room = attrgetter("room")
 

@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from cohortlab.llm.memory import release_freed_memory
+
 ID_TYPE = np.dtype("<u4")
 _WORDS_PER_CALL = 512
 _DIVIDER = "`"
@@ -98,4 +100,6 @@ class SharedTokenizer:
         state = self._state.value
         if "encoder" not in state:
             state["encoder"] = self._encoder_type(state["definition"])
+        # Parsing the vocabulary, like every earlier call, has left many times what is kept.
+        release_freed_memory()
         return state["encoder"].encode(texts)
