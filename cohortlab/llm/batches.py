@@ -7,16 +7,28 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.words import text_slices
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * 2**20
 _CHUNK_VALUES = 2048
 _FAN_IN = 1024
 _PARTIAL_SUMS = "chunk int, source int, total binary"
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on hand Python about 2 MiB of rows at a time, unless the session names a size.
+
+    Spark's own limit is 64 MiB, which texts soon reach. Each running task then holds several times
+    that outside the heap, in the JVM and in its worker, although texts are worked on in slices.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def per_text(
     compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str = "text"
 ) -> Column:

@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
 works on all that the stage before it kept. All but the last return the columns of ``docs``,
-whatever they are, and an empty table stays empty.
+whatever they are, and an empty table stays empty. The stages that run Python lower the session's
+Arrow batch size, unless one is set.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlab.llm.batches import use_small_batches
 from cohortlab.llm.decontamination import drop_contaminated
 from cohortlab.llm.jaccard_join import drop_near_duplicates
 from cohortlab.llm.language_id import keep_identified, train_language_identifier
@@ -28,6 +30,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     A row is judged by its whole text alone, however long, so a null ``lang`` is no reason to drop
     it, and repeated rows stay or go together. A text that is exactly half in one language stays.
     """
+    use_small_batches(spark)
     return keep_identified(docs, train_language_identifier(docs))
 
 
@@ -37,6 +40,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Of repeated rows one stays. Rows without an id or without words all stay. Very long texts are
     compared by all their shingles, and exactly 80% is a link.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs, Similarity(width=5, percent=80))
 
 
@@ -45,6 +49,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A text is searched to its end, however long, and repeated rows stay or go together.
     """
+    use_small_batches(spark)
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
@@ -61,6 +66,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A very long text is cut over as many sequences as it needs, and a repeated row is packed again.
     """
+    use_small_batches(spark)
     return training_sequences(docs)
 
 
