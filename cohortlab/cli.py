@@ -11,8 +11,9 @@ from pyspark.sql import SparkSession
 from cohortlab.jobs import activity, components, concepts, scorecards, text, trees
 from cohortlab.session import build_session
 from cohortlab.sources.scratch import scratch_scope
-from cohortlab.sources.tables import FILES_PER_BATCH, stream_table
+from cohortlab.sources.tables import FILES_PER_BATCH
 from cohortlab.streaming.activity import ActivitySummary, DailyActivity, LoginAlerts, LogIngest
+from cohortlab.streaming.activity_report import ActivityReport
 from cohortlab.streaming.components import MarksComponents
 from cohortlab.streaming.concepts import VersionSpaces
 from cohortlab.streaming.job import StreamJob
@@ -47,6 +48,7 @@ BATCH_JOBS = {
 }
 
 STREAM_JOBS = {
+    "stream-activity-report": ActivityReport,
     "stream-log-ingest": LogIngest,
     "stream-activity-summary": ActivitySummary,
     "stream-daily-activity": DailyActivity,
@@ -81,7 +83,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         _add_options(command, job)
         if name in STREAM_JOBS:
-            inbox = f"folder in which Parquet files of {job.source_table} arrive"
+            inbox = f"folder in which {job.describe_arrivals()} arrive"
             command.add_argument("--inbox", required=True, help=inbox)
             command.add_argument("--interval", help="keep running, e.g. '1 minute'")
             command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
@@ -105,11 +107,11 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
 
 def _run_stream(
     spark: SparkSession,
-    job: type[StreamJob],
+    kind: type[StreamJob],
     inbox: str,
     interval: str | None,
     files_per_batch: int,
     **options: object,
 ) -> None:
-    stream = stream_table(spark, inbox, job.source_table, files_per_batch)
-    job(spark, **options).start(stream, interval).awaitTermination()
+    job = kind(spark, **options)
+    job.start(job.arrivals(inbox, files_per_batch), interval).awaitTermination()

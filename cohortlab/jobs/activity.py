@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators import activity, reports
 from cohortlab.operators.joins import lookup
-from cohortlab.sources.files import qualified
+from cohortlab.sources.files import lies_within
 from cohortlab.sources.log_files import read_log_files
 from cohortlab.sources.outputs import OutputFolder
 from cohortlab.sources.scratch import materialize, scratch_scope
@@ -26,7 +26,7 @@ def report_activity(
     Writes ``report`` as text and the malformed lines as ``quarantine``. With ``recursive`` the log
     may lie in sub-folders, such as one per day, and the output must then lie outside it.
     """
-    if recursive and f"{qualified(spark, output)}/".startswith(f"{qualified(spark, logs)}/"):
+    if recursive and lies_within(spark, output, logs):
         raise ValueError(f"a rerun would read {output} as a part of the log")
     digest = activity.digest_log(read_log_files(spark, logs, recursive))
     folder = OutputFolder(output)

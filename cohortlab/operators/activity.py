@@ -138,6 +138,13 @@ def daily_activity(events: DataFrame) -> DataFrame:
     )
 
 
+def merge_daily_activity(partial_days: DataFrame) -> DataFrame:
+    """Combine the :func:`daily_activity` of disjoint sets of events."""
+    return partial_days.groupBy("log_date", "activity").agg(
+        F.sum("n_events").alias("n_events"), F.min("first_seq").alias("first_seq")
+    )
+
+
 class LogDigest(NamedTuple):
     """The results of :func:`student_totals`, :func:`daily_activity` and :func:`rejected_lines`."""
 

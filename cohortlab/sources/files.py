@@ -27,6 +27,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or anywhere below it."""
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder).rstrip('/')}/")
+
+
 def _statuses(spark: SparkSession, pattern: str):
     file_system, location = locate(spark, pattern)
     return file_system.globStatus(location) or []

@@ -5,7 +5,7 @@ from __future__ import annotations
 import codecs
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from urllib.parse import quote
 
 import numpy as np
@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from cohortlab.operators.joins import lookup, shuffle_tasks
 from cohortlab.sources.files import opening_with, qualified
 from cohortlab.sources.scratch import materialize
-from cohortlab.sources.small import small_table
+from cohortlab.sources.small import constant, small_table
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WHOLE_FILE_BYTES = 16 * 2**20
+MAX_FILES_PER_DELIVERY = 10_000
 
 # ``seq`` spells out the file's number, the split's byte offset and the row's place in its task.
 _SEQ = "(file_no * 1000000000000000BD + split_start) * 10000000000BD + row_no"
@@ -33,6 +34,10 @@ _NAME_BUCKET = "pmod(xxhash64(_metadata.file_name), 4096)"
 _FILE_KEY = ("key_high", "key_low")
 # The endings of the files that Spark inflates as it reads them.
 _PACKED_NAME = r"\.(gz|bz2|zst|deflate|lz4|snappy)$"
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+
+Numbering = Callable[[DataFrame], DataFrame]
 
 
 def read_log_files(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
@@ -45,9 +50,43 @@ def read_log_files(spark: SparkSession, path: str, recursive: bool = False) -> D
     Spark drops a U+FEFF from the start of a file. The mark makes a line malformed, and that should
     not depend on where the log was rotated, so the task that reads the line puts it back.
     """
-    scan = spark.read.text(path, recursiveFileLookup=recursive)
-    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=recursive)
-    files = _describe_files(listing, _opens_in_arrow(qualified(spark, path)))
+    return _read_lines(spark, [path], recursive, _numbered)
+
+
+def arriving_files(spark: SparkSession, inbox: str, files_per_batch: int) -> DataFrame:
+    """A stream of the ``path`` of each new file at any depth of ``inbox``, oldest first.
+
+    No content is read, and empty files are left out. A file counts however late it comes, but only
+    once, so it must be complete when it appears.
+    """
+    if not 1 <= files_per_batch <= MAX_FILES_PER_DELIVERY:
+        raise ValueError(f"a batch must have 1 to {MAX_FILES_PER_DELIVERY:,} files")
+    reader = spark.readStream.options(
+        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+    )
+    return reader.load(inbox, "binaryFile", _LISTING).select("path")
+
+
+def read_delivery(spark: SparkSession, paths: Sequence[str], delivery_no: int) -> DataFrame:
+    """Read one non-empty batch of :func:`arriving_files` as :func:`read_log_files` would.
+
+    Every ``seq`` is above those of all deliveries with a lower number.
+    """
+
+    def numbered(files: DataFrame) -> DataFrame:
+        place = F.array_position(constant(sorted(paths), "array<string>"), F.col("path"))
+        return files.withColumn("file_no", place + delivery_no * MAX_FILES_PER_DELIVERY)
+
+    literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
+    return _read_lines(spark, literal_paths, False, numbered)
+
+
+def _read_lines(
+    spark: SparkSession, paths: list[str], recursive: bool, numbered: Numbering
+) -> DataFrame:
+    scan = spark.read.text(paths, recursiveFileLookup=recursive)
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=recursive)
+    files = _describe_files(listing, _opens_in_arrow(qualified(spark, paths[0])), numbered)
     buckets = [row[0] for row in files.where("is_marked").select("bucket").distinct().collect()]
     numbers = files.select(*_FILE_KEY, "file_no", "is_marked")
     if buckets:
@@ -60,7 +99,7 @@ def read_log_files(spark: SparkSession, path: str, recursive: bool = False) -> D
     return lines.select(F.expr(_SEQ).cast("decimal(38, 0)").alias("seq"), "log_file", "line")
 
 
-def _describe_files(listing: DataFrame, opens_in_arrow: bool) -> DataFrame:
+def _describe_files(listing: DataFrame, opens_in_arrow: bool, numbered: Numbering) -> DataFrame:
     """A stored row per file, with a ``file_no`` that rises with its path, and ``is_marked``.
 
     Tasks read three bytes of each file, unless it lies in a store that only Spark can open.
@@ -68,9 +107,9 @@ def _describe_files(listing: DataFrame, opens_in_arrow: bool) -> DataFrame:
     names = ["path", *_file_key(), F.expr(_NAME_BUCKET).alias("bucket")]
     if opens_in_arrow:
         peek = F.arrow_udf(_open_with_marks, "boolean")
-        described = _numbered(listing.select(names)).withColumn("is_marked", peek("path"))
+        described = numbered(listing.select(names)).withColumn("is_marked", peek("path"))
     else:
-        described = _numbered(materialize(_marked_by_spark(listing, names)))
+        described = numbered(materialize(_marked_by_spark(listing, names)))
     return materialize(described.drop("path"))
 
 

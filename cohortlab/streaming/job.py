@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortlab.sources.scratch import scratch_scope
 from cohortlab.sources.small import small_table
 from cohortlab.sources.stored import KeyedTable
+from cohortlab.sources.tables import FILES_PER_BATCH, stream_table
 
 
 class StreamJob(ABC):
@@ -28,6 +29,15 @@ class StreamJob(ABC):
         self.spark = spark
         self.output = output
 
+    @classmethod
+    def describe_arrivals(cls) -> str:
+        """What the job expects to find in its inbox."""
+        return f"Parquet files of {cls.source_table}"
+
+    def arrivals(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """What arrives in the folder ``inbox``, as the stream that :meth:`start` takes."""
+        return stream_table(self.spark, inbox, self.source_table, files_per_batch)
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop or, given an ``interval``, keep looking for more."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
