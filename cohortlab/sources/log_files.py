@@ -19,6 +19,7 @@ from cohortlab.operators.joins import lookup, shuffle_tasks
 from cohortlab.sources.files import opening_with, qualified
 from cohortlab.sources.scratch import materialize
 from cohortlab.sources.small import constant, small_table
+from cohortlab.sources.tables import file_stream
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -61,9 +62,7 @@ def arriving_files(spark: SparkSession, inbox: str, files_per_batch: int) -> Dat
     """
     if not 1 <= files_per_batch <= MAX_FILES_PER_DELIVERY:
         raise ValueError(f"a batch must have 1 to {MAX_FILES_PER_DELIVERY:,} files")
-    reader = spark.readStream.options(
-        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
-    )
+    reader = file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
     return reader.load(inbox, "binaryFile", _LISTING).select("path")
 
 

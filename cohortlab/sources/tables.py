@@ -5,6 +5,7 @@ from __future__ import annotations
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from cohortlab.sources.files import file_size
 
@@ -77,5 +78,12 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read the Parquet files that arrive in ``folder``, oldest first, as table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(folder)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file, however long ago it was written.
+
+    By default Spark silently skips a file that is a week older than the newest one it has seen.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -171,3 +171,13 @@ def test_a_file_that_arrives_out_of_order_stops_the_stream(spark, awkward_dir, t
     deliver("later.parquet", rows[len(rows) // 2 :])
     with pytest.raises(StreamingQueryException, match="arrived out of order"):
         deliver("earlier.parquet", rows[: len(rows) // 2])
+
+
+def test_a_file_that_was_written_weeks_before_it_arrives_still_counts(spark, awkward_dir, tmp_path):
+    first, *late = read_rows(awkward_dir, "activity_log")
+    inbox, job = tmp_path / "inbox", LogIngest(spark, str(tmp_path / "out"))
+    write_rows(inbox / "first.parquet", "activity_log", [first])
+    job.catch_up(job.arrivals(str(inbox)))
+    path = write_rows(inbox / "late.parquet", "activity_log", late)
+    os.utime(path, (0, time.time() - 21 * 24 * 3600))
+    assert job.catch_up(job.arrivals(str(inbox))).count() == 1 + len(late)
