@@ -17,7 +17,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from cohortlab.llm import queries, token_parts
 from cohortlab.llm.compiled_tokenizer import CompiledTokenizer, Vocabulary
-from cohortlab.llm.token_counts import TokenCounter, count_tokens
+from cohortlab.llm.token_counts import PART_CHARS, TokenCounter, count_tokens
 from cohortlab.llm.transducer import Transducer
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, physical_plan, read_rows
@@ -154,6 +154,14 @@ def test_states_that_were_not_foreseen_are_made_up_for(spark, library, written_p
     assert sum("run_batch" in plan for plan in written_plans) > 1
 
 
+def test_texts_beyond_the_default_part_size(spark, library):
+    units = [prose(random.Random(7), 20_000), "a", "é日🙂 <|endoftext|>"]
+    texts = [unit * (PART_CHARS // len(unit) + 2) for unit in units]
+    counter = TokenCounter(spark, str(vocabulary_path()))
+    counted = count_tokens(documents(spark, enumerate(texts)), counter, 512)
+    assert_rows(counted.select("doc_id", "n_tokens"), enumerate(by_library(library, texts)))
+
+
 def test_the_sample_documents(spark, sample_dir, library, written_plans):
     keys, texts, _ = zip(*read_rows(sample_dir, "documents"))
     result = queries.document_token_counts(spark, sample_dir)
