@@ -72,8 +72,8 @@ class Criteria:
     with its answer, if it has one, within reach. In that exact search, which items in scripts
     without spaces get at any length, each character of such a script counts as a word. Nor does a
     short item of common words prove anything. It is not searched for if chance alone would bring
-    its and its answer's words together in more than ``max_chance_hits`` passages of the corpus, or
-    in more than ``max_chance_share`` of them.
+    its and its answer's words together in more than ``max_chance_share`` of the corpus's passages.
+    That is a share and never a count, so more text of the same kind changes no verdict.
 
     The benchmark is searched for in blocks of about ``block_bytes``, which bounds what is
     broadcast; each takes two passes over the corpus. A block gets as many latent spaces as leave
@@ -88,7 +88,6 @@ class Criteria:
     answer_reach: int = 128
     closing_words: int = 3
     min_words: int = 6
-    max_chance_hits: float = 10
     max_chance_share: float = 0.01
     block_bytes: int = 2**20
     pieces_per_dimension: int = 4
@@ -236,8 +235,7 @@ class _Corpus:
         answered = pc.binary_join_element_wise(block["text"], block["answer"].fill_null(""), " ")
         words, n_passages = fine_words(answered).distinct(), max(self.fine_counts[0], 1)
         chance = words.reduce(self.fine_counts[terms_of(words.values)] / n_passages, np.multiply)
-        limit = min(self.criteria.max_chance_hits / n_passages, self.criteria.max_chance_share)
-        return short & (chance > limit)
+        return short & (chance > self.criteria.max_chance_share)
 
     def _is_short(self, block: pa.RecordBatch) -> np.ndarray:
         return plain_words(block["text"]).sizes < self.criteria.min_words

@@ -190,6 +190,19 @@ def test_a_short_item_of_common_words_is_reported_and_flags_nothing(spark):
     assert_rows(unsearchable_items(docs, items).select("item_id"), [(0,), (1,), (2,)])
 
 
+@pytest.mark.parametrize("n_copies", [1, 40])
+def test_short_items_are_judged_alike_in_a_corpus_of_any_size(spark, n_copies):
+    rng = random.Random(9)
+    texts = ["of the zembla", "Onhava!", *(f"{prose(rng, 20)} of the" for _ in range(300))]
+    docs = documents(spark, enumerate(texts * n_copies))
+    items = benchmark(spark, enumerate(["the Zembla", "onhava", "of the"]))
+    with pytest.warns(UserWarning, match=r"1 benchmark items are too common.*\[2\]"):
+        found = find_contamination(docs, items).where("contaminated")
+    expected = [(copy * len(texts) + key, key) for copy in range(n_copies) for key in (0, 1)]
+    assert_rows(found.select("doc_id", "item_id"), expected)
+    assert_rows(unsearchable_items(docs, items).select("item_id"), [(2,)])
+
+
 def test_copies_are_found_whatever_the_latent_space_makes_of_them(spark):
     rng = random.Random(5)
     items = [prose(rng, 6 + key) for key in range(64)]
