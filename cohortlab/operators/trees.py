@@ -18,12 +18,16 @@ from pyspark.sql.types import DoubleType
 from cohortlab.functions.barrier import computed_once
 from cohortlab.functions.numbers import sql_double
 from cohortlab.operators.classes import MAX_CLASSES, Classes, sum_per_class
+from cohortlab.operators.joins import lookup
 from cohortlab.operators.ordering import OrderedGroups, fits_one_task, with_bucket
 from cohortlab.sources.scratch import materialize
 from cohortlab.sources.small import collect_at_most, constant, small_table
 
 MAX_DEPTH = 12
 GAIN_TOLERANCE = 1e-12
+_SCREENING_BINS = 1024
+# Far above the tolerance and any rounding, so that screening loses no cut that ties with the best.
+_SCREENING_MARGIN = 1e-9
 
 
 @dataclass(eq=False)
@@ -110,14 +114,9 @@ class DecisionTree:
 
         Each level then shuffles a bounded histogram instead of sorting the rows.
         """
-        quantiles = constant([i / max_bins for i in range(1, max_bins)], "array<double>")
-        sketches = (F.percentile_approx(name, quantiles, 4 * max_bins) for name in features)
-        found = rows.select(*sketches).collect()[0]
-        edges = {name: sorted(set(points or [])) for name, points in zip(features, found)}
-        for name, points in edges.items():
-            rows = with_bucket(rows, f"_{name}_bin", F.col(name), points, DoubleType())
-        bins = (F.col(f"_{name}_bin").alias(name) for name in features)
-        binned = materialize(rows.select(*bins, label, F.lit(1).alias("n_rows")))
+        edges = _quantiles(rows, features, max_bins)
+        bins = (F.col(f"_bin_{place}").alias(name) for place, name in enumerate(features))
+        binned = materialize(_with_bins(rows, edges).select(*bins, label, F.lit(1).alias("n_rows")))
 
         tree = cls.fit(binned, features, label, max_depth)
         for node in tree._ids:
@@ -210,38 +209,16 @@ class SplitSearch:
         self._features = features
         self._rows = profiles.withColumn("_class", self.classes.number(label))
         self._wide = self._has_wide_histograms(n_profiles=sum(n for _, _, n in sizes))
+        self._edges = self._screening_edges() if self._wide else None
 
     def candidates(self, leaves: Sequence[Node]) -> DataFrame:
         """Every cut between neighbouring values: its ``left`` class counts, sizes and ``gain``."""
-        histograms = self._histograms(leaves)
-        groups = OrderedGroups(
-            materialize(histograms) if self._wide else histograms.repartition("node"),
-            ["node", "feature", "class"],
-            ["value"],
-            sliced=self._wide,
-        )
-        totals = constant([node.class_counts for node in leaves], "array<array<bigint>>")
-        per_class = groups.rows.select(
-            *histograms.columns,
-            groups.next_row()["value"].alias("above"),
-            groups.running_total(F.col("n")).alias("n_left"),
-            F.get(F.get(totals, "node"), "class").alias("total"),
-        )
-        saved_bits = f"{_bits('total')} - {_bits('n_left')} - {_bits('total - n_left')}"
-        return (
-            per_class.where("above is not null")
-            .groupBy("node", "feature", "value", "above")
-            .agg(
-                F.expr("sort_array(collect_list(struct(class, n_left))).n_left as left"),
-                F.expr("sum(n_left) as n_left"),
-                F.expr("sum(total - n_left) as n_right"),
-                F.expr(f"({saved_bits}) / sum(total) as gain"),
-            )
-        )
+        return self._cuts(self._cells(self._rows, leaves), leaves)
 
     def best(self, leaves: Sequence[Node]) -> list[Row]:
         """``(node, feature, threshold, left)`` for each leaf that can be split at all."""
-        candidates = self.candidates(leaves)
+        cells = self._screened_cells(leaves) if self._edges else self._cells(self._rows, leaves)
+        candidates = self._cuts(cells, leaves)
         if self._wide:
             # One row per leaf, of which there are at most 2 ** MAX_DEPTH.
             top_per_leaf = candidates.groupBy("node").agg(F.max("gain").alias("top"))
@@ -258,6 +235,20 @@ class SplitSearch:
             .collect()
         )
 
+    def _cuts(self, cells: DataFrame, leaves: Sequence[Node]) -> DataFrame:
+        per_class = self._histograms(cells, leaves, self._wide)
+        saved_bits = f"{_bits('total')} - {_bits('n_left')} - {_bits('total - n_left')}"
+        return (
+            per_class.where("above is not null")
+            .groupBy("node", "feature", "value", "above")
+            .agg(
+                F.expr("sort_array(collect_list(struct(class, n_left))).n_left as left"),
+                F.expr("sum(n_left) as n_left"),
+                F.expr("sum(total - n_left) as n_right"),
+                F.expr(f"({saved_bits}) / sum(total) as gain"),
+            )
+        )
+
     def _has_wide_histograms(self, n_profiles: int) -> bool:
         """Whether a node's histogram could have more rows than one task should scan."""
         spark, n_classes = self._rows.sparkSession, len(self.classes)
@@ -266,22 +257,105 @@ class SplitSearch:
         n_values = self._rows.select(*map(F.approx_count_distinct, self._features)).collect()[0]
         return not fits_one_task(spark, n_classes * sum(n_values))
 
-    def _histograms(self, leaves: Sequence[Node]) -> DataFrame:
-        """The rows ``n`` of every ``class``, even none, per ``(node, feature, value)``."""
+    def _screening_edges(self) -> dict[str, list[float]] | None:
+        """Each feature's quantiles, unless even a histogram of their bins would be wide."""
+        found = _quantiles(self._rows, self._features, _SCREENING_BINS)
+        edges = {name: sorted(filter(math.isfinite, found[name])) or [0.0] for name in found}
+        n_cells = len(self.classes) * sum(len(points) + 1 for points in edges.values())
+        return edges if fits_one_task(self._rows.sparkSession, n_cells) else None
+
+    def _screened_cells(self, leaves: Sequence[Node]) -> DataFrame:
+        """The cells, with one value for all those of a bin that cannot hold a leaf's best cut.
+
+        The best cut stays exactly the same, and only the values near it have to be sorted.
+        """
+        stand_ins = ([math.nextafter(at[0], -math.inf), *at] for at in self._edges.values())
+        bins = (F.get(constant(at, "array<double>"), f"_bin_{i}") for i, at in enumerate(stand_ins))
+        rows = _with_bins(self._rows, self._edges).withColumn("_bins", F.array(*bins))
+        cells = self._cells(rows, leaves, "_bins").withColumn("bin", F.get("_bins", "feature"))
+        coarse = self._histograms(cells.withColumn("value", F.col("bin")), leaves, wide=False)
+        promising = materialize(_promising_bins(coarse).withColumn("is_promising", F.lit(True)))
+        marked = lookup(cells, promising, ["node", "feature", "bin"], "left", row_id=["value"])
+        return marked.withColumn("value", F.expr("if(is_promising, value, bin)"))
+
+    def _cells(self, rows: DataFrame, leaves: Sequence[Node], *keep: str) -> DataFrame:
+        """The rows that reach ``leaves``, once for each ``feature`` with its ``value``."""
         places = {node: place for place, node in enumerate(leaves)}
         node = F.expr(self.root.route(lambda leaf: places.get(leaf, -1)))
         values = ", ".join(f"double(`{name}`)" for name in self._features)
-        cells = (
-            self._rows.withColumn("node", computed_once(node))
+        return (
+            rows.withColumn("node", computed_once(node))
             .where("node >= 0")
             .withColumn("cells", F.create_map("_class", "n_rows"))
-            .selectExpr("node", "cells", f"posexplode(array({values})) (feature, value)")
+            .selectExpr("node", "cells", *keep, f"posexplode(array({values})) (feature, value)")
         )
+
+    def _histograms(self, cells: DataFrame, leaves: Sequence[Node], wide: bool) -> DataFrame:
+        """The rows ``n`` of every ``class``, even none, per ``(node, feature, value)``.
+
+        ``n_left`` of the node's ``total`` in that class lie up to the value; ``above`` is the next.
+        """
         keys = ["node", "feature", "value"]
         counted = sum_per_class(cells, keys, len(self.classes), counts="{v}")
-        return counted.selectExpr(*keys, "posexplode(counts) as (class, n)")
+        histograms = counted.selectExpr(*keys, "posexplode(counts) as (class, n)")
+        groups = OrderedGroups(
+            materialize(histograms) if wide else histograms.repartition("node"),
+            ["node", "feature", "class"],
+            ["value"],
+            sliced=wide,
+        )
+        totals = constant([node.class_counts for node in leaves], "array<array<bigint>>")
+        return groups.rows.select(
+            *histograms.columns,
+            groups.next_row()["value"].alias("above"),
+            groups.running_total(F.col("n")).alias("n_left"),
+            F.get(F.get(totals, "node"), "class").alias("total"),
+        )
+
+
+def _as_double(feature: str) -> Column:
+    return F.col(f"`{feature}`").cast("double")
+
+
+def _quantiles(rows: DataFrame, features: Sequence[str], n_bins: int) -> dict[str, list[float]]:
+    """The distinct edges that cut each feature into about ``n_bins`` equally full bins."""
+    shares = constant([i / n_bins for i in range(1, n_bins)], "array<double>")
+    sketches = (F.percentile_approx(_as_double(name), shares, 4 * n_bins) for name in features)
+    found = rows.select(*sketches).collect()[0]
+    return {name: sorted(set(points or [])) for name, points in zip(features, found)}
+
+
+def _with_bins(rows: DataFrame, edges: dict[str, list[float]]) -> DataFrame:
+    """Add ``_bin_0``, ``_bin_1``, ...: the row's bin for each feature of ``edges`` in turn."""
+    for place, (name, points) in enumerate(edges.items()):
+        rows = with_bucket(rows, f"_bin_{place}", _as_double(name), points, DoubleType())
+    return rows
+
+
+def _promising_bins(histograms: DataFrame) -> DataFrame:
+    """The bins in or beside which a cut could be as good as the node's best cut between bins.
+
+    Wherever a bin is cut, the rows below and above it keep their bits. Entropy is concave, so each
+    of its own rows adds at least the surprisal of the largest share that its class can reach.
+    """
+    size = "sum({}) over (partition by node, feature, value)"
+    sides = histograms.selectExpr("*", "n_left - n as n_below", "total - n_left as n_above")
+    shares = (f"try_divide({side} + n, {size.format(side)} + n)" for side in ("n_below", "n_above"))
+    own_bits = "sum(if(n > 0, -n * log2(share), 0))"
+    return (
+        sides.selectExpr("*", f"greatest({', '.join(shares)}) as share")
+        .groupBy("node", "feature", "value")
+        .agg(
+            F.expr(f"({_bits('n_left')} + {_bits('n_above')}) / sum(total) as entropy"),
+            F.expr(f"({_bits('n_below')} + {_bits('n_above')} + {own_bits}) / sum(total) as bound"),
+        )
+        .withColumn("reached", F.min("entropy").over(Window.partitionBy("node")))
+        .where(f"bound <= reached + {sql_double(_SCREENING_MARGIN)}")
+        .selectExpr("node", "feature", "value as bin")
+    )
 
 
 def _bits(count: str) -> str:
     """A SQL aggregate over one ``count`` per class: their total times their entropy."""
-    return f"(sum({count}) * log2(sum({count})) - sum(({count}) * log2(greatest({count}, 1))))"
+    whole = f"sum({count}) * log2(greatest(sum({count}), 1))"
+    return f"({whole} - sum(({count}) * log2(greatest({count}, 1))))"

@@ -7,16 +7,26 @@ import pytest
 
 from cohortlab.jobs import trees as jobs
 from cohortlab.jobs.trees import BUYER_FEATURES, BUYER_LABEL
-from cohortlab.operators import encoding
+from cohortlab.operators import encoding, trees
 from cohortlab.operators.categorical_trees import CategoricalTree
+from cohortlab.operators.ordering import TASK_ROWS_SETTING
 from cohortlab.operators.trees import DecisionTree
 from cohortlab.plans import trees as queries
 from cohortlab.plans import trees_sql
 from cohortlab.plans.activity_sql import STUDENT_OVERVIEW
+from cohortlab.sources.scratch import materialize
 from cohortlab.sources.small import small_table
 from cohortlab.sources.tables import table_path
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows, frame, read_rows, run_sql, write_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    read_rows,
+    run_sql,
+    settings,
+    write_rows,
+)
 
 # The textbook computer buyers: age, income, student, credit rating and whether they bought.
 TEXTBOOK = """\
@@ -162,6 +172,38 @@ def test_the_component_tree_is_as_good_as_the_greedy_tree(spark, data_dir):
     check_binned_tree(rows, points, labels, slack=0)
 
 
+def check_sliced_tree(spark, records):
+    """The tree is the same when no task may sort all the values."""
+    rows = materialize(small_table(spark, records, POINTS).coalesce(1))
+    with settings(spark, {TASK_ROWS_SETTING: 25_000}):
+        sliced = DecisionTree.fit(rows, ["x", "y"], "label", max_depth=2)
+    usual = DecisionTree.fit(rows, ["x", "y"], "label", max_depth=2)
+    assert_rows(sliced.nodes(spark), usual.nodes(spark).collect(), tolerance=0)
+
+
+def test_only_values_near_the_best_cut_are_stored_for_sorting(spark, monkeypatch):
+    sizes = []
+
+    def counted(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(trees, "materialize", counted)
+    x, y, noise = np.random.default_rng(1).normal(size=(3, 50_000))
+    records = [(*point, str(label), 1) for *point, label in zip(x, y, x + y + noise > 0.5)]
+    check_sliced_tree(spark, records)
+    assert 0 < sum(sizes) < len(records) / 2
+
+
+@pytest.mark.parametrize("n_classes", [2, 10])
+def test_the_best_cut_is_found_among_noise_ties_and_infinite_values(spark, n_classes):
+    rng = np.random.default_rng(n_classes)
+    x = np.concatenate([rng.standard_cauchy(9000), [0.0] * 900, [math.inf] * 100])
+    labels, weights = rng.integers(n_classes, size=len(x)), rng.integers(1, 4, len(x)).tolist()
+    check_sliced_tree(spark, list(zip(x, 2 * x, map(str, labels), weights)))
+
+
 def test_coarse_bins_route_rows_as_they_were_counted(spark):
     rng = np.random.default_rng(0)
     points = rng.standard_cauchy(size=(900, 2))
