@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from cohortlab.functions.rules import STANDARD_SPACE, RuleSpace
 from cohortlab.operators.version_space import (
@@ -14,7 +15,7 @@ from cohortlab.operators.version_space import (
 from cohortlab.sources.scratch import materialize
 from cohortlab.sources.stored import KeyedTable
 from cohortlab.sources.tables import read_table
-from cohortlab.streaming.evidence import running_evidence
+from cohortlab.streaming.evidence import few_concepts_at_a_time, running_evidence
 from cohortlab.streaming.job import OrderedJob
 
 
@@ -35,6 +36,10 @@ class VersionSpaces(OrderedJob):
         self._learner = ConceptLearner(declared, RuleSpace(attributes))
         self.concepts = KeyedTable(spark, f"{output}/concepts", CONCEPT_SCHEMA, ["concept_id"])
 
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        with few_concepts_at_a_time(stream.sparkSession):
+            return super().start(stream, interval)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         space = self._learner.space
         return running_evidence(labelled_examples(stream, space), space)

@@ -158,6 +158,33 @@ def test_a_popular_concept_sends_a_row_per_mask_to_its_state(spark):
     assert merge_alike(labelled, STANDARD_SPACE).count() <= 3 * 2 * 2**8
 
 
+def test_long_examples_are_merged_a_few_megabytes_at_a_time(spark):
+    attrs = "array_repeat(repeat('a', 100), 8) as attrs"
+    labelled = spark.range(30_000, numPartitions=1).selectExpr(
+        "id as seq", "1L as concept_id", attrs, "true as is_positive"
+    )
+    spans = merge_alike(labelled, STANDARD_SPACE).select("seq_min", "seq_max")
+    assert_rows(spans, [(0, 9999), (10_000, 19_999), (20_000, 29_999)])
+
+
+def test_version_spaces_hold_few_concepts_in_python(spark, awkward_dir, tmp_path):
+    setting, batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    usual = spark.conf.get(setting)
+
+    class Watched(VersionSpaces):
+        def commit(self, batch, batch_id):
+            batch_rows.append(int(batch.sparkSession.conf.get(setting)))
+            super().commit(batch, batch_id)
+
+    negatives = [(seq, 1, [f"v{seq}", *"aaaaaaa"], "No") for seq in range(1, 2500)]
+    write_rows(tmp_path / "inbox" / "no.parquet", "concept_examples", negatives)
+    write_rows(tmp_path / "inbox" / "yes.parquet", "concept_examples", [(0, 1, ["a"] * 8, "Yes")])
+    job = Watched(spark, str(tmp_path / "out"), table_path(awkward_dir, "attribute_domains"))
+    learned = job.catch_up(job.arrivals(str(tmp_path / "inbox")))
+    assert_rows(learned, [(1, "S", "a|a|a|a|a|a|a|a"), (1, "G", "a|?|?|?|?|?|?|?")])
+    assert batch_rows == [1000] and spark.conf.get(setting) == usual
+
+
 @pytest.mark.parametrize("kind", [LoginAlerts, VersionSpaces])
 def test_a_file_that_arrives_out_of_order_stops_the_stream(spark, awkward_dir, tmp_path, kind):
     rows = sorted(read_rows(awkward_dir, kind.source_table), key=lambda row: row[0])
