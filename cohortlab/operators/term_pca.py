@@ -1,8 +1,9 @@
 """Leading principal components of a document-term matrix that is too wide for its covariance.
 
-The covariance is only ever applied to a thin block of vectors, by two joins over the sparse counts.
-Those products drive a restarted block Krylov iteration whose vectors stay in a table with one row
-per term. All that is collected is their small matrix of inner products.
+The covariance is only ever applied to a thin block of vectors. The texts are stored in slabs, each
+slab is joined to the vectors' entries for its own terms, and the slabs' products are summed by
+term. They drive a restarted block Krylov iteration whose vectors stay in a table with one row per
+term. All that is collected is their small matrix of inner products.
 """
 
 from __future__ import annotations
@@ -11,16 +12,18 @@ import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+import pyarrow.compute as pc
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortlab.functions.numbers import sql_double
 from cohortlab.functions.text import bag_of_words
-from cohortlab.operators.joins import lookup
 from cohortlab.sources.scratch import materialize
 from cohortlab.sources.small import constant, small_table
 
@@ -33,6 +36,18 @@ _RANK_CUTOFF = 1e-10
 _GRAM_PRECISION = 1e-7
 _SPECTRUM = "component int, eigenvalue double, variance_share double"
 _LOADINGS = "term string, component int, loading double"
+_SLAB_CELLS = 2**22
+_SLAB_TERMS = 2**18
+_TEXTS_PER_PRODUCT = 8192
+_SLAB_ROWS = pa.schema(
+    {
+        "slab": pa.int64(),
+        "places": pa.list_(pa.int32()),
+        "counts": pa.list_(pa.int32()),
+        "place": pa.int32(),
+        "term": pa.string(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -106,6 +121,10 @@ class _CountMatrix:
             )
         )
         (self.total_variance,) = self._columns.agg(F.sum("variance")).collect()[0]
+        worded = self._bags.where("size(bag) > 0").select("bag.term", "bag.n")
+        slabs = materialize(worded.mapInArrow(_cut_slabs, from_arrow_schema(_SLAB_ROWS)))
+        self._slab_texts = slabs.where("place is null").select("slab", "places", "counts")
+        self._slab_terms = slabs.selectExpr("slab as term_slab", "place", "term").dropna()
 
     def starting_probes(self, width: int) -> tuple[DataFrame, np.ndarray]:
         """The first vectors to multiply, and their inner products with the column means.
@@ -124,20 +143,15 @@ class _CountMatrix:
     def with_images(self, table: DataFrame, offsets: np.ndarray) -> DataFrame:
         """``(term, row)``: the ``kept`` entries, the ``probes`` and the covariance times them."""
         places, n = range(len(offsets)), self._n
-        probes = materialize(table.selectExpr("term", *(f"probes[{i}] as v{i}" for i in places)))
-        weighted_sums = [F.expr(f"sum(n * v{i}) as v{i}") for i in places]
-        cells = self._bags.select("text_id", F.inline("bag"))
-        per_text = (
-            lookup(cells, probes, ["term"], "inner", row_id=["text_id"])
-            .groupBy("text_id")
-            .agg(*weighted_sums)
-        )
         # Spark underestimates rows of arrays; the hints keep it from broadcasting them.
+        probes = self._slab_terms.join(table.select("term", "probes").hint("merge"), "term")
+        products = ", ".join(f"v{i} double" for i in places)
         per_term = (
-            self._bags.join(per_text.hint("merge"), "text_id")
-            .select("*", F.inline("bag"))
+            self._slab_texts.groupBy("slab")
+            .cogroup(probes.groupBy("term_slab"))
+            .applyInArrow(_slab_products, f"term string, {products}")
             .groupBy("term")
-            .agg(*weighted_sums)
+            .agg(*(F.expr(f"sum(v{i}) as v{i}") for i in places))
         )
         images = (f"(v{i} - {n}L * kept[0] * offsets[{i}]) / {n - 1}L" for i in places)
         return (
@@ -210,6 +224,45 @@ def _as_matrix(rows: pa.Array) -> np.ndarray:
     return rows.flatten().to_numpy().reshape(len(rows), -1)
 
 
+def _cut_slabs(bags: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Deal a task's texts into slabs, each ending with the batch that fills its cells or terms.
+
+    A slab has a row of ``places`` and ``counts`` per text, and a row with each term's ``place``.
+    """
+
+    def rows(slab: int, size: int, **columns: pa.Array) -> pa.RecordBatch:
+        blank = {field.name: pa.nulls(size, field.type) for field in _SLAB_ROWS}
+        return pa.record_batch({**blank, **columns, "slab": np.full(size, slab)}).cast(_SLAB_ROWS)
+
+    for slab, opening in enumerate(bags, TaskContext.get().partitionId() << 32):
+        terms, n_cells = opening["term"].flatten()[:0], 0
+        for batch in chain([opening], bags):
+            # Values are numbered as they first appear, so earlier terms keep their places.
+            coded = pa.concat_arrays([terms, batch["term"].flatten()]).dictionary_encode()
+            offsets = np.cumsum([0, *pc.list_value_length(batch["term"]).to_numpy()])
+            places = pa.ListArray.from_arrays(offsets, coded.indices[len(terms) :])
+            yield rows(slab, len(batch), places=places, counts=batch["n"])
+            terms, n_cells = coded.dictionary, n_cells + offsets[-1]
+            if n_cells >= _SLAB_CELLS or len(terms) >= _SLAB_TERMS:
+                break
+        yield rows(slab, len(terms), place=np.arange(len(terms)), term=terms)
+
+
+def _slab_products(texts: pa.Table, terms: pa.Table) -> pa.Table:
+    """``X' X probes`` for the counts ``X`` of one slab, with a row for each of its terms."""
+    terms = terms.sort_by("place")
+    probes = _as_matrix(terms["probes"].combine_chunks()).T
+    products = np.zeros(probes.shape)
+    for batch in texts.to_batches(_TEXTS_PER_PRODUCT):
+        owners = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["places"]))
+        places = np.asarray(batch["places"].flatten(), np.intp)
+        counts = np.asarray(batch["counts"].flatten(), float)
+        for probe, product in zip(probes, products):
+            scores = np.bincount(owners, counts * probe[places])
+            product += np.bincount(places, counts * scores[owners], len(terms))
+    return pa.table({"term": terms["term"], **{f"v{i}": sums for i, sums in enumerate(products)}})
+
+
 def _gram(table: DataFrame) -> np.ndarray:
     """The inner products of the columns of ``row`` over all terms."""
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from cohortlab.jobs import components as jobs
-from cohortlab.operators import pca
+from cohortlab.operators import pca, term_pca
 from cohortlab.operators.term_pca import term_components
 from cohortlab.plans import components as queries
 from tests import brute_force
@@ -195,6 +195,25 @@ def test_term_components_of_hard_spectra(spark, texts):
     check_term_components(spark, texts)
 
 
+def texts_with_three_loud_terms():
+    texts = enumerate(evenly_spread_texts())
+    return [f"{'aa ' * (n % 9)}{'bb ' * (n % 7)}{'cc ' * (n % 5)}{text}" for n, text in texts]
+
+
+@pytest.mark.parametrize("bound, size", [("_SLAB_CELLS", 700), ("_SLAB_TERMS", 140)])
+def test_term_components_do_not_depend_on_where_slabs_end(spark, monkeypatch, bound, size):
+    monkeypatch.setattr(term_pca, bound, size)
+    monkeypatch.setattr(term_pca, "_TEXTS_PER_PRODUCT", 7)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 13}):
+        check_term_components(spark, [None, *texts_with_three_loud_terms(), "?"])
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_no_pass_over_the_texts_makes_a_row_per_count(spark, written_plans):
+    check_term_components(spark, texts_with_three_loud_terms())
+    assert sum("Generate inline" in plan for plan in written_plans) == 1
+
+
 def texts_with_a_quiet_passage(n_texts, sharing, passage_words, loud_terms):
     """Many terms that barely vary make up the first component, behind a few that vary a lot."""
     passage = " ".join(f"shared{word}" for word in range(passage_words))
