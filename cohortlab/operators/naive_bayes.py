@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.barrier import computed_once, let
 from cohortlab.functions.numbers import ratio_or_zero, sql_double
 from cohortlab.operators.classes import MAX_CLASSES, Classes, dense, sum_per_class
-from cohortlab.operators.joins import lookup
+from cohortlab.operators.joins import frequency_lookup
 from cohortlab.operators.terms import term_count_rows, token_rows
 from cohortlab.sources.outputs import OutputFolder
 from cohortlab.sources.scratch import materialize
@@ -33,6 +33,7 @@ from cohortlab.sources.small import collect_at_most, constant, small_table
 TIE_TOLERANCE = 1e-9
 SMALLEST_PROBABILITY = 1e-300
 TERM_TOTAL = "aggregate(map_values(counts), 0L, (total, n) -> total + n)"
+_FREQUENCY = f"{TERM_TOTAL} as frequency"
 
 
 def winning_slot(log_scores: Column) -> Column:
@@ -168,7 +169,7 @@ class NaiveBayes(TextModel):
 
     def log_scores(self, texts: DataFrame, *keys: str) -> DataFrame:
         """``keys`` and ``log_scores`` per text. Unknown terms are ignored."""
-        tokens = lookup(token_rows(texts, *keys), self._gains, ["term"], "left", row_id=keys[:1])
+        tokens = frequency_lookup(token_rows(texts, *keys), self._gains, ["term"], "left", keys[:1])
         sums = sum_per_class(tokens, keys, len(self.classes), gains="{v}")
         unseen = [math.log(self.alpha) - log_size for log_size in self._log_sizes()]
         return sums.select(*keys, _log_scores(_doubles(self.log_priors()), _doubles(unseen)))
@@ -196,8 +197,8 @@ class NaiveBayes(TextModel):
         amounts = {name: f"n * log1p({others_count} / {alpha})" for name, alpha in trials.items()}
         keys = (id_column, label, "slot")
         bags = term_count_rows(texts.withColumn("slot", self.classes.number(label)), *keys)
-        table = self.terms.withColumnRenamed("counts", "cells")
-        matched = lookup(bags, table, ["term"], "left", row_id=[id_column])
+        table = self.terms.selectExpr("term", "counts as cells", _FREQUENCY)
+        matched = frequency_lookup(bags, table, ["term"], "left", row_id=[id_column])
         sums = sum_per_class(matched, keys, len(self.classes), weight="n", **amounts)
         pairs = ", ".join(f"{alpha}, {name}" for name, alpha in trials.items())
         scores = F.transform("gains", self._score_without_own_text).alias("log_scores")
@@ -238,7 +239,7 @@ class NaiveBayes(TextModel):
     def _gains(self) -> DataFrame:
         """How much likelier each term is in its classes than one that never occurs there."""
         gains = F.transform_values("counts", lambda _, n: F.log1p(n / self.alpha))
-        return self.terms.select("term", gains.alias("cells"))
+        return self.terms.select("term", gains.alias("cells"), F.expr(_FREQUENCY))
 
     def _score_without_own_text(self, gains: Column, slot: Column) -> Column:
         """A class's score, with the text taken out of the totals of its own class."""
@@ -287,9 +288,9 @@ def cross_validate(
 
     by_fold = F.transform(constant(list(range(n_folds)), "array<int>"), gains_without)
     spelled_out = terms.withColumn("by_slot", computed_once(dense("counts", n_folds * width)))
-    table = materialize(spelled_out.select("term", by_fold.alias("by_fold")))
+    table = materialize(spelled_out.select("term", by_fold.alias("by_fold"), F.expr(_FREQUENCY)))
     keys = (id_column, label, "fold")
-    tokens = lookup(token_rows(texts, *keys), table, ["term"], "left", row_id=[id_column])
+    tokens = frequency_lookup(token_rows(texts, *keys), table, ["term"], "left", row_id=[id_column])
     cells = tokens.withColumn("cells", F.expr("by_fold[fold - 1]"))
     start = F.expr(f"{first_slot} + 1")
     scores = _log_scores(*(F.slice(_doubles(values), start, width) for values in (priors, unseen)))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.text import bag_of_words, tokenize
-from cohortlab.operators.joins import lookup
+from cohortlab.operators.joins import frequency_lookup
 from cohortlab.operators.ordering import number_rows
 from cohortlab.sources.scratch import materialize
 
@@ -39,6 +39,8 @@ def vocabulary(texts: DataFrame) -> DataFrame:
 
 def term_counts(texts: DataFrame, id_column: str, training_texts: DataFrame) -> DataFrame:
     """The non-zero cells of the document-term matrix over the terms of ``training_texts``."""
-    known = materialize(training_texts.select(F.explode(tokenize()).alias("term")).distinct())
-    cells = lookup(term_count_rows(texts, id_column), known, ["term"], "left_semi", [id_column])
+    tokens = training_texts.select(F.explode(tokenize()).alias("term"))
+    known = materialize(tokens.groupBy("term").agg(F.count("*").alias("frequency")))
+    counted = term_count_rows(texts, id_column)
+    cells = frequency_lookup(counted, known, ["term"], "left_semi", [id_column])
     return cells.select(id_column, "term", F.col("n").alias("n_occurrences"))

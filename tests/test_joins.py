@@ -3,7 +3,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlab.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup, tiled_join
+from cohortlab.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    fits_broadcast,
+    frequency_lookup,
+    lookup,
+    tiled_join,
+)
 from cohortlab.sources.scratch import materialize
 from tests.support import assert_rows, settings
 
@@ -30,6 +36,17 @@ def test_lookup_equals_a_plain_join_at_any_limit(spark, facts, table, how, limit
     assert_rows(joined, facts.join(table, "key", how).collect())
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+@pytest.mark.parametrize("limit", [0, 20_000, 2**26])
+def test_a_frequency_lookup_equals_a_plain_join_at_any_limit(spark, facts, how, limit):
+    words = spark.range(4000).selectExpr(
+        "id as key", "string(id) as value", "nullif(id % 9, 3) as frequency"
+    )
+    with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        joined = frequency_lookup(facts, words, ["key"], how, row_id=["id"])
+    assert_rows(joined, facts.join(words.drop("frequency"), "key", how).collect())
+
+
 def test_popular_keys_do_not_meet_in_one_task(spark, facts, table):
     tight = {BROADCAST_LIMIT_SETTING: 2000, "spark.sql.adaptive.enabled": False}
     with settings(spark, tight):
@@ -45,6 +62,13 @@ def test_a_tiled_join_equals_a_plain_one(spark):
     assert tiled.exceptAll(plain).union(plain.exceptAll(tiled)).isEmpty()
 
 
+def test_the_entries_of_a_map_count_towards_its_size(spark):
+    maps = spark.range(1000).selectExpr("map_from_arrays(sequence(1, 500), sequence(1, 500)) as m")
+    with settings(spark, {BROADCAST_LIMIT_SETTING: 1_000_000}):
+        assert not fits_broadcast(maps)
+        assert fits_broadcast(maps.limit(5))
+
+
 def test_size_is_measured_uncompressed(spark):
     repetitive = materialize(spark.range(1000).selectExpr("array(repeat('x', 5000)) as words"))
     with settings(spark, {BROADCAST_LIMIT_SETTING: 1_000_000}):
