@@ -32,6 +32,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "concept_examples": concept_examples(rng),
         "attribute_domains": [(pos, value) for pos in range(10) for value in VALUES[: 2 + pos % 2]],
         "hypotheses": hypotheses(rng),
+        "conversations": conversations(rng),
     }
 
 
@@ -139,6 +140,17 @@ def concept_examples(rng: random.Random, count: int = 500) -> list[tuple]:
     return rows
 
 
+def conversations(rng: random.Random) -> list[tuple]:
+    """Made-up chats with gaps, wrong roles, and blank, repeated and cut-off turns."""
+    roles = ["user", "assistant"] * 3 + ["system", None]
+    remarks = ["Aa bb.", "Cc dd?", "日本!", "Ee ff", " ", "", None]
+    return [
+        (key, turn, rng.choice(roles), rng.choice(remarks))
+        for key in _ids(rng, 30)
+        for turn in rng.sample([*range(8), None], rng.randint(1, 7))
+    ]
+
+
 def hypotheses(rng: random.Random) -> list[tuple]:
     def rule() -> list[str] | None:
         return _damaged(rng, rng.choices(["?", *VALUES, "Φ"], [40, 12, 1, 1, 1], k=8), [None])

@@ -29,6 +29,7 @@ _ARROW_TYPES = {
     "array<float>": pa.list_(pa.float32()),
     "array<string>": pa.list_(pa.string()),
 }
+_TABLES = {**SCHEMAS, "conversations": "conv_id bigint, turn bigint, role string, text string"}
 
 
 def frame(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
@@ -38,7 +39,7 @@ def frame(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
 
 def write_rows(path: Path | str, name: str, rows: Iterable[tuple]) -> str:
     """Write rows of a known table as one Parquet file."""
-    fields = (field.split() for field in SCHEMAS[name].split(", "))
+    fields = (field.split() for field in _TABLES[name].split(", "))
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -48,7 +49,7 @@ def write_rows(path: Path | str, name: str, rows: Iterable[tuple]) -> str:
 
 def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     """Write a whole data folder; tables that are not given are empty."""
-    for name in SCHEMAS:
+    for name in _TABLES:
         write_rows(table_path(str(folder), name), name, tables.get(name, []))
     return str(folder)
 
