@@ -23,8 +23,14 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.barrier import computed_once, let
 from cohortlab.functions.numbers import ratio_or_zero, sql_double
+from cohortlab.functions.text import tokenize
 from cohortlab.operators.classes import MAX_CLASSES, Classes, dense, sum_per_class
-from cohortlab.operators.joins import frequency_lookup
+from cohortlab.operators.joins import (
+    fits_broadcast,
+    frequency_lookup,
+    salted_join,
+    split_by_frequency,
+)
 from cohortlab.operators.terms import term_count_rows, token_rows
 from cohortlab.sources.outputs import OutputFolder
 from cohortlab.sources.scratch import materialize
@@ -169,8 +175,11 @@ class NaiveBayes(TextModel):
 
     def log_scores(self, texts: DataFrame, *keys: str) -> DataFrame:
         """``keys`` and ``log_scores`` per text. Unknown terms are ignored."""
-        tokens = frequency_lookup(token_rows(texts, *keys), self._gains, ["term"], "left", keys[:1])
-        sums = sum_per_class(tokens, keys, len(self.classes), gains="{v}")
+        if fits_broadcast(self._gains):
+            tokens = token_rows(texts, *keys).join(F.broadcast(self._gains), "term", "left")
+            sums = sum_per_class(tokens, keys, len(self.classes), gains="{v}")
+        else:
+            sums = self._sum_frequent_terms_first(texts, keys)
         unseen = [math.log(self.alpha) - log_size for log_size in self._log_sizes()]
         return sums.select(*keys, _log_scores(_doubles(self.log_priors()), _doubles(unseen)))
 
@@ -241,6 +250,24 @@ class NaiveBayes(TextModel):
         gains = F.transform_values("counts", lambda _, n: F.log1p(n / self.alpha))
         return self.terms.select("term", gains.alias("cells"), F.expr(_FREQUENCY))
 
+    def _sum_frequent_terms_first(self, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Each text's ``gains`` and ``known`` tokens under a model too large to broadcast.
+
+        Its frequent terms are summed where it is read, and travel as one row beside its other ones.
+        """
+        frequent, rare = split_by_frequency(self._gains, ["term"])
+        n_classes = len(self.classes)
+        tokens = texts.select(*keys, F.posexplode_outer(tokenize()).alias("_position", "term"))
+        pending = {name: F.when(F.isnull("cells"), F.col(name)) for name in ("_position", "term")}
+        marked = tokens.join(F.broadcast(frequent), "term", "left").withColumns(pending)
+        as_cells = F.map_from_arrays(constant(list(range(n_classes)), "array<int>"), "gains")
+        partial = sum_per_class(marked, [*keys, *pending], n_classes, gains="{v}").select(
+            *keys, "term", "known", F.when(F.col("known") > 0, as_cells).alias("_summed")
+        )
+        matched = salted_join(partial, rare, ["term"], "left", row_id=keys[:1])
+        cells = matched.withColumn("cells", F.coalesce("_summed", "cells"))
+        return sum_per_class(cells, keys, n_classes, weight="greatest(known, 1)", gains="{v}")
+
     def _score_without_own_text(self, gains: Column, slot: Column) -> Column:
         """A class's score, with the text taken out of the totals of its own class."""
         own, known = F.col("slot").eqNullSafe(slot).cast("int"), F.col("known")
