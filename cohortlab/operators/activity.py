@@ -195,19 +195,22 @@ def login_steps(events: DataFrame) -> DataFrame:
     )
 
 
-def login_alerts(steps: DataFrame, opening_balances: DataFrame, threshold: int = 2) -> DataFrame:
+def login_alerts(ledger: DataFrame, threshold: int = 2) -> DataFrame:
     """The logins that leave a student with ``threshold`` or more logins open.
 
-    ``opening_balances`` holds ``(student_id, open_logins)`` from before these stored steps. They
-    enter as steps without a ``seq``, which sort first, so a busy student needs no join.
+    The stored ``ledger`` holds :func:`login_steps` and, in a row without a ``seq``, each student's
+    ``closing_balance`` after them. That row sorts first and the steps are undone from the newest
+    back, so no opening balance has to be summed and a busy student needs no join.
     """
-    openings = opening_balances.selectExpr("student_id", "open_logins as step")
-    rows = steps.unionByName(openings, allowMissingColumns=True)
-    groups = OrderedGroups(rows, ["student_id"], ["seq"])
+    rows = ledger.withColumn("age", F.bitwise_not("seq")).drop("seq")
+    change = F.expr("coalesce(closing_balance, -step)")
+    rows = rows.withColumn("change", change).drop("closing_balance", "step")
+    groups = OrderedGroups(rows, ["student_id"], ["age"])
+    before_undoing = groups.running_total(F.col("change")) - F.col("change")
     return (
-        groups.rows.withColumn("open_logins", groups.running_total(F.col("step")))
-        .where(f"seq is not null and step = 1 and open_logins >= {threshold}")
-        .select("seq", "student_id", "log_date", "log_time", "open_logins")
+        groups.rows.withColumn("open_logins", before_undoing)
+        .where(f"age is not null and change = -1 and open_logins >= {threshold}")
+        .selectExpr("~age as seq", "student_id", "log_date", "log_time", "open_logins")
     )
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.log_format import FIELD_PATTERNS
 from cohortlab.operators import activity
 from cohortlab.sources.scratch import materialize
+from cohortlab.sources.small import small_table
 from cohortlab.sources.stored import AppendTable, KeyedTable
 from cohortlab.streaming.job import AggregateJob, OrderedJob, StreamJob
 
@@ -77,7 +78,7 @@ class LoginAlerts(OrderedJob):
     """Append to ``alerts`` each login that leaves a student with several logins open.
 
     A batch that is out of ``seq`` order is an error. The balances are a streaming sum, which tasks
-    add up in parts, and each batch's steps are replayed up to it in slices. So the events of a
+    add up in parts, and each batch's steps are traced back from it in slices. So the events of a
     runaway client never meet in one task, as they would in a stateful function per student.
     """
 
@@ -98,12 +99,11 @@ class LoginAlerts(OrderedJob):
         return steps.unionByName(balances, allowMissingColumns=True)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch)
-        steps = rows.where("seq is not null").drop("closing_balance")
-        self.check_order(steps, batch_id)
-        opening = F.expr("sum(closing_balance) - sum(step) as open_logins")
-        openings = materialize(rows.groupBy("student_id").agg(opening))
-        self.alerts.append(activity.login_alerts(steps, openings, self.threshold), batch_id)
+        span = Observation()
+        ledger = materialize(batch.observe(span, F.min("seq"), F.max("seq")))
+        ends = small_table(self.spark, [(seq,) for seq in span.get.values()], "seq bigint")
+        self.check_order(ends, batch_id)
+        self.alerts.append(activity.login_alerts(ledger, self.threshold), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
