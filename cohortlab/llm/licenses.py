license_labels: match words with a cheaper character class

Symptom: The licence scan took 267 CPU seconds per GB.
Evidence: Its two scans (61 and 72 JVM seconds) each split every text into words, and timing the expressions alone put most of that in the word pattern, a negated union of three ranges.
Fix: List the same characters positively, letters first, so that most are accepted by the first range.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1192 -> 270 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.63 GB, longest task 54 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10968 -> 1184 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.32 GB, longest task 128 -> 26 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 441 -> 200 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.19 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -22,7 +22,8 @@ from cohortlab.llm.license_templates import TEMPLATES, Template
 from cohortlab.sources.small import constant
 
 # A word of lower-cased text is a run of ASCII letters, digits and characters beyond ASCII.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java tries a class's ranges one after another for each character, so the commonest comes first.
+WORD_PATTERN = "[a-z0-9\x80-\U0010ffff]+"
 _WORDS_PER_SHIFT = 8
 _POSTINGS = "array<array<struct<template: int, position: int>>>"
 _TEMPLATES = (

@@ -51,6 +51,21 @@ def test_letters_beyond_ascii_keep_their_case(spark):
     assert_rows(words, [(n, re.findall(WORD_PATTERN, lower(t))) for n, t in enumerate(texts)])
 
 
+def test_only_ascii_other_than_letters_and_digits_separates_words(spark):
+    codes = [*range(0x180), 0x2028, 0xD7FF, 0xE000, 0xFFFF, 0x10000, 0x10FFFF]
+    texts = [f"a{chr(code)}b" for code in codes]
+    rows = [(1, text) for text in [*texts, "", None]]
+    words = documents(spark, rows).select("text", license_words())
+    joins = [text.isalnum() or not text.isascii() for text in texts]
+    expected = [(text, [lower(text)] if one else ["a", "b"]) for text, one in zip(texts, joins)]
+    assert_rows(words, [*expected, ("", []), (None, [])])
+
+
+def test_words_are_not_matched_by_a_negated_class(spark):
+    plan = physical_plan(spark.range(1).selectExpr("string(id) as text").select(license_words()))
+    assert "[a-z" in plan and "[^" not in plan
+
+
 def all_notices(texts: list[str]) -> list[list[tuple]]:
     """Lay every template over every place of every text, without an index."""
 
