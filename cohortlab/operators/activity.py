@@ -62,13 +62,14 @@ def split_lines(
     """The ``fields`` of :func:`parse_events`, and :func:`rejected_lines`, from one read of the log.
 
     Each task stores what it has checked without a shuffle. Events and rejects fill different
-    columns, so neither side reads the other's, and repetitive fields take little room.
+    files, so neither side reads the other's, and repetitive fields take little room.
     """
     checked, is_event = _with_entry(lines), F.col("entry").isNotNull()
     rejected = (F.when(~is_event, F.col(name)).alias(name) for name in ("log_file", "line"))
     parsed = entry_fields(F.col("entry"))
     both = checked.select("seq", is_event.alias("is_event"), *rejected, *parsed)
-    stored = materialize(both.select("seq", "is_event", "log_file", "line", *fields))
+    needed = both.select("seq", "log_file", "line", *fields, "is_event")
+    stored = materialize(needed, split_by="is_event")
     events, rejects = stored.where("is_event"), stored.where("not is_event")
     return events.select("seq", *fields), _with_reason(rejects)
 

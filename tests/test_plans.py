@@ -7,14 +7,14 @@ import re
 import pytest
 
 from cohortlab.jobs.activity import report_activity
-from cohortlab.operators.activity import digest_log
+from cohortlab.operators.activity import digest_log, split_lines
 from cohortlab.operators.joins import BROADCAST_LIMIT_SETTING
 from cohortlab.operators.naive_bayes import NaiveBayes
 from cohortlab.plans import activity, components, scorecards, text, trees
 from cohortlab.sources.log_files import read_log_files
 from cohortlab.sources.tables import load_table
 from cohortlab.streaming.activity import LogIngest
-from tests.support import frame, physical_plan, settings
+from tests.support import assert_rows, frame, physical_plan, settings
 
 
 @pytest.fixture
@@ -65,6 +65,22 @@ def test_rejected_lines_are_not_shuffled_for_the_report(spark, sample_dir, writt
     assert not re.search(r"Exchange .*line#", "".join(written_plans))
 
 
+@pytest.mark.parametrize(("n_events", "n_rejects"), [(6, 4), (2, 0), (0, 2), (0, 0)])
+def test_events_and_rejects_are_read_without_each_other(spark, n_events, n_rejects):
+    # Made up for the test: copies of one event, and of a row that is all null.
+    event = (1, "a.log", "S1 | Ola | LOGIN | 2025-01-01 | 10:00")
+    lines = frame(spark, "activity_log", [event] * n_events + [(None, None, None)] * n_rejects)
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    usual = spark.conf.get(setting)
+    events, rejects = split_lines(lines, ["student_id"])
+    assert spark.conf.get(setting) == usual
+    assert_rows(events, [(1, "S1")] * n_events)
+    assert_rows(rejects, [(None, None, "", "Incorrect format: ")] * n_rejects)
+    if n_events or n_rejects:
+        for side in (events, rejects):
+            assert re.search(r"PartitionFilters: \[[^]]*is_event", physical_plan(side))
+
+
 def test_the_report_job_reads_and_matches_its_log_once(spark, tmp_path, written_plans):
     (tmp_path / "in.log").write_text("S1 | Ola | LOGIN | 2025-01-01 | 10:00\nnot a log line\n")
     report_activity(spark, str(tmp_path / "in.log"), str(tmp_path / "out"))
