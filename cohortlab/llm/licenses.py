license_labels: split each text into words once

Symptom: The licence scan still took 212 CPU seconds per GB.
Evidence: Counting word frequencies (48 JVM seconds) and matching (58) each read, lower-cased and split every text.
Fix: One pass stores each text's word count and template words, and keeps all its words only if it has the key words of a notice. The index is built from and applied to that table.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1192 -> 270 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.63 GB, longest task 54 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10968 -> 1184 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.32 GB, longest task 128 -> 26 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 441 -> 200 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.19 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.barrier import let
 from cohortlab.llm.license_templates import TEMPLATES, Template
+from cohortlab.sources.scratch import materialize
 from cohortlab.sources.small import constant
 
 # A word of lower-cased text is a run of ASCII letters, digits and characters beyond ASCII.
@@ -47,13 +48,18 @@ class LicenseIndex:
     idf: Mapping[str, float]
 
     @classmethod
-    def build(cls, docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> LicenseIndex:
-        """Count in how many of all the texts each template word occurs."""
-        vocabulary = sorted({word for template in templates for word in _split(template.text)})
-        present = F.array_intersect(license_words(), constant(vocabulary, "array<string>"))
+    def build(
+        cls, docs: DataFrame, templates: Sequence[Template] = TEMPLATES, words: Column | None = None
+    ) -> LicenseIndex:
+        """Count in how many of all the texts each template word occurs.
+
+        Texts that are split already can give their ``words``, or just the template words of them.
+        """
+        vocabulary = _vocabulary(templates)
+        present = _template_words(license_words() if words is None else words, templates)
         # Every text also gets the empty word, whose count is therefore the number of texts.
-        words = docs.select(F.explode(F.array_append(present, "")).alias("word"))
-        counts = defaultdict(int, words.groupBy("word").count().collect())
+        seen = docs.select(F.explode(F.array_append(present, "")).alias("word"))
+        counts = defaultdict(int, seen.groupBy("word").count().collect())
         idf = {word: 1 + math.log((1 + counts[""]) / (1 + counts[word])) for word in vocabulary}
         return cls(templates, idf)
 
@@ -137,6 +143,35 @@ def license_words(text: Column | str = "text") -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
 
 
+def digest_texts(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
+    """A stored row per text with all that a scan needs, so that each is split into words once.
+
+    The columns are ``doc_id``, ``n_words``, the distinct ``template_words`` and ``words``. A text
+    that lacks a key word of every template cannot match, so its ``words`` are left empty.
+    """
+    key_words = [sorted(set().union(*_key_phrases(template))) for template in templates]
+    may_match = F.exists(
+        constant(key_words, "array<array<string>>"),
+        lambda needed: F.forall(needed, lambda word: F.array_contains("template_words", word)),
+    )
+    digest = (
+        docs.select("doc_id", license_words().alias("words"))
+        .withColumn("template_words", _template_words(F.col("words"), templates))
+        .withColumn("n_words", F.size("words"))
+        # Joined by spaces, the words are no longer than their text.
+        .withColumn("words", F.when(may_match, F.concat_ws(" ", "words")))
+    )
+    return materialize(digest).withColumn("words", F.coalesce(F.split("words", " "), F.array()))
+
+
+def _vocabulary(templates: Sequence[Template]) -> list[str]:
+    return sorted({word for template in templates for word in _split(template.text)})
+
+
+def _template_words(words: Column, templates: Sequence[Template]) -> Column:
+    return F.array_intersect(words, constant(_vocabulary(templates), "array<string>"))
+
+
 def _split(text: str) -> list[str]:
     return re.findall(WORD_PATTERN, text.encode().lower().decode())
 

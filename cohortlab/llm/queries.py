@@ -15,7 +15,7 @@ from cohortlab.llm.jaccard_join import JaccardJoin
 from cohortlab.llm.language_id import train_language_identifier
 from cohortlab.llm.language_model import LanguageModel
 from cohortlab.llm.license_templates import BASE_TEMPLATES
-from cohortlab.llm.licenses import LicenseIndex, license_words
+from cohortlab.llm.licenses import LicenseIndex, digest_texts
 from cohortlab.llm.neighbours import nearest_neighbours
 from cohortlab.llm.packing import pack_documents, sequence_pieces
 from cohortlab.llm.parity_sketch import Similarity
@@ -58,10 +58,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names; the base ones are those of the short phrases."""
     docs = id_and_text(read(spark, data_dir, "documents"))
-    matches = LicenseIndex.build(docs).matches(F.col("words"))
-    scanned = docs.select("doc_id", license_words().alias("words")).select(
-        "doc_id", F.size("words").alias("n_words"), computed_once(matches).alias("found")
-    )
+    digest = digest_texts(docs)
+    matches = LicenseIndex.build(digest, words=F.col("template_words")).matches(F.col("words"))
+    scanned = digest.select("doc_id", "n_words", computed_once(matches).alias("found"))
     base = F.filter("found", lambda match: match["template"] < len(BASE_TEMPLATES))
     return scanned.withColumn("base", base).selectExpr(
         "doc_id",

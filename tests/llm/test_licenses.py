@@ -7,7 +7,7 @@ import re
 import pytest
 
 from cohortlab.llm.license_templates import BASE_TEMPLATES, TEMPLATES, Template
-from cohortlab.llm.licenses import WORD_PATTERN, LicenseIndex, license_words
+from cohortlab.llm.licenses import WORD_PATTERN, LicenseIndex, digest_texts, license_words
 from cohortlab.llm.queries import license_labels
 from tests.llm.corpus import ODD_TEXTS, documents, lower
 from tests.support import assert_rows, physical_plan, write_tables
@@ -123,6 +123,22 @@ def test_a_notice_may_be_edited_but_not_in_its_key_phrases(spark):
     assert not reversed_
 
 
+def test_each_text_is_split_into_words_once(spark, tmp_path, written_plans):
+    result = license_labels(spark, write_tables(tmp_path, documents=[(1, "CC BY-NC", None)]))
+    assert "".join(written_plans).count("regexp_extract_all") == 1
+    assert "regexp_extract_all" not in physical_plan(result)
+
+
+def test_a_digest_gives_the_weights_and_matches_of_the_whole_texts(spark):
+    texts = [template.text for template in TEMPLATES] + [*ODD_TEXTS, "nc by cc", "the MIT", None]
+    texts += [MIT_NOTICE.replace("any person", "any company")]
+    docs = documents(spark, [*enumerate(texts), (0, texts[0]), (0, "other"), (None, MIT_NOTICE)])
+    digest, index = digest_texts(docs), LicenseIndex.build(docs)
+    assert LicenseIndex.build(digest, words=digest["template_words"]) == index
+    expected = docs.select("doc_id", index.matches(license_words())).collect()
+    assert_rows(digest.select("doc_id", index.matches(digest["words"])), expected)
+
+
 def test_rarer_words_weigh_more(spark):
     docs = documents(spark, [(1, "the the MIT"), (1, "the"), (None, None)])
     idf = LicenseIndex.build(docs, BASE_TEMPLATES).idf
